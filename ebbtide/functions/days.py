@@ -63,6 +63,10 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (add_days(self.first, offset) for offset in range(len(self)))
 
+    def chunks(self, days: int) -> list[DayRange]:
+        """The range cut into consecutive ranges of at most so many days."""
+        return [DayRange(first, min(add_days(first, days - 1), self.last)) for first in list(self)[::days]]
+
     def covers(self, day: Column | str) -> Column:
         """Whether a date column lies in the range, in a form that reaches the scan."""
         return (F.col(day) if isinstance(day, str) else day).between(self.first, self.last)
@@ -91,6 +95,18 @@ def distinct_days(day: Column | str) -> Column:
     return F.sort_array(F.collect_set(day))
 
 
+def distinct_days_within(day: Column | str, days: DayRange) -> Column:
+    """Aggregate to the ascending distinct days that lie in a range.
+
+    A group's state is one bit per day, which keeps the aggregation in Spark's compiled hash path.
+    """
+    place = F.datediff(day, F.lit(days.first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = range((len(days) + 63) // 64)
+    bits = F.array(*[F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)) for word in words])
+    return F.filter(days.as_array(), lambda _, place: F.getbit(bits[F.shiftright(place, 6)], place % 64) == 1)
+
+
 def day_gaps(days: Column | str) -> Column:
     """The distances between neighbours in an ascending array of days."""
     gaps = F.greatest(F.size(days) - 1, F.lit(0))

@@ -1,17 +1,20 @@
 """Where and how churn happens: over time, by handset, by label period, and per app or per device."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, DayRange, add_days, distinct_days, parse_day
+from ebbtide.functions.days import Day, DayRange, add_days, parse_day
 from ebbtide.functions.metrics import has_churned
+from ebbtide.operators.daily import per_day
 from ebbtide.operators.extract import flatten_events
-from ebbtide.operators.features import RECORD_KEY, Eligibility
+from ebbtide.operators.features import Eligibility
 from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.labels import LABEL_PERIOD, first_returns
 from ebbtide.operators.merge import device_classes
+from ebbtide.operators.periods import lookback
 
 
 def daily_churn_rate(
@@ -24,65 +27,50 @@ def daily_churn_rate(
     """The eligible users of each app on every watch day of a range, and how many of them churned.
 
     Copying each row to all the watch days that it serves would multiply the shuffle by the period.
-    Instead, records and returns travel with the span of watch days for which they count, and spans are
-    only unrolled into days where no further shuffle of users follows.
+    Instead, a row carries one bit per watch day, and up to 63 watch days share a plan.
     """
-    user = ["app_key", "tdid"]
-    known = activity.where(F.col("tdid").isNotNull())
-    return_folders = DayRange(watch_days.first, add_days(watch_days.last, label_period - 1))
-    returns = known.where(return_folders.covers("log_day")).select(
-        *user, F.date_sub("log_day", label_period - 1).alias("since"), F.col("log_day").alias("until")
-    )
-    is_return = F.col("receive_day").isNull()
-    # After this step a user has at most one row per span of days, so one task can take all of them.
-    spans = (
-        _record_spans(known, watch_days, period)
-        .unionByName(returns, allowMissingColumns=True)
-        .groupBy(*user, "since", "until")
-        .agg(
-            F.count_if(~is_return).alias("records"),
-            F.max("receive_day").alias("last_day"),
-            F.min("install_day").alias("first_install"),
-            F.bool_or(is_return).alias("returned"),
-        )
-    )
-    since, until = F.greatest("since", F.lit(watch_days.first)), F.least("until", F.lit(watch_days.last))
-    users = (
-        spans.where(since <= until)
-        .repartition(*user)
-        .withColumn("day_number", F.explode(F.sequence(F.unix_date(since), F.unix_date(until))))
-        .groupBy(*user, "day_number")
-        .agg(
-            F.sum("records").alias("records"),
-            F.datediff(F.max("last_day"), F.min("first_install")).alias("tenure"),
-            F.bool_or("returned").alias("returned"),
-        )
-    )
-    return (
-        users.where((F.col("records") > eligibility.records_above) & (F.col("tenure") > eligibility.tenure_above))
-        .groupBy("app_key", F.date_from_unix_date("day_number").alias("watch_day"))
-        .agg(F.count("*").alias("eligible_users"), F.count_if(~F.col("returned")).alias("churned_users"))
-        .withColumn("churn_rate", F.col("churned_users") / F.col("eligible_users"))
-    )
-
+    parts = [_daily_counts(activity, days, period, label_period, eligibility) for days in watch_days.chunks(63)]
+    return reduce(DataFrame.union, parts).withColumn("churn_rate", F.col("churned_users") / F.col("eligible_users"))
 
-def _record_spans(activity: DataFrame, watch_days: DayRange, period: int) -> DataFrame:
-    """The watch days `since` to `until` on which each record is in the look-back.
-
-    Late rows put a record into several folders. Its spans are then made disjoint, so that it counts once.
-    """
 
-    def span(folder: Column, index: Column) -> Column:
-        covered = F.date_add(F.get("folders", index - 1), period)
-        since = F.date_add(F.greatest(folder, "receive_day", covered), 1)
-        return F.struct(since.alias("since"), F.date_add(folder, period).alias("until"))
+def _daily_counts(
+    activity: DataFrame, watch_days: DayRange, period: int, label_period: int, eligibility: Eligibility
+) -> DataFrame:
+    def watch_bits(first: Column, last: Column) -> Column:
+        """Bit i is set if the i-th watch day lies between the two days."""
+        places = [F.datediff(day, F.lit(watch_days.first)) for day in (first, F.date_add(last, 1))]
+        start, stop = (F.least(F.greatest(place, F.lit(0)), F.lit(len(watch_days))) for place in places)
+        from_start, from_stop = (F.call_function("shiftleft", F.lit(-1).cast("long"), place) for place in (start, stop))
+        return from_start.bitwiseAND(F.bitwise_not(from_stop))
+
+    user, folder = ["tdid", "app_key"], F.col("log_day")
+    label_folders = DayRange(watch_days.first, add_days(watch_days.last, label_period - 1))
+    returns = (
+        activity.where(label_folders.covers(folder))
+        .groupBy(*user)
+        .agg(F.bit_or(watch_bits(F.date_sub(folder, label_period - 1), folder)).alias("returns"))
+    )
 
-    folders = DayRange(add_days(watch_days.first, -period), add_days(watch_days.last, -1))
+    span = len(watch_days) + period - 1
+    counts_on = watch_bits(F.date_add(F.greatest(folder, "receive_day"), 1), F.date_add(folder, period))
+    rows = lookback(activity, watch_days.last, span).withColumn("counts_on", counts_on)
+    records = per_day(rows, [*user, "install_day", "standard_model"], F.lit(watch_days.last), span, "counts_on", "bit_or")
+    figures = ", ".join(
+        f"""struct(sum(getbit(counts_on, {place})) AS records,
+                   max(if(getbit(counts_on, {place}) = 1, receive_day, NULL)) AS last_day,
+                   min(if(getbit(counts_on, {place}) = 1, install_day, NULL)) AS install_day)"""
+        for place in range(len(watch_days))
+    )
     return (
-        activity.where(folders.covers("log_day") & (F.col("receive_day") < watch_days.last))
-        .groupBy("app_key", "tdid", *RECORD_KEY)
-        .agg(distinct_days("log_day").alias("folders"))
-        .select("app_key", "tdid", "receive_day", "install_day", F.inline(F.transform("folders", span)))
+        records.withColumn("install_day", eligibility.counted_install(F.col("install_day")))
+        .groupBy(*user)
+        .agg(F.expr(f"array({figures})").alias("days"))
+        .join(returns, user, "left")
+        .select("app_key", F.coalesce("returns", F.lit(0)).alias("returns"), F.posexplode("days").alias("place", "day"))
+        .where(eligibility.is_active(F.col("day.records")))
+        .where(eligibility.is_established(F.col("day.last_day"), F.col("day.install_day")))
+        .groupBy("app_key", F.date_add(F.lit(watch_days.first), "place").alias("watch_day"))
+        .agg(F.count("*").alias("eligible_users"), F.count_if(F.getbit("returns", "place") == 0).alias("churned_users"))
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, DayRange, day_gaps, distinct_days, parse_day
+from ebbtide.functions.days import Day, DayRange, day_gaps, distinct_days_within, parse_day
 from ebbtide.operators.periods import used_within
 
 # Weekly activity levels, by active days in the week: 0, 1-2, 3-4 and 5-7.
@@ -19,7 +19,8 @@ _LEVEL_BY_ACTIVE_DAYS = [0, 1, 1, 2, 2, 3, 3, 3]
 
 def active_days(activity: DataFrame, days: DayRange) -> DataFrame:
     """Per app and user, the ascending `days` of use within the range."""
-    return used_within(activity, days).groupBy("app_key", "tdid").agg(distinct_days("receive_day").alias("days"))
+    users = used_within(activity, days).groupBy("app_key", "tdid")
+    return users.agg(distinct_days_within("receive_day", days).alias("days"))
 
 
 def waits(activity: DataFrame, days: DayRange) -> DataFrame:
@@ -78,8 +79,8 @@ def cohort_retention(activity: DataFrame, days: DayRange, day_numbers: Sequence[
         activity.where(F.col("tdid").isNotNull() & (installed | used))
         .groupBy("app_key", "tdid")
         .agg(
-            distinct_days(F.when(installed, F.col("install_day"))).alias("install_days"),
-            distinct_days(F.when(used, F.col("receive_day"))).alias("days"),
+            distinct_days_within("install_day", days).alias("install_days"),
+            distinct_days_within("receive_day", days).alias("days"),
         )
     )
     due = F.date_add("install_day", "day_number")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, DayRange, add_days, day_gaps, distinct_days, parse_day
 from ebbtide.functions.text import os_number
+from ebbtide.operators.daily import per_day
 from ebbtide.operators.extract import flatten_events
 from ebbtide.operators.features import RECORD_KEY
 from ebbtide.operators.merge import DEFAULT_INIT_USE
@@ -76,11 +77,10 @@ def activity_sequences(activity: DataFrame, first_day: Day, watch_day: Day) -> D
 
     The last gap ends on the watch day. A list has at most one entry per day of the range.
     """
+    known = DayRange.of(first_day, add_days(watch_day, -1))
     series = (
-        used_within(activity, DayRange.of(first_day, add_days(watch_day, -1)))
-        .groupBy("app_key", "tdid", "receive_day")
-        .agg(F.sum("freq").alias("freq"))
-        .groupBy("app_key", "tdid")
+        per_day(used_within(activity, known), ["tdid", "app_key"], F.lit(parse_day(watch_day)), len(known))
+        .groupBy("tdid", "app_key")
         .agg(F.sort_array(F.collect_list(F.struct("receive_day", "freq"))).alias("series"))
     )
     days = F.col("series.receive_day")

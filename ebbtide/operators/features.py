@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, day_gaps, distinct_days, parse_day
+from ebbtide.operators.daily import per_day
 from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.periods import lookback, lookbacks
 
 RECORD_KEY = ("receive_day", "install_day", "standard_model")
+_INSTALL = ("tdid", "install_day", "standard_model")
+
+UNKNOWN_INSTALL_DAY = date(1970, 1, 1)
 
 # What identifies a feature row within one app and watch day.
 ROW_KEY = ("tdid", "standard_model", "t_alive_time")
@@ -48,10 +52,24 @@ MODEL_FEATURES = tuple(name for name in FEATURE_COLUMNS if name not in ("tdid",
 
 @dataclass(frozen=True)
 class Eligibility:
-    """Who is established enough to be modelled. Both bounds must be exceeded, not just met."""
+    """Who is established enough to be modelled. Both bounds must be exceeded, not just met.
+
+    An unknown install day is stored as 1970-01-01 and so passes any tenure, unless `known_install_only` is set.
+    """
 
     records_above: int = 2
     tenure_above: int = 7
+    known_install_only: bool = False
+
+    def is_active(self, records: Column) -> Column:
+        return records > self.records_above
+
+    def is_established(self, last_day: Column, install_day: Column) -> Column:
+        return F.datediff(last_day, self.counted_install(install_day)) > self.tenure_above
+
+    def counted_install(self, install_day: Column) -> Column:
+        """The install day, or null if it must not count toward tenure."""
+        return F.nullif(install_day, F.lit(UNKNOWN_INSTALL_DAY)) if self.known_install_only else install_day
 
 
 def usage_features(
@@ -66,40 +84,39 @@ def usage_features(
 
     Variances are population variances. Pass the rows of one app, or `by=["app_key"]` to treat apps apart.
     """
-    return _features(lookback(activity, watch_day, period), F.lit(parse_day(watch_day)), period, by, eligibility)
+    records = usage_records(activity, watch_day, period, by)
+    return _features(records, F.lit(parse_day(watch_day)), period, by, eligibility)
 
 
 def feature_snapshots(
     activity: DataFrame, watch_days: Sequence[date], period: int, eligibility: Eligibility = Eligibility()
 ) -> DataFrame:
     """`usage_features` for several watch days in one plan. No snapshot sees a folder from its own day on."""
-    return _features(lookbacks(activity, watch_days, period), F.col("watch_day"), period, ["watch_day"], eligibility)
+    watch_day, by = F.col("watch_day"), ["watch_day"]
+    records = _records(lookbacks(activity, watch_days, period), watch_day, period, by)
+    return _features(records, watch_day, period, by, eligibility)
 
 
-def usage_records(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sum usage rows to records, across platforms, system versions, folders and repeats."""
-    return rows.groupBy(*by, "tdid", *RECORD_KEY).agg(F.sum("freq").alias("freq"))
+def usage_records(activity: DataFrame, watch_day: Day, period: int, by: Sequence[str] = ()) -> DataFrame:
+    """The look-back's rows summed to records, across platforms, system versions, folders and repeats."""
+    return _records(lookback(activity, watch_day, period), F.lit(parse_day(watch_day)), period, by)
 
 
-def user_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def user_totals(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per user, the sums from which every feature follows.
 
     Gaps need no sort of a user's records: they are the gaps between the distinct days, plus a zero for
     each further record of a day. So everything combines map-side, also for an id with millions of records.
     """
     freq = F.col("freq").cast("decimal(19,0)")
-    return (
-        usage_records(rows, by)
-        .groupBy(*by, "tdid")
-        .agg(
-            F.count("*").alias("records"),
-            F.sum("freq").alias("events"),
-            F.sum(freq * freq).alias("squared_events"),
-            F.min("freq").alias("least_events"),
-            F.max("freq").alias("most_events"),
-            F.max("receive_day").alias("last_day"),
-            distinct_days("receive_day").alias("days"),
-        )
+    return records.groupBy("tdid", *by).agg(
+        F.count("*").alias("records"),
+        F.sum("freq").alias("events"),
+        F.sum(freq * freq).alias("squared_events"),
+        F.min("freq").alias("least_events"),
+        F.max("freq").alias("most_events"),
+        F.max("receive_day").alias("last_day"),
+        distinct_days("receive_day").alias("days"),
     )
 
 
@@ -107,12 +124,13 @@ def eligibility_funnel(
     activity: DataFrame, watch_day: Day, period: int, eligibility: Eligibility = Eligibility()
 ) -> DataFrame:
     """Per app, how many users pass each threshold and how many feature rows they give."""
-    rows = lookback(activity, watch_day, period)
-    active = F.col("records") > eligibility.records_above
+    records = usage_records(activity, watch_day, period, ["app_key"])
+    active = eligibility.is_active(F.col("records"))
+    established = eligibility.is_established(F.col("last_day"), F.col("install_day"))
     users = (
-        _with_installs(user_totals(rows, ["app_key"]), rows, ["app_key"])
+        _with_installs(user_totals(records, ["app_key"]), records, ["app_key"])
         .groupBy("app_key", "tdid", active.alias("active"))
-        .agg(F.count_if(active & (F.col("t_alive_time") > eligibility.tenure_above)).alias("feature_rows"))
+        .agg(F.count_if(active & established).alias("feature_rows"))
     )
     return users.groupBy("app_key").agg(
         F.count("*").alias("seen_users"),
@@ -123,45 +141,51 @@ def eligibility_funnel(
     )
 
 
-def _features(rows: DataFrame, watch_day: Column, period: int, by: Sequence[str], eligibility: Eligibility) -> DataFrame:
-    records, events = F.col("records"), F.col("events")
-    gap_count = records - 1
+def _records(rows: DataFrame, watch_day: Column, period: int, by: Sequence[str]) -> DataFrame:
+    # With no null left, the tenure filter implies nothing about the scan, so users and installs share one shuffle.
+    known = rows.withColumn("install_day", F.coalesce("install_day", F.lit(UNKNOWN_INSTALL_DAY)))
+    return per_day(known, [*_INSTALL, *by], watch_day, period)
+
+
+def _features(
+    records: DataFrame, watch_day: Column, period: int, by: Sequence[str], eligibility: Eligibility
+) -> DataFrame:
+    count, events = F.col("records"), F.col("events")
     gap_sum = F.datediff("last_day", F.array_min("days"))
     squared_gaps = F.aggregate("gaps", F.lit(0).cast("long"), lambda total, gap: total + gap.cast("long") * gap)
-    same_day_gap = F.when(records > F.size("days"), 0)
+    same_day_gap = F.when(count > F.size("days"), 0)
     statistics = {
-        "t_mean": F.try_divide(gap_sum, gap_count),
+        "t_mean": F.try_divide(gap_sum, count - 1),
         "t_max": F.coalesce(F.array_max("gaps"), same_day_gap),
         "t_min": F.coalesce(same_day_gap, F.array_min("gaps")),
-        "t_var": _variance(gap_count, gap_sum, squared_gaps),
-        "f_mean": events / records,
+        "t_var": _variance(count - 1, gap_sum, squared_gaps),
+        "f_mean": events / count,
         "f_max": F.col("most_events"),
         "f_min": F.col("least_events"),
-        "f_var": _variance(records, events, F.col("squared_events")),
+        "f_var": _variance(count, events, F.col("squared_events")),
         "f_sum": events,
         "f_day_active": events / period,
         "t_near_use_diff": F.datediff(watch_day, "last_day"),
     }
     users = (
-        user_totals(rows, by)
-        .where(records > eligibility.records_above)
+        user_totals(records, by)
+        .where(eligibility.is_active(count))
         .withColumn("gaps", day_gaps("days"))
         .select(
             *by,
             "tdid",
             "last_day",
-            records.alias("f_period_active"),
+            count.alias("f_period_active"),
             *[value.cast("double").alias(name) for name, value in statistics.items()],
         )
     )
-    features = _with_installs(users, rows, by).where(F.col("t_alive_time") > eligibility.tenure_above)
-    return features.select(*by, *FEATURE_COLUMNS)
+    established = eligibility.is_established(F.col("last_day"), F.col("install_day"))
+    return _with_installs(users, records, by).where(established).select(*by, *FEATURE_COLUMNS)
 
 
-def _with_installs(users: DataFrame, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_installs(users: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Repeat each user for their distinct installs and models, with the tenure at the user's `last_day`."""
-    installs = rows.select(*by, "tdid", "install_day", "standard_model").distinct()
-    paired = join_skewed(installs, users, [*by, "tdid"], "inner")
+    paired = join_skewed(records.select(*_INSTALL, *by).distinct(), users, ["tdid", *by], "inner")
     return paired.withColumn("t_alive_time", F.datediff("last_day", "install_day").cast("double"))
 
 

@@ -1,12 +1,12 @@
 """What stands behind a device id: ids shared by many handsets, handsets with many ids, and reinstalls."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.operators.components import connected_components
 from ebbtide.operators.extract import flatten_events
 from ebbtide.operators.joins import join_skewed
-from ebbtide.operators.ordering import SLICE, with_slices
+from ebbtide.operators.ordering import SLICE, one_task_per_slice, with_slices
 from ebbtide.sources.scratch import checkpoint
 
 # An id seen with more handset models than this is taken to be shared by many devices.
@@ -14,6 +14,7 @@ MAX_MODELS_PER_DEVICE = 3
 
 _USER_APP = ("tdid", "app_key")
 _SETUP = ("install_time", "standard_model")
+_EVENT_ORDER = ("receive_time", *_SETUP)
 
 
 def shared_ids(raw: DataFrame, max_models: int = MAX_MODELS_PER_DEVICE) -> DataFrame:
@@ -67,58 +68,75 @@ def install_history(raw: DataFrame) -> DataFrame:
     A version is valid from its first event until the next version's, and `change_kind` says what set it
     off. The events of a busy id are cut into slices that are scanned apart and then stitched together.
     """
-    order = ["receive_time", *_SETUP]
-    events = flatten_events(raw).select(*_USER_APP, *order).dropna()
-    events = events.where((F.col("receive_time") > 0) & (F.col("install_time") > 0))
-    pieces = checkpoint(_runs_within_slices(with_slices(events, [*_USER_APP, *order]), order))
-
-    in_slice = Window.partitionBy(SLICE, *_USER_APP).orderBy("piece")
-    neighbours = {"before": F.lag("setup").over(in_slice), "until": F.lead("valid_from").over(in_slice)}
-    stitched = pieces.withColumns(neighbours).join(_slice_seams(pieces), [SLICE, *_USER_APP])
-
-    before = F.coalesce("before", "before_slice")
-    change_kind = (
-        F.when(before.isNull(), "first")
-        .when(before["standard_model"] == F.col("setup.standard_model"), "reinstall")
-        .when(before["install_time"] == F.col("setup.install_time"), "new_model")
-        .otherwise("both")
-    )
-    version = (F.col("version_offset") + F.col("piece")).alias("version")
-    return stitched.groupBy(*_USER_APP, version, *[f"setup.{name}" for name in _SETUP]).agg(
+    columns = [*_USER_APP, *_EVENT_ORDER]
+    events = flatten_events(raw).select(columns).where((F.col("receive_time") > 0) & (F.col("install_time") > 0))
+    runs = checkpoint(_runs_within_slices(one_task_per_slice(with_slices(events.dropna(), columns))))
+
+    edges = checkpoint(_renumbered_edges(runs))
+    across_cuts = edges.groupBy(*_USER_APP, "version", *_SETUP).agg(
         F.min("valid_from").alias("valid_from"),
-        F.max_by(F.coalesce("until", "next_slice_from"), SLICE).alias("valid_to"),
+        F.max_by("valid_to", SLICE).alias("valid_to"),
         F.sum("events").alias("events"),
-        F.min_by(change_kind, SLICE).alias("change_kind"),
+        F.min_by("change_kind", SLICE).alias("change_kind"),
+    )
+    # At most two rows per slice.
+    offsets = edges.groupBy(SLICE, *_USER_APP).agg(
+        F.max(F.col("version") - F.col("run")).alias("offset"), F.collect_list("run").alias("edge_runs")
+    )
+    inside = (
+        runs.join(F.broadcast(offsets), [SLICE, *_USER_APP], "left")
+        .where(F.col("edge_runs").isNull() | ~F.array_contains("edge_runs", F.col("run")))
+        .withColumn("version", F.col("run") + F.coalesce("offset", F.lit(0)))
     )
+    return across_cuts.union(inside.select(across_cuts.columns))
 
 
-def _runs_within_slices(events: DataFrame, order: list[str]) -> DataFrame:
-    """Runs of equal `setup`, numbered as `piece` from 1 within each slice of a user's events."""
-    in_slice = Window.partitionBy(SLICE, *_USER_APP).orderBy(*order)
-    changed = [~F.lag(name).over(in_slice).eqNullSafe(F.col(name)) for name in _SETUP]
-    return (
-        events.withColumn("starts", (changed[0] | changed[1]).cast("int"))
-        .withColumn("piece", F.sum("starts").over(in_slice))
-        .groupBy(SLICE, *_USER_APP, "piece", *_SETUP)
-        .agg(F.min("receive_time").alias("valid_from"), F.count("*").alias("events"))
-        .select(SLICE, *_USER_APP, "piece", F.struct(*_SETUP).alias("setup"), "valid_from", "events")
+def _runs_within_slices(events: DataFrame) -> DataFrame:
+    """The history as each slice alone shows it, with its runs numbered from 1 as `run`."""
+    in_slice = Window.partitionBy(*_USER_APP, SLICE).orderBy(*_EVENT_ORDER)
+    # The number of events from this one on; a run has as many as lie between its start and the next.
+    everything = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    remaining = F.count("*").over(everything) - F.row_number().over(in_slice) + 1
+    starts = events.withColumns({"change_kind": _change_kind(in_slice), "remaining": remaining})
+    return starts.where(F.col("change_kind").isNotNull()).select(
+        SLICE,
+        *_USER_APP,
+        F.row_number().over(in_slice).alias("run"),
+        *_SETUP,
+        F.col("receive_time").alias("valid_from"),
+        F.lead("receive_time").over(in_slice).alias("valid_to"),
+        (F.col("remaining") - F.lead("remaining", default=0).over(in_slice)).alias("events"),
+        "change_kind",
     )
 
 
-def _slice_seams(pieces: DataFrame) -> DataFrame:
-    """What each slice of a user's events must know of the others. A run that crosses a cut keeps its number."""
-    slices = pieces.groupBy(SLICE, *_USER_APP).agg(
-        F.max("piece").alias("pieces"),
-        F.min_by("setup", "piece").alias("first_setup"),
-        F.max_by("setup", "piece").alias("last_setup"),
-        F.min("valid_from").alias("slice_from"),
+def _renumbered_edges(runs: DataFrame) -> DataFrame:
+    """The first and last run of each slice, which alone can be cut, with their true `version` and neighbours."""
+    run, number = F.struct(*runs.drop(SLICE).columns), F.col("run")
+    edges = (
+        runs.where((number == 1) | F.col("valid_to").isNull())
+        .groupBy(SLICE)
+        .agg(F.array_distinct(F.array(F.min(run), F.max(run))).alias("edges"))
+        .select(SLICE, F.inline("edges"))
     )
-    across = Window.partitionBy(*_USER_APP).orderBy(SLICE)
-    new_runs = F.col("pieces") - F.col("before_slice").eqNullSafe(F.col("first_setup")).cast("int")
-    return slices.withColumn("before_slice", F.lag("last_setup").over(across)).select(
-        SLICE,
-        *_USER_APP,
-        "before_slice",
-        F.lead("slice_from").over(across).alias("next_slice_from"),
-        (F.sum(new_runs).over(across) - F.col("pieces")).alias("version_offset"),
+    in_order = Window.partitionBy(*_USER_APP).orderBy(SLICE, "run")
+    edges = edges.withColumns(
+        {
+            "change_kind": F.when(number == 1, _change_kind(in_order)).otherwise(F.col("change_kind")),
+            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+            "first_is_counted": F.lag(SLICE).over(in_order).eqNullSafe(F.col(SLICE)),
+        }
+    )
+    new_runs = number - (F.col("first_is_counted") | F.col("change_kind").isNull()).cast("int")
+    return edges.withColumn("version", F.sum(new_runs).over(in_order))
+
+
+def _change_kind(in_order: WindowSpec) -> Column:
+    """How a row's install time and model differ from those of the row before; null if they do not."""
+    new_install, new_model = (F.lag(name).over(in_order) != F.col(name) for name in _SETUP)
+    return (
+        F.when(new_install.isNull(), "first")
+        .when(new_install & new_model, "both")
+        .when(new_install, "reinstall")
+        .when(new_model, "new_model")
     )

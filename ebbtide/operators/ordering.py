@@ -21,10 +21,15 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Rows that tie are told apart by the partition they came from, so even a flood of copies is split.
     The cuts come from a sample: checkpoint what is derived from them before using it twice.
     """
-    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
+    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(_slice_count(rows), *order, SLICE)
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for windows partitioned by `SLICE`. Their own hash shuffle would pile several slices into one task."""
+    return sliced.repartitionById(_slice_count(sliced), SLICE)
+
+
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -45,7 +50,8 @@ def running_totals(
         *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts],
     )
     return (
-        sliced.withColumns({f"{name}_so_far": F.sum(name).over(in_slice) for name in amounts})
+        one_task_per_slice(sliced)
+        .withColumns({f"{name}_so_far": F.sum(name).over(in_slice) for name in amounts})
         .join(carried, [*groups, SLICE])
         .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"{name}_carried") for name in amounts})
         .drop(SLICE, *[f"{name}_carried" for name in amounts])
@@ -61,3 +67,8 @@ def value_distribution(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 def exact_quantile(numerator: int, denominator: int) -> Column:
     """Aggregate a `value_distribution` to the value at place ceil(n * numerator / denominator)."""
     return F.min(F.when(F.col("n_so_far") * denominator >= F.col("n_total") * numerator, F.col("value")))
+
+
+def _slice_count(rows: DataFrame) -> int:
+    """Given explicitly, as adaptive execution would merge slices by compressed size and reunite a repetitive hot key."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, parse_day
 from ebbtide.operators.extract import events_as_usage
-from ebbtide.operators.features import Eligibility, user_totals
-from ebbtide.operators.periods import lookback, used_since
+from ebbtide.operators.features import Eligibility, usage_records, user_totals
+from ebbtide.operators.periods import used_since
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.sinks import replace_table
 
@@ -100,8 +100,9 @@ class UserFeatureTable:
         return self.table.read()
 
     def _summarise(self, activity: DataFrame, day: Day) -> DataFrame:
-        users = user_totals(lookback(activity, day, self.period)).where(F.col("records") > self.eligibility.records_above)
-        return users.select("tdid", "records", "events", "last_day").toDF(*self.table.schema.names)
+        users = user_totals(usage_records(activity, day, self.period))
+        active = users.where(self.eligibility.is_active(F.col("records")))
+        return active.select("tdid", "records", "events", "last_day").toDF(*self.table.schema.names)
 
     def _changes(self, fresh: DataFrame) -> DataFrame:
         values = F.struct(*self.table.schema.names[1:])

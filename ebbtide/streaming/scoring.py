@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.days import DayRange, add_days
 from ebbtide.learning.forest import ChurnForest
-from ebbtide.operators.features import RECORD_KEY, usage_features, usage_records
+from ebbtide.operators.features import RECORD_KEY, usage_features
 from ebbtide.operators.periods import of_app
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.streaming.job import StreamJob
@@ -15,10 +15,10 @@ class ChurnScoringStream(StreamJob):
     """After each batch, scores all eligible users as of the day after the newest folder.
 
     Everyone's recency changes with the watch day, so the scores are replaced whole. The job keeps only
-    the records of the look-back; older days are dropped as the watch day moves on.
+    the rows of the look-back; older days are dropped as the watch day moves on.
     """
 
-    RECORDS = "log_day date, tdid string, receive_day date, install_day date, standard_model string, freq bigint"
+    RECENT = "log_day date, tdid string, receive_day date, install_day date, standard_model string, freq bigint"
     SCORES = "tdid string, watch_day date, feature_rows bigint, churn_probability double"
 
     def __init__(self, spark: SparkSession, root: str, forest: ChurnForest, app_key: str, period: int):
@@ -26,7 +26,7 @@ class ChurnScoringStream(StreamJob):
         self.forest = forest
         self.app_key = app_key
         self.period = period
-        self.records = BatchTable(spark, f"{root}/records", self.RECORDS, day=F.col("log_day"))
+        self.recent = BatchTable(spark, f"{root}/recent", self.RECENT, day=F.col("log_day"))
         self.scores = BatchTable(spark, f"{root}/scores", self.SCORES)
 
     def select(self, usage: DataFrame) -> DataFrame:
@@ -36,16 +36,16 @@ class ChurnScoringStream(StreamJob):
         latest = batch.select(F.max("log_day")).first()[0]
         if latest is None:
             return
-        clock = max(latest, self.records.as_of or latest)
+        clock = max(latest, self.recent.as_of or latest)
         watch_day = add_days(clock, 1)
         window = DayRange.before(watch_day, self.period)
 
-        arrived = usage_records(of_app(batch, self.app_key).where(window.covers("log_day")), ["log_day"])
-        expired = [day for day in self.records.days() if day < window.first]
-        self.records.commit(batch_id, arrived, replacing=expired, as_of=clock)
+        arrived = of_app(batch, self.app_key).where(window.covers("log_day"))
+        expired = [day for day in self.recent.days() if day < window.first]
+        self.recent.commit(batch_id, arrived, replacing=expired, as_of=clock)
 
         scores = (
-            self.forest.score(usage_features(self.records.read(), watch_day, self.period))
+            self.forest.score(usage_features(self.recent.read(), watch_day, self.period))
             .groupBy("tdid")
             .agg(F.count("*").alias("feature_rows"), F.max("churn_probability").alias("churn_probability"))
         )
