@@ -1,0 +1,261 @@
+"""The command line: one command per job. A command's options are the parameters of its function."""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbtide.errors import EbbtideError
+from ebbtide.functions.days import DayRange, parse_day
+from ebbtide.learning.forest import ChurnForest, ForestSettings
+from ebbtide.learning.sampling import USER_KEY
+from ebbtide.operators.features import ROW_KEY
+from ebbtide.plans.end_to_end import raw_log_to_model
+from ebbtide.plans.extract import extract_days
+from ebbtide.plans.features import backfill_snapshots, build_features, build_labels
+from ebbtide.plans.layout import Outputs
+from ebbtide.plans.merge import read_devices, save_merged_features
+from ebbtide.plans.quarantine import quarantine_raw_log
+from ebbtide.plans.scoring import score_users
+from ebbtide.plans.training import TrainingRun, build_features_and_train, train_from_saved_features, train_per_app
+from ebbtide.session import build_session
+from ebbtide.sources.day_folders import DayFolders, RawLogFolders
+from ebbtide.streaming.alerts import InactivityAlertStream
+from ebbtide.streaming.daily_usage import DailyUsageStream
+from ebbtide.streaming.hourly_activity import HourlyActivityStream
+from ebbtide.streaming.job import StreamJob
+from ebbtide.streaming.scoring import ChurnScoringStream
+from ebbtide.streaming.sessions import SessionStream
+from ebbtide.streaming.user_state import UserStateStream
+
+
+def validate(spark: SparkSession, raw: str, output: str, start: date, end: date) -> None:
+    """Sort raw events into OUTPUT/accepted, which the extract can read, and OUTPUT/quarantine."""
+    events = RawLogFolders(spark, raw).read(DayRange(start, end))
+    _show(quarantine_raw_log(events, f"{output}/accepted", f"{output}/quarantine").orderBy("log_day", "verdict"))
+
+
+def extract(spark: SparkSession, raw: str, store: str, apps: list[str], start: date, end: date, resume: bool) -> None:
+    """Turn raw log folders into daily usage folders, replacing those days in the store."""
+    print(f"extracted {len(extract_days(spark, raw, store, start, end, apps, resume))} days into {store}")
+
+
+def features(spark: SparkSession, store: str, output: str, app: str, watch_day: date, period: int) -> None:
+    """Save one app's usage features as of a watch day."""
+    saved = build_features(spark, store, output, app, watch_day, period)
+    print(f"saved {saved.row_count} feature rows to {saved.path}")
+
+
+def labels(spark: SparkSession, store: str, output: str, watch_day: date, period: int) -> None:
+    """Save whether each recently active user came back in the week from a watch day."""
+    _show(build_labels(spark, store, output, watch_day, period).groupBy("app_key", "label").count())
+
+
+def backfill(spark: SparkSession, store: str, output: str, app: str, watch_days: list[date], period: int) -> None:
+    """Save labelled feature snapshots for past watch days."""
+    _show(backfill_snapshots(spark, store, output, app, watch_days, period).groupBy("watch_day").count())
+
+
+def merge(spark: SparkSession, feature_path: str, app_features: str, devices: str, merged_path: str) -> None:
+    """Save features together with app features and handset attributes."""
+    merged = save_merged_features(spark, feature_path, app_features, devices, merged_path)
+    print(f"saved {merged.count()} merged rows to {merged_path}")
+
+
+def train(
+    spark: SparkSession,
+    feature_path: str,
+    store: str,
+    output: str,
+    app: str,
+    watch_day: date,
+    trees: int,
+    depth: int,
+    split_by_user: bool,
+    ratio: float = 0.1,
+) -> None:
+    """Label saved features, then train, judge and save a forest."""
+    settings, key = ForestSettings(trees, depth), USER_KEY if split_by_user else ROW_KEY
+    run = train_from_saved_features(spark, feature_path, store, output, app, watch_day, settings, ratio, split_key=key)
+    _keep(run, output)
+
+
+def features_and_train(
+    spark: SparkSession,
+    store: str,
+    output: str,
+    app: str,
+    watch_day: date,
+    period: int,
+    trees: int,
+    depth: int,
+    split_by_user: bool,
+    ratio: float = 0.5,
+) -> None:
+    """Save one app's features, then train, judge and save a forest on them."""
+    settings, key = ForestSettings(trees, depth), USER_KEY if split_by_user else ROW_KEY
+    run = build_features_and_train(spark, store, output, app, watch_day, period, settings, ratio, split_key=key)
+    _keep(run, output)
+
+
+def train_all_apps(
+    spark: SparkSession, store: str, output: str, watch_day: date, period: int, trees: int, depth: int
+) -> None:
+    """Train, judge and save one forest for every app in the store."""
+    _show(train_per_app(spark, store, output, watch_day, period, ForestSettings(trees, depth)))
+
+
+def end_to_end(
+    spark: SparkSession,
+    raw: str,
+    store: str,
+    output: str,
+    apps: list[str],
+    app: str,
+    watch_day: date,
+    period: int,
+    trees: int,
+    depth: int,
+) -> None:
+    """Run extract, features and training in a row, going on from where an earlier call stopped."""
+    _show(raw_log_to_model(spark, raw, store, output, apps, app, watch_day, period, ForestSettings(trees, depth)))
+
+
+def score(spark: SparkSession, forest: str, store: str, output: str, app: str, watch_day: date, period: int) -> None:
+    """Score the eligible users of a watch day with a saved forest."""
+    _show(score_users(spark, forest, store, output, app, watch_day, period).groupBy("predicted_label").count())
+
+
+def stream_usage(spark: SparkSession, raw: str, output: str, apps: list[str], every: str | None) -> None:
+    """Keep daily usage counts current as raw logs arrive."""
+    _follow(DailyUsageStream(spark, output, apps), RawLogFolders(spark, raw), every)
+
+
+def stream_hours(spark: SparkSession, raw: str, output: str, apps: list[str], devices: str, every: str | None) -> None:
+    """Keep events and users per hour current as raw logs arrive."""
+    _follow(HourlyActivityStream(spark, output, apps, read_devices(spark, devices)), RawLogFolders(spark, raw), every)
+
+
+def stream_sessions(spark: SparkSession, raw: str, output: str, apps: list[str], every: str | None) -> None:
+    """Keep usage sessions current as raw logs arrive."""
+    _follow(SessionStream(spark, output, apps), RawLogFolders(spark, raw), every)
+
+
+def stream_users(spark: SparkSession, store: str, output: str, start: date, every: str | None) -> None:
+    """Keep each user's recency, frequency and gaps current as the store grows."""
+    _follow(UserStateStream(spark, output, start), DayFolders(spark, store), every)
+
+
+def stream_alerts(spark: SparkSession, store: str, output: str, every: str | None) -> None:
+    """Raise and close alerts on silent users as the store grows."""
+    _follow(InactivityAlertStream(spark, output), DayFolders(spark, store), every)
+
+
+def stream_scores(
+    spark: SparkSession, forest: str, store: str, output: str, app: str, period: int, every: str | None
+) -> None:
+    """Refresh churn scores with a saved forest as the store grows."""
+    _follow(ChurnScoringStream(spark, output, ChurnForest.load(forest), app, period), DayFolders(spark, store), every)
+
+
+COMMANDS: tuple[Callable[..., None], ...] = (
+    validate,
+    extract,
+    features,
+    labels,
+    backfill,
+    merge,
+    train,
+    features_and_train,
+    train_all_apps,
+    end_to_end,
+    score,
+    stream_usage,
+    stream_hours,
+    stream_sessions,
+    stream_users,
+    stream_alerts,
+    stream_scores,
+)
+
+
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"must be at least 1, not {text}")
+    return int(text)
+
+
+# An option is required unless it has a default here or in the command's signature.
+OPTIONS: dict[str, dict] = {
+    "raw": {"help": "root of the raw log folders yyyy/MM/dd/<delivery>"},
+    "store": {"help": "root of the daily usage folders yyyy/MM/dd"},
+    "output": {"help": "root under which the job keeps what it writes"},
+    "feature_path": {"help": "a saved feature table"},
+    "app_features": {"help": "a table of further features by tdid"},
+    "devices": {"help": "the handset catalogue"},
+    "merged_path": {"help": "the merged table; older content is replaced"},
+    "forest": {"help": "a saved forest"},
+    "app": {"help": "key of the app whose churn is predicted"},
+    "apps": {"nargs": "+", "help": "keys of the apps to keep"},
+    "start": {"type": parse_day, "help": "first day, yyyy/MM/dd"},
+    "end": {"type": parse_day, "help": "last day, yyyy/MM/dd"},
+    "watch_day": {"type": parse_day, "help": "the day after the look-back and first of the label week, yyyy/MM/dd"},
+    "watch_days": {"type": parse_day, "nargs": "+", "help": "watch days, yyyy/MM/dd"},
+    "period": {"type": positive, "default": 14, "help": "days of look-back (default %(default)s)"},
+    "trees": {"type": positive, "default": ForestSettings.num_trees, "help": "number of trees (default %(default)s)"},
+    "depth": {"type": positive, "default": ForestSettings.max_depth, "help": "depth of a tree (default %(default)s)"},
+    "ratio": {"type": float, "help": "share of the retained rows to keep (default %(default)s)"},
+    "split_by_user": {"action": "store_true", "default": False, "help": "hold out whole users, not single rows"},
+    "resume": {"action": "store_true", "default": False, "help": "skip the days that an earlier attempt completed"},
+    "every": {"default": None, "help": "keep running at an interval such as '5 minutes'; by default catch up and end"},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="ebbtide", description="Churn analytics for mobile apps on Apache Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        summary = command.__doc__
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        options.set_defaults(command=command)
+        _, *parameters = inspect.signature(command).parameters.values()
+        for parameter in parameters:
+            settings = dict(OPTIONS[parameter.name])
+            if parameter.default is not parameter.empty:
+                settings["default"] = parameter.default
+            options.add_argument(f"--{parameter.name.replace('_', '-')}", required="default" not in settings, **settings)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. A refusal of the input is reported in one line, with exit status 1."""
+    options = vars(build_parser().parse_args(arguments))
+    command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ebbtide").setLevel(logging.INFO)
+    try:
+        command(build_session(f"ebbtide {command.__name__}"), **options)
+    except EbbtideError as error:
+        print(f"ebbtide: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _show(summary: DataFrame) -> None:
+    summary.show(1000, truncate=False)
+
+
+def _keep(run: TrainingRun, output: str) -> None:
+    path = Outputs(output).forest(run.run_id)
+    run.forest.save(path)
+    run.save_predictions(output)
+    _show(run.report)
+    print(f"saved the forest to {path}")
+
+
+def _follow(job: StreamJob, folders: DayFolders, every: str | None) -> None:
+    job.start(folders.stream(), every=every).awaitTermination()

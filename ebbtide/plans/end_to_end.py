@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.days import Day, DayRange, day_folder
 from ebbtide.learning.forest import ForestSettings
 from ebbtide.operators.labels import LABEL_PERIOD
-from ebbtide.plans.extract import extract_days
+from ebbtide.plans.extract import completed_attempts, extract_days
 from ebbtide.plans.features import build_features
 from ebbtide.plans.layout import Outputs
 from ebbtide.plans.training import train_from_saved_features
@@ -36,28 +36,28 @@ def raw_log_to_model(
 ) -> DataFrame:
     """Extract `app_keys` around the watch day, then build features and train a forest for `app_key`.
 
-    Each finished stage is recorded under the run's parameters. Called again after a stop, the job goes on
-    from the first unfinished day or stage. Returns the training report, led by the extract's row count.
+    Each finished stage is recorded under the run's parameters and the extracts that it read. Called again
+    after a stop, the job goes on from the first unfinished day or stage; if a day was extracted anew in
+    between, the later stages are redone. Returns the training report, led by the extract's row count.
     """
-    outputs, files = Outputs(output_root), Files(spark, output_root)
+    outputs, files, store = Outputs(output_root), Files(spark, output_root), DayFolders(spark, store_root)
     days = DayRange(DayRange.before(watch_day, period).first, DayRange.starting(watch_day, label_period).last)
-    parameters = repr((store_root, app_key, period, settings, retained_ratio, label_period))
-    stages = f"{output_root}/stages/{day_folder(watch_day)}-{hashlib.sha256(parameters.encode()).hexdigest()[:12]}"
+    extract_days(spark, raw_root, store, days.first, days.last, app_keys, resume=True)
 
-    extracted = extract_days(spark, raw_root, store_root, days.first, days.last, app_keys, resume=True)
+    basis = repr((completed_attempts(store, days), app_key, period, settings, retained_ratio))
+    stages = f"{output_root}/stages/{day_folder(watch_day)}-{hashlib.sha256(basis.encode()).hexdigest()[:12]}"
 
-    rebuild = bool(extracted) or not files.exists(f"{stages}/features")
-    if rebuild:
-        build_features(spark, store_root, output_root, app_key, watch_day, period)
+    if not files.exists(f"{stages}/features"):
+        build_features(spark, store, output_root, app_key, watch_day, period)
         files.write_text(f"{stages}/features")
 
-    if rebuild or not files.exists(f"{stages}/training"):
+    if not files.exists(f"{stages}/training"):
         feature_path = outputs.features(watch_day, period)
         run = train_from_saved_features(
-            spark, feature_path, store_root, output_root, app_key, watch_day, settings, retained_ratio, label_period
+            spark, feature_path, store, output_root, app_key, watch_day, settings, retained_ratio, label_period
         )
         run.forest.save(outputs.forest(run.run_id))
-        extract_rows = F.lit(DayFolders(spark, store_root).read(days).count()).cast("long").alias("extract_rows")
+        extract_rows = F.lit(store.scan(days).count()).cast("long").alias("extract_rows")
         replace_table(run.report.select(extract_rows, "*"), f"{stages}/report")
         files.write_text(f"{stages}/training", run.run_id)
     else:

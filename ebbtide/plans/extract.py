@@ -1,7 +1,9 @@
 """The extract job: raw log folders in, daily usage folders out."""
 
+import json
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +12,24 @@ from pyspark.sql import functions as F
 from ebbtide.functions.days import Day, DayRange
 from ebbtide.operators.extract import daily_usage
 from ebbtide.sources.day_folders import DayFolders, RawLogFolders
+from ebbtide.sources.sinks import new_run_id
 from ebbtide.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Written into a day's folder last of all; it holds the number of the attempt that completed the day.
+# Written into a day's folder last of all; it names the attempt that completed the day.
 ATTEMPT_RECORD = "_ATTEMPT"
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """One call of the extract. Its `number` is 1, or one more than that of the last attempt that it resumes."""
+
+    number: int
+    run_id: str
+    app_keys: list[str]
+
+
 def extract_days(
     spark: SparkSession,
     raw_root: str,
@@ -31,37 +43,39 @@ def extract_days(
     """Extract the days from `start_day` through `end_day` (yyyy/MM/dd) into the store, and return those written.
 
     Each day's folder is replaced whole, and no other folder is touched. With `resume`, the days that an
-    earlier attempt completed are left alone. A stop loses the work of at most `days_per_job` days.
+    earlier attempt completed for the same apps are left alone. A stop loses at most `days_per_job` days of work.
     """
     raw = RawLogFolders(spark, raw_root)
     store = DayFolders(spark, store) if isinstance(store, str) else store
     days = DayRange.of(start_day, end_day)
     completed = completed_attempts(store, days) if resume else {}
-    attempt = max(completed.values(), default=0) + 1
-    pending = [day for day in days if day not in completed]
+    number = max((earlier.number for earlier in completed.values()), default=0) + 1
+    attempt = Attempt(number, new_run_id(), sorted(set(app_keys)))
+    pending = [day for day in days if day not in completed or completed[day].app_keys != attempt.app_keys]
     raw.require(pending)
 
     def record(day: date) -> None:
-        store.files.publish_text(f"{store.path(day)}/{ATTEMPT_RECORD}", str(attempt))
+        store.files.publish_text(f"{store.path(day)}/{ATTEMPT_RECORD}", json.dumps(asdict(attempt)))
 
     for start in range(0, len(pending), days_per_job):
         batch = pending[start : start + days_per_job]
         # Without the rebalance, every task of the aggregation would leave a small file in every day.
         usage = daily_usage(raw.read(batch), app_keys).hint("rebalance", "log_day", "app_key")
         store.write(usage, batch, on_complete=record)
-        log.info("attempt %d extracted %s to %s", attempt, batch[0], batch[-1])
+        log.info("attempt %d extracted %s to %s", number, batch[0], batch[-1])
     return pending
 
 
-def completed_attempts(store: DayFolders, days: Iterable[date]) -> dict[date, int]:
+def completed_attempts(store: DayFolders, days: Iterable[date]) -> dict[date, Attempt]:
     """Which attempt completed each of the days that the extract has finished."""
-    records = {day: f"{store.path(day)}/{ATTEMPT_RECORD}" for day in days}
-    return {day: int(store.files.read_text(path)) for day, path in records.items() if store.files.exists(path)}
+    files, records = store.files, {day: f"{store.path(day)}/{ATTEMPT_RECORD}" for day in days}
+    return {day: Attempt(**json.loads(files.read_text(path))) for day, path in records.items() if files.exists(path)}
 
 
 def extract_status(store: DayFolders, days: DayRange) -> DataFrame:
     """Per day, the attempt that completed it (null if none has), and the rows and events that it holds."""
-    attempts = completed_attempts(store, days)
-    status = small_table(store.spark, [(day, attempts.get(day)) for day in days], "log_day date, attempt int")
-    stored = store.read(attempts).groupBy("log_day").agg(F.count("*").alias("row_count"), F.sum("freq").alias("freq_sum"))
+    numbers = {day: attempt.number for day, attempt in completed_attempts(store, days).items()}
+    status = small_table(store.spark, [(day, numbers.get(day)) for day in days], "log_day date, attempt int")
+    by_day = store.scan(numbers).groupBy("log_day")
+    stored = by_day.agg(F.count("*").alias("row_count"), F.sum("freq").alias("freq_sum"))
     return status.join(stored, "log_day", "left").fillna(0, ["row_count", "freq_sum"])

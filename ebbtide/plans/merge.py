@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.operators.merge import merge_device_and_init_use, merge_features
+from ebbtide.operators.merge import DEVICE_NUMBERS, merge_device_and_init_use, merge_features
 from ebbtide.plans.layout import read_features
 from ebbtide.sources.schemas import with_names
 from ebbtide.sources.sinks import replace_table
@@ -18,7 +18,7 @@ def save_merged_features(
 ) -> DataFrame:
     """Save the features with all app and device columns, keeping complete rows only."""
     features = read_features(spark, feature_path)
-    merged = merge_features(features, spark.read.parquet(app_feature_path), _read_devices(spark, device_path))
+    merged = merge_features(features, spark.read.parquet(app_feature_path), read_devices(spark, device_path))
     return replace_table(merged, output_path)
 
 
@@ -27,7 +27,7 @@ def save_features_with_init_use(
 ) -> tuple[DataFrame, int]:
     """Save the features with device attributes and early usage. Returns them, and how many usages were no number."""
     init_use = with_names(spark.read.parquet(init_use_path), ["init_use_freq"])
-    merged = merge_device_and_init_use(read_features(spark, feature_path), _read_devices(spark, device_path), init_use)
+    merged = merge_device_and_init_use(read_features(spark, feature_path), read_devices(spark, device_path), init_use)
     rows = replace_table(merged, output_path)
     unreadable = rows.where(F.col("init_use_freq").isNull()).count()
     if unreadable:
@@ -35,5 +35,6 @@ def save_features_with_init_use(
     return rows, unreadable
 
 
-def _read_devices(spark: SparkSession, path: str) -> DataFrame:
-    return with_names(spark.read.parquet(path), ["standard_model", "ram"])
+def read_devices(spark: SparkSession, path: str) -> DataFrame:
+    """The handset catalogue, whatever the case of its column names."""
+    return with_names(spark.read.parquet(path), ["standard_model", *DEVICE_NUMBERS, "ram"])

@@ -12,7 +12,8 @@ from ebbtide.queries.sql_parts import DEVICE_CLASSES, EVENTS, IS_TRACKED_APP, LA
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save, for every recently active user of every app, whether they came back in the week from the watch day."""
-    return build_labels(spark, inputs.store_table(spark, data_dir), inputs.output_root(spark), WATCH_DAY, PERIOD)
+    store = inputs.store_table(spark, data_dir, required=inputs.label_week(WATCH_DAY))
+    return build_labels(spark, store, inputs.output_root(spark), WATCH_DAY, PERIOD)
 
 
 CHURN_LABELS_SQL = """

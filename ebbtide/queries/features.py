@@ -27,6 +27,16 @@ def action_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MAIN_APP_FEATURES_SQL = f"SELECT * EXCLUDE (app_key) FROM {usage_features_sql('2023-07-03', 14)} WHERE {IS_MAIN_APP}"
 
 
+def usage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records behind the main app's features: a user's events per day, install and handset model."""
+    return features.usage_records(inputs.main_activity(spark, data_dir), WATCH_DAY, PERIOD)
+
+
+USAGE_RECORDS_SQL = f"""
+SELECT tdid, install_day, standard_model, receive_day, sum(freq)::BIGINT AS freq
+FROM {_LOOKBACK_SQL} WHERE {IS_MAIN_APP} GROUP BY ALL"""
+
+
 def features_all_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the usage features of every app over a 30-day look-back."""
     return build_features_for_all_apps(spark, inputs.store_table(spark, data_dir), inputs.output_root(spark), WATCH_DAY, 30)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import DayRange
-from ebbtide.operators.labels import with_label
+from ebbtide.operators.labels import LABEL_PERIOD, with_label
 from ebbtide.operators.periods import of_app
 from ebbtide.operators.scores import with_outcomes
 from ebbtide.sources.day_folders import DayFolders, DayTable, RawLogFolders
@@ -28,6 +28,10 @@ SAVED_WATCH_DAY = date(2023, 5, 1)
 PERIOD = 14
 
 
+def label_week(watch_day: date) -> DayRange:
+    return DayRange.starting(watch_day, LABEL_PERIOD)
+
+
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_log")
 
@@ -64,9 +68,9 @@ def scores_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcomes(past_scores(spark, data_dir), main_activity(spark, data_dir))
 
 
-def store_table(spark: SparkSession, data_dir: str) -> DayTable:
-    """The activity table as a daily store, read in place."""
-    return DayTable(activity(spark, data_dir))
+def store_table(spark: SparkSession, data_dir: str, required: Iterable[date] = ()) -> DayTable:
+    """The activity table as a daily store, read in place. Only the `required` days may not be missing."""
+    return DayTable(activity(spark, data_dir), required)
 
 
 def store_folders(spark: SparkSession, data_dir: str, days: Iterable[date] | None = None) -> str:

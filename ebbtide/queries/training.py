@@ -8,11 +8,19 @@ from ebbtide.learning import experiments, explain
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.logistic import logistic_coefficients
 from ebbtide.learning.sampling import TEST, TRAIN, USER_KEY, downsample, with_split
+from ebbtide.operators.extra_features import HANDSET_FEATURES, STAY_FEATURES, extended_features
 from ebbtide.operators.features import MODEL_FEATURES, ROW_KEY
-from ebbtide.operators.labels import LABEL_PERIOD
+from ebbtide.operators.labels import with_label
 from ebbtide.operators.merge import DEVICE_NUMBERS, merge_features
-from ebbtide.plans import scoring, training
 from ebbtide.plans.end_to_end import raw_log_to_model
+from ebbtide.plans.scoring import release_forest, score_users
+from ebbtide.plans.training import (
+    build_features_and_train,
+    build_training_set,
+    train_and_report,
+    train_from_saved_features,
+    train_per_app,
+)
 from ebbtide.queries import inputs
 from ebbtide.queries.inputs import MAIN_APP, PERIOD, SAVED_WATCH_DAY, STORE_DAYS, TRACKED_APPS, WATCH_DAY
 from ebbtide.sources.scratch import checkpoint, scratch_folder
@@ -23,19 +31,16 @@ FOREST = ForestSettings(num_trees=20, max_depth=5)
 
 def feature_and_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save features from the store's folders, train on all churners and half of the rest, and report."""
-    days = [*DayRange.before(WATCH_DAY, PERIOD), *DayRange.starting(WATCH_DAY, LABEL_PERIOD)]
-    store_root = inputs.store_folders(spark, data_dir, days)
-    run = training.build_features_and_train(spark, store_root, inputs.output_root(spark), MAIN_APP, WATCH_DAY, PERIOD, FOREST)
-    return run.report
+    days = [*DayRange.before(WATCH_DAY, PERIOD), *inputs.label_week(WATCH_DAY)]
+    store, output = inputs.store_folders(spark, data_dir, days), inputs.output_root(spark)
+    return build_features_and_train(spark, store, output, MAIN_APP, WATCH_DAY, PERIOD, FOREST).report
 
 
 def train_from_saved_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the saved features from the store's folders, train on all churners and a tenth of the rest, and report."""
-    feature_path = table_path(data_dir, "saved_features")
-    store_root = inputs.store_folders(spark, data_dir, DayRange.starting(SAVED_WATCH_DAY, LABEL_PERIOD))
-    output_root = inputs.output_root(spark)
-    run = training.train_from_saved_features(spark, feature_path, store_root, output_root, MAIN_APP, SAVED_WATCH_DAY, FOREST)
-    return run.report
+    features, output = table_path(data_dir, "saved_features"), inputs.output_root(spark)
+    store = inputs.store_folders(spark, data_dir, inputs.label_week(SAVED_WATCH_DAY))
+    return train_from_saved_features(spark, features, store, output, MAIN_APP, SAVED_WATCH_DAY, FOREST).report
 
 
 def raw_log_to_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +51,9 @@ def raw_log_to_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved features as labelled vectors, marking all churners and a tenth of the rest as sampled."""
-    feature_path, store = table_path(data_dir, "saved_features"), inputs.store_table(spark, data_dir)
-    return training.build_training_set(spark, feature_path, store, MAIN_APP, SAVED_WATCH_DAY, retained_ratio=0.1).rows
+    features = table_path(data_dir, "saved_features")
+    store = inputs.store_table(spark, data_dir, required=inputs.label_week(SAVED_WATCH_DAY))
+    return build_training_set(spark, features, store, MAIN_APP, SAVED_WATCH_DAY, retained_ratio=0.1).rows
 
 
 def split_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,27 +63,29 @@ def split_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on 70% of all labelled rows, save the predictions for the others, and return every row with its side."""
-    output_root = inputs.output_root(spark)
-    run = training.train_and_report(inputs.labelled_features(spark, data_dir), output_root, retained_ratio=1.0, settings=FOREST)
-    run.save_predictions(output_root)
+    output = inputs.output_root(spark)
+    run = train_and_report(inputs.labelled_features(spark, data_dir), output, retained_ratio=1.0, settings=FOREST)
+    run.save_predictions(output)
     return run.rows.select(*ROW_KEY, "label", "split", "predicted_label", "churn_probability")
 
 
 def forest_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, judge and save a forest of its own for every app in the store."""
-    return training.train_per_app(spark, inputs.store_table(spark, data_dir), inputs.output_root(spark), WATCH_DAY, PERIOD, FOREST)
+    store = inputs.store_table(spark, data_dir)
+    return train_per_app(spark, store, inputs.output_root(spark), WATCH_DAY, PERIOD, FOREST)
 
 
 def score_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest trained on the saved features, and score with it the users whose outcome is not known yet."""
-    output_root, today = inputs.output_root(spark), add_days(STORE_DAYS.last, 1)
-    forest_path = scoring.release_forest(inputs.labelled_features(spark, data_dir), output_root, 0.5, FOREST)
-    return scoring.score_users(spark, forest_path, inputs.store_table(spark, data_dir), output_root, MAIN_APP, today, PERIOD)
+    output, today = inputs.output_root(spark), add_days(STORE_DAYS.last, 1)
+    forest_path = release_forest(inputs.labelled_features(spark, data_dir), output, 0.5, FOREST)
+    return score_users(spark, forest_path, inputs.store_table(spark, data_dir), output, MAIN_APP, today, PERIOD)
 
 
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the number of trees and the depth by three-fold cross-validation over users."""
-    return experiments.search_parameters(inputs.labelled_features(spark, data_dir), tree_counts=(10, 30), depths=(3, 5, 8))
+    labelled = inputs.labelled_features(spark, data_dir)
+    return experiments.search_parameters(labelled, tree_counts=(10, 30), depths=(3, 5, 8))
 
 
 def forest_weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +96,22 @@ def forest_weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether device attributes and app features improve the forest over the usage features alone."""
-    app_features = inputs.app_features(spark, data_dir)
-    merged = merge_features(inputs.labelled_features(spark, data_dir), app_features, inputs.device_info(spark, data_dir))
+    apps, devices = inputs.app_features(spark, data_dir), inputs.device_info(spark, data_dir)
+    merged = merge_features(inputs.labelled_features(spark, data_dir), apps, devices)
     with_device = (*MODEL_FEATURES, *DEVICE_NUMBERS, "ram")
-    sets = {"action": MODEL_FEATURES, "action_device": with_device, "all": (*with_device, *app_features.drop("tdid").columns)}
+    sets = {"action": MODEL_FEATURES, "action_device": with_device, "all": (*with_device, *apps.drop("tdid").columns)}
     return experiments.compare_feature_sets(merged, sets, FOREST).withColumnRenamed("row_count", "merged_rows")
 
 
+def forest_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stay time, exception frequency and the last handset improve the forest over the usage features alone."""
+    activity = inputs.main_activity(spark, data_dir)
+    labelled = with_label(extended_features(activity, WATCH_DAY, PERIOD), activity, WATCH_DAY)
+    with_stay = (*MODEL_FEATURES, *STAY_FEATURES)
+    sets = {"action": MODEL_FEATURES, "action_stay": with_stay, "all": (*with_stay, *HANDSET_FEATURES)}
+    return experiments.compare_feature_sets(labelled, sets, FOREST)
+
+
 def sampling_ratio_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeping 10%, 50% or all of the retained rows does to precision and recall on one untouched hold-out."""
     return experiments.compare_sampling_ratios(inputs.labelled_features(spark, data_dir), (10, 50, 100), FOREST)

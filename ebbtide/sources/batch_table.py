@@ -31,6 +31,7 @@ class BatchTable:
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._by_day = day is not None
         self._partition = F.lit(NO_DAY) if day is None else F.coalesce(day.cast("string"), F.lit(NO_DAY))
         self._files = Files(spark, root)
         self._superseded: list[str] = []
@@ -78,7 +79,11 @@ class BatchTable:
         number = f"{len(self._batches):010d}"
         version = self._files.new_folder(self.root, number)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*columns, self._partition.alias("part")).write.partitionBy("part").parquet(version)
+        stored = rows.select(*columns, self._partition.alias("part"))
+        if self._by_day:
+            # Otherwise every task leaves a small file in every day. A large day is still split over many tasks.
+            stored = stored.hint("rebalance", "part")
+        stored.write.partitionBy("part").parquet(version)
 
         replaced = self._stored(replacing)
         folders = {name: list(paths) for name, paths in self._folders.items() if name not in replaced}
@@ -99,9 +104,12 @@ class BatchTable:
         """Merge rows into the days they touch. `combine` folds rows of the table's schema to one per key."""
         if self.has_applied(batch_id):
             return
+        if not self._folders:
+            self.commit(batch_id, combine(rows))
+            return
         changes = combine(rows).persist()
         try:
-            touched = self._stored(self.partitions_of(changes)) if self._folders else []
+            touched = self._stored(self.partitions_of(changes))
             self.commit(batch_id, combine(self.read(touched).unionByName(changes)) if touched else changes, touched)
         finally:
             changes.unpersist()

@@ -25,7 +25,7 @@ class DaySource(Protocol):
     """Where a job gets the rows of a period from."""
 
     def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows of those days with their `log_day`; raises MissingDayError unless all days are there."""
+        """The rows of those days with their `log_day`; raises MissingDayError if a required day is absent."""
 
 
 def _refuse_missing(missing: list[date], source: str) -> None:
@@ -34,17 +34,25 @@ def _refuse_missing(missing: list[date], source: str) -> None:
 
 
 class DayTable:
-    """A flat or catalog table as a source of days. A day without any row is missing."""
+    """A flat or catalog table as a source of days. A day without any row is missing.
 
-    def __init__(self, rows: DataFrame):
+    Every day that is read must be there, unless `required` narrows that demand to some days.
+    """
+
+    def __init__(self, rows: DataFrame, required: Iterable[date] | None = None):
         self.rows = rows
+        self.required = None if required is None else set(required)
 
     def read(self, days: Iterable[date]) -> DataFrame:
         days = list(days)
-        rows = self.rows.where(F.col("log_day").isin(days))
-        present = {row.log_day for row in rows.select("log_day").distinct().collect()}
-        _refuse_missing([day for day in days if day not in present], "the table")
-        return rows
+        required = [day for day in days if self.required is None or day in self.required]
+        if required:
+            present = {row.log_day for row in self._of(required).select("log_day").distinct().collect()}
+            _refuse_missing([day for day in required if day not in present], "the table")
+        return self._of(days)
+
+    def _of(self, days: list[date]) -> DataFrame:
+        return self.rows.where(F.col("log_day").isin(days))
 
 
 class DayFolders:
