@@ -1,4 +1,4 @@
-"""Comparing DataFrames with each other and with DuckDB."""
+"""Comparing DataFrames with expected rows and with DuckDB."""
 
 import math
 from pathlib import Path
@@ -19,6 +19,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order."""
     with duck(data_dir) as connection:
@@ -32,7 +37,12 @@ def assert_rows(actual, expected) -> None:
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"{got} differs from {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The Parquet files below a folder with their modification times, to show that it was left alone."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
 def _spark_type(duck_type: str) -> str:
