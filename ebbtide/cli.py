@@ -20,14 +20,16 @@ from ebbtide.plans.features import backfill_snapshots, build_features, build_lab
 from ebbtide.plans.layout import Outputs
 from ebbtide.plans.merge import read_devices, save_merged_features
 from ebbtide.plans.quarantine import quarantine_raw_log
+from ebbtide.plans.reports import save_engagement_reports, save_log_reports, save_score_reports
 from ebbtide.plans.scoring import score_users
 from ebbtide.plans.training import TrainingRun, build_features_and_train, train_from_saved_features, train_per_app
 from ebbtide.session import build_session
-from ebbtide.sources.day_folders import DayFolders, RawLogFolders
+from ebbtide.sources.day_folders import DayFolders, RawLogFolders, ScoreFolders
 from ebbtide.streaming.alerts import InactivityAlertStream
 from ebbtide.streaming.daily_usage import DailyUsageStream
 from ebbtide.streaming.hourly_activity import HourlyActivityStream
 from ebbtide.streaming.job import StreamJob
+from ebbtide.streaming.outcomes import ScoreOutcomeStream
 from ebbtide.streaming.scoring import ChurnScoringStream
 from ebbtide.streaming.sessions import SessionStream
 from ebbtide.streaming.user_state import UserStateStream
@@ -130,36 +132,56 @@ def score(spark: SparkSession, forest: str, store: str, output: str, app: str, w
     _show(score_users(spark, forest, store, output, app, watch_day, period).groupBy("predicted_label").count())
 
 
+def report_logs(spark: SparkSession, raw: str, output: str, start: date, end: date) -> None:
+    """Save reports on late events, system versions, and flooding, shared and reset ids."""
+    print(*save_log_reports(spark, raw, output, DayRange(start, end)), sep="\n")
+
+
+def report_engagement(spark: SparkSession, store: str, output: str, start: date, end: date) -> None:
+    """Save reports on active users, retention, return times and the weekly lifecycle."""
+    print(*save_engagement_reports(spark, store, output, DayRange(start, end)), sep="\n")
+
+
+def report_scores(spark: SparkSession, scores: str, store: str, output: str, app: str, watch_days: list[date]) -> None:
+    """Save reports on how well the scores of past watch days came true."""
+    print(*save_score_reports(spark, scores, store, output, app, watch_days), sep="\n")
+
+
 def stream_usage(spark: SparkSession, raw: str, output: str, apps: list[str], every: str | None) -> None:
     """Keep daily usage counts current as raw logs arrive."""
-    _follow(DailyUsageStream(spark, output, apps), RawLogFolders(spark, raw), every)
+    _follow(DailyUsageStream(spark, output, apps), every, RawLogFolders(spark, raw))
 
 
 def stream_hours(spark: SparkSession, raw: str, output: str, apps: list[str], devices: str, every: str | None) -> None:
     """Keep events and users per hour current as raw logs arrive."""
-    _follow(HourlyActivityStream(spark, output, apps, read_devices(spark, devices)), RawLogFolders(spark, raw), every)
+    _follow(HourlyActivityStream(spark, output, apps, read_devices(spark, devices)), every, RawLogFolders(spark, raw))
 
 
 def stream_sessions(spark: SparkSession, raw: str, output: str, apps: list[str], every: str | None) -> None:
     """Keep usage sessions current as raw logs arrive."""
-    _follow(SessionStream(spark, output, apps), RawLogFolders(spark, raw), every)
+    _follow(SessionStream(spark, output, apps), every, RawLogFolders(spark, raw))
 
 
 def stream_users(spark: SparkSession, store: str, output: str, start: date, every: str | None) -> None:
     """Keep each user's recency, frequency and gaps current as the store grows."""
-    _follow(UserStateStream(spark, output, start), DayFolders(spark, store), every)
+    _follow(UserStateStream(spark, output, start), every, DayFolders(spark, store))
 
 
 def stream_alerts(spark: SparkSession, store: str, output: str, every: str | None) -> None:
     """Raise and close alerts on silent users as the store grows."""
-    _follow(InactivityAlertStream(spark, output), DayFolders(spark, store), every)
+    _follow(InactivityAlertStream(spark, output), every, DayFolders(spark, store))
 
 
 def stream_scores(
     spark: SparkSession, forest: str, store: str, output: str, app: str, period: int, every: str | None
 ) -> None:
     """Refresh churn scores with a saved forest as the store grows."""
-    _follow(ChurnScoringStream(spark, output, ChurnForest.load(forest), app, period), DayFolders(spark, store), every)
+    _follow(ChurnScoringStream(spark, output, ChurnForest.load(forest), app, period), every, DayFolders(spark, store))
+
+
+def stream_outcomes(spark: SparkSession, scores: str, store: str, output: str, app: str, every: str | None) -> None:
+    """Attach true labels to stored scores as their label week arrives."""
+    _follow(ScoreOutcomeStream(spark, output, app), every, ScoreFolders(spark, scores), DayFolders(spark, store))
 
 
 COMMANDS: tuple[Callable[..., None], ...] = (
@@ -174,12 +196,16 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     train_all_apps,
     end_to_end,
     score,
+    report_logs,
+    report_engagement,
+    report_scores,
     stream_usage,
     stream_hours,
     stream_sessions,
     stream_users,
     stream_alerts,
     stream_scores,
+    stream_outcomes,
 )
 
 
@@ -199,6 +225,7 @@ OPTIONS: dict[str, dict] = {
     "devices": {"help": "the handset catalogue"},
     "merged_path": {"help": "the merged table; older content is replaced"},
     "forest": {"help": "a saved forest"},
+    "scores": {"help": "root of the score folders yyyy/MM/dd, OUTPUT/scores of the score command"},
     "app": {"help": "key of the app whose churn is predicted"},
     "apps": {"nargs": "+", "help": "keys of the apps to keep"},
     "start": {"type": parse_day, "help": "first day, yyyy/MM/dd"},
@@ -227,7 +254,8 @@ def build_parser() -> argparse.ArgumentParser:
             settings = dict(OPTIONS[parameter.name])
             if parameter.default is not parameter.empty:
                 settings["default"] = parameter.default
-            options.add_argument(f"--{parameter.name.replace('_', '-')}", required="default" not in settings, **settings)
+            flag = f"--{parameter.name.replace('_', '-')}"
+            options.add_argument(flag, required="default" not in settings, **settings)
     return parser
 
 
@@ -257,5 +285,5 @@ def _keep(run: TrainingRun, output: str) -> None:
     print(f"saved the forest to {path}")
 
 
-def _follow(job: StreamJob, folders: DayFolders, every: str | None) -> None:
-    job.start(folders.stream(), every=every).awaitTermination()
+def _follow(job: StreamJob, every: str | None, *inputs: DayFolders) -> None:
+    job.start(*[folders.stream() for folders in inputs], every=every).awaitTermination()

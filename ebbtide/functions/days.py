@@ -57,6 +57,11 @@ class DayRange:
             raise ValueError(f"a period must be at least 1 day, not {period}")
         return cls(parse_day(watch_day), add_days(watch_day, period - 1))
 
+    @classmethod
+    def around(cls, watch_day: Day, period: int, label_period: int) -> DayRange:
+        """The look-back and the look-ahead together."""
+        return cls(cls.before(watch_day, period).first, cls.starting(watch_day, label_period).last)
+
     def __len__(self) -> int:
         return max((self.last - self.first).days + 1, 0)
 
@@ -95,18 +100,6 @@ def distinct_days(day: Column | str) -> Column:
     return F.sort_array(F.collect_set(day))
 
 
-def distinct_days_within(day: Column | str, days: DayRange) -> Column:
-    """Aggregate to the ascending distinct days that lie in a range.
-
-    A group's state is one bit per day, which keeps the aggregation in Spark's compiled hash path.
-    """
-    place = F.datediff(day, F.lit(days.first))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-    words = range((len(days) + 63) // 64)
-    bits = F.array(*[F.bit_or(F.when(F.shiftright(place, 6) == word, bit).otherwise(0)) for word in words])
-    return F.filter(days.as_array(), lambda _, place: F.getbit(bits[F.shiftright(place, 6)], place % 64) == 1)
-
-
 def day_gaps(days: Column | str) -> Column:
     """The distances between neighbours in an ascending array of days."""
     gaps = F.greatest(F.size(days) - 1, F.lit(0))

@@ -18,6 +18,14 @@ def predicts_churn() -> Column:
     return F.col("predicted_label") == str(CHURNED)
 
 
+def undo_downsampling(probability: Column, retained_ratio: float) -> Column:
+    """The churn probability among all users, from that of a model that saw only a share of the retained ones.
+
+    Keeping that share multiplies the odds of churn by its inverse, whatever the features.
+    """
+    return probability * retained_ratio / (probability * retained_ratio + (1 - probability))
+
+
 def confusion_counts() -> list[Column]:
     """Aggregate `label` and `predicted_label` to tp, fp, fn, tn. Rows without a prediction do not count."""
     churned, flagged = has_churned(), predicts_churn()

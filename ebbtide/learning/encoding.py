@@ -112,4 +112,4 @@ def _text_indexer(rows: DataFrame, column: str, max_values: int) -> StringIndexe
     """Number the commonest values of a free-text column. Rarer ones share the category of unseen values."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
     commonest = [row[0] for row in counts.orderBy(F.desc("count"), column).take(max_values)]
-    return StringIndexerModel.from_labels(commonest, inputCol=column, outputCol=f"_{column}_index", handleInvalid="keep")
+    return StringIndexerModel.from_labels(commonest, column, f"_{column}_index", handleInvalid="keep")

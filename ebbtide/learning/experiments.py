@@ -10,17 +10,18 @@ from datetime import date
 from functools import reduce
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ebbtide.concurrency import map_concurrently
 from ebbtide.functions.days import add_days
-from ebbtide.functions.metrics import confusion_counts, has_churned, quality_ratios
+from ebbtide.functions.metrics import confusion_counts, has_churned, quality_ratios, undo_downsampling
 from ebbtide.learning.encoding import Encoding
-from ebbtide.learning.forest import ChurnForest, ForestSettings
-from ebbtide.learning.sampling import TEST, TRAIN, USER_KEY, downsample, with_fold, with_sampled, with_split
-from ebbtide.operators.evaluation import ranking_quality
+from ebbtide.learning.forest import ChurnForest, ForestSettings, training_rows
+from ebbtide.learning.sampling import TEST, downsample, split_users, with_fold, with_sampled
+from ebbtide.operators.evaluation import calibration, ranking_quality
 from ebbtide.operators.features import feature_snapshots
 from ebbtide.operators.labels import LABEL_PERIOD, with_label_per_watch_day
 from ebbtide.sources.scratch import checkpoint
@@ -39,37 +40,50 @@ def search_parameters(
     `is_best` marks the greatest mean area; among equals the smaller forest wins.
     """
     spark = labelled.sparkSession
-    rows = checkpoint(with_fold(labelled, folds, settings.seed).select(*settings.features, "label", "fold"))
-    encoding = Encoding.fit(rows, settings.features)
-    encoded = encoding.transform(rows)
+    rows = checkpoint(with_fold(labelled, folds, settings.seed))
     grid = list(product(sorted(tree_counts), sorted(depths)))
-    trials = list(product(grid, range(folds)))
 
-    def grow(trial: tuple[tuple[int, int], int]) -> ChurnForest:
-        (trees, depth), fold = trial
-        training = encoded.where(F.col("fold") != fold)
-        return ChurnForest.grow(training, encoding, replace(settings, num_trees=trees, max_depth=depth))
+    with training_rows(rows, [*settings.features, "label", "fold"]) as arranged:
+        encoding = Encoding.fit(arranged, settings.features)
+        encoded = encoding.transform(arranged)
 
-    scored = _union(
-        forest.score(rows.where(F.col("fold") == fold)).select(F.lit(number).alias("trial"), "label", "churn_probability")
-        for number, (forest, (_, fold)) in enumerate(zip(map_concurrently(spark, grow, trials), trials))
-    )
-    results = ranking_quality(scored, ["trial"]).orderBy("trial").collect()
-
-    summaries = []
-    for setting in grid:
-        judged = [result for result in results if trials[result.trial][0] == setting]
-        areas = [result.roc_auc for result in judged if result.roc_auc is not None]
-        spread = (min(areas), fmean(areas), max(areas)) if areas else (None, None, None)
-        summaries.append((*setting, sum(result.row_count for result in judged), *spread))
-    best = max(summaries, key=lambda summary: -1 if summary[4] is None else summary[4])
+        def trial(case: tuple[tuple[int, int], int]) -> DataFrame:
+            (trees, depth), fold = case
+            sized = replace(settings, num_trees=trees, max_depth=depth)
+            forest = ChurnForest.grow(encoded.where(F.col("fold") != fold), encoding, sized)
+            scored = forest.score(rows.where(F.col("fold") == fold)).select("fold", "label", "churn_probability")
+            return scored.withColumns({"num_trees": F.lit(trees), "max_depth": F.lit(depth)})
+
+        predictions = _union(map_concurrently(spark, trial, product(grid, range(folds))))
+
+    results = ranking_quality(predictions, ["num_trees", "max_depth", "fold"]).collect()
+    summaries = [_SettingQuality.of(trees, depth, results) for trees, depth in grid]
+    best = max(summaries, key=lambda summary: -1 if summary.mean_auc is None else summary.mean_auc)
     return small_table(
         spark,
         [(*summary, summary is best) for summary in summaries],
-        "num_trees int, max_depth int, rows_scored bigint, min_auc double, mean_auc double, max_auc double, is_best boolean",
+        "num_trees int, max_depth int, rows_scored bigint, min_auc double, mean_auc double, max_auc double, "
+        "is_best boolean",
     )
 
 
+class _SettingQuality(NamedTuple):
+    num_trees: int
+    max_depth: int
+    rows_scored: int
+    min_auc: float | None = None
+    mean_auc: float | None = None
+    max_auc: float | None = None
+
+    @classmethod
+    def of(cls, num_trees: int, max_depth: int, results: Sequence[Row]) -> "_SettingQuality":
+        """Summarise a setting's folds. One with a single class has no area, but its rows count."""
+        folds = [row for row in results if (row.num_trees, row.max_depth) == (num_trees, max_depth)]
+        areas = [fold.roc_auc for fold in folds if fold.roc_auc is not None]
+        spread = (min(areas), fmean(areas), max(areas)) if areas else ()
+        return cls(num_trees, max_depth, sum(fold.row_count for fold in folds), *spread)
+
+
 def compare_sampling_ratios(
     labelled: DataFrame, percentages: Sequence[int], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -77,8 +91,7 @@ def compare_sampling_ratios(
 
     A down-sampled hold-out flatters precision; this one shows what a campaign would really get.
     """
-    rows = checkpoint(with_split(labelled, USER_KEY, settings.seed))
-    training, held_out = (rows.where(F.col("split") == side) for side in (TRAIN, TEST))
+    training, held_out = split_users(labelled, settings.seed)
 
     def trial(percentage: int) -> DataFrame:
         candidates = with_sampled(training, percentage / 100, settings.seed)
@@ -99,20 +112,32 @@ def compare_sampling_ratios(
     )
 
 
+def compare_corrected_probabilities(
+    labelled: DataFrame, retained_ratio: float, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """The calibration, on untouched held-out users, of a down-sampled forest's 'raw' and 'corrected' probabilities."""
+    training, held_out = split_users(labelled, settings.seed)
+    forest = ChurnForest.fit(downsample(training, retained_ratio, settings.seed), settings, allow_single_class=True)
+    raw = F.col("churn_probability")
+    variants = [raw.alias("raw"), undo_downsampling(raw, retained_ratio).alias("corrected")]
+    return calibration(forest.score(held_out).unpivot("label", variants, "variant", "churn_probability"), ["variant"])
+
+
 def compare_feature_sets(
     labelled: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """The ROC area that each named set of columns reaches on the same held-out users."""
     spark = labelled.sparkSession
-    rows = checkpoint(with_split(labelled, USER_KEY, settings.seed))
-    training, held_out = (rows.where(F.col("split") == side) for side in (TRAIN, TEST))
+    training, held_out = split_users(labelled, settings.seed)
 
     def trial(name: str) -> DataFrame:
-        forest = ChurnForest.fit(training, replace(settings, features=tuple(feature_sets[name])), allow_single_class=True)
+        with_features = replace(settings, features=tuple(feature_sets[name]))
+        forest = ChurnForest.fit(training, with_features, allow_single_class=True)
         return forest.score(held_out).select(F.lit(name).alias("feature_set"), "label", "churn_probability")
 
     quality = ranking_quality(_union(map_concurrently(spark, trial, feature_sets)), ["feature_set"])
     areas = dict(quality.select("feature_set", "roc_auc").collect())
+    rows = training.union(held_out)
     counts = rows.select(F.count("*"), F.count_if(has_churned()), F.count_if(F.col("split") == TEST)).first()
     return small_table(
         spark,

@@ -27,14 +27,11 @@ def feature_importance(forest: ChurnForest, held_out: DataFrame, seed: int = DEF
     The first is free but favours features with many values; the second shows what a feature is really worth.
     """
     features = forest.features
+    values = [F.when(F.col("shuffled") == name, F.col("donor")[name]).otherwise(F.col(name)) for name in features]
     variants = (
         _with_donor(held_out, features, seed)
         .withColumn("shuffled", F.explode(F.lit(["", *features])))
-        .select(
-            "shuffled",
-            "label",
-            *[F.when(F.col("shuffled") == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name) for name in features],
-        )
+        .select("shuffled", "label", *[value.alias(name) for value, name in zip(values, features)])
     )
     areas = dict(ranking_quality(forest.score(variants), ["shuffled"]).select("shuffled", "roc_auc").collect())
     intact = areas.get("")

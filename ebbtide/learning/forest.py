@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -14,9 +16,13 @@ from pyspark.sql import functions as F
 from ebbtide.functions.draws import DEFAULT_SEED
 from ebbtide.functions.metrics import CHURNED
 from ebbtide.learning.encoding import INDEXED_LABEL, INDEXED_VECTOR, MAX_BINS, Encoding
-from ebbtide.operators.features import MODEL_FEATURES
+from ebbtide.operators.features import MODEL_FEATURES, ROW_KEY
+from ebbtide.session import shuffle_partitions
 from ebbtide.sources.schemas import require_columns
 
+# Every task of a training pass sends a full set of split statistics, so it should have about this many rows or more.
+_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -38,16 +44,16 @@ class ChurnForest:
     def fit(
         cls, labelled: DataFrame, settings: ForestSettings = ForestSettings(), allow_single_class: bool = False
     ) -> ChurnForest:
-        """Train on all given rows. A single class is refused by default, as it points to a fault in the labels."""
+        """Train on all given rows, which are read twice.
+
+        A single class is refused by default, as it points to a fault in the labels.
+        """
         require_columns(labelled, [*settings.features, "label"], "the training set")
-        rows = labelled.select(*settings.features, "label").persist()
-        try:
+        with training_rows(labelled, [*settings.features, "label"]) as rows:
             encoding = Encoding.fit(rows, settings.features)
             if not allow_single_class:
                 encoding.require_both_classes()
             return cls.grow(encoding.transform(rows), encoding, settings)
-        finally:
-            rows.unpersist()
 
     @classmethod
     def grow(cls, encoded: DataFrame, encoding: Encoding, settings: ForestSettings) -> ChurnForest:
@@ -94,5 +100,21 @@ class ChurnForest:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_label` ('1.0' for churn) and `churn_probability`."""
         require_columns(rows, self.features, "the rows to score")
-        probability = vector_to_array(F.col("_probability"))[self.churn_index]
-        return self.model.transform(rows).select(*rows.columns, "predicted_label", probability.alias("churn_probability"))
+        probability = vector_to_array(F.col("_probability"))[self.churn_index].alias("churn_probability")
+        return self.model.transform(rows).select(*rows.columns, "predicted_label", probability)
+
+
+@contextmanager
+def training_rows(labelled: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+    """The columns, cached in evenly filled partitions and in an order that depends on nothing but the rows.
+
+    Spark ML draws each tree's sample by position. Arranged like this, the same rows and seed give the same
+    forest, however the input was partitioned and whichever executors are lost on the way.
+    """
+    tasks = min(1 + labelled.count() // _ROWS_PER_TASK, shuffle_partitions(labelled.sparkSession))
+    identity = [name for name in ROW_KEY if name in labelled.columns]
+    rows = labelled.repartition(tasks, *identity, *columns).select(*columns).sortWithinPartitions(*columns).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

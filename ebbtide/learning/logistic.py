@@ -21,7 +21,8 @@ def logistic_coefficients(labelled: DataFrame, features: Sequence[str], penalty:
     rows = checkpoint(labelled.select(*features, "label"))
     terms = []
     if rows.select(F.min("label") < F.max("label")).first()[0]:
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(standardized_logs(rows, features))
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        vectors = assembler.transform(standardized_logs(rows, features))
         # Spark ML halves the squared weights in its penalty.
         model = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-12).fit(vectors)
         terms = [*zip(features, map(float, model.coefficients.toArray())), ("intercept", model.intercept)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.draws import DEFAULT_SEED, uniform_draw
 from ebbtide.functions.metrics import has_churned
 from ebbtide.operators.features import ROW_KEY
+from ebbtide.sources.scratch import checkpoint
 
 TRAIN = "train"
 TEST = "test"
@@ -38,6 +39,12 @@ def with_split(
     return rows.withColumn("split", F.when(uniform_draw("split", seed, *key) < test_share, TEST).otherwise(TRAIN))
 
 
+def split_users(rows: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """The rows of the training users and of the held-out users, computed once for an experiment that reuses them."""
+    assigned = checkpoint(with_split(rows, USER_KEY, seed))
+    return assigned.where(F.col("split") == TRAIN), assigned.where(F.col("split") == TEST)
+
+
 def with_fold(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a cross-validation `fold` from 0 that is the same for all rows of a user."""
     return rows.withColumn("fold", F.floor(uniform_draw("fold", seed, *USER_KEY) * folds).cast("int"))

@@ -28,11 +28,14 @@ def usage_segments(
         return small_table(spark, [], "tdid string, segment int, distance double")
 
     points = VectorAssembler(inputCols=list(habits), outputCol="point").transform(standardized_logs(users, habits))
-    k_means = KMeans(featuresCol="point", predictionCol="cluster", k=segments, maxIter=100, tol=0.003, seed=seed)
+    # The block solver, which Spark would choose, fails if there are fewer distinct points than segments.
+    k_means = KMeans(
+        featuresCol="point", predictionCol="cluster", k=segments, maxIter=100, tol=0.003, seed=seed, solver="row"
+    )
     clustered = k_means.fit(points).transform(points)
 
-    means = F.array(*[F.avg(name) for name in habits])
-    clusters = clustered.groupBy("cluster").agg(F.count("*").alias("size"), F.min("tdid").alias("first"), means.alias("mean"))
+    mean = F.array(*[F.avg(name) for name in habits]).alias("mean")
+    clusters = clustered.groupBy("cluster").agg(F.count("*").alias("size"), F.min("tdid").alias("first"), mean)
     by_size = sorted(clusters.collect(), key=lambda cluster: (-cluster.size, cluster.first))
     numbering = small_table(
         spark,

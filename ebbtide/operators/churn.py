@@ -6,15 +6,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.day_marks import DAYS_PER_WORD
 from ebbtide.functions.days import Day, DayRange, add_days, parse_day
 from ebbtide.functions.metrics import has_churned
 from ebbtide.operators.daily import per_day
-from ebbtide.operators.extract import flatten_events
+from ebbtide.operators.extract import flatten_events, of_apps
 from ebbtide.operators.features import Eligibility
+from ebbtide.operators.identity import linked_ids
 from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.labels import LABEL_PERIOD, first_returns
 from ebbtide.operators.merge import device_classes
 from ebbtide.operators.periods import lookback
+from ebbtide.sources.scratch import checkpoint
+
+_USER = ("tdid", "app_key")
 
 
 def daily_churn_rate(
@@ -29,51 +34,63 @@ def daily_churn_rate(
     Copying each row to all the watch days that it serves would multiply the shuffle by the period.
     Instead, a row carries one bit per watch day, and up to 63 watch days share a plan.
     """
-    parts = [_daily_counts(activity, days, period, label_period, eligibility) for days in watch_days.chunks(63)]
+    chunks = watch_days.chunks(DAYS_PER_WORD)
+    parts = [_daily_counts(activity, days, period, label_period, eligibility) for days in chunks]
     return reduce(DataFrame.union, parts).withColumn("churn_rate", F.col("churned_users") / F.col("eligible_users"))
 
 
 def _daily_counts(
     activity: DataFrame, watch_days: DayRange, period: int, label_period: int, eligibility: Eligibility
 ) -> DataFrame:
-    def watch_bits(first: Column, last: Column) -> Column:
-        """Bit i is set if the i-th watch day lies between the two days."""
-        places = [F.datediff(day, F.lit(watch_days.first)) for day in (first, F.date_add(last, 1))]
-        start, stop = (F.least(F.greatest(place, F.lit(0)), F.lit(len(watch_days))) for place in places)
-        from_start, from_stop = (F.call_function("shiftleft", F.lit(-1).cast("long"), place) for place in (start, stop))
-        return from_start.bitwiseAND(F.bitwise_not(from_stop))
-
-    user, folder = ["tdid", "app_key"], F.col("log_day")
-    label_folders = DayRange(watch_days.first, add_days(watch_days.last, label_period - 1))
+    folder = F.col("log_day")
     returns = (
-        activity.where(label_folders.covers(folder))
-        .groupBy(*user)
-        .agg(F.bit_or(watch_bits(F.date_sub(folder, label_period - 1), folder)).alias("returns"))
+        activity.where(DayRange(watch_days.first, add_days(watch_days.last, label_period - 1)).covers(folder))
+        .groupBy(*_USER)
+        .agg(F.bit_or(_watch_bits(watch_days, F.date_sub(folder, label_period - 1), folder)).alias("returns"))
     )
+    return (
+        _standing_by_watch_day(activity, watch_days, period, eligibility)
+        .join(returns, list(_USER), "left")
+        .select("app_key", F.coalesce("returns", F.lit(0)).alias("returns"), F.posexplode("days").alias("place", "day"))
+        .where(eligibility.is_active(F.col("day.records")))
+        .where(eligibility.is_established(F.col("day.last_day"), F.col("day.install_day")))
+        .groupBy("app_key", F.date_add(F.lit(watch_days.first), "place").alias("watch_day"))
+        .agg(F.count("*").alias("eligible_users"), F.count_if(F.getbit("returns", "place") == 0).alias("churned_users"))
+    )
+
 
-    span = len(watch_days) + period - 1
-    counts_on = watch_bits(F.date_add(F.greatest(folder, "receive_day"), 1), F.date_add(folder, period))
+def _standing_by_watch_day(
+    activity: DataFrame, watch_days: DayRange, period: int, eligibility: Eligibility
+) -> DataFrame:
+    """Per user, the list `days` with their `records`, `last_day` and earliest `install_day` as of each watch day."""
+    folder, span = F.col("log_day"), len(watch_days) + period - 1
+    counts_on = _watch_bits(watch_days, F.date_add(F.greatest(folder, "receive_day"), 1), F.date_add(folder, period))
     rows = lookback(activity, watch_days.last, span).withColumn("counts_on", counts_on)
-    records = per_day(rows, [*user, "install_day", "standard_model"], F.lit(watch_days.last), span, "counts_on", "bit_or")
-    figures = ", ".join(
+    install = [*_USER, "install_day", "standard_model"]
+    standings = ", ".join(
         f"""struct(sum(getbit(counts_on, {place})) AS records,
                    max(if(getbit(counts_on, {place}) = 1, receive_day, NULL)) AS last_day,
                    min(if(getbit(counts_on, {place}) = 1, install_day, NULL)) AS install_day)"""
         for place in range(len(watch_days))
     )
     return (
-        records.withColumn("install_day", eligibility.counted_install(F.col("install_day")))
-        .groupBy(*user)
-        .agg(F.expr(f"array({figures})").alias("days"))
-        .join(returns, user, "left")
-        .select("app_key", F.coalesce("returns", F.lit(0)).alias("returns"), F.posexplode("days").alias("place", "day"))
-        .where(eligibility.is_active(F.col("day.records")))
-        .where(eligibility.is_established(F.col("day.last_day"), F.col("day.install_day")))
-        .groupBy("app_key", F.date_add(F.lit(watch_days.first), "place").alias("watch_day"))
-        .agg(F.count("*").alias("eligible_users"), F.count_if(F.getbit("returns", "place") == 0).alias("churned_users"))
+        per_day(rows, install, F.lit(watch_days.last), span, "counts_on", "bit_or")
+        .withColumn("install_day", eligibility.counted_install(F.col("install_day")))
+        .groupBy(*_USER)
+        .agg(F.expr(f"array({standings})").alias("days"))
     )
 
 
+def _watch_bits(watch_days: DayRange, first: Column, last: Column) -> Column:
+    """A number in which bit i is set if the i-th watch day lies between the two days."""
+
+    def from_day_on(day: Column) -> Column:
+        place = F.least(F.greatest(F.datediff(day, F.lit(watch_days.first)), F.lit(0)), F.lit(len(watch_days)))
+        return F.call_function("shiftleft", F.lit(-1).cast("long"), place)
+
+    return from_day_on(first).bitwiseAND(F.bitwise_not(from_day_on(F.date_add(last, 1))))
+
+
 def churn_by_horizon(
     activity: DataFrame, watch_day: Day, period: int, last_day: Day, horizons: Sequence[int] = (1, 3, 7, 14, 28)
 ) -> DataFrame:
@@ -115,17 +132,37 @@ def churn_by_device(labelled: DataFrame, device_info: DataFrame) -> DataFrame:
     )
 
 
-def churn_outcomes(
+def churn_with_linked_ids(
     raw: DataFrame, app_keys: Sequence[str], watch_day: Day, period: int, label_period: int = LABEL_PERIOD
 ) -> DataFrame:
-    """What became of each tracked app's users: 'returned', took up a 'new_app', kept to 'other_apps', or 'device_silent'."""
-    before, after = DayRange.before(watch_day, period), DayRange.starting(watch_day, label_period)
-    apps = (
-        flatten_events(raw)
-        .where(F.col("tdid").isNotNull() & (F.col("app_key") != "") & DayRange(before.first, after.last).covers("log_day"))
-        .groupBy("tdid", "app_key")
-        .agg(F.bool_or(before.covers("log_day")).alias("before"), F.bool_or(after.covers("log_day")).alias("after"))
+    """Per app, the churners who in truth came back under another id of their handset, and the rate without them."""
+    seen = _seen_around(of_apps(raw, app_keys), watch_day, period, label_period)
+    ids = checkpoint(join_skewed(seen, linked_ids(raw).drop("group_size"), ["tdid"]))
+    handset = ["group_id", "app_key"]
+    came_back = ids.where("after").select(*handset, F.lit(True).alias("handset_after")).distinct()
+    users, churned = F.count("*"), F.count_if(~F.col("after"))
+    reset = F.count_if(~F.col("after") & F.col("handset_after"))
+    return (
+        join_skewed(ids.where("before"), came_back, handset)
+        .groupBy("app_key")
+        .agg(
+            users.alias("users"),
+            churned.alias("churned_users"),
+            reset.alias("reset_users"),
+            (churned / users).alias("churn_rate"),
+            ((churned - reset) / users).alias("linked_churn_rate"),
+        )
     )
+
+
+def churn_outcomes(
+    raw: DataFrame, app_keys: Sequence[str], watch_day: Day, period: int, label_period: int = LABEL_PERIOD
+) -> DataFrame:
+    """What became of each tracked app's users.
+
+    They 'returned', took up a 'new_app', kept to their 'other_apps', or the whole device fell silent: 'device_silent'.
+    """
+    apps = _seen_around(raw, watch_day, period, label_period)
     # The list holds at most one entry per tracked app.
     tracked = F.when(F.col("before") & F.col("app_key").isin(*app_keys), F.struct("app_key", "after"))
     devices = apps.groupBy("tdid").agg(
@@ -145,3 +182,15 @@ def churn_outcomes(
         .agg(F.count("*").alias("users"))
         .withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("app_key")))
     )
+
+
+def _seen_around(raw: DataFrame, watch_day: Day, period: int, label_period: int) -> DataFrame:
+    """Per id and app, whether they are seen in the look-back (`before`) and in the label period (`after`)."""
+    before, after = DayRange.before(watch_day, period), DayRange.starting(watch_day, label_period)
+    return (
+        flatten_events(raw)
+        .where(F.col("tdid").isNotNull() & (F.col("app_key") != ""))
+        .where(DayRange.around(watch_day, period, label_period).covers("log_day"))
+        .groupBy("tdid", "app_key")
+        .agg(F.bool_or(before.covers("log_day")).alias("before"), F.bool_or(after.covers("log_day")).alias("after"))
+    )

@@ -1,6 +1,6 @@
 """How many users are active, come back and stay: rolling counts, cohorts, weekly states and their projection.
 
-Each report shuffles the activity once, into one row per app and user that holds the user's active days
+Each report shuffles the activity once, into one row per app and user that marks the user's active days
 within the report's range. All later steps work on counts whose size depends only on the calendar.
 """
 
@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, DayRange, day_gaps, distinct_days_within, parse_day
+from ebbtide.functions.day_marks import DayMarks
+from ebbtide.functions.days import Day, DayRange, parse_day
 from ebbtide.operators.periods import used_within
 
 # Weekly activity levels, by active days in the week: 0, 1-2, 3-4 and 5-7.
@@ -17,19 +18,19 @@ ACTIVITY_LEVELS = ("silent", "light", "regular", "heavy")
 _LEVEL_BY_ACTIVE_DAYS = [0, 1, 1, 2, 2, 3, 3, 3]
 
 
-def active_days(activity: DataFrame, days: DayRange) -> DataFrame:
-    """Per app and user, the ascending `days` of use within the range."""
-    users = used_within(activity, days).groupBy("app_key", "tdid")
-    return users.agg(distinct_days_within("receive_day", days).alias("days"))
+def active_days(activity: DataFrame, marks: DayMarks) -> DataFrame:
+    """Per app and user, the marks of the days on which they `used` it."""
+    return used_within(activity, marks.days).groupBy("app_key", "tdid").agg(marks.collect("receive_day").alias("used"))
 
 
 def waits(activity: DataFrame, days: DayRange) -> DataFrame:
     """How many `users` of an app were active on a `day` and next after `wait` days (null: not again in the range)."""
-    visits = F.arrays_zip(F.col("days").alias("day"), day_gaps("days").alias("wait"))
+    marks = DayMarks(days)
     return (
-        active_days(activity, days)
-        .select("app_key", F.inline(visits))
-        .groupBy("app_key", "day", "wait")
+        active_days(activity, marks)
+        .withColumn("day", F.explode(days.as_array()))
+        .where(marks.has("used", "day"))
+        .groupBy("app_key", "day", marks.days_to_next("used", "day").alias("wait"))
         .agg(F.count("*").alias("users"))
     )
 
@@ -68,28 +69,27 @@ def return_time_curve(activity: DataFrame, days: DayRange) -> DataFrame:
             F.sum(F.when(F.col("wait") == F.col("wait_days"), F.col("users")).otherwise(0)).alias("returned"),
         )
     )
-    stays_away = 1 - F.col("returned") / F.col("at_risk")
-    return steps.withColumn("still_away", F.product(stays_away).over(Window.partitionBy("app_key").orderBy("wait_days")))
+    so_far = Window.partitionBy("app_key").orderBy("wait_days")
+    return steps.withColumn("still_away", F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far))
 
 
 def cohort_retention(activity: DataFrame, days: DayRange, day_numbers: Sequence[int] = (1, 3, 7, 14, 30)) -> DataFrame:
     """The share of each daily install cohort that uses the app exactly so many days later, where the range can tell."""
-    installed, used = days.covers("install_day"), days.covers("receive_day")
+    marks = DayMarks(days)
     users = (
-        activity.where(F.col("tdid").isNotNull() & (installed | used))
+        activity.where(F.col("tdid").isNotNull() & (days.covers("install_day") | days.covers("receive_day")))
         .groupBy("app_key", "tdid")
-        .agg(
-            distinct_days_within("install_day", days).alias("install_days"),
-            distinct_days_within("receive_day", days).alias("days"),
-        )
+        .agg(marks.collect("install_day").alias("installed"), marks.collect("receive_day").alias("used"))
     )
     due = F.date_add("install_day", "day_number")
     return (
-        users.withColumn("install_day", F.explode("install_days"))
+        users.where(F.col("installed").contains("1"))
+        .withColumn("install_day", F.explode(days.as_array()))
+        .where(marks.has("installed", "install_day"))
         .withColumn("day_number", F.explode(F.lit(list(day_numbers))))
         .where(due <= days.last)
         .groupBy("app_key", "install_day", "day_number")
-        .agg(F.count("*").alias("cohort_users"), F.count_if(F.array_contains("days", due)).alias("retained_users"))
+        .agg(F.count("*").alias("cohort_users"), F.count_if(marks.has("used", due)).alias("retained_users"))
         .withColumn("retention", F.col("retained_users") / F.col("cohort_users"))
     )
 
@@ -99,22 +99,18 @@ def weekly_moves(activity: DataFrame, first_day: Day, weeks: int) -> DataFrame:
 
     Levels are places in `ACTIVITY_LEVELS`. A user counts from their first active week, in which the previous is null.
     """
-    start = F.lit(parse_day(first_day))
-    active_weeks = F.transform("days", lambda day: F.floor(F.datediff(day, start) / 7).cast("int"))
-    users = active_days(activity, DayRange.starting(first_day, 7 * weeks)).withColumn("weeks", active_weeks)
-    first_week, week = F.col("weeks")[0], F.col("week")
+    marks, start = DayMarks(DayRange.starting(first_day, 7 * weeks)), F.lit(parse_day(first_day))
+    first_week, week = F.col("first_week"), F.col("week")
 
     def level(of_week: Column) -> Column:
-        return F.lit(_LEVEL_BY_ACTIVE_DAYS)[F.size("weeks") - F.size(F.array_remove("weeks", of_week))]
+        return F.lit(_LEVEL_BY_ACTIVE_DAYS)[marks.count("used", F.date_add(start, 7 * of_week), 7)]
 
     return (
-        users.withColumn("week", F.explode(F.sequence(first_week, F.lit(weeks - 1))))
-        .groupBy(
-            "app_key",
-            "week",
-            F.when(week > first_week, level(week - 1)).alias("previous_level"),
-            level(week).alias("level"),
-        )
+        active_days(activity, marks)
+        .withColumn("first_week", F.floor(F.datediff(marks.first_day("used"), start) / 7).cast("int"))
+        .withColumn("week", F.explode(F.sequence(first_week, F.lit(weeks - 1))))
+        .withColumns({"previous_level": F.when(week > first_week, level(week - 1)), "level": level(week)})
+        .groupBy("app_key", "week", "previous_level", "level")
         .agg(F.count("*").alias("users"))
     )
 
@@ -151,7 +147,8 @@ def engagement_forecast(activity: DataFrame, first_day: Day, weeks: int, weeks_a
 
     def chances(moves: Column, origin: Column) -> Column:
         total = F.aggregate(moves, F.lit(0.0), lambda so_far, count: so_far + count)
-        return F.transform(moves, lambda count, to: F.coalesce(F.try_divide(count, total), (to == origin).cast("double")))
+        stay_put = F.transform(moves, lambda _, to: (to == origin).cast("double"))
+        return F.when(total > 0, F.transform(moves, lambda count: count / total)).otherwise(stay_put)
 
     def add_week(history: Column, _: Column) -> Column:
         now, chance = F.element_at(history, -1), F.col("chances")

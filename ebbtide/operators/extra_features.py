@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.functions.day_marks import DayMarks
 from ebbtide.functions.days import Day, DayRange, add_days, day_gaps, distinct_days, parse_day
 from ebbtide.functions.text import os_number
 from ebbtide.operators.daily import per_day
@@ -35,19 +36,22 @@ def stay_and_exceptions(activity: DataFrame, watch_day: Day, period: int) -> Dat
 
     The daily store holds neither session lengths nor crash reports; these are their nearest measures in it.
     """
+    marks = DayMarks(DayRange.before(watch_day, period + MAX_DELAY_DAYS))
     well_dated = F.datediff("log_day", "receive_day").between(0, MAX_DELAY_DAYS)
     sound = well_dated & (F.col("install_day") <= F.col("receive_day"))
     users = (
         activity.where(F.col("tdid").isNotNull() & DayRange.before(watch_day, period).covers("log_day"))
         .groupBy("tdid")
         .agg(
-            distinct_days(F.when(well_dated, F.col("receive_day"))).alias("days"),
+            marks.collect(F.when(well_dated, F.col("receive_day"))).alias("used"),
             F.sum(F.when(sound, 0).otherwise(F.col("freq"))).alias("faulty_events"),
         )
     )
-    stays = 1 + F.size(F.filter(day_gaps("days"), lambda gap: gap > 1))
+    days_used, stays = (F.regexp_count("used", F.lit(pattern)) for pattern in ("1", "1+"))
     return users.select(
-        "tdid", (F.size("days") / stays).alias("t_stay"), (F.col("faulty_events") / period).alias("f_exception")
+        "tdid",
+        F.coalesce(F.try_divide(days_used, stays), F.lit(0.0)).alias("t_stay"),
+        (F.col("faulty_events") / period).alias("f_exception"),
     )
 
 

@@ -35,7 +35,8 @@ def shared_ids(raw: DataFrame, max_models: int = MAX_MODELS_PER_DEVICE) -> DataF
         F.min(F.when(model.isNotNull(), F.struct(-F.col("rows"), model)))["standard_model"].alias("top_model"),
     )
     event_share = (F.col("events") / raw.select(F.count("*")).scalar()).alias("event_share")
-    return ids.where(F.col("models") > max_models).select("tdid", "models", "installs", "events", event_share, "top_model")
+    shared = ids.where(F.col("models") > max_models)
+    return shared.select("tdid", "models", "installs", "events", event_share, "top_model")
 
 
 def linked_ids(raw: DataFrame, max_models: int = MAX_MODELS_PER_DEVICE) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.sources.schemas import column_named
+
 _KEY_HASH = "_key_hash"
 
 
@@ -19,8 +21,5 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
     joined = rows.withColumn(_KEY_HASH, key_hash).join(other.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    return joined.select(*[_quoted(name) for name in dict.fromkeys(rows.columns + joined.columns) if name != _KEY_HASH])
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    names = dict.fromkeys(rows.columns + joined.columns)
+    return joined.select(*[column_named(name) for name in names if name != _KEY_HASH])

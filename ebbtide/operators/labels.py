@@ -40,7 +40,8 @@ def first_returns(activity: DataFrame, watch_day: Day, lookback_period: int, per
     """Every (app, user) seen in the look-back, with the `first_return_day` within `period` days, or null."""
     before, after = DayRange.before(watch_day, lookback_period), DayRange.starting(watch_day, period)
     return (
-        activity.where(F.col("tdid").isNotNull() & DayRange(before.first, after.last).covers("log_day"))
+        activity.where(F.col("tdid").isNotNull())
+        .where(DayRange.around(watch_day, lookback_period, period).covers("log_day"))
         .groupBy("app_key", "tdid")
         .agg(
             F.bool_or(before.covers("log_day")).alias("seen"),

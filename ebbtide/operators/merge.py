@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.text import decimal_number
 from ebbtide.operators.features import UNUSED_FEATURES
 from ebbtide.operators.joins import join_skewed
-from ebbtide.sources.schemas import require_columns
+from ebbtide.sources.schemas import column_named, require_columns
 
 DEVICE_NUMBERS = ("price_range", "hardware_type", "network_type")
 
@@ -28,8 +28,9 @@ def merge_features(features: DataFrame, app_features: DataFrame, device_info: Da
     Incomplete rows are dropped before the joins, so they are never shuffled.
     """
     _require_keys(features, app_features, device_info)
-    with_apps = join_skewed(features.drop(*UNUSED_FEATURES).dropna(), app_features.dropna(), ["tdid"], "inner")
-    return join_skewed(with_apps, device_info.dropna(), ["standard_model"], "inner")
+    tables = features.drop(*UNUSED_FEATURES), app_features, device_info
+    rows, apps, devices = (table.where(_is_complete(table)) for table in tables)
+    return join_skewed(join_skewed(rows, apps, ["tdid"], "inner"), devices, ["standard_model"], "inner")
 
 
 def merge_device_and_init_use(features: DataFrame, device_info: DataFrame, init_use: DataFrame) -> DataFrame:
@@ -76,12 +77,15 @@ def _require_keys(features: DataFrame, user_table: DataFrame, device_info: DataF
     require_columns(device_info, ["standard_model"], "the device catalogue")
 
 
+def _is_complete(table: DataFrame) -> Column:
+    """Whether a row has no null or NaN. Unlike `dropna`, this copes with dots in column names."""
+    present = [column_named(name).isNotNull() for name in table.columns]
+    numbers = [~F.isnan(column_named(name)) for name, kind in table.dtypes if kind in ("float", "double")]
+    return reduce(and_, present + numbers)
+
+
 def _complete_rows(side: DataFrame, key: str, name: str) -> DataFrame:
-    known = [
-        side[index].isNotNull() & ~F.isnan(side[index]) if kind in ("float", "double") else side[index].isNotNull()
-        for index, (_, kind) in enumerate(side.dtypes)
-    ]
-    return side.groupBy(key).agg(F.count_if(reduce(and_, known)).alias(name))
+    return side.groupBy(key).agg(F.count_if(_is_complete(side)).alias(name))
 
 
 def _status(complete_rows: str) -> Column:

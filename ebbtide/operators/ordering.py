@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbtide.session import shuffle_partitions
 from ebbtide.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -21,13 +22,15 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Rows that tie are told apart by the partition they came from, so even a flood of copies is split.
     The cuts come from a sample: checkpoint what is derived from them before using it twice.
     """
-    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(_slice_count(rows), *order, SLICE)
+    # Without a given number, adaptive execution would merge slices by compressed size and reunite a repetitive key.
+    slices = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(slices, *order, SLICE)
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Prepare for windows partitioned by `SLICE`. Their own hash shuffle would pile several slices into one task."""
-    return sliced.repartitionById(_slice_count(sliced), SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
 
 
 def running_totals(
@@ -67,8 +70,3 @@ def value_distribution(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
 def exact_quantile(numerator: int, denominator: int) -> Column:
     """Aggregate a `value_distribution` to the value at place ceil(n * numerator / denominator)."""
     return F.min(F.when(F.col("n_so_far") * denominator >= F.col("n_total") * numerator, F.col("value")))
-
-
-def _slice_count(rows: DataFrame) -> int:
-    """Given explicitly, as adaptive execution would merge slices by compressed size and reunite a repetitive hot key."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.labels import LABEL_PERIOD, watch_days_of, with_label_per_watch_day
 from ebbtide.operators.ordering import running_totals
 from ebbtide.operators.periods import latest_before
+from ebbtide.sources.scratch import scratch_table
 
 _RUN = ("run_id", "watch_day")
 
@@ -64,9 +65,11 @@ def top_risk_users(scores: DataFrame, activity: DataFrame, limit: int = 1000) ->
         ranked = users.withColumn("risk_rank", F.row_number().over(by_risk))
     else:
         ranked = with_risk_rank(users)
-    top = ranked.where(F.col("risk_rank") <= limit).withColumn("risk_rank", F.col("risk_rank").cast("int"))
+    # Spark would estimate the list to be as large as the scores, and shuffle all activity to meet it.
+    rank = F.col("risk_rank")
+    top = scratch_table(ranked.where(rank <= limit).withColumn("risk_rank", rank.cast("int")), "top-users")
 
-    earlier = activity.select("tdid", "log_day").where(F.col("log_day") < scores.select(F.max("watch_day")).scalar())
+    earlier = activity.select("tdid", "log_day").where(F.col("log_day") < top.select(F.max("watch_day")).scalar())
     last_seen = (
         join_skewed(earlier, top.select(*_RUN, "tdid"), ["tdid"], "inner")
         .where(F.col("log_day") < F.col("watch_day"))

@@ -12,8 +12,11 @@ def moments_to_spans(rows: DataFrame, keys: Sequence[str], moment: Column, max_g
     Moments in the same `max_gap`-wide cell of the time axis always belong together, so they are combined
     map-side. However busy a key is, it leaves at most one span per cell for `merge_spans` to sort.
     """
-    cells = rows.groupBy(*keys, F.floor(moment / max_gap).alias("cell"))
-    return cells.agg(F.min(moment).alias("start"), F.max(moment).alias("end"), F.count("*").alias("events")).drop("cell")
+    return (
+        rows.groupBy(*keys, F.floor(moment / max_gap).alias("cell"))
+        .agg(F.min(moment).alias("start"), F.max(moment).alias("end"), F.count("*").alias("events"))
+        .drop("cell")
+    )
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:

@@ -41,7 +41,7 @@ def raw_log_to_model(
     between, the later stages are redone. Returns the training report, led by the extract's row count.
     """
     outputs, files, store = Outputs(output_root), Files(spark, output_root), DayFolders(spark, store_root)
-    days = DayRange(DayRange.before(watch_day, period).first, DayRange.starting(watch_day, label_period).last)
+    days = DayRange.around(watch_day, period, label_period)
     extract_days(spark, raw_root, store, days.first, days.last, app_keys, resume=True)
 
     basis = repr((completed_attempts(store, days), app_key, period, settings, retained_ratio))

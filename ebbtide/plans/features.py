@@ -49,14 +49,25 @@ def build_features(
     set_aside = activity.select(F.count("*") - F.count_if(is_usable(parse_day(watch_day)))).first()[0]
     saved = SavedFeatures(path, rows, rows.count(), set_aside)
 
-    figures = {"watch_day": day_folder(watch_day), "period": period, "row_count": saved.row_count, "rows_set_aside": set_aside}
+    figures = {
+        "app_key": app_key,
+        "watch_day": day_folder(watch_day),
+        "period": period,
+        "row_count": saved.row_count,
+        "rows_set_aside": set_aside,
+    }
     save_result(spark, outputs.results("feature_counts"), new_run_id(), figures)
     log.info("saved %d feature rows to %s; %d usage rows set aside", saved.row_count, path, set_aside)
     return saved
 
 
 def build_features_for_all_apps(
-    spark: SparkSession, store: Store, output_root: str, watch_day: Day, period: int, eligibility: Eligibility = Eligibility()
+    spark: SparkSession,
+    store: Store,
+    output_root: str,
+    watch_day: Day,
+    period: int,
+    eligibility: Eligibility = Eligibility(),
 ) -> DataFrame:
     """Save the usage features of every app in the store from one scan, one sub-folder per app."""
     activity = open_store(spark, store).read(DayRange.before(watch_day, period))
@@ -75,7 +86,7 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Save labelled features for past watch days, one folder each. Snapshots of other watch days stay."""
     days = sorted(set(map(parse_day, watch_days)))
-    needed = {day for watch in days for day in (*DayRange.before(watch, period), *DayRange.starting(watch, label_period))}
+    needed = {day for watch in days for day in DayRange.around(watch, period, label_period)}
     activity = of_app(open_store(spark, store).read(sorted(needed)), app_key)
     snapshots = with_label_per_watch_day(feature_snapshots(activity, days, period), activity, days, label_period)
     return replace_watch_days(snapshots, Outputs(output_root).by_watch_day("snapshots"), days)
@@ -89,6 +100,6 @@ def build_labels(
     A missing folder is refused, since its users would be taken for churners.
     """
     day = parse_day(watch_day)
-    activity = open_store(spark, store).read([*DayRange.before(day, period), *DayRange.starting(day, label_period)])
+    activity = open_store(spark, store).read(DayRange.around(day, period, label_period))
     labels = churn_labels(activity, day, period, label_period).withColumn("watch_day", F.lit(day))
     return replace_watch_days(labels, Outputs(output_root).by_watch_day("labels"), [day]).drop("watch_day")

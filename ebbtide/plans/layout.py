@@ -34,6 +34,9 @@ class Outputs:
     def results(self, kind: str) -> str:
         return f"{self.root}/results/{kind}"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     def forest(self, run_id: str) -> str:
         return f"{self.root}/forests/{run_id}"
 

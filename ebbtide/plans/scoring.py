@@ -1,5 +1,7 @@
 """Jobs that put a forest to work, and that judge its stored predictions once their outcome is known."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,16 +30,20 @@ def release_forest(
 def score_users(
     spark: SparkSession, forest_path: str, store: Store, output_root: str, app_key: str, watch_day: Day, period: int
 ) -> DataFrame:
-    """Score the eligible users of a watch day with a saved forest, replacing that day's older scores."""
+    """Score the eligible users of a watch day with a saved forest, replacing that day's older scores.
+
+    The `run_id` is the start of the run in epoch milliseconds. `ScoreFolders` reads the scores back for judging.
+    """
     day = parse_day(watch_day)
     activity = of_app(open_store(spark, store).read(DayRange.before(day, period)), app_key)
     scored = ChurnForest.load(forest_path).score(usage_features(activity, day, period))
-    scores = scored.select(*ROW_KEY, "predicted_label", "churn_probability", F.lit(day).alias("watch_day"))
-    return replace_watch_days(scores, Outputs(output_root).by_watch_day("scores"), [day]).drop("watch_day")
+    run = {"run_id": F.lit(time.time_ns() // 1_000_000), "watch_day": F.lit(day)}
+    scores = scored.select(*ROW_KEY, "predicted_label", "churn_probability").withColumns(run)
+    return replace_watch_days(scores, Outputs(output_root).by_watch_day("scores"), [day])
 
 
 def report_runs(scores: DataFrame, activity: DataFrame, output_root: str) -> DataFrame:
-    """The confusion matrix and quality of each stored run; ROC area, precision and recall also go to the text results."""
+    """The confusion matrix and quality of each stored run. ROC area, precision and recall are also kept as text."""
     report = checkpoint(confusion_report(with_outcomes(scores, activity), ["run_id", "watch_day"]))
     figures = report.select(F.lit(new_run_id()).alias("report_id"), "run_id", "auc", "precision", "recall")
     append_results(figures, Outputs(output_root).results("run_quality"))

@@ -92,7 +92,8 @@ def build_training_set(
     """Label saved features and draw the training sample: all churned rows, and a share of the retained ones."""
     labelled = label_saved_features(spark, feature_path, store, app_key, watch_day, label_period, settings)
     vector = F.array(*settings.features).cast("array<double>").alias("features")
-    return TrainingSet(with_sampled(labelled, retained_ratio, settings.seed).select(*ROW_KEY, vector, "label", "sampled"))
+    sampled = with_sampled(labelled, retained_ratio, settings.seed)
+    return TrainingSet(sampled.select(*ROW_KEY, vector, "label", "sampled"))
 
 
 def train_and_report(
@@ -167,8 +168,7 @@ def train_per_app(
     Features and labels of all apps come from one plan. An app whose training rows hold a single class
     gets no forest and null quality figures, and does not stop the others.
     """
-    days = [*DayRange.before(watch_day, period), *DayRange.starting(watch_day, label_period)]
-    activity = open_store(spark, store).read(days)
+    activity = open_store(spark, store).read(DayRange.around(watch_day, period, label_period))
     features = usage_features(activity, watch_day, period, ["app_key"])
     labelled = with_label(features, activity, watch_day, label_period, ["app_key"])
     assigned = replace_table_by_app(assign_rows(labelled, retained_ratio, settings.seed), scratch_folder(spark, "apps"))

@@ -59,7 +59,8 @@ class LatestScores:
         """Merge in the predictions of any runs."""
         incoming = scores.withColumn("first_watch_day", F.col("watch_day")).select(self.table.schema.names)
         latest = F.max(F.struct("watch_day", "run_id", "churn_probability")).alias("latest")
-        users = self.read().union(incoming).groupBy("tdid").agg(latest, F.min("first_watch_day").alias("first_watch_day"))
+        first = F.min("first_watch_day").alias("first_watch_day")
+        users = self.read().union(incoming).groupBy("tdid").agg(latest, first)
         self.table.commit(batch_id, users.select("tdid", "latest.*", "first_watch_day"))
 
     def read(self) -> DataFrame:
@@ -106,7 +107,8 @@ class UserFeatureTable:
 
     def _changes(self, fresh: DataFrame) -> DataFrame:
         values = F.struct(*self.table.schema.names[1:])
-        versions = self.read().select("tdid", values.alias("old")).join(fresh.select("tdid", values.alias("new")), "tdid", "full")
+        stored = self.read().select("tdid", values.alias("old"))
+        versions = stored.join(fresh.select("tdid", values.alias("new")), "tdid", "full")
         old, new = F.col("old"), F.col("new")
         kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old == new, "same").otherwise("update")
         return versions.select("tdid", kind.alias("change_kind"), "new.*")

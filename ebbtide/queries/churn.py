@@ -6,6 +6,7 @@ from ebbtide.functions.days import DayRange
 from ebbtide.operators import churn
 from ebbtide.plans.features import build_labels
 from ebbtide.queries import inputs
+from ebbtide.queries.identity import LINKED_IDS_SQL
 from ebbtide.queries.inputs import PERIOD, STORE_DAYS, TRACKED_APPS, WATCH_DAY
 from ebbtide.queries.sql_parts import DEVICE_CLASSES, EVENTS, IS_TRACKED_APP, LABELLED_FEATURES, days_sql
 
@@ -18,7 +19,8 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHURN_LABELS_SQL = """
 SELECT app_key, tdid, (first_return_day IS NULL)::INTEGER::DOUBLE AS label, first_return_day
-FROM (SELECT DISTINCT app_key, tdid FROM daily_activity WHERE tdid IS NOT NULL AND log_day BETWEEN '2023-06-19' AND '2023-07-02')
+FROM (SELECT DISTINCT app_key, tdid FROM daily_activity
+      WHERE tdid IS NOT NULL AND log_day BETWEEN '2023-06-19' AND '2023-07-02')
 LEFT JOIN (SELECT app_key, tdid, min(log_day) AS first_return_day FROM daily_activity
            WHERE log_day BETWEEN '2023-07-03' AND '2023-07-09' GROUP BY ALL) USING (app_key, tdid)"""
 
@@ -31,7 +33,8 @@ def churn_rate_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_CHURN_RATE_SQL = f"""
 WITH eligible AS (
     SELECT app_key, tdid, day AS watch_day
-    FROM daily_activity JOIN {days_sql("2023-05-25", "2023-07-03")} ON day - log_day BETWEEN 1 AND 14 AND receive_day < day
+    FROM daily_activity JOIN {days_sql("2023-05-25", "2023-07-03")}
+         ON day - log_day BETWEEN 1 AND 14 AND receive_day < day
     WHERE tdid IS NOT NULL GROUP BY app_key, tdid, day
     HAVING count(DISTINCT (receive_day, install_day, standard_model)) > 2 AND max(receive_day) - min(install_day) > 7)
 SELECT app_key, watch_day, count(*) AS eligible_users, count(*) FILTER (NOT returned) AS churned_users,
@@ -48,8 +51,10 @@ def churn_by_device_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHURN_BY_DEVICE_SQL = f"""
-SELECT ['both', 'price', 'network', 'total'][grouping(price_range, network_type) + 1] AS level, price_range, network_type,
-       count(*) AS feature_rows, count(DISTINCT tdid) AS users, count(DISTINCT tdid) FILTER (label = 1) AS churned_users,
+SELECT ['both', 'price', 'network', 'total'][grouping(price_range, network_type) + 1] AS level, price_range,
+       network_type,
+       count(*) AS feature_rows, count(DISTINCT tdid) AS users,
+       count(DISTINCT tdid) FILTER (label = 1) AS churned_users,
        churned_users / users AS churn_rate
 FROM {LABELLED_FEATURES} LEFT JOIN {DEVICE_CLASSES} USING (standard_model)
 GROUP BY CUBE (price_range, network_type) HAVING count(*) > 0"""
@@ -86,3 +91,22 @@ FROM (SELECT app_key, CASE
         WHEN tdid IN (SELECT tdid FROM later) THEN 'other_apps' ELSE 'device_silent' END AS outcome
       FROM earlier e WHERE {IS_TRACKED_APP})
 GROUP BY app_key, outcome"""
+
+
+def churn_after_id_linking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each app's churn is only users who came back under a new device id."""
+    return churn.churn_with_linked_ids(inputs.raw_log(spark, data_dir), TRACKED_APPS, "2023/07/24", PERIOD)
+
+
+LINKED_CHURN_SQL = f"""
+WITH used AS (
+    SELECT DISTINCT app_key, tdid, group_id, log_day >= '2023-07-24' AS is_later
+    FROM {EVENTS} LEFT JOIN ({LINKED_IDS_SQL}) USING (tdid)
+    WHERE {IS_TRACKED_APP} AND tdid IS NOT NULL AND log_day BETWEEN '2023-07-10' AND '2023-07-30')
+SELECT app_key, count(*) AS users, count(*) FILTER (NOT same_id) AS churned_users,
+       count(*) FILTER (same_handset AND NOT same_id) AS reset_users, churned_users / users AS churn_rate,
+       (churned_users - reset_users) / users AS linked_churn_rate
+FROM (SELECT app_key, EXISTS (FROM used l WHERE l.is_later AND l.app_key = e.app_key AND l.tdid = e.tdid) AS same_id,
+             EXISTS (FROM used l WHERE l.is_later AND l.app_key = e.app_key AND l.group_id = e.group_id) AS same_handset
+      FROM used e WHERE NOT is_later)
+GROUP BY app_key"""

@@ -57,10 +57,12 @@ def return_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RETURN_TIME_CURVE_SQL = f"""
-WITH waits AS (SELECT *, lead(receive_day) OVER (PARTITION BY app_key, tdid ORDER BY receive_day) AS next_day FROM {VISITS}),
+WITH waits AS (SELECT *, lead(receive_day) OVER (PARTITION BY app_key, tdid ORDER BY receive_day) AS next_day
+               FROM {VISITS}),
 steps AS (
     SELECT app_key, wait_days, count(*) AS at_risk, count(*) FILTER (next_day = receive_day + wait_days) AS returned
-    FROM (SELECT *, unnest(generate_series(1, coalesce(next_day, DATE '2023-07-09') - receive_day))::INTEGER AS wait_days
+    FROM (SELECT *, unnest(generate_series(1,
+                                           coalesce(next_day, DATE '2023-07-09') - receive_day))::INTEGER AS wait_days
           FROM waits)
     GROUP BY ALL)
 SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY app_key ORDER BY wait_days) AS still_away FROM steps"""
@@ -92,7 +94,8 @@ WITH RECURSIVE states AS (
 grid AS (SELECT *, unnest(range(4)) AS b FROM (SELECT DISTINCT app_key, unnest(range(4)) AS a FROM states)),
 chances AS (
     SELECT app_key, a, b,
-           coalesce(count(known) / nullif(sum(count(known)) OVER (PARTITION BY app_key, a), 0), (a = b)::INTEGER) AS chance
+           coalesce(count(known) / nullif(sum(count(known)) OVER (PARTITION BY app_key, a), 0),
+                    (a = b)::INTEGER) AS chance
     FROM grid LEFT JOIN (FROM states WHERE known) USING (app_key, a, b) GROUP BY app_key, a, b),
 forecast(app_key, weeks_ahead, a, users) AS (
     SELECT app_key, 0, b, count(week)::DOUBLE FROM grid LEFT JOIN (FROM states WHERE week = 9) USING (app_key, a, b)
@@ -100,4 +103,5 @@ forecast(app_key, weeks_ahead, a, users) AS (
     UNION ALL
     SELECT app_key, weeks_ahead + 1, b, sum(users * chance) FROM forecast JOIN chances USING (app_key, a)
     WHERE weeks_ahead < 12 GROUP BY app_key, weeks_ahead, b)
-SELECT app_key, weeks_ahead, ['silent', 'light', 'regular', 'heavy'][a + 1] AS state, users AS expected_users FROM forecast"""
+SELECT app_key, weeks_ahead, ['silent', 'light', 'regular', 'heavy'][a + 1] AS state, users AS expected_users
+FROM forecast"""

@@ -39,7 +39,8 @@ FROM {_LOOKBACK_SQL} WHERE {IS_MAIN_APP} GROUP BY ALL"""
 
 def features_all_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the usage features of every app over a 30-day look-back."""
-    return build_features_for_all_apps(spark, inputs.store_table(spark, data_dir), inputs.output_root(spark), WATCH_DAY, 30)
+    store = inputs.store_table(spark, data_dir)
+    return build_features_for_all_apps(spark, store, inputs.output_root(spark), WATCH_DAY, period=30)
 
 
 ALL_APP_FEATURES_SQL = f"FROM {usage_features_sql('2023-07-03', 30)}"
@@ -67,7 +68,8 @@ def features_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.usage_features(usage, add_days(RAW_DAYS.last, 1), len(RAW_DAYS))
 
 
-RAW_LOG_FEATURES_SQL = f"SELECT * EXCLUDE (app_key) FROM {usage_features_sql('2023-07-31', 21, EVENTS)} WHERE {IS_MAIN_APP}"
+RAW_LOG_FEATURES_SQL = f"""
+SELECT * EXCLUDE (app_key) FROM {usage_features_sql("2023-07-31", 21, EVENTS)} WHERE {IS_MAIN_APP}"""
 
 
 def features_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,8 @@ WITH versions AS (
 SELECT tdid, CASE WHEN a.f_sum IS NULL THEN 'insert' WHEN b.f_sum IS NULL THEN 'delete'
                   WHEN (a.f_period_active, a.f_sum, a.last_day) = (b.f_period_active, b.f_sum, b.last_day) THEN 'same'
                   ELSE 'update' END AS change_kind, b.f_period_active, b.f_sum, b.last_day
-FROM (FROM versions WHERE watch_day = '2023-07-03') a FULL JOIN (FROM versions WHERE watch_day = '2023-07-04') b USING (tdid)"""
+FROM (FROM versions WHERE watch_day = '2023-07-03') a
+FULL JOIN (FROM versions WHERE watch_day = '2023-07-04') b USING (tdid)"""
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,8 @@ SELECT app_key, count(*) AS seen_users, count(*) FILTER (records > 2) AS active_
        count(*) FILTER (n > 1) AS multi_row_users, coalesce(sum(n), 0)::BIGINT AS feature_rows
 FROM (SELECT app_key, tdid, count(DISTINCT (receive_day, install_day, standard_model)) AS records
       FROM {_LOOKBACK_SQL} GROUP BY ALL)
-LEFT JOIN (SELECT app_key, tdid, count(*) AS n FROM {usage_features_sql("2023-07-03", 14)} GROUP BY ALL) USING (app_key, tdid)
+LEFT JOIN (SELECT app_key, tdid, count(*) AS n FROM {usage_features_sql("2023-07-03", 14)} GROUP BY ALL)
+     USING (app_key, tdid)
 GROUP BY app_key"""
 
 
@@ -145,34 +149,40 @@ def stay_and_exception_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 STAY_AND_EXCEPTIONS_SQL = f"""
-WITH seen AS (FROM daily_activity WHERE {IS_MAIN_APP} AND tdid IS NOT NULL AND log_day BETWEEN '2023-06-19' AND '2023-07-02'),
+WITH seen AS (FROM daily_activity
+              WHERE {IS_MAIN_APP} AND tdid IS NOT NULL AND log_day BETWEEN '2023-06-19' AND '2023-07-02'),
 days AS (SELECT DISTINCT tdid, receive_day FROM seen WHERE log_day - receive_day BETWEEN 0 AND 30),
 stays AS (
     SELECT tdid, count(*) AS length
-    FROM (SELECT tdid, receive_day - (row_number() OVER (PARTITION BY tdid ORDER BY receive_day))::INTEGER AS island FROM days)
+    FROM (SELECT tdid, receive_day - (row_number() OVER (PARTITION BY tdid ORDER BY receive_day))::INTEGER AS island
+          FROM days)
     GROUP BY tdid, island)
 SELECT tdid, coalesce((SELECT avg(length) FROM stays WHERE stays.tdid = seen.tdid), 0) AS t_stay,
-       sum(if(receive_day IS NULL OR receive_day NOT BETWEEN log_day - 30 AND log_day OR install_day > receive_day, freq, 0)) / 14
+       sum(if(receive_day IS NULL OR receive_day NOT BETWEEN log_day - 30 AND log_day OR install_day > receive_day,
+              freq, 0)) / 14
            AS f_exception
 FROM seen GROUP BY tdid"""
 
 
 def user_activity_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's active days, event counts and gaps as ordered lists, closed by the day after the store's last."""
-    return extra_features.activity_sequences(inputs.activity(spark, data_dir), STORE_DAYS.first, add_days(STORE_DAYS.last, 1))
+    watch_day = add_days(STORE_DAYS.last, 1)
+    return extra_features.activity_sequences(inputs.activity(spark, data_dir), STORE_DAYS.first, watch_day)
 
 
 ACTIVITY_SEQUENCES_SQL = f"""
 SELECT app_key, tdid, list(receive_day ORDER BY receive_day) AS days, list(freq ORDER BY receive_day) AS freqs,
        list((next_day - receive_day)::INTEGER ORDER BY receive_day) AS gaps
-FROM (SELECT *, lead(receive_day, 1, DATE '2023-07-10') OVER (PARTITION BY app_key, tdid ORDER BY receive_day) AS next_day
+FROM (SELECT *, lead(receive_day, 1, DATE '2023-07-10') OVER (PARTITION BY app_key,
+                                                              tdid ORDER BY receive_day) AS next_day
       FROM {VISITS})
 GROUP BY app_key, tdid"""
 
 
 def initial_use_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each new install was used on its first two days."""
-    return extra_features.initial_use(inputs.activity(spark, data_dir), DayRange(STORE_DAYS.first, add_days(STORE_DAYS.last, -1)))
+    install_days = DayRange(STORE_DAYS.first, add_days(STORE_DAYS.last, -1))
+    return extra_features.initial_use(inputs.activity(spark, data_dir), install_days)
 
 
 INITIAL_USE_SQL = """

@@ -29,11 +29,13 @@ def install_history(spark: SparkSession, data_dir: str) -> DataFrame:
 INSTALL_HISTORY_SQL = f"""
 WITH moments AS (
     SELECT tdid, app_key, receive_time, install_time, standard_model, count(*) AS events FROM {EVENTS}
-    WHERE tdid IS NOT NULL AND app_key IS NOT NULL AND standard_model IS NOT NULL AND receive_time > 0 AND install_time > 0
+    WHERE tdid IS NOT NULL AND app_key IS NOT NULL AND standard_model IS NOT NULL AND receive_time > 0
+      AND install_time > 0
     GROUP BY ALL),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY tdid, app_key ORDER BY receive_time, install_time, standard_model)
-            - row_number() OVER (PARTITION BY tdid, app_key, install_time, standard_model ORDER BY receive_time) AS island
+            - row_number() OVER (PARTITION BY tdid, app_key, install_time,
+                                 standard_model ORDER BY receive_time) AS island
     FROM moments),
 runs AS (
     SELECT tdid, app_key, install_time, standard_model, min(receive_time) AS valid_from, sum(events)::BIGINT AS events
@@ -52,10 +54,12 @@ def linked_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LINKED_IDS_SQL = f"""
-WITH RECURSIVE ids AS (SELECT tdid, count(DISTINCT standard_model) AS models FROM {EVENTS} WHERE tdid <> '' GROUP BY tdid),
+WITH RECURSIVE ids AS (SELECT tdid, count(DISTINCT standard_model) AS models FROM {EVENTS}
+                       WHERE tdid <> '' GROUP BY tdid),
 installs AS (
     SELECT DISTINCT tdid, app_key, install_time, standard_model FROM {EVENTS} JOIN ids USING (tdid)
     WHERE models <= 3 AND install_time > 0),
-links AS (SELECT DISTINCT a.tdid AS a, b.tdid AS b FROM installs a JOIN installs b USING (app_key, install_time, standard_model)),
+links AS (SELECT DISTINCT a.tdid AS a, b.tdid AS b
+          FROM installs a JOIN installs b USING (app_key, install_time, standard_model)),
 reach(tdid, other) AS (SELECT tdid, tdid FROM ids UNION SELECT tdid, b FROM reach JOIN links ON other = a)
 SELECT tdid, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY tdid"""

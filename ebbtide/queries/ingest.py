@@ -34,7 +34,8 @@ def extract_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STORE_TOTALS_SQL = f"""
 SELECT log_day, app_key, count(*) AS row_count, count(DISTINCT tdid) AS users, sum(freq)::BIGINT AS freq_sum
-FROM (FROM daily_activity WHERE log_day NOT BETWEEN '2023-07-10' AND '2023-07-30' UNION ALL BY NAME FROM {EXTRACTED_USAGE})
+FROM (FROM daily_activity WHERE log_day NOT BETWEEN '2023-07-10' AND '2023-07-30' UNION ALL BY NAME
+      FROM {EXTRACTED_USAGE})
 GROUP BY ALL"""
 
 
@@ -82,11 +83,13 @@ def day_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 DAY_COVERAGE_SQL = f"""
 SELECT day AS log_day, strftime(day, '%Y/%m/%d') AS folder,
        (SELECT count(*) FROM daily_activity a WHERE a.log_day = day) AS row_count,
-       (SELECT 14 - count(DISTINCT a.log_day) FROM daily_activity a WHERE a.log_day BETWEEN day - 14 AND day - 1)::INTEGER
+       (SELECT 14 - count(DISTINCT a.log_day) FROM daily_activity a
+        WHERE a.log_day BETWEEN day - 14 AND day - 1)::INTEGER
            AS lookback_missing,
        (SELECT 7 - count(DISTINCT a.log_day) FROM daily_activity a WHERE a.log_day BETWEEN day AND day + 6)::INTEGER
            AS label_missing,
-       (SELECT count(DISTINCT a.log_day) = 21 FROM daily_activity a WHERE a.log_day BETWEEN day - 14 AND day + 6) AS usable
+       (SELECT count(DISTINCT a.log_day) = 21 FROM daily_activity a
+        WHERE a.log_day BETWEEN day - 14 AND day + 6) AS usable
 FROM {days_sql("2023-05-01", "2023-07-16")}"""
 
 

@@ -36,7 +36,8 @@ FEATURES_WITH_INIT_USE_SQL = r"""
 SELECT f.*, CASE WHEN init_use_freq IS NULL THEN 2.0
                  WHEN regexp_full_match(trim(init_use_freq, ' '), '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?')
                  THEN trim(init_use_freq, ' ')::DOUBLE END AS init_use_freq
-FROM (SELECT DISTINCT * EXCLUDE (t_min, f_min, standard_model) FROM saved_features LEFT JOIN device_info USING (standard_model)) f
+FROM (SELECT DISTINCT * EXCLUDE (t_min, f_min, standard_model)
+      FROM saved_features LEFT JOIN device_info USING (standard_model)) f
 LEFT JOIN init_use USING (tdid)"""
 
 

@@ -11,12 +11,14 @@ _RUN_CONFUSION_SQL = confusion_sql("predicted_label = '1.0'")
 _RANKED_USERS_SQL = f"""(
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY churn_probability DESC, tdid) AS risk_rank,
            count(*) OVER (PARTITION BY run_id) AS n, sum(label) OVER (PARTITION BY run_id) AS churners
-    FROM (SELECT run_id, watch_day, tdid, label, max(churn_probability) AS churn_probability FROM {LABELLED_SCORES} GROUP BY ALL))"""
+    FROM (SELECT run_id, watch_day, tdid, label, max(churn_probability) AS churn_probability
+          FROM {LABELLED_SCORES} GROUP BY ALL))"""
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix, hard-label ROC area, precision, recall and F1 of each run."""
-    return report_runs(inputs.past_scores(spark, data_dir), inputs.main_activity(spark, data_dir), inputs.output_root(spark))
+    activity = inputs.main_activity(spark, data_dir)
+    return report_runs(inputs.past_scores(spark, data_dir), activity, inputs.output_root(spark))
 
 
 RUN_QUALITY_SQL = f"SELECT run_id, watch_day, {_RUN_CONFUSION_SQL} FROM {LABELLED_SCORES} GROUP BY run_id, watch_day"
@@ -96,7 +98,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_SWEEP_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC NULLS LAST, threshold_pct) = 1 AS is_best
 FROM (SELECT run_id, threshold_pct, {confusion_sql("churn_probability >= threshold_pct / 100")}
-      FROM (SELECT *, unnest(range(101))::INTEGER AS threshold_pct FROM {LABELLED_SCORES}) GROUP BY run_id, threshold_pct)"""
+      FROM (SELECT *, unnest(range(101))::INTEGER AS threshold_pct FROM {LABELLED_SCORES})
+      GROUP BY run_id, threshold_pct)"""
 
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,8 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LIFT_BY_DECILE_SQL = f"""
-SELECT run_id, (10 * (risk_rank - 1) // n + 1)::INTEGER AS decile, count(*) AS users, sum(label)::BIGINT AS churned_users,
+SELECT run_id, (10 * (risk_rank - 1) // n + 1)::INTEGER AS decile, count(*) AS users,
+       sum(label)::BIGINT AS churned_users,
        avg(label) / nullif(churners / n, 0) AS lift,
        sum(sum(label)) OVER (PARTITION BY run_id ORDER BY decile) / nullif(churners, 0) AS captured_share
 FROM {_RANKED_USERS_SQL} GROUP BY run_id, decile, n, churners"""
@@ -118,7 +122,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CALIBRATION_SQL = f"""
 SELECT run_id, least(floor(10 * churn_probability), 9)::INTEGER AS score_bin, count(*) AS row_count,
-       avg(churn_probability) AS mean_probability, avg(label) AS churn_rate, avg((churn_probability - label) ** 2) AS brier
+       avg(churn_probability) AS mean_probability, avg(label) AS churn_rate,
+       avg((churn_probability - label) ** 2) AS brier
 FROM {LABELLED_SCORES} GROUP BY ALL"""
 
 
@@ -129,7 +134,8 @@ def top_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_RISK_USERS_SQL = f"""
 SELECT run_id, risk_rank::INTEGER AS risk_rank, tdid, churn_probability,
-       (SELECT max(log_day) FROM daily_activity a WHERE a.tdid = u.tdid AND {IS_MAIN_APP} AND log_day < watch_day) AS last_seen_day
+       (SELECT max(log_day) FROM daily_activity a
+        WHERE a.tdid = u.tdid AND {IS_MAIN_APP} AND log_day < watch_day) AS last_seen_day
 FROM {_RANKED_USERS_SQL} u WHERE risk_rank <= 1000"""
 
 

@@ -23,7 +23,8 @@ def os_number_sql(version: str) -> str:
 
 def feature_values_sql(table: str, features: tuple[str, ...], keep: str = "") -> str:
     """One row per row and `feature`, with its `value`."""
-    return "(" + " UNION ALL ".join(f"SELECT {keep} '{x}' AS feature, {x}::DOUBLE AS value FROM {table}" for x in features) + ")"
+    parts = [f"SELECT {keep} '{name}' AS feature, {name}::DOUBLE AS value FROM {table}" for name in features]
+    return f"({' UNION ALL '.join(parts)})"
 
 
 def confusion_sql(flagged: str) -> str:

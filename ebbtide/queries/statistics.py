@@ -32,7 +32,8 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_PROFILE_SQL = f"""
 WITH labelled AS {LABELLED_FEATURES}
 SELECT feature, label, count(*) AS row_count, avg(value) AS mean, stddev_pop(value) AS std_dev, min(value) AS min_value,
-       list(value ORDER BY value)[(count(*) + 1) // 2] AS p50, list(value ORDER BY value)[(9 * count(*) + 9) // 10] AS p90,
+       list(value ORDER BY value)[(count(*) + 1) // 2] AS p50,
+       list(value ORDER BY value)[(9 * count(*) + 9) // 10] AS p90,
        max(value) AS max_value
 FROM {feature_values_sql("labelled", MODEL_FEATURES, "label,")} GROUP BY feature, label"""
 
@@ -45,11 +46,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 _MEAN_RANKS_SQL = ", ".join(
     f"rank() OVER (ORDER BY {x}) + (count(*) OVER (PARTITION BY {x}) - 1) / 2 AS rank_{x}" for x in _VARIABLES
 )
-FEATURE_CORRELATIONS_SQL = f"WITH ranked AS (SELECT *, {_MEAN_RANKS_SQL} FROM {LABELLED_FEATURES}) " + " UNION ALL ".join(
+_PAIRS_SQL = " UNION ALL ".join(
     f"""SELECT '{a}' AS name_a, '{b}' AS name_b, nullif(corr({a}, {b}), 'NaN') AS linear_corr,
                nullif(corr(rank_{a}, rank_{b}), 'NaN') AS rank_corr FROM ranked"""
     for a, b in combinations(_VARIABLES, 2)
 )
+FEATURE_CORRELATIONS_SQL = f"WITH ranked AS (SELECT *, {_MEAN_RANKS_SQL} FROM {LABELLED_FEATURES}) {_PAIRS_SQL}"
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ vals AS (FROM {feature_values_sql("saved_features", _WATCHED_FOR_DRIFT, "true AS
          UNION ALL FROM {feature_values_sql("latest", _WATCHED_FOR_DRIFT, "false,")}),
 cuts AS (
     SELECT DISTINCT feature, sorted[(k * len(sorted) + 9) // 10] AS cut
-    FROM (SELECT feature, list(value ORDER BY value) AS sorted, unnest(range(1, 10)) AS k FROM vals WHERE is_old GROUP BY feature)),
+    FROM (SELECT feature, list(value ORDER BY value) AS sorted, unnest(range(1, 10)) AS k FROM vals
+          WHERE is_old GROUP BY feature)),
 binned AS (SELECT *, (SELECT count(*) FROM cuts c WHERE c.feature = v.feature AND cut < value) AS bin FROM vals v),
 counts AS (
     SELECT feature, count(*) FILTER (is_old) AS n_old, count(*) FILTER (NOT is_old) AS n_new
@@ -120,8 +123,10 @@ def categorical_feature_index(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_CATALOGUE_SQL = f"""
 WITH paired AS (FROM saved_features JOIN device_info USING (standard_model) WHERE {IS_COMPLETE_DEVICE}),
 seen AS (SELECT DISTINCT * FROM {feature_values_sql("paired", _WITH_DEVICE)})
-SELECT feature, (list_position({list(_WITH_DEVICE)}, feature) - 1)::INTEGER AS position, count(value) <= 4 AS is_categorical,
-       if(is_categorical, coalesce(list(value ORDER BY value <> 0, value) FILTER (value IS NOT NULL), []), NULL) AS categories
+SELECT feature, (list_position({list(_WITH_DEVICE)}, feature) - 1)::INTEGER AS position,
+       count(value) <= 4 AS is_categorical,
+       if(is_categorical, coalesce(list(value ORDER BY value <> 0, value) FILTER (value IS NOT NULL), []),
+          NULL) AS categories
 FROM (SELECT unnest({list(_WITH_DEVICE)}) AS feature) LEFT JOIN seen USING (feature) GROUP BY feature"""
 
 

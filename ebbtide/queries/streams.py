@@ -9,8 +9,7 @@ from ebbtide.plans.scoring import release_forest
 from ebbtide.queries import inputs
 from ebbtide.queries.inputs import MAIN_APP, PERIOD, STORE_DAYS, TRACKED_APPS
 from ebbtide.queries.sql_parts import DEVICE_CLASSES, EVENTS, IS_MAIN_APP, IS_TRACKED_APP
-from ebbtide.sources.day_folders import DayFolders, RawLogFolders
-from ebbtide.sources.schemas import SCORE
+from ebbtide.sources.day_folders import RawLogFolders, ScoreFolders
 from ebbtide.streaming.alerts import InactivityAlertStream
 from ebbtide.streaming.daily_usage import DailyUsageStream
 from ebbtide.streaming.hourly_activity import HourlyActivityStream
@@ -99,7 +98,7 @@ QUALIFY (returned_day IS NULL OR returned_day > alert_day) AND alert_day <= (SEL
 
 def stream_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions with their true labels, attached as scores and activity arrive."""
-    scores = History(inputs.past_scores(spark, data_dir), partial(DayFolders, schema=SCORE, day_column="watch_day"))
+    scores = History(inputs.past_scores(spark, data_dir), ScoreFolders)
     return replay(partial(ScoreOutcomeStream, app_key=MAIN_APP), scores, _usage_history(spark, data_dir))
 
 
@@ -107,12 +106,15 @@ SCORE_OUTCOMES_SQL = f"""
 SELECT *, CASE WHEN first_return_day IS NOT NULL THEN 0
                WHEN (SELECT max(log_day) FROM daily_activity) >= watch_day + 6 THEN 1 END::DOUBLE AS label
 FROM (SELECT *, (SELECT min(log_day) FROM daily_activity a
-                 WHERE a.tdid = s.tdid AND {IS_MAIN_APP} AND log_day BETWEEN watch_day AND watch_day + 6) AS first_return_day
-      FROM (SELECT run_id, tdid, watch_day, max(churn_probability) AS churn_probability FROM past_scores GROUP BY ALL) s)"""
+                 WHERE a.tdid = s.tdid AND {IS_MAIN_APP}
+                   AND log_day BETWEEN watch_day AND watch_day + 6) AS first_return_day
+      FROM (SELECT run_id, tdid, watch_day, max(churn_probability) AS churn_probability
+            FROM past_scores GROUP BY ALL) s)"""
 
 
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' churn scores from a saved and reloaded forest, refreshed each time new day folders arrive."""
-    forest_path = release_forest(inputs.labelled_features(spark, data_dir), inputs.output_root(spark), retained_ratio=1.0)
+    labelled = inputs.labelled_features(spark, data_dir)
+    forest_path = release_forest(labelled, inputs.output_root(spark), retained_ratio=1.0)
     job = partial(ChurnScoringStream, forest=ChurnForest.load(forest_path), app_key=MAIN_APP, period=PERIOD)
     return replay(job, _usage_history(spark, data_dir))

@@ -1,16 +1,15 @@
 """Training, comparing and using churn models."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbtide.functions.days import DayRange, add_days
 from ebbtide.learning import experiments, explain
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.logistic import logistic_coefficients
-from ebbtide.learning.sampling import TEST, TRAIN, USER_KEY, downsample, with_split
+from ebbtide.learning.sampling import USER_KEY, downsample, split_users, with_split
 from ebbtide.operators.extra_features import HANDSET_FEATURES, STAY_FEATURES, extended_features
 from ebbtide.operators.features import MODEL_FEATURES, ROW_KEY
-from ebbtide.operators.labels import with_label
+from ebbtide.operators.labels import LABEL_PERIOD, with_label
 from ebbtide.operators.merge import DEVICE_NUMBERS, merge_features
 from ebbtide.plans.end_to_end import raw_log_to_model
 from ebbtide.plans.scoring import release_forest, score_users
@@ -31,7 +30,7 @@ FOREST = ForestSettings(num_trees=20, max_depth=5)
 
 def feature_and_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save features from the store's folders, train on all churners and half of the rest, and report."""
-    days = [*DayRange.before(WATCH_DAY, PERIOD), *inputs.label_week(WATCH_DAY)]
+    days = DayRange.around(WATCH_DAY, PERIOD, LABEL_PERIOD)
     store, output = inputs.store_folders(spark, data_dir, days), inputs.output_root(spark)
     return build_features_and_train(spark, store, output, MAIN_APP, WATCH_DAY, PERIOD, FOREST).report
 
@@ -79,7 +78,8 @@ def score_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest trained on the saved features, and score with it the users whose outcome is not known yet."""
     output, today = inputs.output_root(spark), add_days(STORE_DAYS.last, 1)
     forest_path = release_forest(inputs.labelled_features(spark, data_dir), output, 0.5, FOREST)
-    return score_users(spark, forest_path, inputs.store_table(spark, data_dir), output, MAIN_APP, today, PERIOD)
+    scores = score_users(spark, forest_path, inputs.store_table(spark, data_dir), output, MAIN_APP, today, PERIOD)
+    return scores.drop("run_id", "watch_day")
 
 
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +117,15 @@ def sampling_ratio_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_sampling_ratios(inputs.labelled_features(spark, data_dir), (10, 50, 100), FOREST)
 
 
+def forest_probability_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far training on a tenth of the retained rows inflates the probabilities, and how well that can be undone."""
+    return experiments.compare_corrected_probabilities(inputs.labelled_features(spark, data_dir), 0.1, FOREST)
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage features ranked by how much the forest relies on them."""
-    rows = checkpoint(with_split(inputs.labelled_features(spark, data_dir), USER_KEY))
-    forest = ChurnForest.fit(rows.where(F.col("split") == TRAIN), FOREST, allow_single_class=True)
-    return explain.feature_importance(forest, rows.where(F.col("split") == TEST))
+    training, held_out = split_users(inputs.labelled_features(spark, data_dir))
+    return explain.feature_importance(ChurnForest.fit(training, FOREST, allow_single_class=True), held_out)
 
 
 def churn_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The Spark session of the command line. Library functions take whatever session they are given."""
+"""The Spark session of the command line, and what the library reads from whichever session it is given."""
 
 from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "ebbtide") -> SparkSession:
-    """Get a session with adaptive skew handling, which the joins on device ids rely on.
+    """Get a session for an unattended job, with the adaptive skew handling that joins on device ids rely on.
 
     Master, resources, shuffle partitions and `spark.checkpoint.dir` are left to `spark-submit`.
     """
@@ -13,5 +13,10 @@ def build_session(app_name: str = "ebbtide") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

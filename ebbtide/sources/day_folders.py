@@ -15,7 +15,7 @@ from ebbtide.concurrency import map_concurrently
 from ebbtide.errors import MissingDayError
 from ebbtide.functions.days import FOLDER_PATTERN, day_folder, parse_day
 from ebbtide.sources.files import Files
-from ebbtide.sources.schemas import DAILY_USAGE, RAW_EVENT, as_declared, as_stored
+from ebbtide.sources.schemas import DAILY_USAGE, RAW_EVENT, SCORE, as_declared, as_stored
 from ebbtide.sources.tables import small_table
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -80,7 +80,8 @@ class DayFolders:
         """All complete days, in order."""
         folders = [""]
         for _ in FOLDER_PATTERN.split("/"):
-            folders = [f"{above}/{name}" for above in folders for name in self.files.names(self.root + above) if name.isdigit()]
+            below = ((above, name) for above in folders for name in self.files.names(self.root + above))
+            folders = [f"{above}/{name}" for above, name in below if name.isdigit()]
         return [day for day in (parse_day(folder[1:]) for folder in folders) if self.is_complete(day)]
 
     def require(self, days: Iterable[date]) -> None:
@@ -99,8 +100,8 @@ class DayFolders:
         """Like `read` without its checks, for days that the caller has just written."""
         paths, stored = [self.path(day) for day in days], stored or self.schema
         if not paths:
-            nothing = small_table(self.spark, [], stored)
-            return self._with_day(nothing.withColumn("_metadata", F.lit(None).cast("struct<file_path: string>")), stored)
+            no_file = F.lit(None).cast("struct<file_path: string>")
+            return self._with_day(small_table(self.spark, [], stored).withColumn("_metadata", no_file), stored)
         return self._with_day(self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True), stored)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
@@ -203,6 +204,13 @@ class RawLogFolders(DayFolders):
         return {**super()._path_columns(), "sub_dir": sub_dir}
 
 
+class ScoreFolders(DayFolders):
+    """The predictions of scoring runs, in one folder per watch day."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, SCORE, "watch_day")
+
+
 def replace_watch_days(rows: DataFrame, root: str, watch_days: Iterable[date]) -> DataFrame:
     """Replace some days of a table that has one folder per `watch_day`, and return them as stored."""
     folders = DayFolders(rows.sparkSession, root, rows.drop("watch_day").schema, "watch_day")

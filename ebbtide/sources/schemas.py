@@ -94,6 +94,11 @@ def with_names(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.toDF(*[by_spelling.get(_spelling(column), column) for column in rows.columns])
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name. `col` would take a dot in it for a step into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> None:
     missing = [name for name in names if name not in rows.columns]
     if missing:

@@ -40,8 +40,8 @@ class InactivityAlertStream(StreamJob):
         arrived = moments_to_spans(known, _USER, F.unix_date("log_day"), self.silent_days)
         spells = merge_spans(arrived.union(self.spells.read(affected).select(arrived.columns)), _USER, self.silent_days)
         due = F.date_from_unix_date(F.col("end") + self.silent_days)
-        next_start = F.lead("start").over(Window.partitionBy(*_USER).orderBy("start"))
-        alerted = spells.withColumns({"alert_day": F.when(due <= clock, due), "returned_day": F.date_from_unix_date(next_start)})
+        returned = F.date_from_unix_date(F.lead("start").over(Window.partitionBy(*_USER).orderBy("start")))
+        alerted = spells.withColumns({"alert_day": F.when(due <= clock, due), "returned_day": returned})
         self.spells.commit(batch_id, alerted, replacing=affected, as_of=clock)
 
     def result(self) -> DataFrame:

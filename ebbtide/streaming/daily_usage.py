@@ -32,7 +32,9 @@ class DailyUsageStream(StreamJob):
         self.usage.commit(batch_id, _summed(batch.unionByName(self.usage.read(crowded))), replacing=crowded)
 
     def result(self) -> DataFrame:
-        return _summed(self.usage.read())
+        spread = self.usage.partitions(min_folders=2)
+        compact = set(self.usage.partitions()).difference(spread)
+        return self.usage.read(compact).unionByName(_summed(self.usage.read(spread)))
 
 
 def _summed(usage: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ class ScoreOutcomeStream(StreamJob):
         clock = max(filter(None, [*folders, self.visits.as_of]), default=None)
         self.visits.commit(batch_id, batch.select("tdid", "log_day").dropna().distinct(), replacing=[], as_of=clock)
 
-        watch_days = sorted({*scored_days, *[day for day in self.outcomes.days() if self._has_news(day, folders, clock)]})
+        with_news = [day for day in self.outcomes.days() if self._has_news(day, folders, clock)]
+        watch_days = sorted({*scored_days, *with_news})
         arrived = batch.where(F.col("watch_day").isNotNull()).select(*_SCORE)
         scores = user_scores(arrived.union(self.outcomes.read(watch_days).select(*_SCORE)))
         self.outcomes.commit(batch_id, self._labelled(scores, watch_days, clock), replacing=watch_days, as_of=clock)

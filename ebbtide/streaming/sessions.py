@@ -25,7 +25,12 @@ class SessionStream(StreamJob):
     SCHEMA = "app_key string, tdid string, start bigint, end bigint, events bigint"
 
     def __init__(
-        self, spark: SparkSession, root: str, app_keys: Sequence[str], max_gap_ms: int = 1_800_000, max_delay_days: int = 2
+        self,
+        spark: SparkSession,
+        root: str,
+        app_keys: Sequence[str],
+        max_gap_ms: int = 1_800_000,
+        max_delay_days: int = 2,
     ):
         super().__init__(spark, root)
         self.app_keys = app_keys

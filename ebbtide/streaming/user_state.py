@@ -1,6 +1,6 @@
 """Each user's running recency, frequency and gap figures."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, day_gaps
@@ -8,6 +8,8 @@ from ebbtide.operators.periods import used_since
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.streaming.job import StreamJob
 
+_USER = ("app_key", "tdid")
+
 
 class UserStateStream(StreamJob):
     """Keeps the events of every day for each app and user, since a late row may split any earlier gap.
@@ -27,15 +29,17 @@ class UserStateStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = (
-            batch.groupBy("app_key", "tdid", "receive_day")
+            batch.groupBy(*_USER, "receive_day")
             .agg(F.sum("freq").alias("freq"))
-            .select("app_key", "tdid", F.create_map("receive_day", "freq"), F.lit(batch_id))
-        )
-        # A user has one stored map and at most one new one per day.
-        merged = self.users.read().union(arrived).groupBy("app_key", "tdid").agg(
-            _sum_maps(F.collect_list("events_by_day")).alias("events_by_day"), F.max("changed_in").alias("changed_in")
+            .groupBy(*_USER)
+            .agg(F.map_from_entries(F.collect_list(F.struct("receive_day", "freq"))).alias("arrived"))
         )
-        self.users.commit(batch_id, merged)
+        added = F.map_zip_with("events_by_day", "arrived", lambda _, old, new: F.coalesce(old + new, old, new))
+        updates = {
+            "events_by_day": F.coalesce(added, "events_by_day", "arrived"),
+            "changed_in": F.when(F.col("arrived").isNull(), F.col("changed_in")).otherwise(batch_id),
+        }
+        self.users.commit(batch_id, self.users.read().join(arrived, list(_USER), "full").withColumns(updates))
         changed = _figures(self.users.read().where(F.col("changed_in") == batch_id))
         changed.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
 
@@ -43,13 +47,6 @@ class UserStateStream(StreamJob):
         return _figures(self.users.read())
 
 
-def _sum_maps(maps: Column) -> Column:
-    def add(total: Column, more: Column) -> Column:
-        return F.map_zip_with(total, more, lambda _, a, b: F.coalesce(a + b, a, b))
-
-    return F.aggregate(maps, F.create_map().cast("map<date, bigint>"), add)
-
-
 def _figures(users: DataFrame) -> DataFrame:
     days, freqs = F.col("days"), F.map_values("events_by_day")
     first_day, last_day = F.array_min(days), F.array_max(days)
