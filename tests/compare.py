@@ -15,7 +15,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
     for table in TABLES:
-        connection.sql(f"CREATE VIEW {table} AS FROM '{Path(data_dir, table)}.parquet'")
+        # Parquet statistics leave NaN out. Unless told so, DuckDB trusts them and can skip a filter on NaN.
+        rows = f"read_parquet('{Path(data_dir, table)}.parquet', can_have_nan = true)"
+        connection.sql(f"CREATE VIEW {table} AS FROM {rows}")
     return connection
 
 

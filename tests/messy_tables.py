@@ -19,16 +19,16 @@ from tests.builders import MINUTE, millis
 HOT_ID = "placeholder"
 
 # The last two ids sort differently by code point than by UTF-16 unit.
-ODD_IDS = ["", " ", "U001", "x" * 300, "～", "\U0001f600"]
+ODD_IDS = ["", " ", "U001", "x" * 300, "\uff5e", "\U0001f600"]
 MODELS = [f"M{number}" for number in range(8)]
-ODD_MODELS = [None, "", "m1", "M1 ", "Modèle", "Modèle", "M" * 2000]
-ODD_VERSIONS = [None, "", "beta", "OS ７", "OS ٣.2"]
+ODD_MODELS = [None, "", "m1", "M1 ", "Mod\u00e8le", "Mode\u0300le", "M" * 2000]
+ODD_VERSIONS = [None, "", "beta", "OS \uff17", "OS \u0663.2"]
 ODD_TIMES = [None, 0, -1, -1001, 1_689_000_000, 4_000_000_000_000]
-ODD_NUMBERS = [None, "", "n/a", "3,0", "NaN", "3d", "\t3", "３", "1e", "."]
+ODD_NUMBERS = [None, "", "n/a", "3,0", "NaN", "3d", "\t3", "\uff13", "1e", "."]
 MISSING = [None, math.nan]
 
 _FOLDERS = [day for day in DayRange(STORE_DAYS.first, RAW_DAYS.first) if day != date(2023, 5, 10)]
-_RUNS = {11: date(2023, 5, 15), 9: date(2023, 5, 22), 12: date(2023, 5, 22), 13: date(2023, 5, 22), 14: date(2023, 7, 8)}
+_RUNS = {11: date(2023, 5, 15), **dict.fromkeys([9, 12, 13], date(2023, 5, 22)), 14: date(2023, 7, 8)}
 _INT_COLUMNS = {"platform", "freq", "installed_apps", "rival_apps"}
 
 
@@ -81,18 +81,18 @@ class _World:
 
     def daily_activity(self):
         for folder, handset, app_key in self.visits(_FOLDERS):
-            odd_days = [None, date(1970, 1, 1), date(1969, 12, 31), *[add_days(folder, n) for n in (-40, -9, -2, -1, 3)]]
+            shifted = [add_days(folder, days) for days in (-90, -40, -9, -2, -1, 3)]
             yield from self.repeated(
                 {
                     "tdid": self.spoiled(handset.tdid, [None], 0.005),
                     "app_key": app_key,
-                    "receive_day": self.spoiled(folder, odd_days),
+                    "receive_day": self.spoiled(folder, [None, date(1970, 1, 1), date(1969, 12, 31), *shifted]),
                     "platform": self.spoiled(1, [0, 2], 0.3),
                     "install_day": self.spoiled(handset.installed, [date(1970, 1, 1), add_days(folder, 2)]),
                     "brand": self.spoiled("B1", [None, "", "B2"], 0.3),
                     "standard_model": self.spoiled(handset.model, ODD_MODELS),
                     "os_standard_version": self.spoiled("OS 12.1", ODD_VERSIONS, 0.3),
-                    "freq": self.spoiled(self.rng.randint(1, 9), [2**31 - 1], 0.001),
+                    "freq": self.spoiled(self.rng.randint(1, 9), [2**31 - 1 if handset.tdid == HOT_ID else 40]),
                     "log_day": folder,
                 }
             )
@@ -121,28 +121,30 @@ class _World:
                 )
 
     def saved_features(self):
+        figures = {handset.tdid: self.user_figures(handset) for handset in self.handsets}
         for number, handset in enumerate(self.handsets):
-            if handset.tdid is None:
-                continue
-            returns = handset.installed < add_days(SAVED_WATCH_DAY, 4) < handset.quits
-            records, mean = self.rng.randint(3, 12), self.rng.randint(2, 20) / 2
-            figures = {
-                "tdid": handset.tdid,
-                "t_mean": 12 / records,
-                "t_max": self.spoiled(float(self.rng.randint(4, 9)), [19_500.0]),
-                "t_min": 1.0,
-                "t_var": self.rng.random(),
-                "f_mean": mean,
-                "f_max": float(self.rng.choice([0, 10, 20])),
-                "f_min": 1.0,
-                "f_var": 2.0,
-                "f_sum": records * mean,
-                "f_period_active": records,
-                "f_day_active": records * mean / 14,
-                "t_near_use_diff": float(self.rng.randint(1, 6) if returns else self.rng.randint(3, 12)),
-            }
-            for model in dict.fromkeys([handset.model, self.spoiled(handset.model, ODD_MODELS, 0.3)]):
-                yield figures | {"standard_model": model, "t_alive_time": 8.0 + number}
+            if handset.tdid is not None:
+                for model in dict.fromkeys([handset.model, self.spoiled(handset.model, ODD_MODELS, 0.3)]):
+                    yield figures[handset.tdid] | {"standard_model": model, "t_alive_time": 8.0 + number}
+
+    def user_figures(self, handset: _Handset) -> dict:
+        returns = handset.tdid == HOT_ID or handset.installed < add_days(SAVED_WATCH_DAY, 4) < handset.quits
+        records, mean = self.rng.randint(3, 12), self.rng.randint(2, 20) / 2
+        return {
+            "tdid": handset.tdid,
+            "t_mean": 12 / records,
+            "t_max": self.spoiled(float(self.rng.randint(4, 9)), [19_500.0]),
+            "t_min": 1.0,
+            "t_var": self.rng.random(),
+            "f_mean": mean,
+            "f_max": float(self.rng.choice([0, 10, 20])),
+            "f_min": 1.0,
+            "f_var": 2.0,
+            "f_sum": records * mean,
+            "f_period_active": records,
+            "f_day_active": records * mean / 14,
+            "t_near_use_diff": float(self.rng.randint(1, 6) if returns else self.rng.randint(3, 12)),
+        }
 
     def device_info(self):
         for model in [*MODELS[1:], *MODELS[5:], *ODD_MODELS[:5]]:
