@@ -1,15 +1,15 @@
 """Connected components by repeated merging of neighbourhoods.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
-Every node joins the neighbour with the smallest hash, which removes a constant share of the nodes in each
-pass. So the passes grow with the logarithm of a chain's length, and finished components cost nothing more.
+The method is that of Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
+Every node joins the node with the smallest hash within two hops. A star of any size takes one pass, the passes
+for a chain grow with the logarithm of its length, and finished components cost nothing more.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.operators.joins import join_skewed
-from ebbtide.sources.scratch import checkpoint
+from ebbtide.sources.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,12 +17,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are linked only to themselves are left out.
     """
+    # A checkpoint would inherit the size estimates of all earlier joins, whose product soon stalls the planning.
     merges: list[DataFrame] = []
-    remaining = checkpoint(_distinct_links(edges))
+    remaining = scratch_table(_distinct_links(edges), "links")
     while not remaining.isEmpty():
-        merge = checkpoint(_join_smallest_neighbour(remaining, salt=len(merges)))
+        merge = scratch_table(_smallest_within_two_hops(remaining, salt=len(merges)), "merges")
         merges.append(merge)
-        remaining = checkpoint(_distinct_links(_follow(_follow(remaining, "a", merge), "b", merge)))
+        remaining = scratch_table(_distinct_links(_follow(_follow(remaining, "a", merge), "b", merge)), "links")
 
     components = merges.pop() if merges else remaining.toDF("node", "component")
     while merges:
@@ -35,10 +36,12 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _join_smallest_neighbour(edges: DataFrame, salt: int) -> DataFrame:
+def _smallest_within_two_hops(edges: DataFrame, salt: int) -> DataFrame:
+    both_ways = edges.union(edges.select("b", "a"))
     ends = [F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    within_one_hop = both_ways.groupBy("b").agg(F.min(F.least(*ends)).alias("smallest"))
+    offers = join_skewed(both_ways, within_one_hop, ["b"], "inner")
+    return offers.groupBy(F.col("a").alias("node")).agg(F.min("smallest")["id"].alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from ebbtide.operators.periods import lookback, lookbacks
 
 RECORD_KEY = ("receive_day", "install_day", "standard_model")
 _INSTALL = ("tdid", "install_day", "standard_model")
+_SALT_BITS = 9
 
 UNKNOWN_INSTALL_DAY = date(1970, 1, 1)
 
@@ -117,6 +118,7 @@ def user_totals(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max("freq").alias("most_events"),
         F.max("receive_day").alias("last_day"),
         distinct_days("receive_day").alias("days"),
+        F.collect_set(_install_salt()).alias("salts"),
     )
 
 
@@ -174,6 +176,7 @@ def _features(
         .select(
             *by,
             "tdid",
+            "salts",
             "last_day",
             count.alias("f_period_active"),
             *[value.cast("double").alias(name) for name, value in statistics.items()],
@@ -185,10 +188,17 @@ def _features(
 
 def _with_installs(users: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Repeat each user for their distinct installs and models, with the tenure at the user's `last_day`."""
-    paired = join_skewed(records.select(*_INSTALL, *by).distinct(), users, ["tdid", *by], "inner")
+    installs = records.select(*_INSTALL, *by).distinct().withColumn("salt", _install_salt())
+    salted = users.withColumn("salt", F.explode("salts")).drop("salts")
+    paired = join_skewed(installs, salted, ["tdid", *by, "salt"], "inner")
     return paired.withColumn("t_alive_time", F.datediff("last_day", "install_day").cast("double"))
 
 
+def _install_salt() -> Column:
+    """Spreads the installs of a shared id over many tasks. A user is repeated only for the salts that they have."""
+    return F.shiftrightunsigned(F.hash("install_day", "standard_model"), 32 - _SALT_BITS)
+
+
 def _variance(count: Column, total: Column, squares: Column) -> Column:
     """The population variance of whole numbers, from exact sums: the same bits in any order of summation."""
     count, total = count.cast("decimal(19,0)"), total.cast("decimal(19,0)")

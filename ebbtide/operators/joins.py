@@ -1,25 +1,61 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbtide.session import fits_broadcast
 from ebbtide.sources.schemas import column_named
 
 _KEY_HASH = "_key_hash"
+_SALT = "_salt"
+
+# Keys are counted in this many buckets, and a bucket is cut into pieces that hold this share of the rows.
+_BUCKETS = 4096
+_PIECE_SHARE = 0.001
+_MIN_PIECE_ROWS = 1000
 
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An equi-join in which a hot key of `rows` is spread over many tasks.
+    """An equi-join in which adaptive execution can spread a hot key of `rows` over many tasks.
 
-    Adaptive execution broadcasts `other` if its measured size allows, and otherwise splits oversized
-    partitions, but only where both sides come straight from a shuffle and nothing downstream depends on
-    the join's partitioning. A side that was just aggregated by the key breaks the first condition, a
-    later grouping by the key the second. Joining on a hash of the key as well restores both.
+    Spark broadcasts `other` if its measured size allows, and otherwise splits oversized partitions, but
+    only where both sides come straight from a shuffle and nothing downstream depends on the join's
+    partitioning. A side that was just aggregated by the key breaks the first condition, a later grouping
+    by the key the second. Joining on a hash of the key as well restores both.
     """
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+    key_hash = _key_hash(rows, keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(other.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     names = dict.fromkeys(rows.columns + joined.columns)
     return joined.select(*[column_named(name) for name in names if name != _KEY_HASH])
+
+
+def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """An inner or left `join_skewed` for stored `rows`, whose keys are first counted in a scan of their own.
+
+    Adaptive execution goes by compressed bytes, so it underrates a hot key whose rows are copies. Here
+    such a key is cut into pieces by its row count, and its rows in `other` are repeated for each piece.
+    """
+    if fits_broadcast(rows) or fits_broadcast(other):
+        return join_skewed(rows, other, keys, how)
+    pieces = _pieces(rows, keys)
+    # A random salt could lose or double rows when a task is run again. The number of the input partition cannot.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+    repeated = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_skewed(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    types = dict(rows.dtypes)
+    return F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a row's key is cut. Counting by bucket keeps the result small for any number of keys."""
+    bucket = F.pmod(_key_hash(rows, keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    piece = max(_PIECE_SHARE * sum(sizes.values()), _MIN_PIECE_ROWS)
+    hot = [f"{number}, {math.ceil(size / piece)}" for number, size in sizes.items() if size > piece]
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), bucket), F.lit(1)) if hot else F.lit(1)

@@ -11,24 +11,38 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, DayRange
 from ebbtide.functions.metrics import CHURNED, RETAINED
-from ebbtide.operators.joins import join_skewed
+from ebbtide.operators.joins import join_salted, join_skewed
 from ebbtide.operators.periods import lookaheads
 
 LABEL_PERIOD = 7
 
 
 def with_label(
-    rows: DataFrame, activity: DataFrame, watch_day: Day, period: int = LABEL_PERIOD, by: Sequence[str] = ()
+    rows: DataFrame,
+    activity: DataFrame,
+    watch_day: Day,
+    period: int = LABEL_PERIOD,
+    by: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
-    """Add `label` to rows of users. Pass the activity of one app, or `by=["app_key"]`."""
-    return _labelled(rows, activity.where(DayRange.starting(watch_day, period).covers("log_day")), [*by, "tdid"])
+    """Add `label` to rows of users. Pass the activity of one app, or `by=["app_key"]`.
+
+    `stored` says that the rows are cheap to read twice, so that their hot ids can be counted and salted.
+    """
+    later = activity.where(DayRange.starting(watch_day, period).covers("log_day"))
+    return _labelled(rows, later, [*by, "tdid"], stored)
 
 
 def with_label_per_watch_day(
-    rows: DataFrame, activity: DataFrame, watch_days: Sequence[date], period: int = LABEL_PERIOD
+    rows: DataFrame, activity: DataFrame, watch_days: Sequence[date], period: int = LABEL_PERIOD, stored: bool = False
 ) -> DataFrame:
-    """Add `label` to rows that each carry a `watch_day`, one of the given ones."""
-    return _labelled(rows, lookaheads(activity, watch_days, period), ["watch_day", "tdid"])
+    """`with_label` for rows that each carry a `watch_day`, one of the given ones."""
+    return _labelled(rows, lookaheads(activity, watch_days, period), ["watch_day", "tdid"], stored)
+
+
+def returners(later_activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The retained users with their `label`. Each appears once, however active, so a join multiplies no rows."""
+    return later_activity.select(*keys).distinct().withColumn("label", F.lit(RETAINED))
 
 
 def watch_days_of(rows: DataFrame) -> list[date]:
@@ -59,7 +73,6 @@ def churn_labels(activity: DataFrame, watch_day: Day, lookback_period: int, peri
     return returns.select("app_key", "tdid", label.alias("label"), "first_return_day")
 
 
-def _labelled(rows: DataFrame, later_activity: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Returners are made distinct before the join, so a row is labelled once however active its user was."""
-    returners = later_activity.select(*keys).distinct().withColumn("label", F.lit(RETAINED))
-    return join_skewed(rows.drop("label"), returners, keys).fillna({"label": CHURNED})
+def _labelled(rows: DataFrame, later_activity: DataFrame, keys: Sequence[str], stored: bool) -> DataFrame:
+    join = join_salted if stored else join_skewed
+    return join(rows.drop("label"), returners(later_activity, keys), keys).fillna({"label": CHURNED})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.text import decimal_number
 from ebbtide.operators.features import UNUSED_FEATURES
-from ebbtide.operators.joins import join_skewed
+from ebbtide.operators.joins import join_salted, join_skewed
 from ebbtide.sources.schemas import column_named, require_columns
 
 DEVICE_NUMBERS = ("price_range", "hardware_type", "network_type")
@@ -30,7 +30,7 @@ def merge_features(features: DataFrame, app_features: DataFrame, device_info: Da
     _require_keys(features, app_features, device_info)
     tables = features.drop(*UNUSED_FEATURES), app_features, device_info
     rows, apps, devices = (table.where(_is_complete(table)) for table in tables)
-    return join_skewed(join_skewed(rows, apps, ["tdid"], "inner"), devices, ["standard_model"], "inner")
+    return join_skewed(join_salted(rows, apps, ["tdid"], "inner"), devices, ["standard_model"], "inner")
 
 
 def merge_device_and_init_use(features: DataFrame, device_info: DataFrame, init_use: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def merge_device_and_init_use(features: DataFrame, device_info: DataFrame, init_
     """
     require_columns(init_use, ["tdid", "init_use_freq"], "the early usage")
     _require_keys(features, init_use, device_info)
-    with_devices = join_skewed(features.drop(*UNUSED_FEATURES), device_info, ["standard_model"])
+    with_devices = join_salted(features.drop(*UNUSED_FEATURES), device_info, ["standard_model"])
     merged = join_skewed(with_devices.drop("standard_model").distinct(), init_use, ["tdid"])
     number = F.when(F.col("init_use_freq").isNull(), DEFAULT_INIT_USE).otherwise(decimal_number("init_use_freq"))
     return merged.withColumn("init_use_freq", number)
@@ -49,7 +49,7 @@ def merge_device_and_init_use(features: DataFrame, device_info: DataFrame, init_
 def with_device_numbers(features: DataFrame, device_info: DataFrame) -> DataFrame:
     """Pair feature rows with every catalogue row of their model whose numeric attributes are all known."""
     catalogue = device_info.select("standard_model", *DEVICE_NUMBERS).dropna()
-    return join_skewed(features, catalogue, ["standard_model"], "inner")
+    return join_salted(features, catalogue, ["standard_model"], "inner")
 
 
 def device_classes(device_info: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -61,7 +61,7 @@ def device_classes(device_info: DataFrame, attributes: Sequence[str]) -> DataFra
 def merge_loss(features: DataFrame, app_features: DataFrame, device_info: DataFrame) -> DataFrame:
     """Count the feature rows by what `merge_features` finds for them, and the rows that it would make of them."""
     _require_keys(features, app_features, device_info)
-    rows = join_skewed(features, _complete_rows(app_features, "tdid", "app_rows"), ["tdid"])
+    rows = join_salted(features, _complete_rows(app_features, "tdid", "app_rows"), ["tdid"])
     rows = join_skewed(rows, _complete_rows(device_info, "standard_model", "device_rows"), ["standard_model"])
     device_status = F.when(F.col("standard_model").isNull(), "no_model").otherwise(_status("device_rows"))
     return rows.groupBy(_status("app_rows").alias("app_status"), device_status.alias("device_status")).agg(

@@ -5,26 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.metrics import has_churned
-from ebbtide.operators.joins import join_skewed
-from ebbtide.operators.labels import LABEL_PERIOD, watch_days_of, with_label_per_watch_day
+from ebbtide.functions.metrics import CHURNED, has_churned
+from ebbtide.operators.joins import join_salted
+from ebbtide.operators.labels import LABEL_PERIOD, returners, watch_days_of, with_label_per_watch_day
 from ebbtide.operators.ordering import running_totals
-from ebbtide.operators.periods import latest_before
-from ebbtide.sources.scratch import scratch_table
+from ebbtide.operators.periods import latest_before, lookaheads
+from ebbtide.sources.scratch import checkpoint
 
 _RUN = ("run_id", "watch_day")
 
+# Up to this many listed users, their id hashes (8 bytes each) are broadcast to filter the activity.
+_MAX_BROADCAST_IDS = 1_000_000
+
 
 def with_outcomes(scores: DataFrame, activity: DataFrame, period: int = LABEL_PERIOD) -> DataFrame:
     """Add to each prediction the `label` that its user earned after the run's own watch day."""
-    return with_label_per_watch_day(scores, activity, watch_days_of(scores), period)
+    return with_label_per_watch_day(scores, activity, watch_days_of(scores), period, stored=True)
 
 
 def with_outcomes_and_handsets(scores: DataFrame, activity: DataFrame, period: int = LABEL_PERIOD) -> DataFrame:
     """`with_outcomes`, plus the user's `platform` and `brand` as last known before the watch day."""
-    watch_days = watch_days_of(scores)
+    watch_days, keys = watch_days_of(scores), ["tdid", "watch_day"]
     handsets = latest_before(activity, watch_days, ["platform", "brand"]).drop("log_day")
-    return join_skewed(with_label_per_watch_day(scores, activity, watch_days, period), handsets, ["watch_day", "tdid"])
+    users = handsets.join(returners(lookaheads(activity, watch_days, period), keys), keys, "full")
+    return join_salted(scores, users, keys).fillna({"label": CHURNED})
 
 
 def user_scores(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -65,19 +69,16 @@ def top_risk_users(scores: DataFrame, activity: DataFrame, limit: int = 1000) ->
         ranked = users.withColumn("risk_rank", F.row_number().over(by_risk))
     else:
         ranked = with_risk_rank(users)
-    # Spark would estimate the list to be as large as the scores, and shuffle all activity to meet it.
-    rank = F.col("risk_rank")
-    top = scratch_table(ranked.where(rank <= limit).withColumn("risk_rank", rank.cast("int")), "top-users")
-
-    earlier = activity.select("tdid", "log_day").where(F.col("log_day") < top.select(F.max("watch_day")).scalar())
-    last_seen = (
-        join_skewed(earlier, top.select(*_RUN, "tdid"), ["tdid"], "inner")
-        .where(F.col("log_day") < F.col("watch_day"))
-        .groupBy("run_id", "tdid")
-        .agg(F.max("log_day").alias("last_seen_day"))
+    top = checkpoint(ranked.where(F.col("risk_rank") <= limit))
+
+    listed_by_day = dict(top.groupBy("watch_day").count().collect())
+    if sum(listed_by_day.values()) <= _MAX_BROADCAST_IDS:
+        listed = F.broadcast(top.select(F.xxhash64("tdid").alias("listed")))
+        activity = activity.join(listed, F.xxhash64("tdid") == F.col("listed"), "left_semi")
+    last_seen = latest_before(activity, list(listed_by_day)).withColumnRenamed("log_day", "last_seen_day")
+    return top.join(last_seen, ["tdid", "watch_day"], "left").select(
+        "run_id", F.col("risk_rank").cast("int"), "tdid", "churn_probability", "last_seen_day"
     )
-    listed = top.join(last_seen, ["run_id", "tdid"], "left")
-    return listed.select("run_id", "risk_rank", "tdid", "churn_probability", "last_seen_day")
 
 
 def _by_falling_risk() -> list:

@@ -57,7 +57,7 @@ def save_score_reports(
     label_days = sorted({day for watch_day in days for day in DayRange.starting(watch_day, label_period)})
     activity = of_app(open_store(spark, store).read(label_days), app_key)
     scores = ScoreFolders(spark, score_root).read(days)
-    scored = scratch_table(with_label_per_watch_day(scores, activity, days, label_period), "outcomes")
+    scored = scratch_table(with_label_per_watch_day(scores, activity, days, label_period, stored=True), "outcomes")
     run = ["run_id", "watch_day"]
     reports = {
         "confusion": lambda: evaluation.confusion_report(scored, run),

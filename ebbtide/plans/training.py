@@ -76,7 +76,7 @@ def label_saved_features(
     columns = list(dict.fromkeys([*ROW_KEY, *settings.features]))
     require_columns(features, columns, feature_path)
     activity = of_app(open_store(spark, store).read(DayRange.starting(watch_day, label_period)), app_key)
-    return with_label(features.select(columns), activity, watch_day, label_period)
+    return with_label(features.select(columns), activity, watch_day, label_period, stored=True)
 
 
 def build_training_set(

@@ -61,7 +61,7 @@ def past_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_label(saved_features(spark, data_dir), main_activity(spark, data_dir), SAVED_WATCH_DAY)
+    return with_label(saved_features(spark, data_dir), main_activity(spark, data_dir), SAVED_WATCH_DAY, stored=True)
 
 
 def scores_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

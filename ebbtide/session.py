@@ -1,6 +1,6 @@
 """The Spark session of the command line, and what the library reads from whichever session it is given."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "ebbtide") -> SparkSession:
@@ -12,6 +12,8 @@ def build_session(app_name: str = "ebbtide") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2,000 partitions Spark otherwise averages the sizes of shuffle blocks, which hides a hot one.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
@@ -20,3 +22,9 @@ def build_session(app_name: str = "ebbtide") -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

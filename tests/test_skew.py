@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.components import connected_components
 from ebbtide.operators.identity import install_history, linked_ids
-from ebbtide.operators.joins import join_skewed
+from ebbtide.operators.joins import join_salted, join_skewed
 from ebbtide.operators.ordering import SLICE, running_totals, with_slices
 from ebbtide.operators.spans import merge_spans, moments_to_spans
 from ebbtide.sources.tables import small_table
@@ -33,6 +33,18 @@ def test_a_hot_join_key_is_split_even_between_aggregations_by_that_key(spark, se
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_flood_of_copies_is_salted_without_changing_the_join(spark, set_conf, how):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE WHEN id % 4 < 2 THEN 0 WHEN id % 4 = 2 THEN id END AS key"
+    rows = spark.range(0, 60_000, numPartitions=32).selectExpr(key)
+    other = spark.range(20_000).selectExpr("id div 2 AS key", "id AS value")
+    joined, plain = join_salted(rows, other, ["key"], how), rows.join(other, "key", how)
+    assert_rows(joined.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_a_flood_of_equal_rows_is_cut_into_several_slices(spark):
     copies = spark.range(0, 8000, numPartitions=8).select(F.lit("same").alias("key"))
     assert max(row["count"] for row in with_slices(copies, ["key"]).groupBy(SLICE).count().collect()) <= 2000
@@ -63,6 +75,12 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert_rows(groups.drop("component"), [(0, 200, 201), (1000, 1499, 500)])
 
 
+def test_a_star_of_any_size_is_merged_in_one_pass(spark):
+    members = connected_components(spark.range(1, 50_000).selectExpr("0L AS a", "id AS b"))
+    assert_rows(members.groupBy("component").count().select("count"), [(50_000,)])
+    assert len({path.rpartition("/")[0] for path in members.inputFiles()}) == 1
+
+
 def test_shared_ids_link_nobody(spark):
     chain = [event("c", install_time=1), event("b", install_time=1), event("b", install_time=2)]
     chain += [event("a", install_time=2)]
