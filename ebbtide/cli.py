@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.errors import EbbtideError
-from ebbtide.functions.days import DayRange, parse_day
+from ebbtide.functions.days import UTC, DayRange, parse_day
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.sampling import USER_KEY
 from ebbtide.operators.features import ROW_KEY
@@ -41,9 +41,11 @@ def validate(spark: SparkSession, raw: str, output: str, start: date, end: date)
     _show(quarantine_raw_log(events, f"{output}/accepted", f"{output}/quarantine").orderBy("log_day", "verdict"))
 
 
-def extract(spark: SparkSession, raw: str, store: str, apps: list[str], start: date, end: date, resume: bool) -> None:
+def extract(
+    spark: SparkSession, raw: str, store: str, apps: list[str], start: date, end: date, resume: bool, zone: str
+) -> None:
     """Turn raw log folders into daily usage folders, replacing those days in the store."""
-    print(f"extracted {len(extract_days(spark, raw, store, start, end, apps, resume))} days into {store}")
+    print(f"extracted {len(extract_days(spark, raw, store, start, end, apps, resume, zone))} days into {store}")
 
 
 def features(spark: SparkSession, store: str, output: str, app: str, watch_day: date, period: int) -> None:
@@ -238,6 +240,7 @@ OPTIONS: dict[str, dict] = {
     "ratio": {"type": float, "help": "share of the retained rows to keep (default %(default)s)"},
     "split_by_user": {"action": "store_true", "default": False, "help": "hold out whole users, not single rows"},
     "resume": {"action": "store_true", "default": False, "help": "skip the days that an earlier attempt completed"},
+    "zone": {"default": UTC, "help": "time zone in which times become days, such as Asia/Shanghai (default UTC)"},
     "every": {"default": None, "help": "keep running at an interval such as '5 minutes'; by default catch up and end"},
 }
 

@@ -15,3 +15,7 @@ class SchemaError(EbbtideError):
 
 class SingleClassError(EbbtideError):
     """The training rows do not hold both churned and retained users."""
+
+
+class ConcurrentWriteError(EbbtideError):
+    """Another job changed a table after this one had read it."""

@@ -13,6 +13,10 @@ Day = date | str
 
 FOLDER_PATTERN = "yyyy/MM/dd"
 SECONDS_PER_DAY = 86_400
+UTC = "UTC"
+
+# Beyond this, the microseconds of a Spark timestamp overflow.
+_MAX_TIMESTAMP_SECONDS = 9 * 10**12
 
 
 def parse_day(day: Day) -> date:
@@ -83,12 +87,15 @@ class DayRange:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
 
-def epoch_day(millis: Column | str) -> Column:
-    """The UTC date of epoch milliseconds, whatever the session's time zone.
+def epoch_day(millis: Column | str, zone: str = UTC) -> Column:
+    """The date of epoch milliseconds in a time zone, whatever that of the session.
 
-    Milliseconds are first cut toward zero to seconds, so the "unknown" marker -1 gives 1970-01-01.
+    Milliseconds are first cut toward zero to seconds, so the "unknown" marker -1 gives 1970-01-01 in UTC.
     """
     seconds = F.call_function("div", millis, F.lit(1000))
+    if zone != UTC:
+        instant = F.timestamp_seconds(F.when(F.abs(seconds) < _MAX_TIMESTAMP_SECONDS, seconds))
+        seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
 
 

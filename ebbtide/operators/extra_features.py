@@ -14,7 +14,7 @@ from ebbtide.operators.features import RECORD_KEY, usage_features
 from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.merge import DEFAULT_INIT_USE
 from ebbtide.operators.periods import lookback, used_within
-from ebbtide.operators.quality import MAX_DELAY_DAYS
+from ebbtide.operators.quality import MAX_DELAY_DAYS, is_well_dated
 
 STAY_FEATURES = ("t_stay", "f_exception")
 HANDSET_FEATURES = ("platform", "brand", "os_number")
@@ -37,13 +37,12 @@ def stay_and_exceptions(activity: DataFrame, watch_day: Day, period: int) -> Dat
     The daily store holds neither session lengths nor crash reports; these are their nearest measures in it.
     """
     marks = DayMarks(DayRange.before(watch_day, period + MAX_DELAY_DAYS))
-    well_dated = F.datediff("log_day", "receive_day").between(0, MAX_DELAY_DAYS)
-    sound = well_dated & (F.col("install_day") <= F.col("receive_day"))
+    sound = is_well_dated() & (F.col("install_day") <= F.col("receive_day"))
     users = (
         activity.where(F.col("tdid").isNotNull() & DayRange.before(watch_day, period).covers("log_day"))
         .groupBy("tdid")
         .agg(
-            marks.collect(F.when(well_dated, F.col("receive_day"))).alias("used"),
+            marks.collect(F.when(is_well_dated(), F.col("receive_day"))).alias("used"),
             F.sum(F.when(sound, 0).otherwise(F.col("freq"))).alias("faulty_events"),
         )
     )

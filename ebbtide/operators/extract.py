@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import epoch_day
-from ebbtide.sources.schemas import DAILY_USAGE
+from ebbtide.functions.days import UTC, epoch_day
+from ebbtide.sources.schemas import DAILY_USAGE, UNKNOWN_INSTALL_DAY, UNKNOWN_PLATFORM
 
 
-def flatten_events(raw: DataFrame) -> DataFrame:
+def flatten_events(raw: DataFrame, zone: str = UTC) -> DataFrame:
     """One flat row per raw event, with its `receive_day`. Fields that go unused later are never read."""
     return raw.select(
         "tdid",
         "app.app_key",
         "receive_time",
-        epoch_day("receive_time").alias("receive_day"),
+        epoch_day("receive_time", zone).alias("receive_day"),
         "platform",
         "app.install_time",
         "device.brand",
@@ -30,14 +30,14 @@ def of_apps(raw: DataFrame, app_keys: Sequence[str]) -> DataFrame:
     return raw.where(F.col("app.app_key").isin(*app_keys))
 
 
-def daily_usage(raw: DataFrame, app_keys: Sequence[str]) -> DataFrame:
-    """Count the events of each folder by user, app, day, install and handset.
+def daily_usage(raw: DataFrame, app_keys: Sequence[str], zone: str = UTC) -> DataFrame:
+    """Count the events of each folder by user, app, day, install and handset. Days are those of `zone`.
 
     Installs are told apart to the millisecond and only then reduced to their day, so equal output
     rows can occur; each stands for events of its own. Late events stay with their `log_day`.
     """
-    events = flatten_events(of_apps(raw, app_keys)).drop("receive_time")
-    return _in_store_schema(events.groupBy(*events.columns).agg(F.count("*").alias("freq")))
+    events = flatten_events(of_apps(raw, app_keys), zone).drop("receive_time")
+    return _in_store_schema(events.groupBy(*events.columns).agg(F.count("*").alias("freq")), zone)
 
 
 def events_as_usage(raw: DataFrame, app_keys: Sequence[str]) -> DataFrame:
@@ -45,11 +45,10 @@ def events_as_usage(raw: DataFrame, app_keys: Sequence[str]) -> DataFrame:
     return _in_store_schema(flatten_events(of_apps(raw, app_keys)).withColumn("freq", F.lit(1).cast("long")))
 
 
-def _in_store_schema(events: DataFrame) -> DataFrame:
-    """The store has no null platform or install day: unknown ones are 0 and 1970-01-01."""
+def _in_store_schema(events: DataFrame, zone: str = UTC) -> DataFrame:
     known = {
-        "platform": F.coalesce("platform", F.lit(0)),
-        "install_day": epoch_day(F.coalesce("install_time", F.lit(0))),
+        "platform": F.coalesce("platform", F.lit(UNKNOWN_PLATFORM)),
+        "install_day": F.coalesce(epoch_day("install_time", zone), F.lit(UNKNOWN_INSTALL_DAY)),
     }
     return events.withColumns(known).select(*DAILY_USAGE.names, "log_day")
 

@@ -16,13 +16,12 @@ from ebbtide.functions.days import Day, day_gaps, distinct_days, parse_day
 from ebbtide.operators.daily import per_day
 from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.periods import lookback, lookbacks
+from ebbtide.sources.schemas import UNKNOWN_INSTALL_DAY
 
 RECORD_KEY = ("receive_day", "install_day", "standard_model")
 _INSTALL = ("tdid", "install_day", "standard_model")
 _SALT_BITS = 9
 
-UNKNOWN_INSTALL_DAY = date(1970, 1, 1)
-
 # What identifies a feature row within one app and watch day.
 ROW_KEY = ("tdid", "standard_model", "t_alive_time")
 

@@ -35,6 +35,11 @@ def is_timely(max_delay_days: int) -> Column:
     return F.coalesce(F.datediff("log_day", epoch_day("receive_time")).between(0, max_delay_days), F.lit(False))
 
 
+def is_well_dated() -> Column:
+    """Whether a usage row's day of use is believable, given its folder. Null if that day is unknown."""
+    return F.datediff("log_day", "receive_day").between(0, MAX_DELAY_DAYS)
+
+
 def verdict_shares(judged: DataFrame) -> DataFrame:
     """Events per folder and `verdict`, and their share of the folder."""
     counts = judged.groupBy("log_day", "verdict").agg(F.count("*").alias("events"))

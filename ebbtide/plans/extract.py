@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, DayRange
+from ebbtide.functions.days import UTC, Day, DayRange
 from ebbtide.operators.extract import daily_usage
 from ebbtide.sources.day_folders import DayFolders, RawLogFolders
 from ebbtide.sources.sinks import new_run_id
@@ -28,6 +28,11 @@ class Attempt:
     number: int
     run_id: str
     app_keys: list[str]
+    zone: str
+
+    def can_keep(self, earlier: "Attempt | None") -> bool:
+        """Whether a day that an earlier attempt completed holds what this one would write."""
+        return earlier is not None and (earlier.app_keys, earlier.zone) == (self.app_keys, self.zone)
 
 
 def extract_days(
@@ -38,20 +43,22 @@ def extract_days(
     end_day: Day,
     app_keys: Sequence[str],
     resume: bool = False,
+    zone: str = UTC,
     days_per_job: int = 31,
 ) -> list[date]:
     """Extract the days from `start_day` through `end_day` (yyyy/MM/dd) into the store, and return those written.
 
-    Each day's folder is replaced whole, and no other folder is touched. With `resume`, the days that an
-    earlier attempt completed for the same apps are left alone. A stop loses at most `days_per_job` days of work.
+    Each day's folder is replaced whole, and no other folder is touched. Times become days in the time `zone`.
+    With `resume`, the days that an earlier attempt completed for the same apps and zone are left alone.
+    A stop loses at most `days_per_job` days of work.
     """
     raw = RawLogFolders(spark, raw_root)
     store = DayFolders(spark, store) if isinstance(store, str) else store
     days = DayRange.of(start_day, end_day)
     completed = completed_attempts(store, days) if resume else {}
     number = max((earlier.number for earlier in completed.values()), default=0) + 1
-    attempt = Attempt(number, new_run_id(), sorted(set(app_keys)))
-    pending = [day for day in days if day not in completed or completed[day].app_keys != attempt.app_keys]
+    attempt = Attempt(number, new_run_id(), sorted(set(app_keys)), zone)
+    pending = [day for day in days if not attempt.can_keep(completed.get(day))]
     raw.require(pending)
 
     def record(day: date) -> None:
@@ -60,7 +67,7 @@ def extract_days(
     for start in range(0, len(pending), days_per_job):
         batch = pending[start : start + days_per_job]
         # Without the rebalance, every task of the aggregation would leave a small file in every day.
-        usage = daily_usage(raw.read(batch), app_keys).hint("rebalance", "log_day", "app_key")
+        usage = daily_usage(raw.read(batch), app_keys, zone).hint("rebalance", "log_day", "app_key")
         store.write(usage, batch, on_complete=record)
         log.info("attempt %d extracted %s to %s", number, batch[0], batch[-1])
     return pending

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbtide.errors import ConcurrentWriteError
 from ebbtide.sources.files import Files
 from ebbtide.sources.tables import small_table
 
@@ -77,18 +78,13 @@ class BatchTable:
         if self.has_applied(batch_id):
             return
         number = f"{len(self._batches):010d}"
-        version = self._files.new_folder(self.root, number)
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        stored = rows.select(*columns, self._partition.alias("part"))
-        if self._by_day:
-            # Otherwise every task leaves a small file in every day. A large day is still split over many tasks.
-            stored = stored.hint("rebalance", "part")
-        stored.write.partitionBy("part").parquet(version)
-
         replaced = self._stored(replacing)
         folders = {name: list(paths) for name, paths in self._folders.items() if name not in replaced}
-        for name in self._files.partition_values(version, "part"):
-            folders.setdefault(name, []).append(f"{version.rpartition('/')[2]}/part={name}")
+        for name, folder in self._write(rows, number).items():
+            folders.setdefault(name, []).append(folder)
+
+        if self._files.any_match(f"{self.root}/_commits/{number}-*.json"):
+            raise ConcurrentWriteError(f"another job has changed {self.root}; batch {batch_id} was not applied")
         as_of = as_of or self.as_of
         record = json.dumps({"folders": folders, "as_of": as_of and as_of.isoformat()})
         self._files.publish_text(f"{self.root}/_commits/{number}-{quote(str(batch_id), safe='')}.json", record)
@@ -125,6 +121,18 @@ class BatchTable:
             if f"{version}/part={name}" not in used
         ]
 
+    def _write(self, rows: DataFrame, number: str) -> dict[str, str]:
+        """Write rows where no reader looks yet, and return each partition's folder relative to the root."""
+        version = self._files.new_folder(self.root, number)
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        stored = rows.select(*columns, self._partition.alias("part"))
+        if self._by_day:
+            # Otherwise every task leaves a small file in every day. A large day is still split over many tasks.
+            stored = stored.hint("rebalance", "part")
+        stored.write.partitionBy("part").parquet(version)
+        relative = version.rpartition("/")[2]
+        return {name: f"{relative}/part={name}" for name in self._files.partition_values(version, "part")}
+
     def _stored(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
             return self.partitions()

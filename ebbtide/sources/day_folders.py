@@ -105,14 +105,16 @@ class DayFolders:
         return self._with_day(self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True), stored)
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The rows of all present and future files as a stream."""
+        """The rows of all present and future files as a stream. The newest day's columns are checked and expected."""
         self.files.make_folder(self.root)
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        days = self.days()
+        stored = self._stored_schema(days[-1]) if days else self.schema
+        reader = self.spark.readStream.schema(stored).option("recursiveFileLookup", True)
         # Without this, a folder that arrives late with its old modification times would be skipped.
         reader = reader.option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_day(reader.parquet(self.root), self.schema)
+        return self._with_day(reader.parquet(self.root), stored)
 
     def write(
         self,

@@ -16,12 +16,15 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def uri(self, path: str) -> str:
         """The path as Spark spells it in the `_metadata.file_path` column."""
         return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()

@@ -1,6 +1,7 @@
 """Declared schemas of the inputs, and the checks that hold files to them."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,10 @@ DAILY_USAGE = _struct(
     freq=LongType(),
 )
 
+# The store has no null platform or install day, but these.
+UNKNOWN_PLATFORM = 0
+UNKNOWN_INSTALL_DAY = date(1970, 1, 1)
+
 # One prediction of a scoring run; the watch day is that of its folder.
 SCORE = _struct(tdid=StringType(), run_id=LongType(), predicted_label=StringType(), churn_probability=DoubleType())
 

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbtide.operators.extract import events_as_usage
+from ebbtide.operators.quality import is_well_dated
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.schemas import DAILY_USAGE
 from ebbtide.streaming.job import StreamJob
@@ -15,26 +17,28 @@ class DailyUsageStream(StreamJob):
     """Counts events on their true day of use, however late they arrive.
 
     A few late events should not cause a whole day to be rewritten. So a batch only adds its own counts,
-    readers sum them, and a day is compacted once it is spread over `max_folders` folders.
+    readers sum them, and a day is compacted once it is spread over `max_folders` folders. Wrong clocks
+    can claim any day at all; their counts are filed together, so that they do not open a folder each.
     """
 
+    SCHEMA = StructType(list(DAILY_USAGE)).add("filed_under", "date")
+
     def __init__(self, spark: SparkSession, root: str, app_keys: Sequence[str], max_folders: int = 8):
         super().__init__(spark, root)
         self.app_keys = app_keys
         self.max_folders = max_folders
-        self.usage = BatchTable(spark, f"{root}/usage", DAILY_USAGE, day=F.col("receive_day"))
+        self.usage = BatchTable(spark, f"{root}/usage", self.SCHEMA, day=F.col("filed_under"))
 
     def select(self, raw: DataFrame) -> DataFrame:
-        return events_as_usage(raw, self.app_keys).drop("log_day")
+        filed_under = F.when(is_well_dated(), F.col("receive_day"))
+        return events_as_usage(raw, self.app_keys).withColumn("filed_under", filed_under).drop("log_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         crowded = self.usage.partitions(min_folders=self.max_folders)
         self.usage.commit(batch_id, _summed(batch.unionByName(self.usage.read(crowded))), replacing=crowded)
 
     def result(self) -> DataFrame:
-        spread = self.usage.partitions(min_folders=2)
-        compact = set(self.usage.partitions()).difference(spread)
-        return self.usage.read(compact).unionByName(_summed(self.usage.read(spread)))
+        return _summed(self.usage.read().drop("filed_under"))
 
 
 def _summed(usage: DataFrame) -> DataFrame:

@@ -72,6 +72,13 @@ def test_resuming_for_other_apps_redoes_the_days(spark, raw_root, root):
     assert extract_days(spark, raw_root, root, day(1), day(1), [OTHER_APP, APP], resume=True) == []
 
 
+def test_resuming_in_another_time_zone_redoes_the_days_in_that_zone(spark, raw_root, root):
+    extract_days(spark, raw_root, root, day(2), day(2), [APP])
+    extract_days(spark, raw_root, root, day(2), day(2), [APP], resume=True, zone="Pacific/Auckland")
+    expected = usage_table(spark, usage(on=2, receive_day=day(3), install_day=day(-99)))
+    assert_rows(DayFolders(spark, root).read([day(2)]), expected)
+
+
 def test_every_event_is_accepted_unchanged_or_quarantined_with_its_first_fault(spark, root):
     good = [event(), event(), event(" ", device=None), event(receive_time=millis(day(-31), 0))]
     bad = {

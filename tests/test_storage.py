@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.errors import MissingDayError, SchemaError
+from ebbtide.errors import ConcurrentWriteError, MissingDayError, SchemaError
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import DayFolders, DayTable, RawLogFolders
 from ebbtide.sources.files import Files
@@ -83,6 +83,8 @@ class TestRawLogFolders:
         events.write.parquet(f"{root}/2024/03/03/00")
         with pytest.raises(SchemaError, match="app.install_time"):
             RawLogFolders(spark, root).read([day(-1)])
+        with pytest.raises(SchemaError, match="app.install_time"):
+            RawLogFolders(spark, root).stream()
 
     def test_a_column_of_the_wrong_type_is_refused(self, spark, root):
         raw_table(spark, event()).withColumn("receive_time", F.lit("noon")).write.parquet(f"{root}/2024/03/03/00")
@@ -113,6 +115,13 @@ class TestBatchTable:
         assert table.read([day(0)]).inputFiles() == before
         assert_rows(table.read(), [(day(0), 1), (day(1), 2), (day(2), 5)])
 
+    def test_a_writer_that_was_overtaken_is_refused(self, spark, root):
+        slow, fast = self.open(spark, root), self.open(spark, root)
+        self.add(fast, "a", (day(0), 1))
+        with pytest.raises(ConcurrentWriteError):
+            self.add(slow, "b", (day(0), 5))
+        assert_rows(self.open(spark, root).read(), [(day(0), 1)])
+
     def test_a_batch_that_stops_before_its_commit_is_invisible_and_can_be_repeated(self, spark, root, monkeypatch):
         def stop(*_):
             raise InterruptedError

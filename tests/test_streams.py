@@ -57,6 +57,14 @@ def test_late_events_count_on_their_true_day_through_a_stop_and_a_compaction(spa
         assert_rows(stored.select("receive_day", "freq"), [(day(0), folder + 1), (None, folder + 1)])
 
 
+def test_wrong_clocks_are_counted_without_a_folder_for_each_day_they_claim(spark, root):
+    feed = Feed(spark, root, partial(DailyUsageStream, app_keys=[APP]), RawLogFolders)
+    claimed = [day(100 * number) for number in range(-50, 50)]
+    stored = feed.deliver(raw_table(spark, *[event(on=0, receive_time=millis(when)) for when in claimed]))
+    assert_rows(stored.select("receive_day", "freq"), [(when, 1) for when in claimed])
+    assert len(stored.inputFiles()) == 2
+
+
 def test_a_folder_may_be_spread_over_several_batches(spark, root):
     feed = Feed(spark, root, partial(DailyUsageStream, app_keys=[APP]), RawLogFolders)
     feed.inputs[0].write(raw_table(spark, *[event(sub_dir=name) for name in ("00", "06", "12")]))
