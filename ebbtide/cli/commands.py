@@ -1,30 +1,26 @@
-"""The command line: one command per job. A command's options are the parameters of its function."""
+"""One command per job. A function's parameters are the command's options, and its docstring is the help."""
 
-import argparse
-import inspect
-import logging
-import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.errors import EbbtideError
-from ebbtide.functions.days import UTC, DayRange, parse_day
+from ebbtide.functions.days import DayRange
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.sampling import USER_KEY
 from ebbtide.operators.features import ROW_KEY
 from ebbtide.plans.end_to_end import raw_log_to_model
 from ebbtide.plans.extract import extract_days
-from ebbtide.plans.features import backfill_snapshots, build_features, build_labels
+from ebbtide.plans.features import backfill_snapshots, build_features, build_features_for_all_apps, build_labels
 from ebbtide.plans.layout import Outputs
-from ebbtide.plans.merge import read_devices, save_merged_features
+from ebbtide.plans.merge import read_devices, save_features_with_init_use, save_merged_features
 from ebbtide.plans.quarantine import quarantine_raw_log
 from ebbtide.plans.reports import save_engagement_reports, save_log_reports, save_score_reports
 from ebbtide.plans.scoring import score_users
 from ebbtide.plans.training import TrainingRun, build_features_and_train, train_from_saved_features, train_per_app
-from ebbtide.session import build_session
+from ebbtide.queries.catalogue import standard_runs
 from ebbtide.sources.day_folders import DayFolders, RawLogFolders, ScoreFolders
+from ebbtide.sources.sinks import replace_table
 from ebbtide.streaming.alerts import InactivityAlertStream
 from ebbtide.streaming.daily_usage import DailyUsageStream
 from ebbtide.streaming.hourly_activity import HourlyActivityStream
@@ -54,6 +50,11 @@ def features(spark: SparkSession, store: str, output: str, app: str, watch_day:
     print(f"saved {saved.row_count} feature rows to {saved.path}")
 
 
+def features_all_apps(spark: SparkSession, store: str, output: str, watch_day: date, period: int) -> None:
+    """Save the usage features of every app in the store as of a watch day."""
+    _show(build_features_for_all_apps(spark, store, output, watch_day, period).groupBy("app_key").count())
+
+
 def labels(spark: SparkSession, store: str, output: str, watch_day: date, period: int) -> None:
     """Save whether each recently active user came back in the week from a watch day."""
     _show(build_labels(spark, store, output, watch_day, period).groupBy("app_key", "label").count())
@@ -70,6 +71,12 @@ def merge(spark: SparkSession, feature_path: str, app_features: str, devices: st
     print(f"saved {merged.count()} merged rows to {merged_path}")
 
 
+def merge_init_use(spark: SparkSession, feature_path: str, devices: str, init_use: str, merged_path: str) -> None:
+    """Save features together with handset attributes and early usage, keeping the users who have neither."""
+    merged, unreadable = save_features_with_init_use(spark, feature_path, devices, init_use, merged_path)
+    print(f"saved {merged.count()} merged rows to {merged_path}; the early usage of {unreadable} is no number")
+
+
 def train(
     spark: SparkSession,
     feature_path: str,
@@ -186,13 +193,22 @@ def stream_outcomes(spark: SparkSession, scores: str, store: str, output: str, a
     _follow(ScoreOutcomeStream(spark, output, app), every, ScoreFolders(spark, scores), DayFolders(spark, store))
 
 
+def run(spark: SparkSession, name: str, data: str, output: str) -> None:
+    """Do one of the standard runs on a folder of flat tables, save its result and show the first rows."""
+    path = Outputs(output).report(name)
+    replace_table(standard_runs()[name](spark, data), path).show()
+    print(f"saved the result to {path}")
+
+
 COMMANDS: tuple[Callable[..., None], ...] = (
     validate,
     extract,
     features,
+    features_all_apps,
     labels,
     backfill,
     merge,
+    merge_init_use,
     train,
     features_and_train,
     train_all_apps,
@@ -208,74 +224,10 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     stream_alerts,
     stream_scores,
     stream_outcomes,
+    run,
 )
 
 
-def positive(text: str) -> int:
-    if int(text) < 1:
-        raise argparse.ArgumentTypeError(f"must be at least 1, not {text}")
-    return int(text)
-
-
-# An option is required unless it has a default here or in the command's signature.
-OPTIONS: dict[str, dict] = {
-    "raw": {"help": "root of the raw log folders yyyy/MM/dd/<delivery>"},
-    "store": {"help": "root of the daily usage folders yyyy/MM/dd"},
-    "output": {"help": "root under which the job keeps what it writes"},
-    "feature_path": {"help": "a saved feature table"},
-    "app_features": {"help": "a table of further features by tdid"},
-    "devices": {"help": "the handset catalogue"},
-    "merged_path": {"help": "the merged table; older content is replaced"},
-    "forest": {"help": "a saved forest"},
-    "scores": {"help": "root of the score folders yyyy/MM/dd, OUTPUT/scores of the score command"},
-    "app": {"help": "key of the app whose churn is predicted"},
-    "apps": {"nargs": "+", "help": "keys of the apps to keep"},
-    "start": {"type": parse_day, "help": "first day, yyyy/MM/dd"},
-    "end": {"type": parse_day, "help": "last day, yyyy/MM/dd"},
-    "watch_day": {"type": parse_day, "help": "the day after the look-back and first of the label week, yyyy/MM/dd"},
-    "watch_days": {"type": parse_day, "nargs": "+", "help": "watch days, yyyy/MM/dd"},
-    "period": {"type": positive, "default": 14, "help": "days of look-back (default %(default)s)"},
-    "trees": {"type": positive, "default": ForestSettings.num_trees, "help": "number of trees (default %(default)s)"},
-    "depth": {"type": positive, "default": ForestSettings.max_depth, "help": "depth of a tree (default %(default)s)"},
-    "ratio": {"type": float, "help": "share of the retained rows to keep (default %(default)s)"},
-    "split_by_user": {"action": "store_true", "default": False, "help": "hold out whole users, not single rows"},
-    "resume": {"action": "store_true", "default": False, "help": "skip the days that an earlier attempt completed"},
-    "zone": {"default": UTC, "help": "time zone in which times become days, such as Asia/Shanghai (default UTC)"},
-    "every": {"default": None, "help": "keep running at an interval such as '5 minutes'; by default catch up and end"},
-}
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ebbtide", description="Churn analytics for mobile apps on Apache Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
-        summary = command.__doc__
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
-        options.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            settings = dict(OPTIONS[parameter.name])
-            if parameter.default is not parameter.empty:
-                settings["default"] = parameter.default
-            flag = f"--{parameter.name.replace('_', '-')}"
-            options.add_argument(flag, required="default" not in settings, **settings)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. A refusal of the input is reported in one line, with exit status 1."""
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("ebbtide").setLevel(logging.INFO)
-    try:
-        command(build_session(f"ebbtide {command.__name__}"), **options)
-    except EbbtideError as error:
-        print(f"ebbtide: {error}", file=sys.stderr)
-        return 1
-    return 0
-
-
 def _show(summary: DataFrame) -> None:
     summary.show(1000, truncate=False)
 

@@ -70,6 +70,11 @@ def test_reports_from_the_command_line(spark, raw, store, root):
     assert_rows(spark.read.parquet(f"{root}/reports/os_versions"), [("OS 7", 7.0, 60, 60)])
 
 
+def test_a_standard_run_from_the_command_line(spark, messy_dir, root):
+    assert run("run", name="label_index", data=messy_dir, output=root) == 0
+    assert_rows(spark.read.parquet(f"{root}/reports/label_index").select("label"), [("0.0",), ("1.0",)])
+
+
 def test_the_command_line_reports_a_missing_day_in_one_line(store, root, capsys):
     assert run("labels", store=store, output=root, watch_day=day(1), period=8) == 1
     assert capsys.readouterr().err.strip().endswith("has no complete data for 2024/03/11")
