@@ -21,7 +21,7 @@ class DayMarks:
 
     days: DayRange
 
-    def collect(self, day: Column | str) -> Column:
+    def aggregate(self, day: Column | str) -> Column:
         """Aggregate a date column to marks. Null days and those outside the range are passed over."""
         texts = []
         for word in self.days.chunks(DAYS_PER_WORD):

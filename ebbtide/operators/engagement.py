@@ -20,7 +20,8 @@ _LEVEL_BY_ACTIVE_DAYS = [0, 1, 1, 2, 2, 3, 3, 3]
 
 def active_days(activity: DataFrame, marks: DayMarks) -> DataFrame:
     """Per app and user, the marks of the days on which they `used` it."""
-    return used_within(activity, marks.days).groupBy("app_key", "tdid").agg(marks.collect("receive_day").alias("used"))
+    users = used_within(activity, marks.days).groupBy("app_key", "tdid")
+    return users.agg(marks.aggregate("receive_day").alias("used"))
 
 
 def waits(activity: DataFrame, days: DayRange) -> DataFrame:
@@ -79,7 +80,7 @@ def cohort_retention(activity: DataFrame, days: DayRange, day_numbers: Sequence[
     users = (
         activity.where(F.col("tdid").isNotNull() & (days.covers("install_day") | days.covers("receive_day")))
         .groupBy("app_key", "tdid")
-        .agg(marks.collect("install_day").alias("installed"), marks.collect("receive_day").alias("used"))
+        .agg(marks.aggregate("install_day").alias("installed"), marks.aggregate("receive_day").alias("used"))
     )
     due = F.date_add("install_day", "day_number")
     return (

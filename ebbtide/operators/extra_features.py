@@ -42,7 +42,7 @@ def stay_and_exceptions(activity: DataFrame, watch_day: Day, period: int) -> Dat
         activity.where(F.col("tdid").isNotNull() & DayRange.before(watch_day, period).covers("log_day"))
         .groupBy("tdid")
         .agg(
-            marks.collect(F.when(is_well_dated(), F.col("receive_day"))).alias("used"),
+            marks.aggregate(F.when(is_well_dated(), F.col("receive_day"))).alias("used"),
             F.sum(F.when(sound, 0).otherwise(F.col("freq"))).alias("faulty_events"),
         )
     )

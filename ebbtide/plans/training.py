@@ -93,7 +93,7 @@ def build_training_set(
     labelled = label_saved_features(spark, feature_path, store, app_key, watch_day, label_period, settings)
     vector = F.array(*settings.features).cast("array<double>").alias("features")
     sampled = with_sampled(labelled, retained_ratio, settings.seed)
-    return TrainingSet(sampled.select(*ROW_KEY, vector, "label", "sampled"))
+    return TrainingSet(checkpoint(sampled.select(*ROW_KEY, vector, "label", "sampled")))
 
 
 def train_and_report(

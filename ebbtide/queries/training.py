@@ -23,6 +23,7 @@ from ebbtide.plans.training import (
 from ebbtide.queries import inputs
 from ebbtide.queries.inputs import MAIN_APP, PERIOD, SAVED_WATCH_DAY, STORE_DAYS, TRACKED_APPS, WATCH_DAY
 from ebbtide.sources.scratch import checkpoint, scratch_folder
+from ebbtide.sources.sinks import replace_table
 from ebbtide.sources.tables import table_path
 
 FOREST = ForestSettings(num_trees=20, max_depth=5)
@@ -49,10 +50,12 @@ def raw_log_to_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved features as labelled vectors, marking all churners and a tenth of the rest as sampled."""
+    """Save all churners and a tenth of the rest as labelled vectors, and return every row with whether it was drawn."""
     features = table_path(data_dir, "saved_features")
     store = inputs.store_table(spark, data_dir, required=inputs.label_week(SAVED_WATCH_DAY))
-    return build_training_set(spark, features, store, MAIN_APP, SAVED_WATCH_DAY, retained_ratio=0.1).rows
+    training_set = build_training_set(spark, features, store, MAIN_APP, SAVED_WATCH_DAY, retained_ratio=0.1)
+    replace_table(training_set.examples, inputs.output_root(spark))
+    return training_set.rows
 
 
 def split_by_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,13 @@ from ebbtide.sources.tables import small_table
 # The partition of rows whose day is null, and the only one of a table that is not kept by day.
 NO_DAY = "none"
 
+MAX_FOLDERS = 8
+
 Partition = date | str
 
+# Folds rows of a table's schema to one per key.
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class BatchTable:
     """Rows kept by day, changed by one writer, one named batch at a time.
@@ -46,16 +51,13 @@ class BatchTable:
     def has_applied(self, batch_id: int | str) -> bool:
         return str(batch_id) in self._batches
 
-    def partitions(self, min_folders: int = 1) -> list[str]:
-        """The stored days as yyyy-MM-dd (or NO_DAY), if they are spread over at least so many folders."""
-        return sorted(name for name, folders in self._folders.items() if len(folders) >= min_folders)
-
     def days(self) -> list[date]:
-        return [date.fromisoformat(name) for name in self.partitions() if name != NO_DAY]
+        return [date.fromisoformat(name) for name in sorted(self._folders) if name != NO_DAY]
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows fall into: at most one per calendar day."""
-        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+    def last_written(self) -> list[Partition]:
+        """The partitions to which the latest batch added rows."""
+        latest = _batch_number(len(self._batches) - 1)
+        return [name for name, folders in self._folders.items() if folders[-1].startswith(latest)]
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only some days of it."""
@@ -77,7 +79,7 @@ class BatchTable:
         """
         if self.has_applied(batch_id):
             return
-        number = f"{len(self._batches):010d}"
+        number = _batch_number(len(self._batches))
         replaced = self._stored(replacing)
         folders = {name: list(paths) for name, paths in self._folders.items() if name not in replaced}
         for name, folder in self._write(rows, number).items():
@@ -96,8 +98,16 @@ class BatchTable:
         self._batches.add(str(batch_id))
         self._folders, self.as_of = folders, as_of
 
-    def upsert(self, batch_id: int | str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge rows into the days they touch. `combine` folds rows of the table's schema to one per key."""
+    def append(self, batch_id: int | str, rows: DataFrame, combine: Combine, max_folders: int = MAX_FOLDERS) -> None:
+        """Add rows without rewriting their days, so readers must `combine` too.
+
+        Only a day that is already spread over `max_folders` folders is rewritten, into one.
+        """
+        crowded = [name for name, folders in self._folders.items() if len(folders) >= max_folders]
+        self.commit(batch_id, combine(rows.unionByName(self.read(crowded))), replacing=crowded)
+
+    def upsert(self, batch_id: int | str, rows: DataFrame, combine: Combine) -> None:
+        """Merge rows into the days they touch, which are rewritten with one row per key."""
         if self.has_applied(batch_id):
             return
         if not self._folders:
@@ -105,7 +115,7 @@ class BatchTable:
             return
         changes = combine(rows).persist()
         try:
-            touched = self._stored(self.partitions_of(changes))
+            touched = self._stored(row[0] for row in changes.select(self._partition).distinct().collect())
             self.commit(batch_id, combine(self.read(touched).unionByName(changes)) if touched else changes, touched)
         finally:
             changes.unpersist()
@@ -135,5 +145,10 @@ class BatchTable:
 
     def _stored(self, partitions: Iterable[Partition] | None) -> list[str]:
         if partitions is None:
-            return self.partitions()
+            return sorted(self._folders)
         return sorted(self._folders.keys() & set(map(str, partitions)))
+
+
+def _batch_number(earlier_batches: int) -> str:
+    """Padded, so that file names sort in the order of their batches."""
+    return f"{earlier_batches:010d}"

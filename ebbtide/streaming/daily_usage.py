@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ebbtide.operators.extract import events_as_usage
 from ebbtide.operators.quality import is_well_dated
-from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.batch_table import MAX_FOLDERS, BatchTable
 from ebbtide.sources.schemas import DAILY_USAGE
 from ebbtide.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class DailyUsageStream(StreamJob):
 
     SCHEMA = StructType(list(DAILY_USAGE)).add("filed_under", "date")
 
-    def __init__(self, spark: SparkSession, root: str, app_keys: Sequence[str], max_folders: int = 8):
+    def __init__(self, spark: SparkSession, root: str, app_keys: Sequence[str], max_folders: int = MAX_FOLDERS):
         super().__init__(spark, root)
         self.app_keys = app_keys
         self.max_folders = max_folders
@@ -34,8 +34,7 @@ class DailyUsageStream(StreamJob):
         return events_as_usage(raw, self.app_keys).withColumn("filed_under", filed_under).drop("log_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        crowded = self.usage.partitions(min_folders=self.max_folders)
-        self.usage.commit(batch_id, _summed(batch.unionByName(self.usage.read(crowded))), replacing=crowded)
+        self.usage.append(batch_id, batch, _summed, self.max_folders)
 
     def result(self) -> DataFrame:
         return _summed(self.usage.read().drop("filed_under"))

@@ -20,10 +20,12 @@ _GROUP = ("hour_start", "app_key", "price_range")
 class HourlyActivityStream(StreamJob):
     """Monitors timely events. Those more than `max_delay_days` late, or misdated, go to `set_aside/batch=<id>`.
 
-    Exact user counts cannot be added up across batches, so the table keeps one row per user and hour.
+    Exact user counts cannot be added up across batches. So the job keeps each user's visits by hour, and
+    after a batch counts the hours of the days that it touched anew.
     """
 
-    SCHEMA = "hour_start timestamp, app_key string, price_range double, tdid string, events bigint"
+    VISITS = "hour_start timestamp, app_key string, price_range double, tdid string, events bigint"
+    HOURS = "hour_start timestamp, app_key string, price_range double, events bigint, users bigint"
 
     def __init__(
         self, spark: SparkSession, root: str, app_keys: Sequence[str], device_info: DataFrame, max_delay_days: int = 2
@@ -32,7 +34,9 @@ class HourlyActivityStream(StreamJob):
         self.app_keys = app_keys
         self.prices = device_classes(device_info, ["price_range"])
         self.timely = is_timely(max_delay_days)
-        self.visits = BatchTable(spark, f"{root}/visits", self.SCHEMA, day=epoch_day(F.unix_millis("hour_start")))
+        day = epoch_day(F.unix_millis("hour_start"))
+        self.visits = BatchTable(spark, f"{root}/visits", self.VISITS, day=day)
+        self.hours = BatchTable(spark, f"{root}/hours", self.HOURS, day=day)
 
     def select(self, raw: DataFrame) -> DataFrame:
         return of_apps(raw, self.app_keys)
@@ -40,15 +44,16 @@ class HourlyActivityStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.where(~self.timely).write.mode("overwrite").parquet(f"{self.root}/set_aside/batch={batch_id}")
         hour_start = F.timestamp_millis(F.col("receive_time") - F.pmod("receive_time", F.lit(_HOUR_MS)))
-        by_model = (
-            flatten_events(batch.where(self.timely))
-            .groupBy(hour_start.alias("hour_start"), "app_key", "standard_model", "tdid")
-            .agg(F.count("*").alias("events"))
-        )
-        self.visits.upsert(batch_id, join_skewed(by_model, self.prices, ["standard_model"]), _per_user)
+        events = flatten_events(batch.where(self.timely)).withColumns({"hour_start": hour_start, "events": F.lit(1)})
+        priced = join_skewed(events, self.prices, ["standard_model"]).select(*_GROUP, "tdid", "events")
+        self.visits.append(batch_id, priced, _per_user)
+
+        touched = self.visits.last_written()
+        totals = F.sum("events").alias("events"), F.count_distinct("tdid").alias("users")
+        self.hours.commit(batch_id, self.visits.read(touched).groupBy(*_GROUP).agg(*totals), replacing=touched)
 
     def result(self) -> DataFrame:
-        return self.visits.read().groupBy(*_GROUP).agg(F.sum("events").alias("events"), F.count("tdid").alias("users"))
+        return self.hours.read()
 
 
 def _per_user(visits: DataFrame) -> DataFrame:
