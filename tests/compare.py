@@ -1,6 +1,7 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
 import math
+from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
@@ -31,7 +32,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         assert frame.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
-        assert_rows(frame, expected.fetchall())
+        assert_rows([map(_in_utc, row) for row in frame.collect()], expected.fetchall())
 
 
 def assert_rows(actual, expected) -> None:
@@ -47,6 +48,11 @@ def data_files(folder: str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
+def _in_utc(value):
+    """Spark hands timestamps over in the machine's time zone."""
+    return value.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def _spark_type(duck_type: str) -> str:
     if duck_type.endswith("[]"):
         return f"array<{_spark_type(duck_type[:-2])}>"
