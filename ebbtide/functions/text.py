@@ -1,4 +1,4 @@
-"""Numbers read from free text."""
+"""Numbers and names read from free text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def os_number(version: str) -> Column:
 def decimal_number(text: str) -> Column:
     """Text as a plain decimal number, else null. A bare cast would also let 'NaN' or '3d' through."""
     return F.when(F.col(text).rlike(_DECIMAL_NUMBER), F.col(text).try_cast("double"))
+
+
+def loose_spelling(text: str) -> Column:
+    """Text in lower case and without spaces of any kind, to find what a misspelt name stands for."""
+    return F.lower(F.regexp_replace(text, r"[\s\p{Z}]", ""))

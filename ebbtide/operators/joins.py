@@ -47,6 +47,17 @@ def join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return join_skewed(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def left_join_repeated(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join with a stored `side` table that may have a hot key of its own.
+
+    The right side of a left join cannot be split, so matched and unmatched rows are found apart.
+    """
+    if fits_broadcast(side):
+        return join_skewed(rows, side, keys)
+    unmatched = join_skewed(rows, side.select(*keys).distinct(), keys, "left_anti")
+    return unmatched.unionByName(join_salted(side, rows, keys, "inner"), allowMissingColumns=True)
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     types = dict(rows.dtypes)
     return F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])

@@ -10,9 +10,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.functions.text import decimal_number
+from ebbtide.functions.text import decimal_number, loose_spelling
 from ebbtide.operators.features import UNUSED_FEATURES
-from ebbtide.operators.joins import join_salted, join_skewed
+from ebbtide.operators.joins import join_salted, join_skewed, left_join_repeated
 from ebbtide.sources.schemas import column_named, require_columns
 
 DEVICE_NUMBERS = ("price_range", "hardware_type", "network_type")
@@ -41,7 +41,7 @@ def merge_device_and_init_use(features: DataFrame, device_info: DataFrame, init_
     require_columns(init_use, ["tdid", "init_use_freq"], "the early usage")
     _require_keys(features, init_use, device_info)
     with_devices = join_salted(features.drop(*UNUSED_FEATURES), device_info, ["standard_model"])
-    merged = join_skewed(with_devices.drop("standard_model").distinct(), init_use, ["tdid"])
+    merged = left_join_repeated(with_devices.drop("standard_model").distinct(), init_use, ["tdid"])
     number = F.when(F.col("init_use_freq").isNull(), DEFAULT_INIT_USE).otherwise(decimal_number("init_use_freq"))
     return merged.withColumn("init_use_freq", number)
 
@@ -71,6 +71,22 @@ def merge_loss(features: DataFrame, app_features: DataFrame, device_info: DataFr
     )
 
 
+def unlisted_models(features: DataFrame, device_info: DataFrame) -> DataFrame:
+    """The handset models that the catalogue lacks, with the feature rows and users that the merge loses by them.
+
+    `likely_model` is a listed model that differs only in case and spaces (the smallest of several), or null.
+    """
+    spelling = loose_spelling("standard_model").alias("spelling")
+    listed = device_info.groupBy(spelling).agg(F.min("standard_model").alias("likely_model"))
+    unlisted = (
+        features.where(F.col("standard_model").isNotNull())
+        .groupBy("standard_model")
+        .agg(F.count("*").alias("feature_rows"), F.count_distinct("tdid").alias("users"))
+        .join(device_info.select("standard_model").distinct(), "standard_model", "left_anti")
+    )
+    return join_skewed(unlisted.select("*", spelling), listed, ["spelling"]).drop("spelling")
+
+
 def _require_keys(features: DataFrame, user_table: DataFrame, device_info: DataFrame) -> None:
     require_columns(features, ["tdid", "standard_model"], "the feature table")
     require_columns(user_table, ["tdid"], "the per-user side table")

@@ -1,11 +1,13 @@
-"""Checks on the logs themselves: bad events, late events, missing days and version spellings."""
+"""Checks on the logs themselves: bad events, late events, missing or broken days and version spellings."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import FOLDER_PATTERN, DayRange, add_days, epoch_day
 from ebbtide.functions.text import os_number
-from ebbtide.operators.extract import flatten_events
+from ebbtide.operators.extract import events_as_usage, flatten_events
 from ebbtide.operators.labels import LABEL_PERIOD
 
 ACCEPTED = "ok"
@@ -96,6 +98,31 @@ def day_coverage(activity: DataFrame, days: DayRange, period: int, label_period:
     )
 
 
+def reconcile_store(usage: DataFrame, raw: DataFrame, app_keys: Sequence[str], days: DayRange) -> DataFrame:
+    """Per folder and app, the events of the raw log and of the store, and those that the store misses or has in excess.
+
+    Events are matched by user, day, install and handset, so errors that cancel out in the totals show too.
+    """
+    logged = events_as_usage(raw, app_keys)
+    key = logged.drop("freq").columns
+    stored = usage.where(F.col("app_key").isin(*app_keys)).select(*key, F.col("freq").alias("stored"))
+    shortfall = F.col("logged") - F.col("stored")
+    return (
+        logged.withColumnRenamed("freq", "logged")
+        .unionByName(stored, allowMissingColumns=True)
+        .where(days.covers("log_day"))
+        .groupBy(*key)
+        .agg(*[F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("logged", "stored")])
+        .groupBy("log_day", "app_key")
+        .agg(
+            F.sum("logged").alias("raw_events"),
+            F.sum("stored").alias("stored_events"),
+            F.sum(F.greatest(shortfall, F.lit(0))).alias("missing_events"),
+            F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus_events"),
+        )
+    )
+
+
 def os_version_numbers(raw: DataFrame) -> DataFrame:
     """Every spelling of a system version, the number that it maps to, and its events and users."""
     version = "os_standard_version"

@@ -1,8 +1,9 @@
 """Working with stored prediction runs: their outcomes, campaign lists and each user's current score."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.metrics import CHURNED, has_churned
@@ -11,6 +12,7 @@ from ebbtide.operators.labels import LABEL_PERIOD, returners, watch_days_of, wit
 from ebbtide.operators.ordering import running_totals
 from ebbtide.operators.periods import latest_before, lookaheads
 from ebbtide.sources.scratch import checkpoint
+from ebbtide.sources.tables import small_table
 
 _RUN = ("run_id", "watch_day")
 
@@ -44,10 +46,9 @@ def with_risk_rank(users: DataFrame) -> DataFrame:
 
 def lift_by_decile(scored: DataFrame) -> DataFrame:
     """Per run and tenth of falling risk: churners reached, lift over the run's churn rate, and the share captured."""
-    decile = F.call_function("div", 10 * (F.col("risk_rank") - 1), F.col("run_users")) + 1
     deciles = (
         with_risk_rank(user_scores(scored, keep=["label"]))
-        .groupBy("run_id", decile.cast("int").alias("decile"))
+        .groupBy("run_id", _decile().alias("decile"))
         .agg(F.count("*").alias("users"), F.count_if(has_churned()).alias("churned_users"))
     )
     run = Window.partitionBy("run_id")
@@ -60,6 +61,29 @@ def lift_by_decile(scored: DataFrame) -> DataFrame:
     )
 
 
+def decile_migration(scores: DataFrame) -> DataFrame:
+    """How many `users` moved between tenths of risk from each run to the next; a tenth is null where they had no score.
+
+    Runs are ordered by watch day and then run id. A list that is reshuffled every week is hard to run a campaign on.
+    """
+    run_ids = [row.run_id for row in sorted(scores.select("watch_day", "run_id").distinct().collect())]
+    pairs = [(run_id, *pair) for pair in pairwise(run_ids) for run_id in pair]
+    # At most two rows per run.
+    steps = F.broadcast(small_table(scores.sparkSession, pairs, "run_id bigint, from_run bigint, to_run bigint"))
+
+    def decile_in(run: str) -> Column:
+        return F.max(F.when(F.col("run_id") == F.col(run), _decile()))
+
+    return (
+        with_risk_rank(user_scores(scores))
+        .join(steps, "run_id")
+        .groupBy("from_run", "to_run", "tdid")
+        .agg(decile_in("from_run").alias("from_decile"), decile_in("to_run").alias("to_decile"))
+        .groupBy("from_run", "to_run", "from_decile", "to_decile")
+        .agg(F.count("*").alias("users"))
+    )
+
+
 def top_risk_users(scores: DataFrame, activity: DataFrame, limit: int = 1000) -> DataFrame:
     """Each run's `limit` riskiest users, with the last folder that showed them before the watch day."""
     users = user_scores(scores)
@@ -81,5 +105,9 @@ def top_risk_users(scores: DataFrame, activity: DataFrame, limit: int = 1000) ->
     )
 
 
-def _by_falling_risk() -> list:
+def _decile() -> Column:
+    return (F.call_function("div", 10 * (F.col("risk_rank") - 1), F.col("run_users")) + 1).cast("int")
+
+
+def _by_falling_risk() -> list[Column]:
     return [F.desc("churn_probability"), F.asc("tdid")]

@@ -9,7 +9,7 @@ from ebbtide.plans.extract import extract_days
 from ebbtide.plans.quarantine import quarantine_raw_log
 from ebbtide.queries import inputs
 from ebbtide.queries.inputs import PERIOD, RAW_DAYS, TRACKED_APPS
-from ebbtide.queries.sql_parts import EVENTS, EXTRACTED_USAGE, days_sql, os_number_sql
+from ebbtide.queries.sql_parts import EVENTS, EXTRACTED_USAGE, IS_TRACKED_APP, days_sql, os_number_sql
 from ebbtide.sources.day_folders import DayFolders
 
 
@@ -93,6 +93,23 @@ SELECT day AS log_day, strftime(day, '%Y/%m/%d') AS folder,
 FROM {days_sql("2023-05-01", "2023-07-16")}"""
 
 
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the store against the raw logs, to find the days that are not extracted yet or left from a broken run."""
+    tables = inputs.activity(spark, data_dir), inputs.raw_log(spark, data_dir)
+    return quality.reconcile_store(*tables, TRACKED_APPS, RAW_DAYS)
+
+
+STORE_DIFFERENCES_SQL = f"""
+SELECT log_day, app_key, sum(logged)::BIGINT AS raw_events, sum(kept)::BIGINT AS stored_events,
+       sum(logged - least(logged, kept))::BIGINT AS missing_events,
+       sum(kept - least(logged, kept))::BIGINT AS surplus_events
+FROM (SELECT log_day, app_key, sum(if(is_raw, freq, 0)) AS logged, sum(if(is_raw, 0, freq)) AS kept
+      FROM (SELECT *, true AS is_raw FROM {EXTRACTED_USAGE} UNION ALL BY NAME FROM daily_activity)
+      WHERE {IS_TRACKED_APP} AND log_day BETWEEN '2023-07-10' AND '2023-07-30'
+      GROUP BY log_day, app_key, tdid, receive_day, platform, install_day, brand, standard_model, os_standard_version)
+GROUP BY log_day, app_key"""
+
+
 def os_version_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number that each spelling of a system version maps to, with its events and users."""
     return quality.os_version_numbers(inputs.raw_log(spark, data_dir))

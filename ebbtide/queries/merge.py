@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.operators.merge import merge_loss
+from ebbtide.operators.merge import merge_loss, unlisted_models
 from ebbtide.plans.merge import save_features_with_init_use, save_merged_features
 from ebbtide.queries import inputs
 from ebbtide.queries.sql_parts import IS_COMPLETE_DEVICE
@@ -59,3 +59,17 @@ FROM (SELECT tdid, standard_model,
              (SELECT count(*) FROM {_COMPLETE_DEVICES_SQL} d WHERE d.standard_model = f.standard_model) AS devices
       FROM saved_features f)
 GROUP BY ALL"""
+
+
+def unlisted_handset_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models to add to the catalogue, or to respell, so that the merge stops dropping their users."""
+    return unlisted_models(inputs.saved_features(spark, data_dir), inputs.device_info(spark, data_dir))
+
+
+UNLISTED_MODELS_SQL = r"""
+SELECT standard_model, count(*) AS feature_rows, count(DISTINCT tdid) AS users,
+       (SELECT min(d.standard_model) FROM device_info d
+        WHERE lower(regexp_replace(d.standard_model, '[\s\pZ]', '', 'g'))
+            = lower(regexp_replace(f.standard_model, '[\s\pZ]', '', 'g'))) AS likely_model
+FROM saved_features f ANTI JOIN device_info USING (standard_model)
+WHERE standard_model IS NOT NULL GROUP BY standard_model"""

@@ -115,6 +115,21 @@ SELECT run_id, (10 * (risk_rank - 1) // n + 1)::INTEGER AS decile, count(*) AS u
 FROM {_RANKED_USERS_SQL} GROUP BY run_id, decile, n, churners"""
 
 
+def risk_decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How users move between tenths of risk from each run to the next, which shows how stable the scores are."""
+    return scores.decile_migration(inputs.past_scores(spark, data_dir))
+
+
+DECILE_MIGRATION_SQL = f"""
+WITH deciles AS (SELECT run_id, tdid, (10 * (risk_rank - 1) // n + 1)::INTEGER AS decile FROM {_RANKED_USERS_SQL}),
+steps AS (
+    SELECT run_id AS from_run, lead(run_id) OVER (ORDER BY watch_day, run_id) AS to_run
+    FROM (SELECT DISTINCT watch_day, run_id FROM past_scores) QUALIFY to_run IS NOT NULL)
+SELECT from_run, to_run, a.decile AS from_decile, b.decile AS to_decile, count(*) AS users
+FROM (FROM deciles JOIN steps ON run_id = from_run) a
+FULL JOIN (FROM deciles JOIN steps ON run_id = to_run) b USING (from_run, to_run, tdid) GROUP BY ALL"""
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed churn, which reveals the bias that down-sampled training leaves."""
     return evaluation.calibration(inputs.scores_with_outcomes(spark, data_dir), ["run_id"])

@@ -13,6 +13,7 @@ SQL_OF = {
     ingest.raw_log_quarantine: ingest.VERDICT_SHARES_SQL,
     ingest.late_arrival_profile: ingest.LATE_ARRIVALS_SQL,
     ingest.day_coverage_check: ingest.DAY_COVERAGE_SQL,
+    ingest.store_reconciliation: ingest.STORE_DIFFERENCES_SQL,
     ingest.os_version_numbers: ingest.OS_VERSION_NUMBERS_SQL,
     identity.shared_id_report: identity.SHARED_IDS_SQL,
     identity.install_history: identity.INSTALL_HISTORY_SQL,
@@ -33,6 +34,7 @@ SQL_OF = {
     merge.merge_features_job: merge.MERGED_FEATURES_SQL,
     merge.merge_device_init_use: merge.FEATURES_WITH_INIT_USE_SQL,
     merge.merge_loss_audit: merge.MERGE_LOSS_SQL,
+    merge.unlisted_handset_models: merge.UNLISTED_MODELS_SQL,
     churn.churn_labels: churn.CHURN_LABELS_SQL,
     churn.churn_rate_daily_trend: churn.DAILY_CHURN_RATE_SQL,
     churn.churn_by_device_segment: churn.CHURN_BY_DEVICE_SQL,
@@ -57,6 +59,7 @@ SQL_OF = {
     scores.run_comparison: scores.RUN_COMPARISON_SQL,
     scores.threshold_sweep: scores.THRESHOLD_SWEEP_SQL,
     scores.lift_by_decile: scores.LIFT_BY_DECILE_SQL,
+    scores.risk_decile_migration: scores.DECILE_MIGRATION_SQL,
     scores.score_calibration: scores.CALIBRATION_SQL,
     scores.top_risk_users: scores.TOP_RISK_USERS_SQL,
     streams.stream_daily_extract: streams.USAGE_BY_TRUE_DAY_SQL,

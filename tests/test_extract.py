@@ -6,6 +6,7 @@ import pytest
 
 from ebbtide.errors import MissingDayError
 from ebbtide.operators.extract import daily_usage
+from ebbtide.operators.quality import reconcile_store
 from ebbtide.plans.extract import extract_days, extract_status
 from ebbtide.plans.quarantine import QUARANTINED_EVENT, quarantine_raw_log
 from ebbtide.sources.day_folders import DayFolders, RawLogFolders
@@ -79,6 +80,13 @@ def test_resuming_in_another_time_zone_redoes_the_days_in_that_zone(spark, raw_r
     assert_rows(DayFolders(spark, root).read([day(2)]), expected)
 
 
+def test_reconciliation_passes_a_true_extract_and_finds_errors_that_cancel_out(spark):
+    raw = raw_table(spark, event(), event(), event(None, receive_time=None, platform=None))
+    assert_rows(reconcile_store(daily_usage(raw, [APP]), raw, [APP], days(-1, 0)), [(day(-1), APP, 3, 3, 0, 0)])
+    wrong = usage_table(spark, usage(freq=3))
+    assert_rows(reconcile_store(wrong, raw, [APP], days(-1, 0)), [(day(-1), APP, 3, 3, 1, 1)])
+
+
 def test_every_event_is_accepted_unchanged_or_quarantined_with_its_first_fault(spark, root):
     good = [event(), event(), event(" ", device=None), event(receive_time=millis(day(-31), 0))]
     bad = {

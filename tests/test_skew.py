@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.components import connected_components
 from ebbtide.operators.identity import install_history, linked_ids
-from ebbtide.operators.joins import join_salted, join_skewed
+from ebbtide.operators.joins import join_salted, join_skewed, left_join_repeated
 from ebbtide.operators.ordering import SLICE, running_totals, with_slices
 from ebbtide.operators.spans import merge_spans, moments_to_spans
 from ebbtide.sources.tables import small_table
@@ -16,6 +16,11 @@ from tests.builders import APP, event, raw_table
 from tests.compare import assert_rows
 
 
+def largest_share(rows) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_a_hot_join_key_is_split_even_between_aggregations_by_that_key(spark, set_conf):
     set_conf(
         {
@@ -41,8 +46,17 @@ def test_a_flood_of_copies_is_salted_without_changing_the_join(spark, set_conf,
     other = spark.range(20_000).selectExpr("id div 2 AS key", "id AS value")
     joined, plain = join_salted(rows, other, ["key"], how), rows.join(other, "key", how)
     assert_rows(joined.groupBy("key", "value").count(), plain.groupBy("key", "value").count())
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.3 * sum(sizes)
+    assert largest_share(joined) < 0.3
+
+
+def test_a_hot_key_of_the_side_table_is_split_in_a_left_join(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("id AS value", "nullif(id, 7) AS key")
+    side = spark.range(0, 20_000, numPartitions=32).selectExpr("if(id % 4 = 0, id, 0) AS key", "'copy' AS note")
+    joined, columns = left_join_repeated(rows, side, ["key"]), ["value", "key", "note"]
+    assert joined.columns == columns
+    assert_rows(joined.groupBy(columns).count(), rows.join(side, "key", "left").groupBy(columns).count())
+    assert largest_share(joined) < 0.3
 
 
 def test_a_flood_of_equal_rows_is_cut_into_several_slices(spark):
