@@ -135,11 +135,12 @@ class BatchTable:
         """Write rows where no reader looks yet, and return each partition's folder relative to the root."""
         version = self._files.new_folder(self.root, number)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        stored = rows.select(*columns, self._partition.alias("part"))
         if self._by_day:
             # Otherwise every task leaves a small file in every day. A large day is still split over many tasks.
-            stored = stored.hint("rebalance", "part")
-        stored.write.partitionBy("part").parquet(version)
+            by_day = rows.select(*columns, self._partition.alias("part")).hint("rebalance", "part")
+            by_day.write.partitionBy("part").parquet(version)
+        else:
+            rows.select(*columns).write.parquet(f"{version}/part={NO_DAY}")
         relative = version.rpartition("/")[2]
         return {name: f"{relative}/part={name}" for name in self._files.partition_values(version, "part")}
 

@@ -20,6 +20,9 @@ from ebbtide.sources.tables import small_table
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
+MAX_BATCH_BYTES = 2**40
+
 
 class DaySource(Protocol):
     """Where a job gets the rows of a period from."""
@@ -104,17 +107,14 @@ class DayFolders:
             return self._with_day(small_table(self.spark, [], stored).withColumn("_metadata", no_file), stored)
         return self._with_day(self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True), stored)
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The rows of all present and future files as a stream. The newest day's columns are checked and expected."""
         self.files.make_folder(self.root)
         days = self.days()
         stored = self._stored_schema(days[-1]) if days else self.schema
-        reader = self.spark.readStream.schema(stored).option("recursiveFileLookup", True)
-        # Without this, a folder that arrives late with its old modification times would be skipped.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_day(reader.parquet(self.root), stored)
+        # With the default age, a folder that arrives late with its old modification times would be skipped.
+        reader = self.spark.readStream.schema(stored).options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
+        return self._with_day(reader.parquet(self.root, recursiveFileLookup=True), stored)
 
     def write(
         self,

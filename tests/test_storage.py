@@ -1,11 +1,12 @@
 """Day folders, batch tables and the shared scratch folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.errors import ConcurrentWriteError, MissingDayError, SchemaError
+from ebbtide.errors import ConcurrentWriteError, EbbtideError, MissingDayError, SchemaError
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import DayFolders, DayTable, RawLogFolders
 from ebbtide.sources.files import Files
@@ -155,6 +156,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(EbbtideError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch/"
+    assert shared_folder(cluster) == "hdfs:///scratch"
+
+
 def test_odd_app_keys_survive_being_written_by_app(spark, root):
     rows = small_table(spark, [("", 1), ("007", 2), ("a/b c", 3), (None, 4)], "app_key string, n int")
     replace_table_by_app(rows.withColumn("app_key", F.lit("older")), root)

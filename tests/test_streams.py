@@ -43,9 +43,9 @@ class Feed:
                 self.run()
         return self.run()
 
-    def run(self, max_files_per_batch: int | None = None):
+    def run(self, **stream_options):
         job = self.new_job()
-        job.catch_up(*[folders.stream(max_files_per_batch) for folders in self.inputs])
+        job.catch_up(*[folders.stream(**stream_options) for folders in self.inputs])
         return job.result()
 
 
@@ -68,7 +68,8 @@ def test_wrong_clocks_are_counted_without_a_folder_for_each_day_they_claim(spark
 def test_a_folder_may_be_spread_over_several_batches(spark, root):
     feed = Feed(spark, root, partial(DailyUsageStream, app_keys=[APP]), RawLogFolders)
     feed.inputs[0].write(raw_table(spark, *[event(sub_dir=name) for name in ("00", "06", "12")]))
-    assert_rows(feed.run(max_files_per_batch=1).select("freq"), [(3,)])
+    assert_rows(feed.run(max_batch_bytes=1).select("freq"), [(3,)])
+    assert feed.new_job().usage.has_applied(2)
 
 
 def test_a_user_counts_once_per_hour_across_batches_and_very_late_events_are_set_aside(spark, root):
