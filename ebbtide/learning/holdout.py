@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.functions.metrics import confusion_counts, has_churned, quality_ratios
@@ -16,12 +16,19 @@ def assign_rows(labelled: DataFrame, retained_ratio: float, seed: int, split_key
     return with_split(with_sampled(labelled, retained_ratio, seed), split_key, seed)
 
 
+def is_trained_on() -> Column:
+    return F.col("sampled") & (F.col("split") == TRAIN)
+
+
+def is_held_out() -> Column:
+    return F.col("sampled") & (F.col("split") == TEST)
+
+
 def train_and_predict(assigned: DataFrame, settings: ForestSettings) -> tuple[ChurnForest, DataFrame]:
     """Train on the sampled 'train' rows. Returns the forest and all rows, of which the held-out ones are scored."""
-    forest = ChurnForest.fit(assigned.where(F.col("sampled") & (F.col("split") == TRAIN)), settings)
-    held_out = F.col("sampled") & (F.col("split") == TEST)
-    scored = forest.score(assigned.where(held_out))
-    return forest, scored.unionByName(assigned.where(~held_out), allowMissingColumns=True)
+    forest = ChurnForest.fit(assigned.where(is_trained_on()), settings)
+    scored = forest.score(assigned.where(is_held_out()))
+    return forest, scored.unionByName(assigned.where(~is_held_out()), allowMissingColumns=True)
 
 
 def holdout_report(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +39,7 @@ def holdout_report(predicted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.count("*").alias("feature_rows"),
             F.count_if(has_churned()).alias("churned_rows"),
             F.count_if("sampled").alias("kept_rows"),
-            F.count_if(F.col("sampled") & (F.col("split") == TRAIN)).alias("train_rows"),
+            F.count_if(is_trained_on()).alias("train_rows"),
             *confusion_counts(),
         )
         .select("*", *quality_ratios())

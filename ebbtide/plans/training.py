@@ -15,7 +15,7 @@ from ebbtide.errors import SingleClassError
 from ebbtide.functions.days import Day, DayRange
 from ebbtide.functions.metrics import CONFUSION_COLUMNS, RATIO_COLUMNS
 from ebbtide.learning.forest import ChurnForest, ForestSettings
-from ebbtide.learning.holdout import assign_rows, holdout_report, train_and_predict
+from ebbtide.learning.holdout import assign_rows, holdout_report, is_held_out, train_and_predict
 from ebbtide.learning.sampling import with_sampled
 from ebbtide.operators.features import ROW_KEY, usage_features
 from ebbtide.operators.labels import LABEL_PERIOD, with_label
@@ -54,8 +54,7 @@ class TrainingRun:
     def save_predictions(self, output_root: str, table: str | None = None) -> DataFrame:
         """Save the held-out predictions in a folder named by the run; with `table`, also under that catalog name."""
         path = Outputs(output_root).predictions(self.run_id)
-        held_out = self.rows.where(F.col("predicted_label").isNotNull())
-        predictions = held_out.select(*ROW_KEY, "label", "predicted_label", "churn_probability")
+        predictions = self.rows.where(is_held_out()).select(*ROW_KEY, "label", "predicted_label", "churn_probability")
         if table is None:
             return replace_table(predictions, path)
         predictions.write.format("parquet").option("path", path).saveAsTable(table)

@@ -95,7 +95,8 @@ def test_a_forest_that_may_see_one_class_predicts_it(spark, churns_above, label)
 
 
 def test_corrected_probabilities_match_the_observed_churn_and_raw_ones_overshoot(spark):
-    rows = spark.range(10_000).selectExpr("string(id) AS tdid", "'M1' AS standard_model", "id % 10 AS t_alive_time")
+    numbers = spark.range(0, 10_000, numPartitions=8)
+    rows = numbers.selectExpr("string(id) AS tdid", "'M1' AS standard_model", "id % 10 AS t_alive_time")
     labelled = rows.withColumn("label", (F.rand(3) < F.col("t_alive_time") / 20).cast("double"))
     bins = compare_corrected_probabilities(labelled, 0.1, ForestSettings(features=("t_alive_time",)))
     excess = F.sum((F.col("mean_probability") - F.col("churn_rate")) * F.col("row_count")) / F.sum("row_count")

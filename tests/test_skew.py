@@ -30,8 +30,7 @@ def test_a_hot_join_key_is_split_even_between_aggregations_by_that_key(spark, se
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    number = F.col("id")
-    rows = spark.range(60_000).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key"), F.rand(1).alias("x"))
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "rand(1) AS x")
     joined = join_skewed(rows, rows.groupBy("key").count(), ["key"])
     totals = joined.groupBy("key").agg(F.sum("count").alias("pairs"), F.max("x")).where("pairs > 1")
     assert [row[:2] for row in totals.collect()] == [(0, 20_000**2)]
