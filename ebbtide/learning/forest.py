@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,6 +19,7 @@ from ebbtide.learning.encoding import INDEXED_LABEL, INDEXED_VECTOR, MAX_BINS, E
 from ebbtide.operators.features import MODEL_FEATURES, ROW_KEY
 from ebbtide.session import shuffle_partitions
 from ebbtide.sources.schemas import require_columns
+from ebbtide.sources.scratch import cached
 
 # Every task of a training pass sends a full set of split statistics, so it should have about this many rows or more.
 _ROWS_PER_TASK = 10_000
@@ -104,8 +105,7 @@ class ChurnForest:
         return self.model.transform(rows).select(*rows.columns, "predicted_label", probability)
 
 
-@contextmanager
-def training_rows(labelled: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+def training_rows(labelled: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
     """The columns, cached in evenly filled partitions and in an order that depends on nothing but the rows.
 
     Spark ML draws each tree's sample by position. Arranged like this, the same rows and seed give the same
@@ -113,8 +113,4 @@ def training_rows(labelled: DataFrame, columns: Sequence[str]) -> Iterator[DataF
     """
     tasks = min(1 + labelled.count() // _ROWS_PER_TASK, shuffle_partitions(labelled.sparkSession))
     identity = [name for name in ROW_KEY if name in labelled.columns]
-    rows = labelled.repartition(tasks, *identity, *columns).select(*columns).sortWithinPartitions(*columns).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    return cached(labelled.repartition(tasks, *identity, *columns).select(*columns).sortWithinPartitions(*columns))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ebbtide.errors import ConcurrentWriteError
 from ebbtide.sources.files import Files
+from ebbtide.sources.scratch import cached
 from ebbtide.sources.tables import small_table
 
 # The partition of rows whose day is null, and the only one of a table that is not kept by day.
@@ -113,12 +114,9 @@ class BatchTable:
         if not self._folders:
             self.commit(batch_id, combine(rows))
             return
-        changes = combine(rows).persist()
-        try:
+        with cached(combine(rows)) as changes:
             touched = self._stored(row[0] for row in changes.select(self._partition).distinct().collect())
             self.commit(batch_id, combine(self.read(touched).unionByName(changes)) if touched else changes, touched)
-        finally:
-            changes.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the owner's retention job while no batch is running."""
@@ -136,8 +134,7 @@ class BatchTable:
         version = self._files.new_folder(self.root, number)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if self._by_day:
-            # Otherwise every task leaves a small file in every day. A large day is still split over many tasks.
-            by_day = rows.select(*columns, self._partition.alias("part")).hint("rebalance", "part")
+            by_day = _gather_days(rows.select(*columns, self._partition.alias("part")))
             by_day.write.partitionBy("part").parquet(version)
         else:
             rows.select(*columns).write.parquet(f"{version}/part={NO_DAY}")
@@ -150,6 +147,15 @@ class BatchTable:
         return sorted(self._folders.keys() & set(map(str, partitions)))
 
 
+def _gather_days(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together, or every task would leave a small file in every day.
+
+    Spark splits a large day again by size. The rows without a day can be most of a table, so they stay spread out.
+    """
+    spread = F.when(F.col("part") == NO_DAY, F.hash(*rows.columns))
+    return rows.withColumn("spread", spread).hint("rebalance", "part", "spread").drop("spread")
+
+
 def _batch_number(earlier_batches: int) -> str:
     """Padded, so that file names sort in the order of their batches."""
     return f"{earlier_batches:010d}"

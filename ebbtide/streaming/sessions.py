@@ -10,6 +10,7 @@ from ebbtide.operators.extract import of_apps
 from ebbtide.operators.quality import is_timely
 from ebbtide.operators.spans import merge_spans, moments_to_spans
 from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.scratch import cached
 from ebbtide.streaming.job import StreamJob
 
 _USER = ("app_key", "tdid")
@@ -43,13 +44,13 @@ class SessionStream(StreamJob):
         return events.select("app.app_key", "tdid", "receive_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.select(epoch_day(F.min("receive_time") - self.max_gap_ms)).first()[0]
-        if earliest is None:
-            return
-        reachable = [day for day in self.sessions.days() if day >= earliest]
-        arrived = moments_to_spans(batch, _USER, F.col("receive_time"), self.max_gap_ms)
-        merged = merge_spans(arrived.unionByName(self.sessions.read(reachable)), _USER, self.max_gap_ms)
-        self.sessions.commit(batch_id, merged, replacing=reachable)
+        with cached(moments_to_spans(batch, _USER, F.col("receive_time"), self.max_gap_ms)) as arrived:
+            earliest = arrived.select(epoch_day(F.min("start") - self.max_gap_ms)).first()[0]
+            if earliest is None:
+                return
+            reachable = [day for day in self.sessions.days() if day >= earliest]
+            merged = merge_spans(arrived.unionByName(self.sessions.read(reachable)), _USER, self.max_gap_ms)
+            self.sessions.commit(batch_id, merged, replacing=reachable)
 
     def result(self) -> DataFrame:
         start, end = F.col("start"), F.col("end")
