@@ -22,8 +22,7 @@ from ebbtide.learning.encoding import Encoding
 from ebbtide.learning.forest import ChurnForest, ForestSettings, training_rows
 from ebbtide.learning.sampling import TEST, downsample, split_users, with_fold, with_sampled
 from ebbtide.operators.evaluation import calibration, ranking_quality
-from ebbtide.operators.features import feature_snapshots
-from ebbtide.operators.labels import LABEL_PERIOD, with_label_per_watch_day
+from ebbtide.operators.labels import LABEL_PERIOD, labelled_snapshots
 from ebbtide.sources.scratch import checkpoint
 from ebbtide.sources.tables import small_table
 
@@ -160,8 +159,7 @@ def backtest(
     """
     trained_on = {day: add_days(day, -label_period) for day in watch_days}
     all_days = sorted({*trained_on, *trained_on.values()})
-    features = feature_snapshots(activity, all_days, period)
-    snapshots = checkpoint(with_label_per_watch_day(features, activity, all_days, label_period))
+    snapshots = checkpoint(labelled_snapshots(activity, all_days, period, label_period))
 
     def trial(day: date) -> DataFrame:
         training = downsample(snapshots.where(F.col("watch_day") == trained_on[day]), retained_ratio, settings.seed)

@@ -2,5 +2,5 @@
 
 Device ids are badly skewed: a placeholder id sent by many handsets can hold a third of all rows.
 So an operator reduces a user to at most one entry per calendar day before it groups or sorts by
-user, joins on ids through `joins.join_skewed`, and orders large groups through `ordering`.
+user, joins on ids through `joins`, and orders large groups through `ordering`.
 """

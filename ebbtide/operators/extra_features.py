@@ -11,7 +11,6 @@ from ebbtide.functions.text import os_number
 from ebbtide.operators.daily import per_day
 from ebbtide.operators.extract import flatten_events
 from ebbtide.operators.features import RECORD_KEY, usage_features
-from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.merge import DEFAULT_INIT_USE
 from ebbtide.operators.periods import lookback, used_within
 from ebbtide.operators.quality import MAX_DELAY_DAYS, is_well_dated
@@ -24,7 +23,7 @@ def extended_features(activity: DataFrame, watch_day: Day, period: int) -> DataF
     """One app's usage features, with each user's `STAY_FEATURES` and `HANDSET_FEATURES` beside them."""
     handsets = latest_device(activity, watch_day, period).select("tdid", *HANDSET_FEATURES)
     users = stay_and_exceptions(activity, watch_day, period).join(handsets, "tdid")
-    return join_skewed(usage_features(activity, watch_day, period), users, ["tdid"])
+    return usage_features(activity, watch_day, period, user_table=users)
 
 
 def stay_and_exceptions(activity: DataFrame, watch_day: Day, period: int) -> DataFrame:

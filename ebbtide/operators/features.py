@@ -73,7 +73,12 @@ class Eligibility:
 
 
 def usage_features(
-    activity: DataFrame, watch_day: Day, period: int, by: Sequence[str] = (), eligibility: Eligibility = Eligibility()
+    activity: DataFrame,
+    watch_day: Day,
+    period: int,
+    by: Sequence[str] = (),
+    eligibility: Eligibility = Eligibility(),
+    user_table: DataFrame | None = None,
 ) -> DataFrame:
     """The feature rows as of a watch day, from the `period` folders before it.
 
@@ -83,18 +88,23 @@ def usage_features(
     * `t_near_use_diff`: days from the last use to the watch day; `t_alive_time`: from install to last use
 
     Variances are population variances. Pass the rows of one app, or `by=["app_key"]` to treat apps apart.
+    The columns of a `user_table`, which has at most one row per `tdid` and `by`, are added to the user's rows.
     """
     records = usage_records(activity, watch_day, period, by)
-    return _features(records, F.lit(parse_day(watch_day)), period, by, eligibility)
+    return _features(records, F.lit(parse_day(watch_day)), period, by, eligibility, user_table)
 
 
 def feature_snapshots(
-    activity: DataFrame, watch_days: Sequence[date], period: int, eligibility: Eligibility = Eligibility()
+    activity: DataFrame,
+    watch_days: Sequence[date],
+    period: int,
+    eligibility: Eligibility = Eligibility(),
+    user_table: DataFrame | None = None,
 ) -> DataFrame:
     """`usage_features` for several watch days in one plan. No snapshot sees a folder from its own day on."""
     watch_day, by = F.col("watch_day"), ["watch_day"]
     records = _records(lookbacks(activity, watch_days, period), watch_day, period, by)
-    return _features(records, watch_day, period, by, eligibility)
+    return _features(records, watch_day, period, by, eligibility, user_table)
 
 
 def usage_records(activity: DataFrame, watch_day: Day, period: int, by: Sequence[str] = ()) -> DataFrame:
@@ -149,8 +159,23 @@ def _records(rows: DataFrame, watch_day: Column, period: int, by: Sequence[str])
 
 
 def _features(
-    records: DataFrame, watch_day: Column, period: int, by: Sequence[str], eligibility: Eligibility
+    records: DataFrame,
+    watch_day: Column,
+    period: int,
+    by: Sequence[str],
+    eligibility: Eligibility,
+    user_table: DataFrame | None,
 ) -> DataFrame:
+    active = user_totals(records, by).where(eligibility.is_active(F.col("records")))
+    users, added = _user_statistics(active, watch_day, period, by), []
+    if user_table is not None:
+        # Here a user is still one row, so this join cannot be skewed and reuses the aggregation's partitioning.
+        users, added = users.join(user_table, ["tdid", *by], "left"), user_table.drop("tdid", *by).columns
+    established = eligibility.is_established(F.col("last_day"), F.col("install_day"))
+    return _with_installs(users, records, by).where(established).select(*by, *FEATURE_COLUMNS, *added)
+
+
+def _user_statistics(totals: DataFrame, watch_day: Column, period: int, by: Sequence[str]) -> DataFrame:
     count, events = F.col("records"), F.col("events")
     gap_sum = F.datediff("last_day", F.array_min("days"))
     squared_gaps = F.aggregate("gaps", F.lit(0).cast("long"), lambda total, gap: total + gap.cast("long") * gap)
@@ -168,21 +193,9 @@ def _features(
         "f_day_active": events / period,
         "t_near_use_diff": F.datediff(watch_day, "last_day"),
     }
-    users = (
-        user_totals(records, by)
-        .where(eligibility.is_active(count))
-        .withColumn("gaps", day_gaps("days"))
-        .select(
-            *by,
-            "tdid",
-            "salts",
-            "last_day",
-            count.alias("f_period_active"),
-            *[value.cast("double").alias(name) for name, value in statistics.items()],
-        )
-    )
-    established = eligibility.is_established(F.col("last_day"), F.col("install_day"))
-    return _with_installs(users, records, by).where(established).select(*by, *FEATURE_COLUMNS)
+    doubles = [value.cast("double").alias(name) for name, value in statistics.items()]
+    with_gaps = totals.withColumn("gaps", day_gaps("days"))
+    return with_gaps.select(*by, "tdid", "salts", "last_day", count.alias("f_period_active"), *doubles)
 
 
 def _with_installs(users: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:

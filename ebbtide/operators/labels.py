@@ -11,38 +11,50 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, DayRange
 from ebbtide.functions.metrics import CHURNED, RETAINED
-from ebbtide.operators.joins import join_salted, join_skewed
-from ebbtide.operators.periods import lookaheads
+from ebbtide.operators.features import feature_snapshots, usage_features
+from ebbtide.operators.joins import join_salted
+from ebbtide.operators.periods import lookahead, lookaheads
 
 LABEL_PERIOD = 7
 
 
-def with_label(
-    rows: DataFrame,
-    activity: DataFrame,
-    watch_day: Day,
-    period: int = LABEL_PERIOD,
-    by: Sequence[str] = (),
-    stored: bool = False,
-) -> DataFrame:
-    """Add `label` to rows of users. Pass the activity of one app, or `by=["app_key"]`.
-
-    `stored` says that the rows are cheap to read twice, so that their hot ids can be counted and salted.
-    """
-    later = activity.where(DayRange.starting(watch_day, period).covers("log_day"))
-    return _labelled(rows, later, [*by, "tdid"], stored)
+def with_label(rows: DataFrame, activity: DataFrame, watch_day: Day, period: int = LABEL_PERIOD) -> DataFrame:
+    """Add `label` to stored or checkpointed rows of users, from the activity of one app."""
+    return mark_churners(join_salted(rows.drop("label"), returners(lookahead(activity, watch_day, period)), ["tdid"]))
 
 
 def with_label_per_watch_day(
-    rows: DataFrame, activity: DataFrame, watch_days: Sequence[date], period: int = LABEL_PERIOD, stored: bool = False
+    rows: DataFrame, activity: DataFrame, watch_days: Sequence[date], period: int = LABEL_PERIOD
 ) -> DataFrame:
     """`with_label` for rows that each carry a `watch_day`, one of the given ones."""
-    return _labelled(rows, lookaheads(activity, watch_days, period), ["watch_day", "tdid"], stored)
+    retained = returners(lookaheads(activity, watch_days, period), ["watch_day"])
+    return mark_churners(join_salted(rows.drop("label"), retained, ["tdid", "watch_day"]))
+
+
+def labelled_usage_features(
+    activity: DataFrame, watch_day: Day, period: int, label_period: int = LABEL_PERIOD, by: Sequence[str] = ()
+) -> DataFrame:
+    """`usage_features` with their `label`, in one plan."""
+    retained = returners(lookahead(activity, watch_day, label_period), by)
+    return mark_churners(usage_features(activity, watch_day, period, by, user_table=retained))
+
+
+def labelled_snapshots(
+    activity: DataFrame, watch_days: Sequence[date], period: int, label_period: int = LABEL_PERIOD
+) -> DataFrame:
+    """`feature_snapshots` with their `label`, in one plan."""
+    retained = returners(lookaheads(activity, watch_days, label_period), ["watch_day"])
+    return mark_churners(feature_snapshots(activity, watch_days, period, user_table=retained))
 
 
-def returners(later_activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+def returners(later_activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The retained users with their `label`. Each appears once, however active, so a join multiplies no rows."""
-    return later_activity.select(*keys).distinct().withColumn("label", F.lit(RETAINED))
+    return later_activity.select("tdid", *by).distinct().withColumn("label", F.lit(RETAINED))
+
+
+def mark_churners(rows: DataFrame) -> DataFrame:
+    """Complete a left join with `returners`: whoever found no match has churned."""
+    return rows.fillna({"label": CHURNED})
 
 
 def watch_days_of(rows: DataFrame) -> list[date]:
@@ -71,8 +83,3 @@ def churn_labels(activity: DataFrame, watch_day: Day, lookback_period: int, peri
     label = F.when(F.col("first_return_day").isNull(), CHURNED).otherwise(RETAINED)
     returns = first_returns(activity, watch_day, lookback_period, period)
     return returns.select("app_key", "tdid", label.alias("label"), "first_return_day")
-
-
-def _labelled(rows: DataFrame, later_activity: DataFrame, keys: Sequence[str], stored: bool) -> DataFrame:
-    join = join_salted if stored else join_skewed
-    return join(rows.drop("label"), returners(later_activity, keys), keys).fillna({"label": CHURNED})

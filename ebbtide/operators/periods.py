@@ -23,6 +23,11 @@ def lookback(activity: DataFrame, watch_day: Day, period: int) -> DataFrame:
     return activity.where(DayRange.before(watch_day, period).covers("log_day") & is_usable(parse_day(watch_day)))
 
 
+def lookahead(activity: DataFrame, watch_day: Day, period: int) -> DataFrame:
+    """The rows of the `period` folders from the watch day on."""
+    return activity.where(DayRange.starting(watch_day, period).covers("log_day"))
+
+
 def used_within(activity: DataFrame, days: DayRange) -> DataFrame:
     """The rows of known users whose day of use lies in the range, whichever folder holds them."""
     return activity.where(F.col("tdid").isNotNull() & days.covers("receive_day"))
@@ -40,7 +45,7 @@ def lookbacks(activity: DataFrame, watch_days: Sequence[date], period: int) -> D
 
 
 def lookaheads(activity: DataFrame, watch_days: Sequence[date], period: int) -> DataFrame:
-    """The rows of the `period` folders from each watch day on, once for each such `watch_day`."""
+    """`lookahead` for many watch days in one scan: a row appears once for each `watch_day` that it serves."""
     return _per_watch_day(activity, watch_days, 1 - period, 0)
 
 

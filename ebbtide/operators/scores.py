@@ -6,9 +6,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.metrics import CHURNED, has_churned
+from ebbtide.functions.metrics import has_churned
 from ebbtide.operators.joins import join_salted
-from ebbtide.operators.labels import LABEL_PERIOD, returners, watch_days_of, with_label_per_watch_day
+from ebbtide.operators.labels import LABEL_PERIOD, mark_churners, returners, watch_days_of, with_label_per_watch_day
 from ebbtide.operators.ordering import running_totals
 from ebbtide.operators.periods import latest_before, lookaheads
 from ebbtide.sources.scratch import checkpoint
@@ -22,15 +22,15 @@ _MAX_BROADCAST_IDS = 1_000_000
 
 def with_outcomes(scores: DataFrame, activity: DataFrame, period: int = LABEL_PERIOD) -> DataFrame:
     """Add to each prediction the `label` that its user earned after the run's own watch day."""
-    return with_label_per_watch_day(scores, activity, watch_days_of(scores), period, stored=True)
+    return with_label_per_watch_day(scores, activity, watch_days_of(scores), period)
 
 
 def with_outcomes_and_handsets(scores: DataFrame, activity: DataFrame, period: int = LABEL_PERIOD) -> DataFrame:
     """`with_outcomes`, plus the user's `platform` and `brand` as last known before the watch day."""
     watch_days, keys = watch_days_of(scores), ["tdid", "watch_day"]
     handsets = latest_before(activity, watch_days, ["platform", "brand"]).drop("log_day")
-    users = handsets.join(returners(lookaheads(activity, watch_days, period), keys), keys, "full")
-    return join_salted(scores, users, keys).fillna({"label": CHURNED})
+    users = handsets.join(returners(lookaheads(activity, watch_days, period), ["watch_day"]), keys, "full")
+    return mark_churners(join_salted(scores, users, keys))
 
 
 def user_scores(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import Day, DayRange, day_folder, parse_day
-from ebbtide.operators.features import Eligibility, feature_snapshots, usage_features
-from ebbtide.operators.labels import LABEL_PERIOD, churn_labels, with_label_per_watch_day
+from ebbtide.operators.features import Eligibility, usage_features
+from ebbtide.operators.labels import LABEL_PERIOD, churn_labels, labelled_snapshots
 from ebbtide.operators.periods import is_usable, of_app
 from ebbtide.plans.layout import Outputs, Store, open_store
 from ebbtide.sources.day_folders import replace_watch_days
@@ -88,7 +88,7 @@ def backfill_snapshots(
     days = sorted(set(map(parse_day, watch_days)))
     needed = {day for watch in days for day in DayRange.around(watch, period, label_period)}
     activity = of_app(open_store(spark, store).read(sorted(needed)), app_key)
-    snapshots = with_label_per_watch_day(feature_snapshots(activity, days, period), activity, days, label_period)
+    snapshots = labelled_snapshots(activity, days, period, label_period)
     return replace_watch_days(snapshots, Outputs(output_root).by_watch_day("snapshots"), days)
 
 

@@ -17,8 +17,8 @@ from ebbtide.functions.metrics import CONFUSION_COLUMNS, RATIO_COLUMNS
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.holdout import assign_rows, holdout_report, is_held_out, train_and_predict
 from ebbtide.learning.sampling import with_sampled
-from ebbtide.operators.features import ROW_KEY, usage_features
-from ebbtide.operators.labels import LABEL_PERIOD, with_label
+from ebbtide.operators.features import ROW_KEY
+from ebbtide.operators.labels import LABEL_PERIOD, labelled_usage_features, with_label
 from ebbtide.operators.periods import of_app
 from ebbtide.plans.features import build_features
 from ebbtide.plans.layout import Outputs, Store, open_store, read_features
@@ -75,7 +75,7 @@ def label_saved_features(
     columns = list(dict.fromkeys([*ROW_KEY, *settings.features]))
     require_columns(features, columns, feature_path)
     activity = of_app(open_store(spark, store).read(DayRange.starting(watch_day, label_period)), app_key)
-    return with_label(features.select(columns), activity, watch_day, label_period, stored=True)
+    return with_label(features.select(columns), activity, watch_day, label_period)
 
 
 def build_training_set(
@@ -168,8 +168,7 @@ def train_per_app(
     gets no forest and null quality figures, and does not stop the others.
     """
     activity = open_store(spark, store).read(DayRange.around(watch_day, period, label_period))
-    features = usage_features(activity, watch_day, period, ["app_key"])
-    labelled = with_label(features, activity, watch_day, label_period, ["app_key"])
+    labelled = labelled_usage_features(activity, watch_day, period, label_period, ["app_key"])
     assigned = replace_table_by_app(assign_rows(labelled, retained_ratio, settings.seed), scratch_folder(spark, "apps"))
     forests = Outputs(output_root).forest(new_run_id())
 

@@ -109,7 +109,7 @@ def forest_merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stay time, exception frequency and the last handset improve the forest over the usage features alone."""
     activity = inputs.main_activity(spark, data_dir)
-    labelled = with_label(extended_features(activity, WATCH_DAY, PERIOD), activity, WATCH_DAY)
+    labelled = with_label(checkpoint(extended_features(activity, WATCH_DAY, PERIOD)), activity, WATCH_DAY)
     with_stay = (*MODEL_FEATURES, *STAY_FEATURES)
     sets = {"action": MODEL_FEATURES, "action_stay": with_stay, "all": (*with_stay, *HANDSET_FEATURES)}
     return experiments.compare_feature_sets(labelled, sets, FOREST)

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from ebbtide.functions.days import add_days
 from ebbtide.operators.extract import daily_usage
 from ebbtide.operators.features import usage_features
+from ebbtide.operators.labels import labelled_snapshots, labelled_usage_features
 from ebbtide.operators.merge import merge_features
 from ebbtide.queries import churn, engagement, features, identity, ingest, inputs, scores
 from ebbtide.queries.inputs import MAIN_APP, PERIOD, TRACKED_APPS, WATCH_DAY
@@ -34,6 +36,15 @@ def test_features_scan_their_input_once_and_sort_no_users_rows(spark, messy_dir)
     assert "Window" not in plan
 
 
+def test_labels_add_one_scan_and_one_shuffle_to_the_features(spark, messy_dir):
+    activity = inputs.activity(spark, messy_dir)
+    shuffles = executed_plan(usage_features(activity, WATCH_DAY, PERIOD)).count("- Exchange ")
+    by_app = labelled_usage_features(activity, WATCH_DAY, PERIOD, by=["app_key"])
+    by_watch_day = labelled_snapshots(activity, [add_days(WATCH_DAY, -7), WATCH_DAY], PERIOD)
+    for plan in map(executed_plan, (by_app, by_watch_day)):
+        assert (plan.count("FileScan"), plan.count("- Exchange ")) == (2, shuffles + 1)
+
+
 def test_features_from_raw_events_read_only_the_nested_fields_they_need(spark, messy_dir):
     (schema,) = re.findall(r"ReadSchema: (\S+)", executed_plan(features.features_from_raw_log(spark, messy_dir)))
     assert "device:struct<standard_model:string>" in schema
