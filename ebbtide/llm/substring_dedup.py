@@ -18,10 +18,12 @@ anchor that very many documents share are split into single windows, which sprea
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ from ebbtide.sources.schemas import require_columns
 # Records travel in parcels: one row of arrays for each sender and receiver.
 _ANCHORS = "to long, sender long, anchor array<int>, documents array<int>"
 _SHARED = "to long, sender long, anchor array<int>, hot array<boolean>"
-_FRAGMENTS = "to long, sender long, start array<int>, length array<int>, doc_id array<long>, bytes array<binary>"
 _SPANS = "to long, sender long, start array<int>, length array<int>"
+_FRAGMENTS = f"{_SPANS}, doc_id array<long>, settled array<boolean>, compressed_bytes binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, span_starts array<long>, span_ends array<long>, kept_bytes binary"
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -133,7 +135,7 @@ class _Steps:
         return _pack(senders[shared], parcels["to"][0].as_py(), anchor=anchors[shared], hot=hot)
 
     def send_fragments(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """The fragments of shared anchors. Spans that the shard itself shows to be repeated travel without bytes."""
+        """The fragments of shared anchors. Those that the shard itself shows to be copies travel as `settled`."""
         shard = _Shard(rows)
         starts, ends, keys = self._fragments(shard)
         buckets, received = _unpack(parcels)
@@ -151,23 +153,17 @@ class _Steps:
         singles = singles[~copied]
         single_keys = self._keys(eight_bytes(shard.data), singles, self.window)
 
-        sent = np.r_[starts[cool], singles], np.r_[ends[cool], singles + self.window]
-        starts, ends = np.r_[sent[0], gone[0]], np.r_[sent[1], gone[1]]
-        return _pack(
-            np.r_[keys[cool] >> 32, single_keys >> 32, np.full(len(gone[0]), shard.number)],
-            shard.number,
-            start=starts.astype(np.int32),
-            length=(ends - starts).astype(np.int32),
-            doc_id=shard.ids[shard.row_at(starts)],
-            bytes=pa.concat_arrays([shard.slices(*sent), pa.nulls(len(gone[0]), pa.binary())]),
-        )
+        starts, ends = np.r_[starts[cool], singles, gone[0]], np.r_[ends[cool], singles + self.window, gone[1]]
+        buckets = np.r_[keys[cool] >> 32, single_keys >> 32, np.full(len(gone[0]), shard.number)]
+        return _fragment_parcels(shard, buckets, starts, ends, np.arange(len(starts)) >= len(cool) + len(singles))
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """The spans of a bucket's fragments whose windows also occur in an earlier document."""
         senders, received = _unpack(parcels)
-        starts, lengths, ids = (received[name].to_numpy() for name in ("start", "length", "doc_id"))
-        fragments = received["bytes"].combine_chunks()
-        whole = fragments.is_null().to_numpy(zero_copy_only=False) | (_earliest_of_equal(fragments, ids) < ids)
+        starts, lengths, ids, settled = (field.to_numpy() for field in received.values())
+        data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["compressed_bytes"].to_pylist()))
+        fragments = binary_array(np.frombuffer(data, np.uint8), np.append(0, np.cumsum(lengths * ~settled)))
+        whole = settled | (_earliest_of_equal(fragments, ids) < ids)
         rest, whole = np.flatnonzero(~whole), np.flatnonzero(whole)
         which, offsets, widths = _repeated_stretches(fragments.take(rest), ids[rest], self.window)
         return _pack(
@@ -290,8 +286,22 @@ def _pack(receivers: np.ndarray, sender: int, **fields: np.ndarray | pa.Array) -
     return pa.table({"to": receivers[order[firsts]], "sender": np.full(len(firsts), sender, np.int64), **lists})
 
 
+def _fragment_parcels(
+    shard: _Shard, buckets: np.ndarray, starts: np.ndarray, ends: np.ndarray, settled: np.ndarray
+) -> pa.Table:
+    """Fragments overlap, so their bytes are the bulk of the traffic. Entropy coding halves what the shuffle makes of them."""
+    spans = {"start": starts.astype(np.int32), "length": (ends - starts).astype(np.int32)}
+    parcels = _pack(buckets, shard.number, **spans, doc_id=shard.ids[shard.row_at(starts)], settled=settled)
+    order = np.argsort(buckets, kind="stable")
+    data, offsets = flat_bytes(shard.slices(starts[order], np.where(settled, starts, ends)[order]))
+    bounds = np.append(offsets[runs(buckets[order])[0]], len(data))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    blobs = [compress(data[begin:end].tobytes()) for begin, end in pairwise(bounds)]
+    return parcels.append_column("compressed_bytes", pa.array(blobs, pa.binary()))
+
+
 def _unpack(parcels: pa.Table) -> tuple[np.ndarray, dict[str, pa.ChunkedArray]]:
     """The sender of each record, and the records' fields."""
-    names = parcels.column_names[2:]
+    names = [field.name for field in parcels.schema if pa.types.is_list(field.type)]
     senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels[names[0]]).to_numpy())
     return senders, {name: pc.list_flatten(parcels[name]) for name in names}
