@@ -16,6 +16,9 @@ from ebbtide.operators.joins import join_skewed
 from ebbtide.sources.schemas import require_columns
 from ebbtide.sources.scratch import scratch_table
 
+# What is joined to the texts grows with the corpus, so it is never broadcast. A hash join spares the texts a sort.
+_JOIN = "shuffle_hash"
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -99,7 +102,7 @@ def _shortened(docs: DataFrame, chunking: Chunking) -> tuple[DataFrame, str]:
     document, removed, rest = spare_names(docs, "document", "removed", "rest")
     removals = _later_copies(line_chunks(docs, chunking)).toDF(document, removed)
     text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(removed)))
-    joined = docs.join(removals, _document() == F.col(document), "left").withColumn(rest, once(text))
+    joined = docs.join(removals.hint(_JOIN), _document() == F.col(document), "left").withColumn(rest, once(text))
     return joined.withColumn("text", F.col(rest)).drop(document, rest), removed
 
 
@@ -119,7 +122,7 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
     """
     hashed = chunks.withColumn("hash", F.xxhash64("bytes"))
     repeated = scratch_table(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "chunk-hashes")
-    suspects = scratch_table(join_skewed(hashed, repeated, ["hash"], "left_semi").drop("hash"), "chunks")
+    suspects = scratch_table(hashed.join(repeated.hint(_JOIN), "hash", "left_semi").drop("hash"), "chunks")
     firsts = suspects.groupBy("bytes").agg(F.min("place").alias("first"))
     copies = join_skewed(suspects, firsts, ["bytes"], "inner").where(F.col("place") != F.col("first"))
     spans = F.sort_array(F.collect_set(F.struct("place.start", "place.end")))
