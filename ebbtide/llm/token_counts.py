@@ -220,6 +220,8 @@ def _begins_pre_token(before: int, kind: int, after: int) -> bool:
     if kind in (_SPACE, _BREAK):
         # A run of white space begins a pre-token, and so does its last character if anything follows.
         return before in visible or after in visible
+    if before == _BREAK:
+        return kind in visible
     if kind == _APOSTROPHE:
         return before in (_LETTER, _DIGIT)
     return kind != before and {kind, before} <= {_LETTER, _DIGIT, _SIGN}
