@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbtide.llm.batches import counting, flat_bytes, keep_bytes, slices_of_text
@@ -54,9 +54,9 @@ class LanguageModel:
         require_columns(labelled, ["lang", "text"], "the labelled documents")
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         usable = usable.select(F.col("lang").cast("string"), F.xxhash64("text"), "text").toDF("lang", "draw", "text")
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-        drawn = usable.select("lang", "draw").distinct().withColumn("rank", rank)
-        drawn = scratch_table(drawn.where(F.col("rank") <= sample_documents), "language-sample")
+        # The least hash of each slot is found map-side, so no task sees all the texts of a language.
+        slots = usable.groupBy("lang", F.pmod("draw", F.lit(sample_documents)).alias("slot"))
+        drawn = scratch_table(slots.agg(F.min("draw").alias("draw")), "language-sample")
 
         # An automaton has under 2 states per byte, each with at most 257 transitions of 4 bytes.
         languages = max(drawn.select("lang").distinct().count(), 1)
