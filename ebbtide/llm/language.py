@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One suffix automaton per language, as a table that can be stored with `pyarrow.parquet`."""
+    """One compressed suffix automaton per language, as a table that can be stored with `pyarrow.parquet`."""
 
     automata: pa.Table
 
@@ -67,7 +68,8 @@ class LanguageModel:
         def build(sample: pa.Table) -> pa.Table:
             reference = _reference(sample.sort_by("draw")["text"], size)
             alphabet, transitions = parsing_table(reference)
-            row = {"reference_bytes": len(reference), "alphabet": alphabet, "transitions": transitions.tobytes()}
+            packed = zstandard.compress(transitions.tobytes())
+            row = {"reference_bytes": len(reference), "alphabet": alphabet, "transitions": packed}
             return pa.Table.from_pylist([{"lang": sample["lang"][0].as_py(), **row}])
 
         sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct().withColumn("text", _spaced())
@@ -89,8 +91,9 @@ class LanguageModel:
         automata = docs.sparkSession.sparkContext.broadcast(self.automata.to_pylist())
 
         def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            unpacked = [{**row, "transitions": zstandard.decompress(row["transitions"])} for row in automata.value]
             for batch in slices_of_text(batches, _SLICE_BYTES):
-                yield pa.record_batch({"doc_id": batch["doc_id"], **_verdicts(batch["text"], automata.value)})
+                yield pa.record_batch({"doc_id": batch["doc_id"], **_verdicts(batch["text"], unpacked)})
 
         texts = docs.select(F.col("doc_id").cast("long"), _spaced()).toDF("doc_id", "text")
         return texts.mapInArrow(identify, _PREDICTION)
