@@ -117,8 +117,9 @@ class Encoder:
             raw = data.tobytes()
             kinds = np.frombuffer((b"\x80" + raw + b"\x80").translate(_KINDS), np.uint8)
             cut[:-1] = _CUTS.take((kinds[:-2].astype(np.uint16) << 6) | (kinds[1:-1] << 3) | kinds[2:])
-            # A text's last byte is not followed by the next text's first.
-            cut[offsets[offsets > 0] - 1] = False
+            # White space at the end of a text is not followed by the start of the next.
+            last = offsets[offsets > 0] - 1
+            cut[last] &= data[last] > ord(" ")
             for token in self._special:
                 for match in re.finditer(b"(?=%s)" % re.escape(token), raw) if token in raw else ():
                     cut[max(match.start() - 1, 0) : match.start() + len(token) + 1] = False
