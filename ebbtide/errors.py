@@ -13,7 +13,11 @@ class SchemaError(EbbtideError):
     """An input lacks a column that the job needs, or holds it with an unusable type."""
 
 
-class SingleClassError(EbbtideError):
+class UntrainableError(EbbtideError):
+    """No sound model can be learned from the training rows."""
+
+
+class SingleClassError(UntrainableError):
     """The training rows do not hold both churned and retained users."""
 
 

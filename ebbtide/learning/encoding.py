@@ -11,15 +11,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.errors import SingleClassError
+from ebbtide.errors import SingleClassError, UntrainableError
 from ebbtide.functions.metrics import CHURNED, RETAINED, has_churned
 from ebbtide.sources.tables import small_table
 
 # A numeric feature with at most this many distinct values is a category.
 MAX_CATEGORIES = 4
 
-# A forest tells at most this many values of a feature apart.
-MAX_BINS = 32
+# A forest cuts a continuous feature into this many bins, or into more if a text feature has more values.
+MIN_BINS = 32
+
+# Stands for infinity, which Spark ML refuses. Two of these still have a finite mean, as a split between them needs.
+_LARGEST_NUMBER = 1e307
 
 VECTOR = "_vector"
 INDEXED_VECTOR = "_indexed_vector"
@@ -28,30 +31,39 @@ INDEXED_LABEL = "_indexed_label"
 
 @dataclass(frozen=True)
 class Encoding:
-    """Fitted stages from feature columns to an indexed vector, and the rows seen of each label."""
+    """Fitted stages from feature columns to an indexed vector, the rows seen of each label, and the bins needed."""
 
+    features: tuple[str, ...]
     stages: tuple[Transformer, ...]
     class_rows: dict[str, int]
+    bins: int
 
     @classmethod
-    def fit(cls, labelled: DataFrame, features: Sequence[str]) -> Encoding:
-        """Learn the classes and categories. Text columns are categories; values not seen here get one more."""
+    def fit(cls, labelled: DataFrame, features: Sequence[str], max_text_values: int) -> Encoding:
+        """Learn the classes and categories. Every value of a text column is a category, and unseen ones get one more.
+
+        A forest needs as many rows as a feature has categories. Fewer rows are an error, and so is a text column with
+        more than `max_text_values` values, since the model holds them all.
+        """
         churned, total = labelled.select(F.count_if(has_churned()), F.count("*")).first()
         if total == 0:
             raise SingleClassError("there are no rows to train on")
         texts = [name for name, kind in labelled.select(*features).dtypes if kind == "string"]
         inputs = [f"_{name}_index" if name in texts else name for name in features]
-        # A forest needs as many rows as a feature has categories, counting the one for unseen values.
-        stages: list[Transformer] = [_text_indexer(labelled, name, min(MAX_BINS, total) - 1) for name in texts]
+        stages: list[Transformer] = [_text_indexer(labelled, name, max_text_values) for name in texts]
         stages.append(VectorAssembler(inputCols=inputs, outputCol=VECTOR))
+        vectors = PipelineModel(stages).transform(with_finite(labelled, features))
         indexer = VectorIndexer(
             inputCol=VECTOR, outputCol=INDEXED_VECTOR, maxCategories=MAX_CATEGORIES, handleInvalid="keep"
-        )
-        if total > MAX_CATEGORIES:
-            stages.append(indexer.fit(PipelineModel(stages).transform(labelled)))
-        else:
-            stages[-1].setOutputCol(INDEXED_VECTOR)
-        return cls(tuple(stages), {str(RETAINED): total - churned, str(CHURNED): churned})
+        ).fit(vectors)
+
+        attributes = indexer.transform(vectors).schema[INDEXED_VECTOR].metadata["ml_attr"]["attrs"]
+        categories = {features[nominal["idx"]]: len(nominal["vals"]) for nominal in attributes.get("nominal", [])}
+        for name, count in categories.items():
+            if count > total:
+                raise UntrainableError(f"{total} training rows are too few for the {count} categories of {name}")
+        class_rows = {str(RETAINED): total - churned, str(CHURNED): churned}
+        return cls(tuple(features), (*stages, indexer), class_rows, max([MIN_BINS, *categories.values()]))
 
     @property
     def labels(self) -> list[str]:
@@ -64,7 +76,18 @@ class Encoding:
 
     def transform(self, labelled: DataFrame) -> DataFrame:
         label_indexer = StringIndexerModel.from_labels(self.labels, inputCol="label", outputCol=INDEXED_LABEL)
-        return PipelineModel([*self.stages, label_indexer]).transform(labelled)
+        return PipelineModel([*self.stages, label_indexer]).transform(with_finite(labelled, self.features))
+
+
+def with_finite(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace infinite feature values by extreme finite ones, which a tree treats alike."""
+    numbers = {name: F.col(name) for name, kind in rows.dtypes if name in features and kind in ("float", "double")}
+    return rows.withColumns(
+        {
+            name: F.when(F.abs(value) > _LARGEST_NUMBER, F.signum(value) * _LARGEST_NUMBER).otherwise(value)
+            for name, value in numbers.items()
+        }
+    )
 
 
 def label_index(labelled: DataFrame) -> DataFrame:
@@ -109,7 +132,9 @@ def _by_frequency(class_rows: dict[str, int]) -> list[str]:
 
 
 def _text_indexer(rows: DataFrame, column: str, max_values: int) -> StringIndexerModel:
-    """Number the commonest values of a free-text column. Rarer ones share the category of unseen values."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    commonest = [row[0] for row in counts.orderBy(F.desc("count"), column).take(max_values)]
-    return StringIndexerModel.from_labels(commonest, column, f"_{column}_index", handleInvalid="keep")
+    """Number all values of a free-text column, the commonest first."""
+    counts = rows.select(F.col(column).alias("value")).dropna().groupBy("value").count()
+    values = [row.value for row in counts.orderBy(F.desc("count"), "value").take(max_values + 1)]
+    if len(values) > max_values:
+        raise UntrainableError(f"{column} has more than {max_values} values; group them or raise max_text_values")
+    return StringIndexerModel.from_labels(values, column, f"_{column}_index", handleInvalid="keep")

@@ -42,8 +42,8 @@ def search_parameters(
     rows = checkpoint(with_fold(labelled, folds, settings.seed))
     grid = list(product(sorted(tree_counts), sorted(depths)))
 
-    with training_rows(rows, [*settings.features, "label", "fold"]) as arranged:
-        encoding = Encoding.fit(arranged, settings.features)
+    with training_rows(rows, [*settings.features, "label", "fold"], settings.partitions) as arranged:
+        encoding = Encoding.fit(arranged, settings.features, settings.max_text_values)
         encoded = encoding.transform(arranged)
 
         def trial(case: tuple[tuple[int, int], int]) -> DataFrame:

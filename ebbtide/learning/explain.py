@@ -65,7 +65,7 @@ def with_contributions(forest: ChurnForest, users: DataFrame) -> DataFrame:
     features = forest.features
     to_leaves = PipelineModel([*forest.model.stages[:-2], forest.classifier.copy().setLeafCol("_leaves")])
     leaves = vector_to_array(F.col("_leaves")).cast("array<int>")
-    reached = to_leaves.transform(users).select(*users.columns, F.posexplode(leaves).alias("tree", "leaf"))
+    reached = to_leaves.transform(forest.inputs(users)).select("_row.*", F.posexplode(leaves).alias("tree", "leaf"))
     sums = F.array(*[F.sum(F.col("credit")[place]) for place in range(len(features))])
     return (
         join_skewed(reached, _leaf_credits(users.sparkSession, forest), ["tree", "leaf"], "inner")

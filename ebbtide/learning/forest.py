@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.draws import DEFAULT_SEED
 from ebbtide.functions.metrics import CHURNED
-from ebbtide.learning.encoding import INDEXED_LABEL, INDEXED_VECTOR, MAX_BINS, Encoding
+from ebbtide.learning.encoding import INDEXED_LABEL, INDEXED_VECTOR, Encoding, with_finite
 from ebbtide.operators.features import MODEL_FEATURES, ROW_KEY
-from ebbtide.session import shuffle_partitions
 from ebbtide.sources.schemas import require_columns
 from ebbtide.sources.scratch import cached
 
-# Every task of a training pass sends a full set of split statistics, so it should have about this many rows or more.
-_ROWS_PER_TASK = 10_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. The seed also fixes the sampling and splitting of the job that grows it."""
+    """How a forest is grown. The same rows and settings give the same forest in any session.
+
+    The seed also fixes the sampling and splitting of the job that grows it. `partitions` is the number of tasks that
+    share the training rows; give each a few million rows at most. A text feature may have `max_text_values` values.
+    """
 
     num_trees: int = 20
     max_depth: int = 5
     features: tuple[str, ...] = MODEL_FEATURES
     seed: int = DEFAULT_SEED
+    partitions: int = 8
+    max_text_values: int = 100_000
 
 
 class ChurnForest:
@@ -45,13 +47,13 @@ class ChurnForest:
     def fit(
         cls, labelled: DataFrame, settings: ForestSettings = ForestSettings(), allow_single_class: bool = False
     ) -> ChurnForest:
-        """Train on all given rows, which are read twice.
+        """Train on all given rows.
 
         A single class is refused by default, as it points to a fault in the labels.
         """
         require_columns(labelled, [*settings.features, "label"], "the training set")
-        with training_rows(labelled, [*settings.features, "label"]) as rows:
-            encoding = Encoding.fit(rows, settings.features)
+        with training_rows(labelled, [*settings.features, "label"], settings.partitions) as rows:
+            encoding = Encoding.fit(rows, settings.features, settings.max_text_values)
             if not allow_single_class:
                 encoding.require_both_classes()
             return cls.grow(encoding.transform(rows), encoding, settings)
@@ -67,7 +69,7 @@ class ChurnForest:
             rawPredictionCol="_votes",
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
-            maxBins=MAX_BINS,
+            maxBins=encoding.bins,
             seed=settings.seed,
         ).fit(encoded)
         to_label = IndexToString(inputCol="_prediction", outputCol="predicted_label", labels=encoding.labels)
@@ -100,17 +102,21 @@ class ChurnForest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_label` ('1.0' for churn) and `churn_probability`."""
-        require_columns(rows, self.features, "the rows to score")
         probability = vector_to_array(F.col("_probability"))[self.churn_index].alias("churn_probability")
-        return self.model.transform(rows).select(*rows.columns, "predicted_label", probability)
+        return self.model.transform(self.inputs(rows)).select("_row.*", "predicted_label", probability)
+
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        """The feature values as the model's stages take them, beside each unchanged row as `_row`."""
+        features = self.features
+        require_columns(rows, features, "the rows to score")
+        return with_finite(rows.select(F.struct("*").alias("_row"), *features), features)
 
 
-def training_rows(labelled: DataFrame, columns: Sequence[str]) -> AbstractContextManager[DataFrame]:
+def training_rows(labelled: DataFrame, columns: Sequence[str], partitions: int) -> AbstractContextManager[DataFrame]:
     """The columns, cached in evenly filled partitions and in an order that depends on nothing but the rows.
 
     Spark ML draws each tree's sample by position. Arranged like this, the same rows and seed give the same
     forest, however the input was partitioned and whichever executors are lost on the way.
     """
-    tasks = min(1 + labelled.count() // _ROWS_PER_TASK, shuffle_partitions(labelled.sparkSession))
     identity = [name for name in ROW_KEY if name in labelled.columns]
-    return cached(labelled.repartition(tasks, *identity, *columns).select(*columns).sortWithinPartitions(*columns))
+    return cached(labelled.repartition(partitions, *identity, *columns).select(*columns).sortWithinPartitions(*columns))

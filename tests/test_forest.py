@@ -1,15 +1,17 @@
 """The churn forest, its encoding, its sampling and its explanations."""
 
+import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ebbtide.errors import SchemaError, SingleClassError
+from ebbtide.errors import SchemaError, SingleClassError, UntrainableError
 from ebbtide.learning.encoding import index_categories
 from ebbtide.learning.experiments import compare_corrected_probabilities
 from ebbtide.learning.explain import risk_reasons, with_contributions
-from ebbtide.learning.forest import ChurnForest, ForestSettings
+from ebbtide.learning.forest import ChurnForest, ForestSettings, training_rows
 from ebbtide.learning.holdout import assign_rows
 from ebbtide.learning.logistic import logistic_coefficients
 from ebbtide.sources.tables import small_table
@@ -42,11 +44,30 @@ def test_one_means_churn_whichever_class_is_commoner(trained):
     assert all((row.churn_probability > 0.5) == (row.predicted_label == "1.0") for row in scored)
 
 
-def test_the_same_rows_and_seed_give_the_same_forest_however_they_are_partitioned(trained):
+@pytest.mark.parametrize("shuffle_partitions", ["2", "11"])
+def test_the_same_rows_and_settings_give_the_same_forest_in_any_session(trained, set_conf, shuffle_partitions):
     forest, rows = trained
+    set_conf({"spark.sql.shuffle.partitions": shuffle_partitions})
+    with training_rows(rows, SETTINGS.features, SETTINGS.partitions) as arranged:
+        assert arranged.select(F.spark_partition_id()).distinct().count() == SETTINGS.partitions > 1
     assert_rows(ChurnForest.fit(rows.repartition(5), SETTINGS).score(rows), forest.score(rows))
 
 
+def test_every_value_of_a_text_feature_is_learned(spark):
+    rows = spark.range(2000).selectExpr("concat('B', id % 100) AS brand", "double(id % 100 % 3 = 0) AS label")
+    settings = ForestSettings(num_trees=5, max_depth=2, features=("brand",))
+    assert ChurnForest.fit(rows, settings).score(rows).where("double(predicted_label) <> label").isEmpty()
+    with pytest.raises(UntrainableError, match="brand has more than 99 values"):
+        ChurnForest.fit(rows, replace(settings, max_text_values=99))
+
+
+def test_infinite_values_are_learned_from_scored_and_returned_unchanged(spark):
+    silences = [-math.inf, 1.0, 2.0, 3.0, 4.0, math.inf] * 20
+    rows = small_table(spark, [(value, float(value > 4)) for value in silences], "silence double, label double")
+    scored = ChurnForest.fit(rows, ForestSettings(features=("silence",))).score(rows)
+    assert_rows(scored.select("silence", "churn_probability"), rows)
+
+
 def test_a_reloaded_forest_scores_alike_even_unseen_values_in_another_column_order(spark, trained, root):
     forest, rows = trained
     forest.save(f"{root}/forest")
@@ -83,6 +104,8 @@ def test_unusable_training_sets_are_refused(spark):
         ChurnForest.fit(users(spark, 0), SETTINGS)
     with pytest.raises(SingleClassError, match="no rows"):
         ChurnForest.fit(users(spark, 7, count=0), SETTINGS)
+    with pytest.raises(UntrainableError, match="6 training rows are too few for the 7 categories of brand"):
+        ChurnForest.fit(users(spark, 7, count=6).withColumn("brand", F.col("tdid")), SETTINGS)
     with pytest.raises(SchemaError, match="noise"):
         ChurnForest.fit(users(spark, 7).drop("noise"), SETTINGS)
 
