@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.text import decimal_number
 from ebbtide.operators.merge import DEVICE_NUMBERS, merge_device_and_init_use, merge_features
 from ebbtide.plans.layout import read_features
 from ebbtide.sources.schemas import with_names
@@ -25,13 +26,16 @@ def save_merged_features(
 def save_features_with_init_use(
     spark: SparkSession, feature_path: str, device_path: str, init_use_path: str, output_path: str
 ) -> tuple[DataFrame, int]:
-    """Save the features with device attributes and early usage. Returns them, and how many usages were no number."""
+    """Save the features with device attributes and early usage.
+
+    Returns them, and how many values of the early-usage table are no numbers, whether or not their user has features.
+    """
     init_use = with_names(spark.read.parquet(init_use_path), ["init_use_freq"])
     merged = merge_device_and_init_use(read_features(spark, feature_path), read_devices(spark, device_path), init_use)
     rows = replace_table(merged, output_path)
-    unreadable = rows.where(F.col("init_use_freq").isNull()).count()
+    unreadable = init_use.where(F.col("init_use_freq").isNotNull() & decimal_number("init_use_freq").isNull()).count()
     if unreadable:
-        log.warning("%d rows of %s have an early usage that is no number", unreadable, output_path)
+        log.warning("%d values of %s are no numbers", unreadable, init_use_path)
     return rows, unreadable
 
 
