@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbtide.operators.components import connected_components
 from ebbtide.operators.extract import flatten_events
 from ebbtide.operators.joins import join_skewed
-from ebbtide.operators.ordering import SLICE, one_task_per_slice, with_slices
+from ebbtide.operators.ordering import SLICE, with_busy_slices
 from ebbtide.sources.scratch import checkpoint
 
 # An id seen with more handset models than this is taken to be shared by many devices.
@@ -71,16 +71,16 @@ def install_history(raw: DataFrame) -> DataFrame:
     """
     columns = [*_USER_APP, *_EVENT_ORDER]
     events = flatten_events(raw).select(columns).where((F.col("receive_time") > 0) & (F.col("install_time") > 0))
-    runs = checkpoint(_runs_within_slices(one_task_per_slice(with_slices(events.dropna(), columns))))
+    runs = checkpoint(_runs_within_slices(with_busy_slices(events.dropna(), _USER_APP, _EVENT_ORDER, raw.count())))
 
-    edges = checkpoint(_renumbered_edges(runs))
+    edges = checkpoint(_renumbered_edges(runs.where(F.col(SLICE) > 0)))
     across_cuts = edges.groupBy(*_USER_APP, "version", *_SETUP).agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", SLICE).alias("valid_to"),
         F.sum("events").alias("events"),
         F.min_by("change_kind", SLICE).alias("change_kind"),
     )
-    # At most two rows per slice.
+    # One row per slice of a busy id.
     offsets = edges.groupBy(SLICE, *_USER_APP).agg(
         F.max(F.col("version") - F.col("run")).alias("offset"), F.collect_list("run").alias("edge_runs")
     )
@@ -113,13 +113,8 @@ def _runs_within_slices(events: DataFrame) -> DataFrame:
 
 def _renumbered_edges(runs: DataFrame) -> DataFrame:
     """The first and last run of each slice, which alone can be cut, with their true `version` and neighbours."""
-    run, number = F.struct(*runs.drop(SLICE).columns), F.col("run")
-    edges = (
-        runs.where((number == 1) | F.col("valid_to").isNull())
-        .groupBy(SLICE)
-        .agg(F.array_distinct(F.array(F.min(run), F.max(run))).alias("edges"))
-        .select(SLICE, F.inline("edges"))
-    )
+    number = F.col("run")
+    edges = runs.where((number == 1) | F.col("valid_to").isNull())
     in_order = Window.partitionBy(*_USER_APP).orderBy(SLICE, "run")
     edges = edges.withColumns(
         {

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.session import shuffle_partitions
-from ebbtide.sources.scratch import checkpoint
+from ebbtide.sources.scratch import checkpoint, scratch_table
 
 SLICE = "_slice"
 
+# A busy key is cut after every so many rows of a sample that has `_SLICES_PER_TASK` times as many for each task.
+_SAMPLE_ROWS_PER_SLICE = 20
+_SLICES_PER_TASK = 4
+
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a `SLICE` number that never falls along `order`.
@@ -28,6 +32,32 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
+def with_busy_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most_rows: int) -> DataFrame:
+    """Add a `SLICE`: 0 for ordinary keys, and for a key too busy for one task a number from 1 that rises with `order`.
+
+    It is a column expression, so a window by the keys and the slice shuffles the rows just once. The cuts come from a
+    sample whose size follows the number of tasks, which bounds their broadcast. As in `with_slices`, ties are split.
+    """
+    sample_rows = _SAMPLE_ROWS_PER_SLICE * _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    placed = rows.withColumn("_origin", F.spark_partition_id())
+    place = F.struct(*order, "_origin")
+    cuts = scratch_table(
+        placed.sample(min(sample_rows / max(at_most_rows, 1), 1.0), seed=0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(place)))
+        .where(F.col("_rank") % _SAMPLE_ROWS_PER_SLICE == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts")),
+        "cuts",
+    )
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_cuts", passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range((2 * sample_rows // _SAMPLE_ROWS_PER_SLICE).bit_length()))])
+    number = F.when(F.col("_cuts").isNull(), 0).otherwise(1 + F.aggregate(steps, F.lit(0), advance))
+    return placed.join(F.broadcast(cuts), list(keys), "left").withColumn(SLICE, number).drop("_origin", "_cuts")
+
+
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Prepare for windows partitioned by `SLICE`. Their own hash shuffle would pile several slices into one task."""
     return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)

@@ -53,14 +53,15 @@ def _per_watch_day(activity: DataFrame, watch_days: Sequence[date], nearest: int
     """Repeat each row for the watch days that lie `nearest` to `farthest` days after its folder."""
     if farthest < nearest:
         raise ValueError("a period must be at least 1 day")
-    offsets = list(range(nearest, farthest + 1))
-    folders = sorted({add_days(day, -offset) for day in watch_days for offset in offsets})
-    return (
-        activity.where(F.col("log_day").isin(folders))
-        .withColumn("watch_day", F.explode(F.lit(offsets)))
-        .withColumn("watch_day", F.date_add("log_day", "watch_day"))
-        .where(F.col("watch_day").isin(list(watch_days)))
-    )
+    served: dict[date, list[date]] = {}
+    for watch_day in sorted(set(watch_days)):
+        for offset in range(nearest, farthest + 1):
+            served.setdefault(add_days(watch_day, -offset), []).append(watch_day)
+    folders = DayRange(min(served, default=date.max), max(served, default=date.min))
+    lists = (", ".join(f"DATE '{day}'" for day in served.get(folder, [])) for folder in folders)
+    calendar = F.expr(f"array({', '.join(f'array({days})' for days in lists)})").cast("array<array<date>>")
+    watch_days_of_folder = F.get(calendar, F.datediff("log_day", F.lit(folders.first)))
+    return activity.where(F.col("log_day").isin(list(served))).withColumn("watch_day", F.explode(watch_days_of_folder))
 
 
 def latest_before(activity: DataFrame, watch_days: Sequence[date], attributes: Sequence[str] = ()) -> DataFrame:

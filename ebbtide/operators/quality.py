@@ -55,17 +55,13 @@ def late_arrivals(raw: DataFrame, days: DayRange) -> DataFrame:
         .where(days.covers("receive_day"))
         .select("receive_day", "tdid", F.datediff("log_day", "receive_day").alias("delay_days"))
     )
-    key = ["receive_day", "delay_days"]
-    first_heard = (
-        events.where(F.col("tdid").isNotNull())
-        .groupBy("receive_day", "tdid")
-        .agg(F.min("delay_days").alias("delay_days"))
-    )
+    least_delay = F.min("delay_days").over(Window.partitionBy("receive_day", "tdid"))
     counts = (
-        events.select(*key, F.lit(True).alias("is_event"))
-        .unionByName(first_heard.select(*key, F.lit(False).alias("is_event")))
-        .groupBy(*key)
-        .agg(F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("new_users"))
+        events.groupBy("receive_day", "tdid", "delay_days")
+        .count()
+        .withColumn("is_first", F.col("tdid").isNotNull() & (F.col("delay_days") == least_delay))
+        .groupBy("receive_day", "delay_days")
+        .agg(F.sum("count").alias("events"), F.count_if("is_first").alias("new_users"))
     )
     day = Window.partitionBy("receive_day")
     share = F.sum("events").over(day.orderBy("delay_days")) / F.sum("events").over(day)

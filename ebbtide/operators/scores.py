@@ -33,6 +33,12 @@ def with_outcomes_and_handsets(scores: DataFrame, activity: DataFrame, period: i
     return mark_churners(join_salted(scores, users, keys))
 
 
+def rival_runs(scores: DataFrame) -> DataFrame:
+    """The scores of the watch days that more than one run scored."""
+    runs = scores.groupBy("watch_day").agg(F.count_distinct("run_id").alias("runs"))
+    return scores.where(F.col("watch_day").isin(watch_days_of(runs.where(F.col("runs") > 1))))
+
+
 def user_scores(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per run and user, with their greatest probability. `keep` names columns that all their rows share."""
     return scores.groupBy(*_RUN, "tdid", *keep).agg(F.max("churn_probability").alias("churn_probability"))

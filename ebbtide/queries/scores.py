@@ -70,7 +70,8 @@ FROM ranked GROUP BY run_id, p, n"""
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs of the same watch day compared user by user."""
-    return evaluation.compare_runs(inputs.scores_with_outcomes(spark, data_dir))
+    rivals = scores.rival_runs(inputs.past_scores(spark, data_dir))
+    return evaluation.compare_runs(scores.with_outcomes(rivals, inputs.main_activity(spark, data_dir)))
 
 
 RUN_COMPARISON_SQL = f"""

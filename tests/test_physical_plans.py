@@ -11,6 +11,7 @@ from ebbtide.operators.labels import labelled_snapshots, labelled_usage_features
 from ebbtide.operators.merge import merge_features
 from ebbtide.queries import churn, engagement, features, identity, ingest, inputs, scores
 from ebbtide.queries.inputs import MAIN_APP, PERIOD, TRACKED_APPS, WATCH_DAY
+from ebbtide.sources.scratch import checkpoint
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +52,22 @@ def test_features_from_raw_events_read_only_the_nested_fields_they_need(spark, m
     assert "os:" not in schema and "platform" not in schema
 
 
+def test_the_late_arrival_profile_scans_the_log_once(spark, messy_dir):
+    assert executed_plan(ingest.late_arrival_profile(spark, messy_dir)).count("FileScan") == 1
+
+
+def test_the_install_history_shuffles_the_events_once(spark, messy_dir, monkeypatch):
+    plans = []
+
+    def recording_checkpoint(rows):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("ebbtide.operators.identity.checkpoint", recording_checkpoint)
+    plans.append(executed_plan(identity.install_history(spark, messy_dir)))
+    assert [plan.count("- Exchange ") for plan in plans if "raw_log" in plan] == [1]
+
+
 def test_the_merge_forces_no_broadcast(spark, messy_dir):
     tables = (read(spark, messy_dir) for read in (inputs.saved_features, inputs.app_features, inputs.device_info))
     assert "Broadcast" not in executed_plan(merge_features(*tables))

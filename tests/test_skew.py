@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbtide.operators.components import connected_components
 from ebbtide.operators.identity import install_history, linked_ids
 from ebbtide.operators.joins import join_salted, join_skewed, left_join_repeated
-from ebbtide.operators.ordering import SLICE, running_totals, with_slices
+from ebbtide.operators.ordering import SLICE, running_totals, with_busy_slices, with_slices
 from ebbtide.operators.spans import merge_spans, moments_to_spans
 from ebbtide.sources.tables import small_table
 from tests.builders import APP, event, raw_table
@@ -63,6 +63,16 @@ def test_a_flood_of_equal_rows_is_cut_into_several_slices(spark):
     assert max(row["count"] for row in with_slices(copies, ["key"]).groupBy(SLICE).count().collect()) <= 2000
 
 
+@pytest.mark.parametrize("time", ["id", "0"], ids=["spread in time", "all copies"])
+def test_only_a_busy_key_is_cut_into_slices_that_follow_its_order(spark, time):
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{time} AS time")
+    sliced = with_busy_slices(rows, ["key"], ["time"], 30_000)
+    ordinary, *busy = sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min("time"), F.max("time")).collect())
+    assert ordinary[:2] == (0, 20_000) and max(row[1] for row in busy) < 2500
+    bounds = [bound for row in busy for bound in row[2:]]
+    assert bounds == sorted(bounds)
+
+
 def test_running_totals_are_carried_across_slices(spark):
     amounts = {"big": [number % 7 for number in range(900)], "": [5]}
     rows = [(group, place, amount) for group, values in amounts.items() for place, amount in enumerate(values)]
