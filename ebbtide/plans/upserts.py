@@ -47,7 +47,8 @@ class UsageByDay:
 class LatestScores:
     """Each user's score in their latest run, by watch day and then run id.
 
-    The merge takes maxima and minima only, so neither the order of loading nor repeats can change it.
+    The merge takes maxima and minima only, so neither the order of loading nor repeats can change it. A load
+    therefore only adds its own users' rows; readers finish the merge, and the table is compacted now and then.
     """
 
     SCHEMA = "tdid string, run_id bigint, watch_day date, churn_probability double, first_watch_day date"
@@ -58,13 +59,16 @@ class LatestScores:
     def load(self, batch_id: str, scores: DataFrame) -> None:
         """Merge in the predictions of any runs."""
         incoming = scores.withColumn("first_watch_day", F.col("watch_day")).select(self.table.schema.names)
-        latest = F.max(F.struct("watch_day", "run_id", "churn_probability")).alias("latest")
-        first = F.min("first_watch_day").alias("first_watch_day")
-        users = self.read().union(incoming).groupBy("tdid").agg(latest, first)
-        self.table.commit(batch_id, users.select("tdid", "latest.*", "first_watch_day"))
+        self.table.append(batch_id, incoming, self._combine)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._combine(self.table.read())
+
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("watch_day", "run_id", "churn_probability")).alias("latest")
+        users = rows.groupBy("tdid").agg(latest, F.min("first_watch_day").alias("first_watch_day"))
+        return users.select("tdid", "latest.run_id", "latest.watch_day", "latest.churn_probability", "first_watch_day")
 
 
 class UserFeatureTable:

@@ -62,10 +62,11 @@ class BatchTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or only some days of it."""
-        paths = [f"{self.root}/{folder}" for name in self._stored(partitions) for folder in self._folders[name]]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self._scan([folder for name in self._stored(partitions) for folder in self._folders[name]])
+
+    def read_last_written(self) -> DataFrame:
+        """The rows that the latest batch wrote."""
+        return self._scan([self._folders[name][-1] for name in self.last_written()])
 
     def commit(
         self,
@@ -129,6 +130,12 @@ class BatchTable:
             if f"{version}/part={name}" not in used
         ]
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
     def _write(self, rows: DataFrame, number: str) -> dict[str, str]:
         """Write rows where no reader looks yet, and return each partition's folder relative to the root."""
         version = self._files.new_folder(self.root, number)

@@ -27,6 +27,15 @@ def test_an_older_run_never_replaces_a_newer_score(spark, root):
     assert_rows(LatestScores(spark, root).read(), [("u1", 1, day(7), 0.3, day(0)), ("u2", 2, day(0), 0.5, day(0))])
 
 
+def test_a_small_load_writes_only_its_own_users(spark, root):
+    for run_id, users in enumerate([100_000, 10]):
+        columns = "string(id) AS tdid", f"{run_id}L AS run_id", "DATE '2024-03-04' AS watch_day", "0.5D AS churn_probability"
+        LatestScores(spark, root).load(f"load-{run_id}", spark.range(users).selectExpr(*columns))
+    latest = LatestScores(spark, root)
+    assert latest.table.read_last_written().count() == 10
+    assert_rows(latest.read().groupBy("run_id").count(), [(0, 99_990), (1, 10)])
+
+
 def test_advancing_the_feature_table_equals_building_it_afresh(spark, root):
     used_on = {"insert": (-2, -1, 0), "delete": (-4, -3, -2), "update": (-3, -2, -1, 0), "same": (-3, -2, -1)}
     activity = usage_table(spark, *[usage(tdid, on) for tdid, offsets in used_on.items() for on in offsets])
