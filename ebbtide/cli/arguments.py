@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from ebbtide.cli.commands import COMMANDS, run
 from ebbtide.errors import EbbtideError
 from ebbtide.functions.days import UTC, parse_day
 from ebbtide.learning.forest import ForestSettings
+from ebbtide.plans.layout import ReportTables
 from ebbtide.queries.catalogue import standard_runs
 from ebbtide.session import build_session
 
@@ -34,6 +35,17 @@ def day(text: str) -> date:
         raise argparse.ArgumentTypeError(error) from None
 
 
+def forest_settings(trees: int, depth: int, feature_list: list[str], partitions: int) -> ForestSettings:
+    return ForestSettings(trees, depth, tuple(feature_list), partitions=partitions)
+
+
+def report_tables(sessions: str | None = None, crashes: str | None = None) -> ReportTables | None:
+    return ReportTables(sessions, crashes) if sessions and crashes else None
+
+
+# Parameters of the commands that are put together from several options.
+GROUPS: dict[str, Callable] = {"settings": forest_settings, "reports": report_tables}
+
 # An option is required unless it has a default here or in the command's signature.
 OPTIONS: dict[str, dict] = {
     "raw": {"help": "root of the raw log folders yyyy/MM/dd/<delivery>"},
@@ -43,6 +55,8 @@ OPTIONS: dict[str, dict] = {
     "app_features": {"help": "a table of further features by tdid"},
     "devices": {"help": "the handset catalogue"},
     "init_use": {"help": "a table of early usage by tdid"},
+    "sessions": {"help": "the table of session reports, which the feature t_stay needs"},
+    "crashes": {"help": "the table of crash reports, which the feature f_exception needs"},
     "merged_path": {"help": "the merged table; older content is replaced"},
     "forest": {"help": "a saved forest"},
     "scores": {"help": "root of the score folders yyyy/MM/dd, OUTPUT/scores of the score command"},
@@ -57,6 +71,8 @@ OPTIONS: dict[str, dict] = {
     "period": {"type": positive, "default": 14, "help": "days of look-back (default %(default)s)"},
     "trees": {"type": positive, "default": ForestSettings.num_trees, "help": "number of trees (default %(default)s)"},
     "depth": {"type": positive, "default": ForestSettings.max_depth, "help": "depth of a tree (default %(default)s)"},
+    "feature_list": {"nargs": "+", "default": ForestSettings.features, "help": "the features (default %(default)s)"},
+    "partitions": {"type": positive, "default": ForestSettings.partitions, "help": "tasks that share the training rows"},
     "ratio": {"type": share, "help": "share of the retained rows to keep (default %(default)s)"},
     "split_by_user": {"action": "store_true", "default": False, "help": "hold out whole users, not single rows"},
     "resume": {"action": "store_true", "default": False, "help": "skip the days that an earlier attempt completed"},
@@ -75,8 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
         if command is run:
             options.formatter_class = argparse.RawDescriptionHelpFormatter
             options.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in standard_runs().items())
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
+        for parameter in _options_of(command)[1:]:
             settings = dict(OPTIONS[parameter.name])
             if parameter.default is not parameter.empty:
                 settings["default"] = parameter.default
@@ -92,8 +107,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ebbtide").setLevel(logging.INFO)
     try:
-        command(build_session(f"ebbtide {command.__name__}"), **options)
+        _call(command, {**options, "spark": build_session(f"ebbtide {command.__name__}")})
     except EbbtideError as error:
         print(f"ebbtide: {error}", file=sys.stderr)
         return 1
     return 0
+
+
+def _options_of(function: Callable) -> list[inspect.Parameter]:
+    """A function's parameters, with each group replaced by its own."""
+    parameters = inspect.signature(function).parameters.items()
+    return [option for name, own in parameters for option in (_options_of(GROUPS[name]) if name in GROUPS else [own])]
+
+
+def _call(function: Callable, options: dict):
+    names = inspect.signature(function).parameters
+    return function(*[_call(GROUPS[name], options) if name in GROUPS else options[name] for name in names])

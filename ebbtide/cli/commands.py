@@ -1,21 +1,28 @@
-"""One command per job. A function's parameters are the command's options, and its docstring is the help."""
+"""One command per job. A function's parameters are the command's options, and its docstring is the help.
+
+`settings` and `reports` each stand for a group of options.
+"""
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.functions.days import DayRange
+from ebbtide.functions.days import DayRange, add_days
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.sampling import USER_KEY
 from ebbtide.operators.features import ROW_KEY
+from ebbtide.operators.installs import EARLY_DAYS
+from ebbtide.operators.labels import LABEL_PERIOD
+from ebbtide.operators.periods import of_app
 from ebbtide.plans.end_to_end import raw_log_to_model
 from ebbtide.plans.extract import extract_days
 from ebbtide.plans.features import backfill_snapshots, build_features, build_features_for_all_apps, build_labels
-from ebbtide.plans.layout import Outputs
+from ebbtide.plans.layout import Outputs, ReportTables
 from ebbtide.plans.merge import read_devices, save_features_with_init_use, save_merged_features
+from ebbtide.plans.new_installs import score_new_installs, train_on_new_installs
 from ebbtide.plans.quarantine import quarantine_raw_log
-from ebbtide.plans.reports import save_engagement_reports, save_log_reports, save_score_reports
+from ebbtide.plans.reports import save_engagement_reports, save_log_reports, save_score_reports, save_stability_reports
 from ebbtide.plans.scoring import score_users
 from ebbtide.plans.training import TrainingRun, build_features_and_train, train_from_saved_features, train_per_app
 from ebbtide.queries.catalogue import standard_runs
@@ -44,9 +51,18 @@ def extract(
     print(f"extracted {len(extract_days(spark, raw, store, start, end, apps, resume, zone))} days into {store}")
 
 
-def features(spark: SparkSession, store: str, output: str, app: str, watch_day: date, period: int) -> None:
-    """Save one app's usage features as of a watch day."""
-    saved = build_features(spark, store, output, app, watch_day, period)
+def features(
+    spark: SparkSession,
+    store: str,
+    output: str,
+    app: str,
+    watch_day: date,
+    period: int,
+    feature_list: list[str],
+    reports: ReportTables | None,
+) -> None:
+    """Save one app's usage features as of a watch day, with any further ones that the feature list names."""
+    saved = build_features(spark, store, output, app, watch_day, period, features=feature_list, reports=reports)
     print(f"saved {saved.row_count} feature rows to {saved.path}")
 
 
@@ -74,7 +90,7 @@ def merge(spark: SparkSession, feature_path: str, app_features: str, devices: st
 def merge_init_use(spark: SparkSession, feature_path: str, devices: str, init_use: str, merged_path: str) -> None:
     """Save features together with handset attributes and early usage, keeping the users who have neither."""
     merged, unreadable = save_features_with_init_use(spark, feature_path, devices, init_use, merged_path)
-    print(f"saved {merged.count()} merged rows to {merged_path}; the early usage of {unreadable} is no number")
+    print(f"saved {merged.count()} merged rows to {merged_path}; {unreadable} early usages are no numbers")
 
 
 def train(
@@ -84,13 +100,12 @@ def train(
     output: str,
     app: str,
     watch_day: date,
-    trees: int,
-    depth: int,
+    settings: ForestSettings,
     split_by_user: bool,
     ratio: float = 0.1,
 ) -> None:
     """Label saved features, then train, judge and save a forest."""
-    settings, key = ForestSettings(trees, depth), USER_KEY if split_by_user else ROW_KEY
+    key = USER_KEY if split_by_user else ROW_KEY
     run = train_from_saved_features(spark, feature_path, store, output, app, watch_day, settings, ratio, split_key=key)
     _keep(run, output)
 
@@ -102,22 +117,24 @@ def features_and_train(
     app: str,
     watch_day: date,
     period: int,
-    trees: int,
-    depth: int,
+    settings: ForestSettings,
+    reports: ReportTables | None,
     split_by_user: bool,
     ratio: float = 0.5,
 ) -> None:
     """Save one app's features, then train, judge and save a forest on them."""
-    settings, key = ForestSettings(trees, depth), USER_KEY if split_by_user else ROW_KEY
-    run = build_features_and_train(spark, store, output, app, watch_day, period, settings, ratio, split_key=key)
+    key = USER_KEY if split_by_user else ROW_KEY
+    run = build_features_and_train(
+        spark, store, output, app, watch_day, period, settings, ratio, split_key=key, reports=reports
+    )
     _keep(run, output)
 
 
 def train_all_apps(
-    spark: SparkSession, store: str, output: str, watch_day: date, period: int, trees: int, depth: int
+    spark: SparkSession, store: str, output: str, watch_day: date, period: int, settings: ForestSettings
 ) -> None:
     """Train, judge and save one forest for every app in the store."""
-    _show(train_per_app(spark, store, output, watch_day, period, ForestSettings(trees, depth)))
+    _show(train_per_app(spark, store, output, watch_day, period, settings))
 
 
 def end_to_end(
@@ -129,16 +146,42 @@ def end_to_end(
     app: str,
     watch_day: date,
     period: int,
-    trees: int,
-    depth: int,
+    settings: ForestSettings,
+    reports: ReportTables | None,
 ) -> None:
     """Run extract, features and training in a row, going on from where an earlier call stopped."""
-    _show(raw_log_to_model(spark, raw, store, output, apps, app, watch_day, period, ForestSettings(trees, depth)))
+    _show(raw_log_to_model(spark, raw, store, output, apps, app, watch_day, period, settings, reports=reports))
 
 
-def score(spark: SparkSession, forest: str, store: str, output: str, app: str, watch_day: date, period: int) -> None:
+def score(
+    spark: SparkSession,
+    forest: str,
+    store: str,
+    output: str,
+    app: str,
+    watch_day: date,
+    period: int,
+    reports: ReportTables | None,
+) -> None:
     """Score the eligible users of a watch day with a saved forest."""
-    _show(score_users(spark, forest, store, output, app, watch_day, period).groupBy("predicted_label").count())
+    _show(score_users(spark, forest, store, output, app, watch_day, period, reports).groupBy("predicted_label").count())
+
+
+def train_installs(spark: SparkSession, store: str, devices: str, output: str, app: str, start: date, end: date) -> None:
+    """Train and save a forest that tells from their first two days which of the installs of some days were abandoned."""
+    folders = DayRange(start, add_days(end, EARLY_DAYS + LABEL_PERIOD - 1))
+    activity = of_app(DayFolders(spark, store).read(folders), app)
+    path = train_on_new_installs(activity, read_devices(spark, devices), output, DayRange(start, end), folders.last)
+    print(f"saved the forest to {path}")
+
+
+def score_installs(
+    spark: SparkSession, forest: str, store: str, devices: str, output: str, app: str, start: date, end: date
+) -> None:
+    """Score the installs of some days with a forest from train-installs."""
+    activity = of_app(DayFolders(spark, store).read(DayRange(start, add_days(end, EARLY_DAYS - 1))), app)
+    scores = score_new_installs(forest, activity, read_devices(spark, devices), output, DayRange(start, end))
+    _show(scores.groupBy("install_day").avg("churn_probability").orderBy("install_day"))
 
 
 def report_logs(spark: SparkSession, raw: str, output: str, start: date, end: date) -> None:
@@ -151,6 +194,14 @@ def report_engagement(spark: SparkSession, store: str, output: str, start: date,
     print(*save_engagement_reports(spark, store, output, DayRange(start, end)), sep="\n")
 
 
+def report_stability(
+    spark: SparkSession, sessions: str, crashes: str, store: str, output: str, app: str, watch_day: date, period: int
+) -> None:
+    """Save reports on the crash-free share of each release, and on churn by cause of crash."""
+    reports = ReportTables(sessions, crashes)
+    print(*save_stability_reports(spark, reports, store, output, app, watch_day, period), sep="\n")
+
+
 def report_scores(spark: SparkSession, scores: str, store: str, output: str, app: str, watch_days: list[date]) -> None:
     """Save reports on how well the scores of past watch days came true."""
     print(*save_score_reports(spark, scores, store, output, app, watch_days), sep="\n")
@@ -182,10 +233,18 @@ def stream_alerts(spark: SparkSession, store: str, output: str, every: str | Non
 
 
 def stream_scores(
-    spark: SparkSession, forest: str, store: str, output: str, app: str, period: int, every: str | None
+    spark: SparkSession,
+    forest: str,
+    store: str,
+    output: str,
+    app: str,
+    period: int,
+    reports: ReportTables | None,
+    every: str | None,
 ) -> None:
     """Refresh churn scores with a saved forest as the store grows."""
-    _follow(ChurnScoringStream(spark, output, ChurnForest.load(forest), app, period), every, DayFolders(spark, store))
+    job = ChurnScoringStream(spark, output, ChurnForest.load(forest), app, period, reports)
+    _follow(job, every, DayFolders(spark, store))
 
 
 def stream_outcomes(spark: SparkSession, scores: str, store: str, output: str, app: str, every: str | None) -> None:
@@ -214,8 +273,11 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     train_all_apps,
     end_to_end,
     score,
+    train_installs,
+    score_installs,
     report_logs,
     report_engagement,
+    report_stability,
     report_scores,
     stream_usage,
     stream_hours,
@@ -233,8 +295,7 @@ def _show(summary: DataFrame) -> None:
 
 
 def _keep(run: TrainingRun, output: str) -> None:
-    path = Outputs(output).forest(run.run_id)
-    run.forest.save(path)
+    path = run.save_forest(output)
     run.save_predictions(output)
     _show(run.report)
     print(f"saved the forest to {path}")

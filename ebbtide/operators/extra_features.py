@@ -10,30 +10,23 @@ from ebbtide.functions.days import Day, DayRange, add_days, day_gaps, distinct_d
 from ebbtide.functions.text import os_number
 from ebbtide.operators.daily import per_day
 from ebbtide.operators.extract import flatten_events
-from ebbtide.operators.features import RECORD_KEY, usage_features
+from ebbtide.operators.features import RECORD_KEY
 from ebbtide.operators.merge import DEFAULT_INIT_USE
 from ebbtide.operators.periods import lookback, used_within
 from ebbtide.operators.quality import MAX_DELAY_DAYS, is_well_dated
 
-STAY_FEATURES = ("t_stay", "f_exception")
+RUN_FEATURES = ("t_run", "f_misdated")
 HANDSET_FEATURES = ("platform", "brand", "os_number")
 
 
-def extended_features(activity: DataFrame, watch_day: Day, period: int) -> DataFrame:
-    """One app's usage features, with each user's `STAY_FEATURES` and `HANDSET_FEATURES` beside them."""
-    handsets = latest_device(activity, watch_day, period).select("tdid", *HANDSET_FEATURES)
-    users = stay_and_exceptions(activity, watch_day, period).join(handsets, "tdid")
-    return usage_features(activity, watch_day, period, user_table=users)
-
-
-def stay_and_exceptions(activity: DataFrame, watch_day: Day, period: int) -> DataFrame:
+def runs_and_misdated_events(activity: DataFrame, watch_day: Day, period: int) -> DataFrame:
     """Per user of the look-back, how long they stay once they come, and how often their client misreports.
 
-    * `t_stay`: the mean length in days of their unbroken runs of daily use; 0 without a well-dated row.
-    * `f_exception`: faulty events per day of the period. An event is faulty if its day is unknown,
+    * `t_run`: the mean length in days of their unbroken runs of daily use; 0 without a well-dated row.
+    * `f_misdated`: faulty events per day of the period. An event is faulty if its day is unknown,
       after its folder's day, implausibly long before it, or before the install.
 
-    The daily store holds neither session lengths nor crash reports; these are their nearest measures in it.
+    For apps that report neither sessions nor crashes, these are the nearest measures of stay and of exceptions.
     """
     marks = DayMarks(DayRange.before(watch_day, period + MAX_DELAY_DAYS))
     sound = is_well_dated() & (F.col("install_day") <= F.col("receive_day"))
@@ -48,8 +41,8 @@ def stay_and_exceptions(activity: DataFrame, watch_day: Day, period: int) -> Dat
     days_used, stays = (F.regexp_count("used", F.lit(pattern)) for pattern in ("1", "1+"))
     return users.select(
         "tdid",
-        F.coalesce(F.try_divide(days_used, stays), F.lit(0.0)).alias("t_stay"),
-        (F.col("faulty_events") / period).alias("f_exception"),
+        F.coalesce(F.try_divide(days_used, stays), F.lit(0.0)).alias("t_run"),
+        (F.col("faulty_events") / period).alias("f_misdated"),
     )
 
 

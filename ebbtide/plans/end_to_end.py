@@ -12,7 +12,7 @@ from ebbtide.learning.forest import ForestSettings
 from ebbtide.operators.labels import LABEL_PERIOD
 from ebbtide.plans.extract import completed_attempts, extract_days
 from ebbtide.plans.features import build_features
-from ebbtide.plans.layout import Outputs
+from ebbtide.plans.layout import Outputs, ReportTables
 from ebbtide.plans.training import train_from_saved_features
 from ebbtide.sources.day_folders import DayFolders
 from ebbtide.sources.files import Files
@@ -33,6 +33,7 @@ def raw_log_to_model(
     settings: ForestSettings = ForestSettings(),
     retained_ratio: float = 0.5,
     label_period: int = LABEL_PERIOD,
+    reports: ReportTables | None = None,
 ) -> DataFrame:
     """Extract `app_keys` around the watch day, then build features and train a forest for `app_key`.
 
@@ -44,11 +45,13 @@ def raw_log_to_model(
     days = DayRange.around(watch_day, period, label_period)
     extract_days(spark, raw_root, store, days.first, days.last, app_keys, resume=True)
 
-    basis = repr((completed_attempts(store, days), app_key, period, settings, retained_ratio))
+    basis = repr((completed_attempts(store, days), app_key, period, settings, retained_ratio, reports))
     stages = f"{output_root}/stages/{day_folder(watch_day)}-{hashlib.sha256(basis.encode()).hexdigest()[:12]}"
 
     if not files.exists(f"{stages}/features"):
-        build_features(spark, store, output_root, app_key, watch_day, period)
+        build_features(
+            spark, store, output_root, app_key, watch_day, period, features=settings.features, reports=reports
+        )
         files.write_text(f"{stages}/features")
 
     if not files.exists(f"{stages}/training"):
@@ -56,7 +59,7 @@ def raw_log_to_model(
         run = train_from_saved_features(
             spark, feature_path, store, output_root, app_key, watch_day, settings, retained_ratio, label_period
         )
-        run.forest.save(outputs.forest(run.run_id))
+        run.save_forest(output_root)
         extract_rows = F.lit(store.scan(days).count()).cast("long").alias("extract_rows")
         replace_table(run.report.select(extract_rows, "*"), f"{stages}/report")
         files.write_text(f"{stages}/training", run.run_id)

@@ -55,19 +55,22 @@ def extract_days(
     raw = RawLogFolders(spark, raw_root)
     store = DayFolders(spark, store) if isinstance(store, str) else store
     days = DayRange.of(start_day, end_day)
+    store.finish_pending()
     completed = completed_attempts(store, days) if resume else {}
     number = max((earlier.number for earlier in completed.values()), default=0) + 1
     attempt = Attempt(number, new_run_id(), sorted(set(app_keys)), zone)
     pending = [day for day in days if not attempt.can_keep(completed.get(day))]
     raw.require(pending)
+    batches = [pending[start : start + days_per_job] for start in range(0, len(pending), days_per_job)]
+    # Every delivery's columns are checked before the first day is written.
+    events = [raw.read(batch) for batch in batches]
 
     def record(day: date) -> None:
         store.files.publish_text(f"{store.path(day)}/{ATTEMPT_RECORD}", json.dumps(asdict(attempt)))
 
-    for start in range(0, len(pending), days_per_job):
-        batch = pending[start : start + days_per_job]
+    for batch, rows in zip(batches, events):
         # Without the rebalance, every task of the aggregation would leave a small file in every day.
-        usage = daily_usage(raw.read(batch), app_keys, zone).hint("rebalance", "log_day", "app_key")
+        usage = daily_usage(rows, app_keys, zone).hint("rebalance", "log_day", "app_key")
         store.write(usage, batch, on_complete=record)
         log.info("attempt %d extracted %s to %s", number, batch[0], batch[-1])
     return pending

@@ -7,16 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.errors import SchemaError
 from ebbtide.functions.days import Day, DayRange, day_folder, parse_day
-from ebbtide.operators.features import Eligibility, usage_features
+from ebbtide.operators.extra_features import HANDSET_FEATURES, RUN_FEATURES, latest_device, runs_and_misdated_events
+from ebbtide.operators.features import FEATURE_COLUMNS, MODEL_FEATURES, Eligibility, usage_features
 from ebbtide.operators.labels import LABEL_PERIOD, churn_labels, labelled_snapshots
-from ebbtide.operators.periods import is_usable, of_app
-from ebbtide.plans.layout import Outputs, Store, open_store
-from ebbtide.sources.day_folders import replace_watch_days
+from ebbtide.operators.periods import is_usable, lookback, of_app
+from ebbtide.operators.stability import STAY_FEATURES, stay_and_exceptions
+from ebbtide.plans.layout import Outputs, ReportTables, Store, open_store
+from ebbtide.sources.day_folders import replace_days
 from ebbtide.sources.sinks import new_run_id, replace_table, replace_table_by_app, save_result
 
 log = logging.getLogger(__name__)
 
+# Every feature that the jobs can build for a watch day.
+BUILDABLE_FEATURES = (*FEATURE_COLUMNS[1:], *STAY_FEATURES, *RUN_FEATURES, *HANDSET_FEATURES)
+
 
 @dataclass(frozen=True)
 class SavedFeatures:
@@ -28,6 +34,40 @@ class SavedFeatures:
     rows_set_aside: int
 
 
+def named_features(
+    activity: DataFrame,
+    app_key: str,
+    watch_day: Day,
+    period: int,
+    names: Sequence[str],
+    reports: ReportTables | None = None,
+    eligibility: Eligibility = Eligibility(),
+) -> DataFrame:
+    """One app's usage features, followed by whichever further ones `names` asks for. Nothing else is computed.
+
+    Training and scoring both come here, so a forest is always fed the features that it was trained on.
+    """
+    if unknown := [name for name in names if name not in BUILDABLE_FEATURES]:
+        raise SchemaError(f"the daily store cannot give the features {', '.join(unknown)}")
+    activity, further = of_app(activity, app_key), [name for name in names if name not in FEATURE_COLUMNS]
+    if not further:
+        return usage_features(activity, watch_day, period, eligibility=eligibility)
+
+    if set(further) & set(HANDSET_FEATURES):
+        users = latest_device(activity, watch_day, period)
+    else:
+        users = lookback(activity, watch_day, period).select("tdid").distinct()
+    if set(further) & set(RUN_FEATURES):
+        users = users.join(runs_and_misdated_events(activity, watch_day, period), "tdid")
+    if set(further) & set(STAY_FEATURES):
+        if reports is None:
+            raise SchemaError(f"the features {', '.join(STAY_FEATURES)} need the tables of session and crash reports")
+        sessions, crashes = (of_app(table, app_key) for table in reports.read(activity.sparkSession))
+        users = stay_and_exceptions(users, sessions, crashes, watch_day, period)
+    user_table = users.select("tdid", *further)
+    return usage_features(activity, watch_day, period, eligibility=eligibility, user_table=user_table)
+
+
 def build_features(
     spark: SparkSession,
     store: Store,
@@ -36,8 +76,10 @@ def build_features(
     watch_day: Day,
     period: int,
     eligibility: Eligibility = Eligibility(),
+    features: Sequence[str] = MODEL_FEATURES,
+    reports: ReportTables | None = None,
 ) -> SavedFeatures:
-    """Save one app's usage features in a folder named by watch day and period, replacing an older version.
+    """Save one app's `named_features` in a folder named by watch day and period, replacing an older version.
 
     The row count goes into a text file of this run, with the count of usage rows that were set aside
     for having no id or no day of use before the watch day.
@@ -45,7 +87,7 @@ def build_features(
     outputs = Outputs(output_root)
     activity = of_app(open_store(spark, store).read(DayRange.before(watch_day, period)), app_key)
     path = outputs.features(watch_day, period)
-    rows = replace_table(usage_features(activity, watch_day, period, eligibility=eligibility), path)
+    rows = replace_table(named_features(activity, app_key, watch_day, period, features, reports, eligibility), path)
     set_aside = activity.select(F.count("*") - F.count_if(is_usable(parse_day(watch_day)))).first()[0]
     saved = SavedFeatures(path, rows, rows.count(), set_aside)
 
@@ -89,7 +131,7 @@ def backfill_snapshots(
     needed = {day for watch in days for day in DayRange.around(watch, period, label_period)}
     activity = of_app(open_store(spark, store).read(sorted(needed)), app_key)
     snapshots = labelled_snapshots(activity, days, period, label_period)
-    return replace_watch_days(snapshots, Outputs(output_root).by_watch_day("snapshots"), days)
+    return replace_days(snapshots, Outputs(output_root).by_day("snapshots"), days)
 
 
 def build_labels(
@@ -102,4 +144,4 @@ def build_labels(
     day = parse_day(watch_day)
     activity = open_store(spark, store).read(DayRange.around(day, period, label_period))
     labels = churn_labels(activity, day, period, label_period).withColumn("watch_day", F.lit(day))
-    return replace_watch_days(labels, Outputs(output_root).by_watch_day("labels"), [day]).drop("watch_day")
+    return replace_days(labels, Outputs(output_root).by_day("labels"), [day]).drop("watch_day")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbtide.functions.days import Day, day_folder
 from ebbtide.operators.features import FEATURE_COLUMNS
 from ebbtide.sources.day_folders import DayFolders, DaySource
-from ebbtide.sources.schemas import with_names
+from ebbtide.sources.schemas import require_columns, with_names
 
 # The daily usage store: the root of its day folders, or any other source of days.
 Store = str | DaySource
@@ -22,6 +22,21 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return with_names(spark.read.parquet(path), FEATURE_COLUMNS)
 
 
+@dataclass(frozen=True)
+class ReportTables:
+    """The paths of the Parquet tables of session reports and of crash reports. Partition them by `log_day`."""
+
+    sessions: str
+    crashes: str
+
+    def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Both tables with the files that they hold now."""
+        sessions, crashes = spark.read.parquet(self.sessions), spark.read.parquet(self.crashes)
+        require_columns(sessions, ["session_id", "tdid", "app_key", "stay_seconds", "log_day"], self.sessions)
+        require_columns(crashes, ["report_id", "tdid", "app_key", "log_day"], self.crashes)
+        return sessions, crashes
+
+
 @dataclass(frozen=True)
 class Outputs:
     """The folders under one output root."""
@@ -43,6 +58,6 @@ class Outputs:
     def predictions(self, run_id: str) -> str:
         return f"{self.root}/predictions/{run_id}"
 
-    def by_watch_day(self, table: str) -> str:
-        """The root of a table that has one day folder per watch day: labels, snapshots or scores."""
+    def by_day(self, table: str) -> str:
+        """The root of a table that has one folder per watch day or install day: labels, snapshots or scores."""
         return f"{self.root}/{table}"

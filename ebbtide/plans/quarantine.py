@@ -1,34 +1,46 @@
 """The validation job that runs ahead of the extract."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ebbtide.concurrency import map_concurrently
+from ebbtide.functions.days import parse_day
 from ebbtide.operators.quality import ACCEPTED, verdict, verdict_shares
-from ebbtide.sources.day_folders import DayFolders, RawLogFolders
+from ebbtide.sources.day_folders import QuarantineFolders, RawLogFolders
 from ebbtide.sources.schemas import RAW_EVENT, as_declared, as_stored, require_columns
-from ebbtide.sources.tables import small_table
-
-QUARANTINED_EVENT = StructType(list(RAW_EVENT)).add("sub_dir", "string").add("verdict", "string")
 
 
 def quarantine_raw_log(raw: DataFrame, accepted_root: str, quarantine_root: str) -> DataFrame:
     """Sort raw events into accepted folders, which the extract can read, and a quarantine that says why.
 
-    Both sides are replaced for every day of the input. Returns the events per day and verdict.
+    Both sides are replaced for every day of the input. They come from one scan and one write, so both roots must lie on
+    one file system. Returns the events per day and verdict, which the written files tell without reading a column.
     """
     spark = raw.sparkSession
     require_columns(raw, ["log_day", "sub_dir"], "the raw log")
     events = as_declared(RAW_EVENT, as_stored(RAW_EVENT, raw.schema, "the raw log"))
+    accepted, quarantine = RawLogFolders(spark, accepted_root), QuarantineFolders(spark, quarantine_root)
+    sides = {"accepted": accepted, "quarantine": quarantine}
+    for folders in sides.values():
+        folders.finish_pending()
+
+    is_accepted = F.col("verdict") == ACCEPTED
+    placed = {
+        "side": F.when(is_accepted, "accepted").otherwise("quarantine"),
+        "sub_folder": F.when(is_accepted, F.col("sub_dir")).otherwise(F.col("verdict")),
+    }
     judged = raw.select(*events, "log_day", "sub_dir").withColumn("verdict", verdict())
+    with accepted.files.staging(accepted.root) as staging:
+        judged.withColumns(placed).drop("verdict").write.partitionBy("log_day", *placed).parquet(staging)
+        days = list(map(parse_day, accepted.files.partition_values(staging, "log_day")))
+
+        def publish(day: date) -> None:
+            for side, folders in sides.items():
+                folders.publish(f"{staging}/log_day={day}/side={side}", day)
+
+        map_concurrently(spark, publish, days)
 
-    summary = verdict_shares(judged)
-    counts = summary.collect()
-    days = sorted({row.log_day for row in counts})
-    sides = [
-        (RawLogFolders(spark, accepted_root), F.col("verdict") == ACCEPTED),
-        (DayFolders(spark, quarantine_root, QUARANTINED_EVENT), F.col("verdict") != ACCEPTED),
-    ]
-    map_concurrently(spark, lambda side: side[0].write(judged.where(side[1]), days), sides)
-    return small_table(spark, counts, summary.schema)
+    passed = accepted.scan(days).select("log_day", F.lit(ACCEPTED).alias("verdict"))
+    return verdict_shares(passed.union(quarantine.scan(days).select("log_day", "verdict")))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.concurrency import map_concurrently
 from ebbtide.functions.days import Day, DayRange, parse_day
-from ebbtide.operators import engagement, evaluation, identity, quality, sketches
+from ebbtide.operators import engagement, evaluation, identity, quality, sketches, stability
 from ebbtide.operators.labels import LABEL_PERIOD, with_label_per_watch_day
 from ebbtide.operators.periods import of_app
 from ebbtide.operators.scores import lift_by_decile
-from ebbtide.plans.layout import Outputs, Store, open_store
+from ebbtide.plans.layout import Outputs, ReportTables, Store, open_store
 from ebbtide.sources.day_folders import RawLogFolders, ScoreFolders
 from ebbtide.sources.scratch import scratch_table
 from ebbtide.sources.sinks import replace_table
@@ -43,6 +43,19 @@ def save_log_reports(spark: SparkSession, raw_root: str, output_root: str, days:
     return _save(spark, output_root, reports)
 
 
+def save_stability_reports(
+    spark: SparkSession, tables: ReportTables, store: Store, output_root: str, app_key: str, watch_day: Day, period: int
+) -> list[str]:
+    """How stable every release is, and after which causes of crashes one app's users churned from a watch day on."""
+    sessions, crashes = tables.read(spark)
+    activity = of_app(open_store(spark, store).read(DayRange.around(watch_day, period, LABEL_PERIOD)), app_key)
+    reports = {
+        "releases": lambda: stability.release_stability(sessions, crashes),
+        "crash_causes": lambda: stability.churn_by_crash_cause(of_app(crashes, app_key), activity, watch_day, period),
+    }
+    return _save(spark, output_root, reports)
+
+
 def save_score_reports(
     spark: SparkSession,
     score_root: str,

@@ -9,11 +9,11 @@ from ebbtide.functions.days import Day, DayRange, parse_day
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.sampling import downsample
 from ebbtide.operators.evaluation import confusion_report
-from ebbtide.operators.features import ROW_KEY, usage_features
-from ebbtide.operators.periods import of_app
+from ebbtide.operators.features import ROW_KEY
 from ebbtide.operators.scores import with_outcomes
-from ebbtide.plans.layout import Outputs, Store, open_store
-from ebbtide.sources.day_folders import replace_watch_days
+from ebbtide.plans.features import named_features
+from ebbtide.plans.layout import Outputs, ReportTables, Store, open_store
+from ebbtide.sources.day_folders import replace_days
 from ebbtide.sources.scratch import checkpoint
 from ebbtide.sources.sinks import append_results, new_run_id
 
@@ -28,18 +28,26 @@ def release_forest(
 
 
 def score_users(
-    spark: SparkSession, forest_path: str, store: Store, output_root: str, app_key: str, watch_day: Day, period: int
+    spark: SparkSession,
+    forest_path: str,
+    store: Store,
+    output_root: str,
+    app_key: str,
+    watch_day: Day,
+    period: int,
+    reports: ReportTables | None = None,
 ) -> DataFrame:
     """Score the eligible users of a watch day with a saved forest, replacing that day's older scores.
 
-    The `run_id` is the start of the run in epoch milliseconds. `ScoreFolders` reads the scores back for judging.
+    The features are those that the forest names. The `run_id` is the start of the run in epoch milliseconds.
+    `ScoreFolders` reads the scores back for judging.
     """
-    day = parse_day(watch_day)
-    activity = of_app(open_store(spark, store).read(DayRange.before(day, period)), app_key)
-    scored = ChurnForest.load(forest_path).score(usage_features(activity, day, period))
+    day, forest = parse_day(watch_day), ChurnForest.load(forest_path)
+    activity = open_store(spark, store).read(DayRange.before(day, period))
+    scored = forest.score(named_features(activity, app_key, day, period, forest.features, reports))
     run = {"run_id": F.lit(time.time_ns() // 1_000_000), "watch_day": F.lit(day)}
     scores = scored.select(*ROW_KEY, "predicted_label", "churn_probability").withColumns(run)
-    return replace_watch_days(scores, Outputs(output_root).by_watch_day("scores"), [day])
+    return replace_days(scores, Outputs(output_root).by_day("scores"), [day])
 
 
 def report_runs(scores: DataFrame, activity: DataFrame, output_root: str) -> DataFrame:

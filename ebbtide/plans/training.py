@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.concurrency import map_concurrently
-from ebbtide.errors import SingleClassError
+from ebbtide.errors import UntrainableError
 from ebbtide.functions.days import Day, DayRange
 from ebbtide.functions.metrics import CONFUSION_COLUMNS, RATIO_COLUMNS
 from ebbtide.learning.forest import ChurnForest, ForestSettings
@@ -21,10 +21,10 @@ from ebbtide.operators.features import ROW_KEY
 from ebbtide.operators.labels import LABEL_PERIOD, labelled_usage_features, with_label
 from ebbtide.operators.periods import of_app
 from ebbtide.plans.features import build_features
-from ebbtide.plans.layout import Outputs, Store, open_store, read_features
+from ebbtide.plans.layout import Outputs, ReportTables, Store, open_store, read_features
 from ebbtide.sources.schemas import require_columns
 from ebbtide.sources.scratch import checkpoint, scratch_folder
-from ebbtide.sources.sinks import new_run_id, replace_table, replace_table_by_app, save_result
+from ebbtide.sources.sinks import new_run_id, read_one_app, replace_table, replace_table_by_app, save_result
 from ebbtide.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -51,6 +51,12 @@ class TrainingRun:
     report: DataFrame
     rows: DataFrame
 
+    def save_forest(self, output_root: str) -> str:
+        """Save the forest in a folder named by the run, and return its path."""
+        path = Outputs(output_root).forest(self.run_id)
+        self.forest.save(path)
+        return path
+
     def save_predictions(self, output_root: str, table: str | None = None) -> DataFrame:
         """Save the held-out predictions in a folder named by the run; with `table`, also under that catalog name."""
         path = Outputs(output_root).predictions(self.run_id)
@@ -144,9 +150,12 @@ def build_features_and_train(
     retained_ratio: float = 0.5,
     label_period: int = LABEL_PERIOD,
     split_key: Sequence[str] = ROW_KEY,
+    reports: ReportTables | None = None,
 ) -> TrainingRun:
     """The feature job followed by the training job on what it saved."""
-    saved = build_features(spark, store, output_root, app_key, watch_day, period)
+    saved = build_features(
+        spark, store, output_root, app_key, watch_day, period, features=settings.features, reports=reports
+    )
     return train_from_saved_features(
         spark, saved.path, store, output_root, app_key, watch_day, settings, retained_ratio, label_period, split_key
     )
@@ -164,19 +173,20 @@ def train_per_app(
 ) -> DataFrame:
     """Train, judge and save one forest for every app in the store, and return one report row per app.
 
-    Features and labels of all apps come from one plan. An app whose training rows hold a single class
-    gets no forest and null quality figures, and does not stop the others.
+    Features and labels of all apps come from one plan. An app whose training rows are too few or of a single
+    class gets no forest and null quality figures, and does not stop the others.
     """
     activity = open_store(spark, store).read(DayRange.around(watch_day, period, label_period))
     labelled = labelled_usage_features(activity, watch_day, period, label_period, ["app_key"])
-    assigned = replace_table_by_app(assign_rows(labelled, retained_ratio, settings.seed), scratch_folder(spark, "apps"))
+    by_app = scratch_folder(spark, "apps")
+    assigned = replace_table_by_app(assign_rows(labelled, retained_ratio, settings.seed), by_app)
     forests = Outputs(output_root).forest(new_run_id())
 
     def train(app_key: str) -> DataFrame:
-        rows = of_app(assigned, app_key)
+        rows = read_one_app(spark, by_app, assigned.schema, app_key)
         try:
             forest, predicted = train_and_predict(rows, settings)
-        except SingleClassError as error:
+        except UntrainableError as error:
             log.warning("no forest for app %s: %s", app_key, error)
             return _report_without_forest(rows)
         forest.save(f"{forests}/app={quote(app_key, safe='')}")

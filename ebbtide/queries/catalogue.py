@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbtide.queries import churn, engagement, features, identity, ingest, merge, scores, statistics, streams, training
+from ebbtide.queries import (
+    churn,
+    engagement,
+    features,
+    identity,
+    ingest,
+    merge,
+    scores,
+    stability,
+    statistics,
+    streams,
+    training,
+)
 
-TOPICS = (ingest, identity, features, merge, churn, engagement, statistics, training, scores, streams)
+TOPICS = (ingest, identity, features, merge, churn, engagement, stability, statistics, training, scores, streams)
 
 
 def standard_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

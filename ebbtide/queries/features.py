@@ -143,12 +143,12 @@ FROM {_LOOKBACK_SQL} WHERE {IS_MAIN_APP}
 ORDER BY tdid, receive_day DESC, freq DESC, platform DESC, brand DESC NULLS LAST, os_standard_version DESC NULLS LAST"""
 
 
-def stay_and_exception_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_run_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean run of consecutive active days, and their faulty events per day."""
-    return extra_features.stay_and_exceptions(inputs.main_activity(spark, data_dir), WATCH_DAY, PERIOD)
+    return extra_features.runs_and_misdated_events(inputs.main_activity(spark, data_dir), WATCH_DAY, PERIOD)
 
 
-STAY_AND_EXCEPTIONS_SQL = f"""
+USAGE_RUNS_SQL = f"""
 WITH seen AS (FROM daily_activity
               WHERE {IS_MAIN_APP} AND tdid IS NOT NULL AND log_day BETWEEN '2023-06-19' AND '2023-07-02'),
 days AS (SELECT DISTINCT tdid, receive_day FROM seen WHERE log_day - receive_day BETWEEN 0 AND 30),
@@ -157,10 +157,10 @@ stays AS (
     FROM (SELECT tdid, receive_day - (row_number() OVER (PARTITION BY tdid ORDER BY receive_day))::INTEGER AS island
           FROM days)
     GROUP BY tdid, island)
-SELECT tdid, coalesce((SELECT avg(length) FROM stays WHERE stays.tdid = seen.tdid), 0) AS t_stay,
+SELECT tdid, coalesce((SELECT avg(length) FROM stays WHERE stays.tdid = seen.tdid), 0) AS t_run,
        sum(if(receive_day IS NULL OR receive_day NOT BETWEEN log_day - 30 AND log_day OR install_day > receive_day,
               freq, 0)) / 14
-           AS f_exception
+           AS f_misdated
 FROM seen GROUP BY tdid"""
 
 

@@ -10,9 +10,10 @@ from ebbtide.functions.days import DayRange
 from ebbtide.operators.labels import LABEL_PERIOD, with_label
 from ebbtide.operators.periods import of_app
 from ebbtide.operators.scores import with_outcomes
+from ebbtide.plans.layout import ReportTables
 from ebbtide.sources.day_folders import DayFolders, DayTable, RawLogFolders
 from ebbtide.sources.scratch import scratch_folder
-from ebbtide.sources.tables import read_table
+from ebbtide.sources.tables import read_table, table_path
 
 # The app whose churn is predicted, and all apps that the extract keeps.
 MAIN_APP = "AK7F3C19D2"
@@ -60,6 +61,10 @@ def past_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "past_scores")
 
 
+def report_tables(data_dir: str) -> ReportTables:
+    return ReportTables(table_path(data_dir, "session_reports"), table_path(data_dir, "crash_reports"))
+
+
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(saved_features(spark, data_dir), main_activity(spark, data_dir), SAVED_WATCH_DAY)
 

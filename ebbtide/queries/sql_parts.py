@@ -58,6 +58,18 @@ def usage_features_sql(watch_day: str, period: int, usage: str = "daily_activity
     WHERE last_day - install_day > 7)"""
 
 
+def stay_and_exceptions_sql(watch_day: str) -> str:
+    """`t_stay` and `f_exception` of the main app's users in the 14 days before."""
+    recent = f"{IS_MAIN_APP} AND DATE '{watch_day}' - log_day BETWEEN 1 AND 14"
+    return f"""(
+    SELECT tdid,
+           (SELECT coalesce(avg(stay_seconds), 0) FROM (SELECT DISTINCT * FROM session_reports) s
+            WHERE s.tdid = u.tdid AND {recent} AND stay_seconds BETWEEN 0 AND 86400) AS t_stay,
+           (SELECT count(DISTINCT report_id) FROM crash_reports c WHERE c.tdid = u.tdid AND {recent}) / 14 AS f_exception
+    FROM (SELECT DISTINCT tdid FROM daily_activity
+          WHERE {recent} AND tdid IS NOT NULL AND receive_day < '{watch_day}') u)"""
+
+
 EVENTS = f"""(
     SELECT tdid, app.app_key, receive_time, {epoch_day_sql("receive_time")} AS receive_day, platform, app.install_time,
            {epoch_day_sql("coalesce(app.install_time, 0)")} AS install_day,

@@ -1,17 +1,25 @@
 """Training, comparing and using churn models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbtide.functions.days import DayRange, add_days
 from ebbtide.learning import experiments, explain
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.learning.logistic import logistic_coefficients
 from ebbtide.learning.sampling import USER_KEY, downsample, split_users, with_split
-from ebbtide.operators.extra_features import HANDSET_FEATURES, STAY_FEATURES, extended_features
+from ebbtide.learning.survival import days_to_return
+from ebbtide.operators.extra_features import HANDSET_FEATURES
 from ebbtide.operators.features import MODEL_FEATURES, ROW_KEY
+from ebbtide.operators.installs import with_abandonment_label
 from ebbtide.operators.labels import LABEL_PERIOD, with_label
 from ebbtide.operators.merge import DEVICE_NUMBERS, merge_features
+from ebbtide.operators.stability import STAY_FEATURES
 from ebbtide.plans.end_to_end import raw_log_to_model
+from ebbtide.plans.features import build_features, named_features
+from ebbtide.plans.new_installs import score_new_installs, train_on_new_installs
 from ebbtide.plans.scoring import release_forest, score_users
 from ebbtide.plans.training import (
     build_features_and_train,
@@ -85,6 +93,42 @@ def score_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("run_id", "watch_day")
 
 
+def full_vector_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save features with stay time and exceptions, train on all 13, and score today's users with the saved forest."""
+    store, reports = inputs.store_table(spark, data_dir), inputs.report_tables(data_dir)
+    output, today = inputs.output_root(spark), add_days(STORE_DAYS.last, 1)
+    settings = replace(FOREST, features=(*MODEL_FEATURES, *STAY_FEATURES))
+    past, current = (
+        build_features(spark, store, output, MAIN_APP, day, PERIOD, features=settings.features, reports=reports)
+        for day in (WATCH_DAY, today)
+    )
+    run = train_from_saved_features(spark, past.path, store, output, MAIN_APP, WATCH_DAY, settings, retained_ratio=0.5)
+    scores = score_users(spark, run.save_forest(output), store, output, MAIN_APP, today, PERIOD, reports)
+
+    split = F.when(F.col("sampled"), F.col("split")).otherwise("dropped")
+    known = run.rows.withColumns({"watch_day": F.lit(WATCH_DAY), "split": split})
+    row = F.struct(*ROW_KEY).alias("row")
+    scored = current.rows.select("*", row).join(scores.select(row, "watch_day", "churn_probability"), "row")
+    both = known.unionByName(scored.withColumn("split", F.lit("current")), allowMissingColumns=True)
+    vector = F.array(*settings.features).cast("array<double>").alias("features")
+    return both.select("watch_day", *ROW_KEY, vector, "label", "split", "churn_probability")
+
+
+def new_install_churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from a month of installs which are abandoned after two days, and score those of the last three weeks."""
+    activity, devices = inputs.main_activity(spark, data_dir), inputs.device_info(spark, data_dir)
+    output, recent = inputs.output_root(spark), DayRange.of("2023/06/19", "2023/07/08")
+    forest = train_on_new_installs(activity, devices, output, DayRange.of("2023/05/11", "2023/06/10"), STORE_DAYS.last)
+    scores = score_new_installs(forest, activity, devices, output, recent)
+    labelled = with_abandonment_label(scores, activity, recent, STORE_DAYS.last)
+    return labelled.select("tdid", "install_day", "init_use_freq", "label", "churn_probability")
+
+
+def days_to_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each user stayed away, and how many a survival model expects of them."""
+    return days_to_return(inputs.saved_features(spark, data_dir), inputs.main_activity(spark, data_dir), STORE_DAYS)
+
+
 def forest_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the number of trees and the depth by three-fold cross-validation over users."""
     labelled = inputs.labelled_features(spark, data_dir)
@@ -108,10 +152,11 @@ def forest_merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stay time, exception frequency and the last handset improve the forest over the usage features alone."""
-    activity = inputs.main_activity(spark, data_dir)
-    labelled = with_label(checkpoint(extended_features(activity, WATCH_DAY, PERIOD)), activity, WATCH_DAY)
     with_stay = (*MODEL_FEATURES, *STAY_FEATURES)
     sets = {"action": MODEL_FEATURES, "action_stay": with_stay, "all": (*with_stay, *HANDSET_FEATURES)}
+    activity = inputs.main_activity(spark, data_dir)
+    features = named_features(activity, MAIN_APP, WATCH_DAY, PERIOD, sets["all"], inputs.report_tables(data_dir))
+    labelled = with_label(checkpoint(features), activity, WATCH_DAY)
     return experiments.compare_feature_sets(labelled, sets, FOREST)
 
 

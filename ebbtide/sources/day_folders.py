@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ebbtide.concurrency import map_concurrently
@@ -16,12 +20,19 @@ from ebbtide.errors import MissingDayError
 from ebbtide.functions.days import FOLDER_PATTERN, day_folder, parse_day
 from ebbtide.sources.files import Files
 from ebbtide.sources.schemas import DAILY_USAGE, RAW_EVENT, SCORE, as_declared, as_stored
+from ebbtide.sources.sinks import new_run_id
 from ebbtide.sources.tables import small_table
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Beside the days: finished days that are about to go live, the versions that they replaced, and a record of each.
+PENDING, REPLACED, COMPLETED = "_pending", "_replaced", "_completed"
+
 # A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
 MAX_BATCH_BYTES = 2**40
+MAX_BATCH_DAYS = 31
+
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class DaySource(Protocol):
@@ -58,6 +69,23 @@ class DayTable:
         return self.rows.where(F.col("log_day").isin(days))
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """What one batch of a stream brings from a `source`: its `rows`, and the `days` that they replace whole."""
+
+    source: DayFolders
+    rows: DataFrame
+    days: list[date]
+
+
+@dataclass(frozen=True)
+class FolderStream:
+    """A streaming DataFrame with a text for each piece of news, and the way from a batch of those to their rows."""
+
+    notices: DataFrame
+    fetch: Callable[[list[str]], Arrival]
+
+
 class DayFolders:
     """Parquet folders `root/yyyy/MM/dd`, by default those of the daily usage store.
 
@@ -94,27 +122,27 @@ class DayFolders:
         """The rows of the given days, after checking that each day is there and has the declared columns."""
         days = list(days)
         self.require(days)
-        stored = dict(zip(days, map_concurrently(self.spark, self._stored_schema, days)))
-        spellings = {schema.json(): schema for schema in stored.values()}.values()
-        scans = [self.scan([day for day in days if stored[day] == schema], schema) for schema in spellings]
-        return reduce(DataFrame.unionByName, scans) if scans else self.scan([])
+        return self._checked_scan({folder: [folder] for day in days for folder in self._deliveries(day)})
 
-    def scan(self, days: Iterable[date], stored: StructType | None = None) -> DataFrame:
+    def scan(self, days: Iterable[date]) -> DataFrame:
         """Like `read` without its checks, for days that the caller has just written."""
-        paths, stored = [self.path(day) for day in days], stored or self.schema
-        if not paths:
-            no_file = F.lit(None).cast("struct<file_path: string>")
-            return self._with_day(small_table(self.spark, [], stored).withColumn("_metadata", no_file), stored)
-        return self._with_day(self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True), stored)
+        return self._scan([self.path(day) for day in days], self.schema)
 
-    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """The rows of all present and future files as a stream. The newest day's columns are checked and expected."""
-        self.files.make_folder(self.root)
-        days = self.days()
-        stored = self._stored_schema(days[-1]) if days else self.schema
-        # With the default age, a folder that arrives late with its old modification times would be skipped.
-        reader = self.spark.readStream.schema(stored).options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
-        return self._with_day(reader.parquet(self.root, recursiveFileLookup=True), stored)
+    def stream(self, max_batch_days: int = MAX_BATCH_DAYS) -> FolderStream:
+        """Every day once it is complete, and again whenever it has been replaced.
+
+        The stream follows the records that `publish` leaves. Days that another program completed get theirs here.
+        """
+        self.files.make_folder(f"{self.root}/{COMPLETED}")
+        map_concurrently(self.spark, self._record_completion, self.days())
+        records = self._stream_reader().option("maxFilesPerTrigger", max_batch_days).text(f"{self.root}/{COMPLETED}")
+
+        def fetch(notices: list[str]) -> Arrival:
+            # A day that is being replaced just now will be announced again.
+            days = sorted(filter(self.is_complete, set(map(parse_day, notices))))
+            return Arrival(self, self.read(days), days)
+
+        return FolderStream(records, fetch)
 
     def write(
         self,
@@ -127,6 +155,7 @@ class DayFolders:
         All rows are computed into a staging folder before any old day is touched. A listed day
         without rows becomes an empty, complete folder.
         """
+        self.finish_pending()
         with self.files.staging(self.root) as staging:
             self._stage(rows, staging)
             staged_days = map(parse_day, self.files.partition_values(staging, self.day_column))
@@ -141,30 +170,81 @@ class DayFolders:
         return days
 
     def publish(self, staged: str, day: date) -> None:
-        """Turn a staged folder into the day's folder: a new day by renaming, an old one by overwriting."""
-        target = self.path(day)
+        """Make a staged folder the day's folder, by renames alone. An older version moves to `_replaced` and stays.
+
+        If this stops halfway, the day is either still the old one, or waits in `_pending` for `finish_pending`.
+        """
         if not self.files.exists(staged):
-            small_table(self.spark, [], self.schema).write.mode("overwrite").parquet(target)
-        elif self.files.exists(target):
-            self._overwrite(staged, target)
-        else:
-            self.files.move(staged, target)
-        self._seal(day)
+            small_table(self.spark, [], self.schema).write.parquet(staged)
+        self._seal(staged)
+        name = f"{day}_{new_run_id()}"
+        self.files.move(staged, f"{self.root}/{PENDING}/{name}")
+        self._go_live(name)
+
+    def finish_pending(self) -> None:
+        """Publish the days that a stopped run had finished writing, oldest first."""
+        for name in self.files.names(f"{self.root}/{PENDING}"):
+            self._go_live(name)
+
+    def _go_live(self, pending: str) -> None:
+        day = parse_day(pending.partition("_")[0])
+        if self.files.exists(self.path(day)):
+            self.files.move(self.path(day), f"{self.root}/{REPLACED}/{day}_{new_run_id()}")
+        self.files.move(f"{self.root}/{PENDING}/{pending}", self.path(day))
+        self._record_completion(day)
+
+    def _record_completion(self, day: date) -> None:
+        """Announce a day's version, once. Every write names its files anew, so their names tell versions apart."""
+        names = "/".join(filter(_is_visible, self.files.names(self.path(day))))
+        record = f"{self.root}/{COMPLETED}/{day}_{hashlib.sha256(names.encode()).hexdigest()[:16]}"
+        try:
+            if not self.files.exists(record):
+                self.files.publish_text(record, day.isoformat())
+        except OSError:
+            # A stream that is starting may have announced it in the meantime.
+            if not self.files.exists(record):
+                raise
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         rows.select(*columns, self.day_column).write.partitionBy(self.day_column).parquet(staging)
 
-    def _overwrite(self, staged: str, target: str) -> None:
-        self.spark.read.schema(self.schema).parquet(staged).write.mode("overwrite").parquet(target)
+    def _seal(self, staged: str) -> None:
+        self.files.write_text(f"{staged}/{COMPLETE_MARKER}")
+
+    def _deliveries(self, day: date) -> list[str]:
+        """The folders of a day that were written apart, and so can differ in their columns."""
+        return [self.path(day)]
+
+    def _checked_scan(self, deliveries: dict[str, list[str]]) -> DataFrame:
+        """Check the columns of each delivery, given with the paths to read of it, and scan once per spelling."""
+        schemas = map_concurrently(self.spark, lambda delivery: self._stored_schema(*delivery), deliveries.items())
+        spellings: dict[str, tuple[list[str], StructType]] = {}
+        for paths, schema in zip(deliveries.values(), schemas):
+            if schema:
+                spellings.setdefault(schema.json(), ([], schema))[0].extend(paths)
+        scans = [self._scan(paths, schema) for paths, schema in spellings.values()]
+        return reduce(DataFrame.unionByName, scans) if scans else self.scan([])
 
-    def _seal(self, day: date) -> None:
-        if not self.is_complete(day):
-            self.files.write_text(f"{self.path(day)}/{COMPLETE_MARKER}")
+    def _stored_schema(self, delivery: str, paths: list[str]) -> StructType | None:
+        """The declared columns as a delivery spells them; None if it has no file."""
+        try:
+            found = self.spark.read.parquet(*paths, recursiveFileLookup=True).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
+        return as_stored(self.schema, found, delivery)
+
+    def _scan(self, paths: list[str], stored: StructType) -> DataFrame:
+        if not paths:
+            no_file = F.lit(None).cast("struct<file_path: string>")
+            return self._with_day(small_table(self.spark, [], stored).withColumn("_metadata", no_file), stored)
+        return self._with_day(self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True), stored)
 
-    def _stored_schema(self, day: date) -> StructType:
-        found = self.spark.read.parquet(self.path(day), recursiveFileLookup=True).schema
-        return as_stored(self.schema, found, self.path(day))
+    def _stream_reader(self) -> DataStreamReader:
+        # With the default age, a file that arrives late with its old modification time would be skipped.
+        return self.spark.readStream.option("maxFileAge", "36500d")
 
     def _path_columns(self) -> dict:
         below_root = len(self.files.uri(self.root)) + 2
@@ -176,34 +256,76 @@ class DayFolders:
         return scan.select(*as_declared(self.schema, stored), *from_path)
 
 
-class RawLogFolders(DayFolders):
+class _DividedDayFolders(DayFolders):
+    """Day folders whose files lie in sub-folders. The name of its sub-folder is a further column of each row."""
+
+    sub_folder_column: str
+
+    def _seal(self, staged: str) -> None:
+        """Shorten the `column=value` names that a partitioned write gives the sub-folders."""
+        for name in self.files.names(staged):
+            _, is_partition, value = name.partition("=")
+            if is_partition and _is_visible(value):
+                self.files.move(f"{staged}/{name}", f"{staged}/{value}")
+
+    def _path_columns(self) -> dict:
+        sub_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        return {**super()._path_columns(), self.sub_folder_column: sub_folder}
+
+
+class RawLogFolders(_DividedDayFolders):
     """Nested raw events in `root/yyyy/MM/dd/<sub_dir>`, one sub-folder per delivery.
 
     Collectors write no marker, so a day counts as soon as its folder holds a delivery.
     """
 
+    sub_folder_column = "sub_dir"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, RAW_EVENT)
 
     def is_complete(self, day: date) -> bool:
-        return any(map(_is_visible, self.files.names(self.path(day))))
+        return bool(self._deliveries(day))
+
+    def stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> FolderStream:
+        """Every present and future file, once. Each batch checks the columns of its deliveries before reading them.
+
+        The newest day is checked right away, so that a wrong folder fails at the start. Events replace no days.
+        """
+        self.files.make_folder(self.root)
+        self.read(self.days()[-1:])
+        reader = self._stream_reader().options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+
+        def fetch(paths: list[str]) -> Arrival:
+            deliveries: dict[str, list[str]] = {}
+            for path in paths:
+                deliveries.setdefault(path.rpartition("/")[0], []).append(path)
+            return Arrival(self, self._checked_scan(deliveries), [])
+
+        return FolderStream(reader.load(self.root, "binaryFile", _FILE_LISTING).select("path"), fetch)
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         events = as_declared(self.schema, as_stored(self.schema, rows.schema, "the raw log"))
         rows.select(*events, "log_day", "sub_dir").write.partitionBy("log_day", "sub_dir").parquet(staging)
 
-    def _overwrite(self, staged: str, target: str) -> None:
-        rows = self.spark.read.schema(StructType(list(self.schema)).add("sub_dir", "string")).parquet(staged)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sub_dir").parquet(target)
+    def _deliveries(self, day: date) -> list[str]:
+        return [f"{self.path(day)}/{name}" for name in self.files.names(self.path(day)) if _is_visible(name)]
 
-    def _seal(self, day: date) -> None:
-        folder = self.path(day)
-        for sub_dir in filter(_is_visible, self.files.partition_values(folder, "sub_dir")):
-            self.files.move(f"{folder}/sub_dir={sub_dir}", f"{folder}/{sub_dir}")
+    def _record_completion(self, day: date) -> None:
+        """The stream of raw logs follows their files, so it needs no record."""
 
-    def _path_columns(self) -> dict:
-        sub_dir = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        return {**super()._path_columns(), "sub_dir": sub_dir}
+
+class QuarantineFolders(_DividedDayFolders):
+    """Rejected raw events in `root/yyyy/MM/dd/<verdict>`, with the `sub_dir` that they came from."""
+
+    sub_folder_column = "verdict"
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, StructType(list(RAW_EVENT)).add("sub_dir", "string"))
+
+    def _seal(self, staged: str) -> None:
+        super()._seal(staged)
+        self.files.write_text(f"{staged}/{COMPLETE_MARKER}")
 
 
 class ScoreFolders(DayFolders):
@@ -213,10 +335,10 @@ class ScoreFolders(DayFolders):
         super().__init__(spark, root, SCORE, "watch_day")
 
 
-def replace_watch_days(rows: DataFrame, root: str, watch_days: Iterable[date]) -> DataFrame:
-    """Replace some days of a table that has one folder per `watch_day`, and return them as stored."""
-    folders = DayFolders(rows.sparkSession, root, rows.drop("watch_day").schema, "watch_day")
-    return folders.scan(folders.write(rows, watch_days)).select(rows.columns)
+def replace_days(rows: DataFrame, root: str, days: Iterable[date], day_column: str = "watch_day") -> DataFrame:
+    """Replace some days of a table that has one folder per value of `day_column`, and return them as stored."""
+    folders = DayFolders(rows.sparkSession, root, rows.drop(day_column).schema, day_column)
+    return folders.scan(folders.write(rows, days)).select(rows.columns)
 
 
 def _is_visible(name: str) -> bool:

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbtide.sources.files import Files
 
@@ -31,6 +32,12 @@ def replace_table_by_app(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def read_one_app(spark: SparkSession, path: str, schema: StructType, app_key: str) -> DataFrame:
+    """One app's rows of a table that `replace_table_by_app` wrote, without opening the files of the others."""
+    table = spark.read.schema(StructType(list(schema)).add("app", "string")).parquet(path)
+    return table.where(F.col("app").eqNullSafe(app_key or None) & (F.col("app_key") == app_key)).drop("app")
+
+
 def save_result(spark: SparkSession, folder: str, run_id: str, values: Mapping[str, object]) -> None:
     """Keep a run's figures as `name=value` lines in a file of its own, beside those of earlier runs."""
     text = "".join(f"{name}={'' if value is None else value}\n" for name, value in values.items())

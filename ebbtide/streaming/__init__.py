@@ -3,4 +3,7 @@
 Their state lives in their output tables, not in a watermarked state store: a watermark drops the events
 that come too late, and here every event counts, in whatever order the folders are delivered. It also lets
 each batch be aggregated map-side first, so that a flooding id never reaches one task with all its rows.
+
+Jobs on raw logs add each file's events once. Jobs on the store take a day when it is complete, and when it is extracted
+again they take back what its earlier version contributed, so they always equal a fresh run over the store.
 """

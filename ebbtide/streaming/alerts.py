@@ -1,49 +1,86 @@
 """Churn alerts for users who have fallen silent."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.days import add_days
 from ebbtide.operators.labels import LABEL_PERIOD
-from ebbtide.operators.spans import merge_spans, moments_to_spans
-from ebbtide.sources.batch_table import NO_DAY, BatchTable
+from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.day_folders import Arrival
 from ebbtide.streaming.job import StreamJob
 
 _USER = ("app_key", "tdid")
 
 
 class InactivityAlertStream(StreamJob):
-    """Raises an alert once the newest folder is `silent_days` past a user's last one, and closes it on a return.
+    """Raises an alert once the clock is `silent_days` past a user's last folder, and closes it on a return.
 
-    The table holds each user's spells of activity, in days since 1970, stored by the day on which the user
-    came back after them. A batch rewrites the spells that are still open, so the clock also reaches users
-    without new rows. Closed ones are touched only if a folder older than their return is delivered late.
+    The clock is the newest folder with rows, or with `empty_days_count` the newest of all. The job stores who was active
+    on each day, and files under each day the alerts that fell due and the users who came after a silence. Both depend
+    only on the `silent_days` before, so a batch reads and writes the days around its own, however long the history is.
     """
 
-    SCHEMA = "app_key string, tdid string, start int, end int, events bigint, alert_day date, returned_day date"
+    VISITS = "app_key string, tdid string, log_day date, freq bigint"
+    EVENTS = "app_key string, tdid string, day date, is_alert boolean"
 
-    def __init__(self, spark: SparkSession, root: str, silent_days: int = LABEL_PERIOD):
+    def __init__(self, spark: SparkSession, root: str, silent_days: int = LABEL_PERIOD, empty_days_count: bool = False):
         super().__init__(spark, root)
         self.silent_days = silent_days
-        self.spells = BatchTable(spark, f"{root}/spells", self.SCHEMA, day=F.col("returned_day"))
-
-    def select(self, usage: DataFrame) -> DataFrame:
-        return usage.select(*_USER, "log_day")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest, latest = batch.select(F.min("log_day"), F.max("log_day")).first()
-        if latest is None:
-            return
-        clock = max(latest, self.spells.as_of or latest)
-        affected = [NO_DAY, *[day for day in self.spells.days() if day >= earliest]]
-
-        known = batch.where(F.col("tdid").isNotNull())
-        arrived = moments_to_spans(known, _USER, F.unix_date("log_day"), self.silent_days)
-        spells = merge_spans(arrived.union(self.spells.read(affected).select(arrived.columns)), _USER, self.silent_days)
-        due = F.date_from_unix_date(F.col("end") + self.silent_days)
-        returned = F.date_from_unix_date(F.lead("start").over(Window.partitionBy(*_USER).orderBy("start")))
-        alerted = spells.withColumns({"alert_day": F.when(due <= clock, due), "returned_day": returned})
-        self.spells.commit(batch_id, alerted, replacing=affected, as_of=clock)
+        self.empty_days_count = empty_days_count
+        self.visits = BatchTable(spark, f"{root}/visits", self.VISITS, day=F.col("log_day"))
+        self.events = BatchTable(spark, f"{root}/alerts", self.EVENTS, day=F.col("day"))
+
+    def apply(self, batch_id: int, usage: Arrival) -> None:
+        visits = usage.rows.groupBy(*_USER, "log_day").agg(F.sum("freq").alias("freq"))
+        newest = max([*usage.days, self.visits.as_of or date.min])
+        self.visits.commit(batch_id, visits, replacing=usage.days, as_of=newest)
+
+        active = self.visits.days()
+        clock = self.visits.as_of if self.empty_days_count else max(active, default=date.min)
+        unsettled = self._near(usage.days, direction=1)
+        stale = {
+            day
+            for day in {*active, *[add_days(day, self.silent_days) for day in active], *self.events.days()}
+            if day in unsettled or day > min(clock, self.events.as_of or date.min)
+        }
+        self.events.commit(batch_id, self._events([day for day in stale if day <= clock]), stale, as_of=clock)
 
     def result(self) -> DataFrame:
-        alerts = self.spells.read().where(F.col("alert_day").isNotNull())
-        return alerts.select(*_USER, F.date_from_unix_date("end").alias("last_active_day"), "alert_day", "returned_day")
+        returned = F.lead("day").over(Window.partitionBy(*_USER).orderBy("day"))
+        alerts = self.events.read().withColumn("returned_day", returned).where("is_alert")
+        last_active = F.date_sub("day", self.silent_days).alias("last_active_day")
+        return alerts.select(*_USER, last_active, F.col("day").alias("alert_day"), "returned_day")
+
+    def user_totals(self) -> DataFrame:
+        """Per app and user, the stored `active_days`, the `last_day` of them, all events, and the number of `alerts`."""
+        both = self.visits.read().unionByName(self.events.read().where("is_alert"), allowMissingColumns=True)
+        return (
+            both.where(F.col("tdid").isNotNull())
+            .groupBy(*_USER)
+            .agg(
+                F.count("log_day").cast("int").alias("active_days"),
+                F.max("log_day").alias("last_day"),
+                F.sum("freq").alias("f_sum"),
+                F.count("is_alert").cast("int").alias("alerts"),
+            )
+        )
+
+    def _near(self, days: list[date], direction: int) -> set[date]:
+        return {add_days(day, direction * distance) for day in days for distance in range(self.silent_days + 1)}
+
+    def _events(self, days: list[date]) -> DataFrame:
+        """The alerts and arrivals that belong under the given days."""
+        in_order = Window.partitionBy(*_USER).orderBy("log_day")
+        day, due = F.col("log_day"), F.date_add("log_day", self.silent_days)
+        silent_before = F.coalesce(F.datediff(day, F.lag(day).over(in_order)) > self.silent_days, F.lit(True))
+        silent_after = F.coalesce(F.lead(day).over(in_order) > due, F.lit(True))
+        return (
+            self.visits.read(self._near(days, direction=-1))
+            .where(F.col("tdid").isNotNull())
+            .select(*_USER, F.when(silent_before, day).alias("arrival"), F.when(silent_after, due).alias("alert"))
+            .unpivot(list(_USER), ["arrival", "alert"], "kind", "day")
+            .where(F.col("day").isin(days))
+            .withColumn("is_alert", F.col("kind") == "alert")
+        )

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from ebbtide.operators.extract import events_as_usage
 from ebbtide.operators.quality import is_well_dated
 from ebbtide.sources.batch_table import MAX_FOLDERS, BatchTable
+from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.schemas import DAILY_USAGE
 from ebbtide.streaming.job import StreamJob
 
@@ -29,12 +30,10 @@ class DailyUsageStream(StreamJob):
         self.max_folders = max_folders
         self.usage = BatchTable(spark, f"{root}/usage", self.SCHEMA, day=F.col("filed_under"))
 
-    def select(self, raw: DataFrame) -> DataFrame:
+    def apply(self, batch_id: int, raw: Arrival) -> None:
         filed_under = F.when(is_well_dated(), F.col("receive_day"))
-        return events_as_usage(raw, self.app_keys).withColumn("filed_under", filed_under).drop("log_day")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.usage.append(batch_id, batch, _summed, self.max_folders)
+        usage = events_as_usage(raw.rows, self.app_keys).withColumn("filed_under", filed_under).drop("log_day")
+        self.usage.append(batch_id, usage, _summed, self.max_folders)
 
     def result(self) -> DataFrame:
         return _summed(self.usage.read().drop("filed_under"))

@@ -11,6 +11,7 @@ from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.merge import device_classes
 from ebbtide.operators.quality import is_timely
 from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.day_folders import Arrival
 from ebbtide.streaming.job import StreamJob
 
 _HOUR_MS = 3_600_000
@@ -38,10 +39,8 @@ class HourlyActivityStream(StreamJob):
         self.visits = BatchTable(spark, f"{root}/visits", self.VISITS, day=day)
         self.hours = BatchTable(spark, f"{root}/hours", self.HOURS, day=day)
 
-    def select(self, raw: DataFrame) -> DataFrame:
-        return of_apps(raw, self.app_keys)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch_id: int, raw: Arrival) -> None:
+        batch = of_apps(raw.rows, self.app_keys)
         batch.where(~self.timely).write.mode("overwrite").parquet(f"{self.root}/set_aside/batch={batch_id}")
         hour_start = F.timestamp_millis(F.col("receive_time") - F.pmod("receive_time", F.lit(_HOUR_MS)))
         events = flatten_events(batch.where(self.timely)).withColumns({"hour_start": hour_start, "events": F.lit(1)})

@@ -1,15 +1,19 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbtide.sources.day_folders import Arrival, FolderStream
+
 
 class StreamJob(ABC):
     """A stream whose tables and read progress all live under one `root`.
 
-    After a stop, Spark hands over the unfinished batch again with the same id and rows. Each table
+    After a stop, Spark hands over the unfinished batch again with the same id and news. Each table
     refuses an id that it has seen, so a new job on the same root neither loses nor doubles a row.
     """
 
@@ -18,23 +22,27 @@ class StreamJob(ABC):
         self.root = root
 
     @abstractmethod
-    def select(self, *streams: DataFrame) -> DataFrame:
-        """Filter and project the input. This is part of the streaming plan, so it reaches the file scan."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of selected rows into the tables."""
+    def apply(self, batch_id: int, *arrivals: Arrival) -> None:
+        """Merge one batch into the tables. There is an arrival, perhaps an empty one, for each input."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The current result, read from the tables."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as '5 minutes', or by default end once all present ones are done."""
-        writer = self.select(*streams).writeStream.foreachBatch(self.apply)
+    def start(self, *streams: FolderStream, every: str | None = None) -> StreamingQuery:
+        """Look for news at an interval such as '5 minutes', or by default end once all present news is taken in."""
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            news: list[list[str]] = [[] for _ in streams]
+            for notice, number in batch.collect():
+                news[number].append(notice)
+            self.apply(batch_id, *[stream.fetch(notices) for stream, notices in zip(streams, news)])
+
+        numbered = [stream.notices.withColumn("input", F.lit(number)) for number, stream in enumerate(streams)]
+        writer = reduce(DataFrame.union, numbered).writeStream.foreachBatch(take_in)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.root}/progress").start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process the files that have arrived since the last run, then return."""
+    def catch_up(self, *streams: FolderStream) -> None:
+        """Process what has arrived since the last run, then return."""
         self.start(*streams).awaitTermination()

@@ -11,6 +11,7 @@ from ebbtide.operators.labels import LABEL_PERIOD
 from ebbtide.operators.periods import lookaheads
 from ebbtide.operators.scores import user_scores
 from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.day_folders import Arrival
 from ebbtide.streaming.job import StreamJob
 
 _SCORE = ("run_id", "tdid", "watch_day", "churn_probability")
@@ -32,38 +33,35 @@ class ScoreOutcomeStream(StreamJob):
         self.visits = BatchTable(spark, f"{root}/visits", "tdid string, log_day date", day=F.col("log_day"))
         self.outcomes = BatchTable(spark, f"{root}/outcomes", self.SCHEMA, day=F.col("watch_day"))
 
-    def select(self, scores: DataFrame, usage: DataFrame) -> DataFrame:
-        # Rows of other apps are no returns, but they do move the clock.
-        visits = usage.select(F.when(F.col("app_key") == self.app_key, F.col("tdid")).alias("tdid"), "log_day")
-        return scores.select(*_SCORE).unionByName(visits, allowMissingColumns=True)
+    def apply(self, batch_id: int, scored: Arrival, usage: Arrival) -> None:
+        # Rows of other apps are no returns, but they do move the clock. They leave one row without a user per day.
+        visitor = F.when(F.col("app_key") == self.app_key, F.col("tdid")).alias("tdid")
+        self.visits.commit(batch_id, usage.rows.select(visitor, "log_day").distinct(), replacing=usage.days)
+        clock = max(self.visits.days(), default=date.min)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scored_days, folders = batch.select(F.collect_set("watch_day"), F.collect_set("log_day")).first()
-        clock = max(filter(None, [*folders, self.visits.as_of]), default=None)
-        self.visits.commit(batch_id, batch.select("tdid", "log_day").dropna().distinct(), replacing=[], as_of=clock)
-
-        with_news = [day for day in self.outcomes.days() if self._has_news(day, folders, clock)]
-        watch_days = sorted({*scored_days, *with_news})
-        arrived = batch.where(F.col("watch_day").isNotNull()).select(*_SCORE)
-        scores = user_scores(arrived.union(self.outcomes.read(watch_days).select(*_SCORE)))
+        with_news = {day for day in self.outcomes.days() if self._has_news(day, usage.days, clock)}
+        stored = self.outcomes.read(with_news - set(scored.days))
+        scores = user_scores(scored.rows.select(*_SCORE).union(stored.select(*_SCORE)))
+        watch_days = sorted({*scored.days, *with_news})
         self.outcomes.commit(batch_id, self._labelled(scores, watch_days, clock), replacing=watch_days, as_of=clock)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
 
-    def _has_news(self, watch_day: date, folders: list[date], clock: date | None) -> bool:
-        """Whether a folder of the label week has just arrived, or the clock has just passed its end."""
+    def _has_news(self, watch_day: date, folders: list[date], clock: date) -> bool:
+        """Whether a folder of the label week has just arrived, or the clock has just crossed its end."""
         week = DayRange.starting(watch_day, self.label_period)
-        just_ended = (self.outcomes.as_of or date.min) < week.last <= (clock or date.min)
-        return just_ended or not set(week).isdisjoint(folders)
+        was_over = (self.outcomes.as_of or date.min) >= week.last
+        return was_over != (clock >= week.last) or not set(week).isdisjoint(folders)
 
-    def _labelled(self, scores: DataFrame, watch_days: list[date], clock: date | None) -> DataFrame:
+    def _labelled(self, scores: DataFrame, watch_days: list[date], clock: date) -> DataFrame:
         weeks = {day for watch_day in watch_days for day in DayRange.starting(watch_day, self.label_period)}
         returns = (
             lookaheads(self.visits.read(weeks), watch_days, self.label_period)
             .groupBy("watch_day", "tdid")
             .agg(F.min("log_day").alias("first_return_day"))
         )
-        week_is_over = F.date_add("watch_day", self.label_period - 1) <= F.lit(clock)
+        decided = [day for day in watch_days if DayRange.starting(day, self.label_period).last <= clock]
+        week_is_over = F.col("watch_day").isin(decided)
         label = F.when(F.col("first_return_day").isNotNull(), RETAINED).when(week_is_over, CHURNED)
         return scores.join(returns, ["watch_day", "tdid"], "left").withColumn("label", label)

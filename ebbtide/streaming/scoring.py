@@ -1,51 +1,60 @@
 """Churn scores that follow the daily store as it grows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import DayRange, add_days
 from ebbtide.learning.forest import ChurnForest
-from ebbtide.operators.features import RECORD_KEY, usage_features
-from ebbtide.operators.periods import of_app
+from ebbtide.plans.features import named_features
+from ebbtide.plans.layout import ReportTables
 from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.day_folders import Arrival
 from ebbtide.streaming.job import StreamJob
 
 
 class ChurnScoringStream(StreamJob):
-    """After each batch, scores all eligible users as of the day after the newest folder.
+    """After each batch, scores all eligible users as of the day after the newest folder with rows.
 
-    Everyone's recency changes with the watch day, so the scores are replaced whole. The job keeps only
-    the rows of the look-back; older days are dropped as the watch day moves on.
+    Everyone's recency changes with the watch day, so the scores are replaced whole. The features are those that the
+    forest names. They are built from the look-back's complete folders as the store holds them now, so the job keeps no
+    copy of them that a rerun could outdate.
     """
 
-    RECENT = "log_day date, tdid string, receive_day date, install_day date, standard_model string, freq bigint"
     SCORES = "tdid string, watch_day date, feature_rows bigint, churn_probability double"
 
-    def __init__(self, spark: SparkSession, root: str, forest: ChurnForest, app_key: str, period: int):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        forest: ChurnForest,
+        app_key: str,
+        period: int,
+        reports: ReportTables | None = None,
+    ):
         super().__init__(spark, root)
         self.forest = forest
         self.app_key = app_key
         self.period = period
-        self.recent = BatchTable(spark, f"{root}/recent", self.RECENT, day=F.col("log_day"))
+        self.reports = reports
         self.scores = BatchTable(spark, f"{root}/scores", self.SCORES)
 
-    def select(self, usage: DataFrame) -> DataFrame:
-        return usage.select("app_key", "log_day", "tdid", *RECORD_KEY, "freq")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        latest = batch.select(F.max("log_day")).first()[0]
-        if latest is None:
+    def apply(self, batch_id: int, usage: Arrival) -> None:
+        store, complete = usage.source, usage.source.days()
+        clock = next((day for day in reversed(complete) if not store.read([day]).isEmpty()), None)
+        if clock is None:
+            self.scores.commit(batch_id, self.scores.read([]), as_of=date.min)
             return
-        clock = max(latest, self.recent.as_of or latest)
         watch_day = add_days(clock, 1)
-        window = DayRange.before(watch_day, self.period)
-
-        arrived = of_app(batch, self.app_key).where(window.covers("log_day"))
-        expired = [day for day in self.recent.days() if day < window.first]
-        self.recent.commit(batch_id, arrived, replacing=expired, as_of=clock)
+        window = set(DayRange.before(watch_day, self.period))
+        if clock == self.scores.as_of and window.isdisjoint(usage.days):
+            return
 
+        activity = store.read(sorted(window.intersection(complete)))
+        features = named_features(activity, self.app_key, watch_day, self.period, self.forest.features, self.reports)
         scores = (
-            self.forest.score(usage_features(self.recent.read(), watch_day, self.period))
+            self.forest.score(features)
             .groupBy("tdid")
             .agg(F.count("*").alias("feature_rows"), F.max("churn_probability").alias("churn_probability"))
         )

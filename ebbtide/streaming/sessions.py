@@ -10,6 +10,7 @@ from ebbtide.operators.extract import of_apps
 from ebbtide.operators.quality import is_timely
 from ebbtide.operators.spans import merge_spans, moments_to_spans
 from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.scratch import cached
 from ebbtide.streaming.job import StreamJob
 
@@ -39,11 +40,9 @@ class SessionStream(StreamJob):
         self.timely = is_timely(max_delay_days)
         self.sessions = BatchTable(spark, f"{root}/sessions", self.SCHEMA, day=epoch_day("end"))
 
-    def select(self, raw: DataFrame) -> DataFrame:
-        events = of_apps(raw, self.app_keys).where(F.col("tdid").isNotNull() & self.timely)
-        return events.select("app.app_key", "tdid", "receive_time")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch_id: int, raw: Arrival) -> None:
+        events = of_apps(raw.rows, self.app_keys).where(F.col("tdid").isNotNull() & self.timely)
+        batch = events.select("app.app_key", "tdid", "receive_time")
         with cached(moments_to_spans(batch, _USER, F.col("receive_time"), self.max_gap_ms)) as arrived:
             earliest = arrived.select(epoch_day(F.min("start") - self.max_gap_ms)).first()[0]
             if earliest is None:

@@ -1,63 +1,104 @@
 """Each user's running recency, frequency and gap figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, day_gaps
+from ebbtide.functions.days import Day, day_gaps, distinct_days
 from ebbtide.operators.periods import used_since
 from ebbtide.sources.batch_table import BatchTable
+from ebbtide.sources.day_folders import Arrival
+from ebbtide.sources.scratch import scratch_table
 from ebbtide.streaming.job import StreamJob
 
-_USER = ("app_key", "tdid")
+_USER = ["app_key", "tdid"]
+_SUMMARY = ("first_day", "last_day", "active_days", "f_sum", "f_max", "t_max")
 
 
 class UserStateStream(StreamJob):
-    """Keeps the events of every day for each app and user, since a late row may split any earlier gap.
+    """Keeps a summary of fixed size for each app and user. A batch writes rows only for the users that it changes.
 
-    After each batch, the figures of the users it touched are published in `changes/batch=<id>`.
+    A `ledger` records by folder what each batch added or took back. Days after a user's last one just extend the
+    summary. Only users with late or withdrawn rows, which may split or join gaps, are summed again from the ledger.
+
+    After each batch, the figures of the changed users are published in `changes/batch=<id>`. A user who was only in a
+    replaced version of a day is published with 0 active days.
     """
 
-    SCHEMA = "app_key string, tdid string, events_by_day map<date, bigint>, changed_in bigint"
+    LEDGER = "app_key string, tdid string, log_day date, receive_day date, freq bigint"
+    USERS = (
+        "app_key string, tdid string, changed_in bigint, first_day date, last_day date, active_days int, "
+        "f_sum bigint, f_max bigint, t_max int"
+    )
 
     def __init__(self, spark: SparkSession, root: str, first_day: Day):
         super().__init__(spark, root)
         self.first_day = first_day
-        self.users = BatchTable(spark, f"{root}/users", self.SCHEMA)
+        self.ledger = BatchTable(spark, f"{root}/ledger", self.LEDGER, day=F.col("log_day"))
+        self.users = BatchTable(spark, f"{root}/users", self.USERS)
 
-    def select(self, usage: DataFrame) -> DataFrame:
-        return used_since(usage, self.first_day).select("app_key", "tdid", "receive_day", "freq")
+    def apply(self, batch_id: int, usage: Arrival) -> None:
+        withdrawn = self.ledger.read(usage.days).withColumn("freq", -F.col("freq"))
+        arrived = used_since(usage.rows, self.first_day).select(withdrawn.columns)
+        self.ledger.commit(batch_id, _net(arrived.union(withdrawn), "log_day", "receive_day"), replacing=[])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = (
-            batch.groupBy(*_USER, "receive_day")
-            .agg(F.sum("freq").alias("freq"))
-            .groupBy(*_USER)
-            .agg(F.map_from_entries(F.collect_list(F.struct("receive_day", "freq"))).alias("arrived"))
-        )
-        added = F.map_zip_with("events_by_day", "arrived", lambda _, old, new: F.coalesce(old + new, old, new))
-        updates = {
-            "events_by_day": F.coalesce(added, "events_by_day", "arrived"),
-            "changed_in": F.when(F.col("arrived").isNull(), F.col("changed_in")).otherwise(batch_id),
-        }
-        self.users.commit(batch_id, self.users.read().join(arrived, list(_USER), "full").withColumns(updates))
-        changed = _figures(self.users.read().where(F.col("changed_in") == batch_id))
+        updated = self._updated(self.ledger.read_last_written())
+        self.users.append(batch_id, updated.withColumn("changed_in", F.lit(batch_id)), _latest)
+        changed = _figures(self.users.read_last_written().where(F.col("changed_in") == batch_id))
         changed.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
 
     def result(self) -> DataFrame:
-        return _figures(self.users.read())
+        return _figures(_latest(self.users.read()).where(F.col("active_days") > 0))
 
+    def _updated(self, changes: DataFrame) -> DataFrame:
+        """The new summaries of the users whom the ledger's latest rows concern."""
+        stored = _latest(self.users.read().join(changes, _USER, "left_semi"))
+        stored = stored.select(*_USER, F.struct(*_SUMMARY).alias("old"))
+        touched = scratch_table(_summaries(changes).join(stored, _USER, "left"), "touched-users")
 
-def _figures(users: DataFrame) -> DataFrame:
-    days, freqs = F.col("days"), F.map_values("events_by_day")
-    first_day, last_day = F.array_min(days), F.array_max(days)
-    return users.withColumn("days", F.sort_array(F.map_keys("events_by_day"))).select(
-        "app_key",
-        "tdid",
-        first_day.alias("first_day"),
-        last_day.alias("last_day"),
-        F.size(days).alias("active_days"),
-        F.aggregate(freqs, F.lit(0).cast("long"), lambda total, freq: total + freq).alias("f_sum"),
-        F.array_max(freqs).alias("f_max"),
-        F.try_divide(F.datediff(last_day, first_day), F.size(days) - 1).alias("t_mean"),
-        F.array_max(day_gaps(days)).alias("t_max"),
+        is_late = F.coalesce(F.col("first_day") <= F.col("old.last_day"), F.lit(False))
+        extended, late = touched.where(~is_late).select(*_USER, *_extension()), touched.where(is_late).select(_USER)
+        if late.isEmpty():
+            return extended
+        redone = _summaries(self.ledger.read().join(late, _USER, "left_semi"))
+        return extended.unionByName(late.join(redone, _USER, "left").fillna({"active_days": 0}))
+
+
+def _net(rows: DataFrame, *days: str) -> DataFrame:
+    return rows.groupBy(*_USER, *days).agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
+
+
+def _summaries(ledger: DataFrame) -> DataFrame:
+    return (
+        _net(ledger, "receive_day")
+        .groupBy(*_USER)
+        .agg(
+            F.min("receive_day").alias("first_day"),
+            F.max("receive_day").alias("last_day"),
+            F.count("*").cast("int").alias("active_days"),
+            F.sum("freq").alias("f_sum"),
+            F.max("freq").alias("f_max"),
+            F.array_max(day_gaps(distinct_days("receive_day"))).alias("t_max"),
+        )
     )
+
+
+def _extension() -> list[Column]:
+    """A summary of later days, joined to the `old` one if there is any."""
+    old = F.col("old")
+    return [
+        F.least(old["first_day"], "first_day").alias("first_day"),
+        F.col("last_day"),
+        *[(F.coalesce(old[name], F.lit(0)) + F.col(name)).alias(name) for name in ("active_days", "f_sum")],
+        F.greatest(old["f_max"], "f_max").alias("f_max"),
+        F.greatest(old["t_max"], F.datediff("first_day", old["last_day"]), "t_max").alias("t_max"),
+    ]
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("changed_in", *_SUMMARY)).alias("newest")
+    return versions.groupBy(*_USER).agg(newest).select(*_USER, "newest.*")
+
+
+def _figures(users: DataFrame) -> DataFrame:
+    mean_gap = F.try_divide(F.datediff("last_day", "first_day"), F.col("active_days") - 1)
+    return users.select(*_USER, *_SUMMARY[:-1], mean_gap.alias("t_mean"), "t_max")

@@ -1,5 +1,6 @@
 """Rows for small, hand-written cases. Days are given as their distance from WATCH_DAY."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,17 @@ APP, OTHER_APP = "app-a", "app-b"
 WATCH_DAY = date(2024, 3, 4)
 MINUTE = 60_000
 
+RAW_LOG = StructType(list(RAW_EVENT)).add("log_day", "date").add("sub_dir", "string")
+ACTIVITY = StructType(list(DAILY_USAGE)).add("log_day", "date")
+SESSIONS = (
+    "session_id bigint, tdid string, app_key string, app_version string, start_time bigint, stay_seconds int, "
+    "log_day date"
+)
+CRASHES = (
+    "report_id bigint, tdid string, app_key string, crash_time bigint, error struct<kind: string, fatal: boolean>, "
+    "frames array<string>, log_day date"
+)
+
 
 def day(offset: int) -> date:
     return add_days(WATCH_DAY, offset)
@@ -55,13 +67,36 @@ def usage(tdid="u1", on=-1, freq=1, **changes) -> dict:
     } | changes
 
 
+def session(session_id: int, tdid="u1", on=-1, **changes) -> dict:
+    about = {"session_id": session_id, "tdid": tdid, "app_key": APP, "app_version": "1.0", "log_day": day(on)}
+    return about | {"start_time": millis(day(on)), "stay_seconds": 60} | changes
+
+
+def crash(report_id: int, tdid="u1", on=-1, **changes) -> dict:
+    about = {"report_id": report_id, "tdid": tdid, "app_key": APP, "crash_time": millis(day(on)), "log_day": day(on)}
+    return about | {"error": {"kind": "Timeout", "fatal": True}, "frames": ["app.main"]} | changes
+
+
 def raw_table(spark: SparkSession, *events: dict) -> DataFrame:
-    return _table(spark, events, StructType(list(RAW_EVENT)).add("log_day", "date").add("sub_dir", "string"))
+    return table(spark, events, RAW_LOG)
 
 
 def usage_table(spark: SparkSession, *rows: dict) -> DataFrame:
-    return _table(spark, rows, StructType(list(DAILY_USAGE)).add("log_day", "date"))
+    return table(spark, rows, ACTIVITY)
+
+
+def table(spark: SparkSession, rows: Iterable[dict], schema: StructType | str) -> DataFrame:
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return small_table(spark, [[row[name] for name in struct.names] for row in rows], struct)
 
 
-def _table(spark: SparkSession, rows: tuple[dict, ...], schema: StructType) -> DataFrame:
-    return small_table(spark, [[row[name] for name in schema.names] for row in rows], schema)
+def in_camel_case(raw: DataFrame) -> DataFrame:
+    """Raw events as older collectors spell them."""
+    return raw.selectExpr(
+        "tdid",
+        "receive_time AS receiveTime",
+        "platform",
+        "struct(app.app_key AS appKey, app.install_time AS installTime) AS app",
+        "struct(device.brand, device.standard_model AS standardModel) AS device",
+        "struct(os.os_standard_version AS osStandardVersion) AS os",
+    )

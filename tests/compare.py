@@ -7,7 +7,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_log", "daily_activity", "saved_features", "device_info", "app_features", "init_use", "past_scores")
+TABLES = (
+    "raw_log daily_activity saved_features device_info app_features init_use past_scores session_reports crash_reports"
+).split()
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 

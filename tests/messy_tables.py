@@ -28,8 +28,9 @@ ODD_NUMBERS = [None, "", "n/a", "3,0", "NaN", "3d", "\t3", "\uff13", "1e", "."]
 MISSING = [None, math.nan]
 
 _FOLDERS = [day for day in DayRange(STORE_DAYS.first, RAW_DAYS.first) if day != date(2023, 5, 10)]
+_REPORT_DAYS = DayRange(date(2023, 6, 19), STORE_DAYS.last)
 _RUNS = {11: date(2023, 5, 15), **dict.fromkeys([9, 12, 13], date(2023, 5, 22)), 14: date(2023, 7, 8)}
-_INT_COLUMNS = {"platform", "freq", "installed_apps", "rival_apps"}
+_INT_COLUMNS = {"platform", "freq", "installed_apps", "rival_apps", "stay_seconds"}
 
 
 def write_messy_tables(folder: Path, users: int = 400) -> None:
@@ -42,6 +43,8 @@ def write_messy_tables(folder: Path, users: int = 400) -> None:
         "app_features": world.app_features(),
         "init_use": world.init_use(),
         "past_scores": world.past_scores(),
+        "session_reports": world.session_reports(),
+        "crash_reports": world.crash_reports(),
     }
     for name, rows in tables.items():
         table = pa.Table.from_pylist(list(rows))
@@ -193,3 +196,23 @@ class _World:
                             "churn_probability": probability,
                         }
                     )
+
+    def reports(self, time_column: str):
+        """Their times fall on the half hour, so that many tie."""
+        for folder, handset, app_key in self.visits(_REPORT_DAYS):
+            time = self.spoiled(millis(folder, 30 * self.rng.randrange(6)), ODD_TIMES)
+            yield {"tdid": handset.tdid, "app_key": self.spoiled(app_key, [None, ""]), time_column: time, "log_day": folder}
+
+    def session_reports(self):
+        for number, report in enumerate(self.reports("start_time")):
+            version = self.spoiled(f"7.{self.rng.randrange(3)}", [None, "", "7.1 "])
+            stay = self.spoiled(self.rng.choice([60, 1799, 1800, 3600]), [None, 0, -5, 86_400, 86_401, 2**31 - 1], 0.1)
+            yield from self.repeated({"session_id": 2**40 + number, "app_version": version, "stay_seconds": stay} | report)
+
+    def crash_reports(self):
+        for number, report in enumerate(self.reports("crash_time")):
+            error = {"kind": self.spoiled("Timeout", [None, "", "timeout"], 0.2), "fatal": self.spoiled(True, [None, False], 0.4)}
+            frames = self.rng.sample(["app.save", "app.load", "App.load", "lib.app.io", None], self.rng.randrange(4))
+            details = {"error": self.spoiled(error, [None]), "frames": self.spoiled(frames, [None])}
+            if self.rng.random() < 0.3:
+                yield from self.repeated({"report_id": 2**40 + number} | details | report)

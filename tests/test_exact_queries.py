@@ -4,7 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from ebbtide.queries import churn, engagement, features, identity, ingest, merge, scores, statistics, streams
+from ebbtide.queries import churn, engagement, features, identity, ingest, merge, scores, stability, statistics, streams
 from tests.compare import assert_matches_sql
 
 SQL_OF = {
@@ -27,7 +27,7 @@ SQL_OF = {
     features.eligibility_funnel: features.ELIGIBILITY_FUNNEL_SQL,
     features.features_multi_window: features.MULTI_WINDOW_ACTIVITY_SQL,
     features.latest_device_features: features.LATEST_DEVICE_SQL,
-    features.stay_and_exception_features: features.STAY_AND_EXCEPTIONS_SQL,
+    features.usage_run_features: features.USAGE_RUNS_SQL,
     features.user_activity_sequences: features.ACTIVITY_SEQUENCES_SQL,
     features.initial_use_frequency: features.INITIAL_USE_SQL,
     features.cross_app_usage_features: features.CROSS_APP_USAGE_SQL,
@@ -46,6 +46,9 @@ SQL_OF = {
     engagement.return_time_curve: engagement.RETURN_TIME_CURVE_SQL,
     engagement.weekly_lifecycle: engagement.WEEKLY_LIFECYCLE_SQL,
     engagement.engagement_forecast: engagement.ENGAGEMENT_FORECAST_SQL,
+    stability.stay_and_exception_features: stability.STAY_AND_EXCEPTIONS_SQL,
+    stability.churn_by_crash_cause: stability.CHURN_BY_CRASH_CAUSE_SQL,
+    stability.release_stability: stability.RELEASE_STABILITY_SQL,
     statistics.feature_profile_by_label: statistics.FEATURE_PROFILE_SQL,
     statistics.feature_correlations: statistics.FEATURE_CORRELATIONS_SQL,
     statistics.feature_drift: statistics.POPULATION_STABILITY_SQL,

@@ -3,14 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from ebbtide.errors import MissingDayError
+from ebbtide.errors import MissingDayError, SchemaError
 from ebbtide.operators.extract import daily_usage
 from ebbtide.operators.quality import reconcile_store
 from ebbtide.plans.extract import extract_days, extract_status
-from ebbtide.plans.quarantine import QUARANTINED_EVENT, quarantine_raw_log
-from ebbtide.sources.day_folders import DayFolders, RawLogFolders
-from tests.builders import APP, OTHER_APP, day, days, event, millis, raw_table, usage, usage_table
+from ebbtide.plans.quarantine import quarantine_raw_log
+from ebbtide.sources.day_folders import DayFolders, QuarantineFolders, RawLogFolders
+from tests.builders import APP, OTHER_APP, day, days, event, in_camel_case, millis, raw_table, usage, usage_table
 from tests.compare import assert_rows, data_files
 
 
@@ -55,6 +56,40 @@ def test_a_missing_raw_day_fails_before_anything_is_written(spark, raw_root, tmp
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("broken", ["00", "18"])
+@pytest.mark.parametrize("column", ["app", "tdid", "device.brand"])
+def test_a_column_missing_from_any_delivery_fails_before_anything_is_written(spark, tmp_path, broken, column):
+    raw, events = RawLogFolders(spark, f"{tmp_path}/raw"), raw_table(spark, event()).coalesce(1)
+    lacking = events.withColumn("device", F.col("device").dropFields("brand")) if "." in column else events.drop(column)
+    raw.write(raw_table(spark, event(on=0), event(on=1, sub_dir="06")))
+    lacking.write.parquet(f"{raw.path(day(1))}/{broken}")
+    with pytest.raises(SchemaError, match=f"2024/03/05/{broken} lacks the column {column}$"):
+        extract_days(spark, raw.root, f"{tmp_path}/store", day(0), day(1), [APP], days_per_job=1)
+    assert not (tmp_path / "store").exists()
+
+
+def test_a_day_with_deliveries_in_both_spellings_and_an_empty_one_loses_no_row(spark, root):
+    raw = RawLogFolders(spark, f"{root}/raw")
+    raw.write(raw_table(spark, event()))
+    in_camel_case(raw_table(spark, event())).write.parquet(f"{raw.path(day(-1))}/06")
+    raw.files.make_folder(f"{raw.path(day(-1))}/12")
+    extract_days(spark, raw.root, f"{root}/store", day(-1), day(-1), [APP])
+    assert_rows(DayFolders(spark, f"{root}/store").read([day(-1)]), usage_table(spark, usage(freq=2)))
+
+
+def test_validation_reads_its_input_once(spark, root):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    raw = raw_table(spark, event(on=0), event(None, on=1))
+    assert quarantine_raw_log(raw.mapInArrow(counted, raw.schema), f"{root}/good", f"{root}/bad").count() == 2
+    assert rows_read.value == 2
+
+
 def test_resuming_leaves_complete_days_alone(spark, raw_root, root):
     store = DayFolders(spark, root)
     extract_days(spark, raw_root, store, day(0), day(0), [APP])
@@ -102,7 +137,7 @@ def test_every_event_is_accepted_unchanged_or_quarantined_with_its_first_fault(s
 
     assert_rows(summary, [(day(-1), "ok", 4, 4 / 11), *[(day(-1), verdict, 1, 1 / 11) for verdict in bad]])
     assert_rows(RawLogFolders(spark, f"{root}/good").read([day(-1)]), raw_table(spark, *good))
-    quarantined = DayFolders(spark, f"{root}/bad", QUARANTINED_EVENT).read([day(-1)])
+    quarantined = QuarantineFolders(spark, f"{root}/bad").read([day(-1)])
     expected = raw_table(spark, *bad.values())
     with_verdicts = [(*row, verdict) for row, verdict in zip(expected.collect(), bad)]
     assert_rows(quarantined.select(*expected.columns, "verdict"), with_verdicts)

@@ -12,7 +12,8 @@ from ebbtide.plans import end_to_end
 from ebbtide.plans.training import build_training_set, train_from_saved_features, train_per_app
 from ebbtide.sources.day_folders import RawLogFolders
 from ebbtide.streaming.outcomes import ScoreOutcomeStream
-from tests.builders import APP, OTHER_APP, WATCH_DAY, day, event, raw_table
+from ebbtide.streaming.scoring import ChurnScoringStream
+from tests.builders import APP, CRASHES, OTHER_APP, SESSIONS, WATCH_DAY, crash, day, event, raw_table, session, table
 from tests.compare import assert_rows, data_files
 
 SMALL_FOREST = ForestSettings(num_trees=5, max_depth=3)
@@ -61,6 +62,34 @@ def test_train_score_and_judge_from_the_command_line(spark, store, feature_path,
     assert_rows(ScoreOutcomeStream(spark, root, APP).result().groupBy("label").count(), [(1.0, 20), (0.0, 40)])
 
 
+def test_further_features_are_carried_from_saving_through_training_to_both_kinds_of_scoring(spark, store, root):
+    """Before the watch day, quitters stay briefly. After it, only u59 does."""
+    stays = [session(user, f"u{user}", -5, stay_seconds=user if user < 20 else 600 + user) for user in range(60)]
+    stays += [session(100 + user, f"u{user}", 5, stay_seconds=3 if user == 59 else 600) for user in range(20, 60)]
+    table(spark, stays, SESSIONS).write.parquet(f"{root}/sessions")
+    table(spark, [crash(1, "u0", -5)], CRASHES).write.parquet(f"{root}/crashes")
+    shared, names = {"store": store, "output": root, "app": APP}, "t_stay f_exception t_run brand"
+    reports = {"sessions": f"{root}/sessions", "crashes": f"{root}/crashes", "period": 8}
+
+    assert run("features", watch_day=WATCH_DAY, feature_list=names, **shared, **reports) == 0
+    path = f"{root}/features/action/2024/03/04-8"
+    assert_rows(spark.read.parquet(path).where("tdid = 'u0'").select(names.split()), [(0.0, 1 / 8, 5.0, "B1")])
+    assert run("train", feature_path=path, watch_day=WATCH_DAY, feature_list=names, ratio=1, **shared) == 0
+    (forest,) = Path(root, "forests").iterdir()
+
+    assert run("score", forest=forest, watch_day=WATCH_DAY, period=8, **shared) == 1
+    assert run("score", forest=forest, watch_day=WATCH_DAY, **shared, **reports) == 0
+    flagged = spark.read.parquet(f"{root}/scores/2024/03/04").where("churn_probability > 0.5").select("tdid")
+    assert_rows(flagged, [(f"u{user}",) for user in range(20)])
+
+    assert run("stream-scores", forest=forest, **shared | {"output": f"{root}/stream"}, **reports) == 0
+    streamed = ChurnScoringStream(spark, f"{root}/stream", ChurnForest.load(str(forest)), APP, 8).result()
+    assert_rows(streamed.where("churn_probability > 0.5").select("tdid"), [("u59",)])
+
+    assert run("report-stability", watch_day=WATCH_DAY, **shared, **reports) == 0
+    assert_rows(spark.read.parquet(f"{root}/reports/releases").select("sessions", "crashed_sessions"), [(100, 1)])
+
+
 def test_reports_from_the_command_line(spark, raw, store, root):
     assert run("report-engagement", store=store, output=root, start=day(-7), end=day(6)) == 0
     weeks = spark.read.parquet(f"{root}/reports/weekly_lifecycle").where(f"app_key = '{APP}'")
@@ -122,6 +151,11 @@ def test_an_app_without_churners_does_not_stop_the_others(spark, store, root):
     assert ChurnForest.load(str(saved)).features == list(MODEL_FEATURES)
 
 
+def test_apps_with_fewer_rows_than_categories_get_no_forest(spark, store, root):
+    reports = train_per_app(spark, store, root, WATCH_DAY, 8, ForestSettings(features=("tdid",)))
+    assert_rows(reports.select("app_key", "feature_rows", "precision"), [(APP, 60, None), (OTHER_APP, 20, None)])
+
+
 def test_the_whole_chain_goes_on_from_its_last_finished_stage(spark, raw, root, monkeypatch):
     def stop(*_):
         raise InterruptedError

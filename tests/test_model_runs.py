@@ -3,14 +3,23 @@
 import math
 from statistics import fmean
 
+import numpy as np
 import pytest
 
+from ebbtide.learning.experiments import compare_feature_sets
 from ebbtide.learning.forest import ChurnForest
 from ebbtide.learning.sampling import downsample, split_users
+from ebbtide.learning.survival import WAIT_FEATURES, days_to_return
 from ebbtide.operators.features import MODEL_FEATURES
 from ebbtide.queries import merge, streams, training
-from ebbtide.queries.inputs import MAIN_APP, TRACKED_APPS, labelled_features
-from ebbtide.queries.sql_parts import EXTRACTED_USAGE, IS_MAIN_APP, LABELLED_FEATURES, usage_features_sql
+from ebbtide.queries.inputs import MAIN_APP, STORE_DAYS, TRACKED_APPS, activity, labelled_features, saved_features
+from ebbtide.queries.sql_parts import (
+    EXTRACTED_USAGE,
+    IS_MAIN_APP,
+    LABELLED_FEATURES,
+    stay_and_exceptions_sql,
+    usage_features_sql,
+)
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 
 ROW_KEY = "tdid, standard_model, t_alive_time"
@@ -157,6 +166,57 @@ def test_extended_feature_sets_keep_every_row(spark, messy_dir):
     assert all(row.roc_auc > 0.7 for row in results)
 
 
+def test_a_feature_set_gains_from_an_added_column_that_alone_predicts_the_label(spark):
+    identity = "string(id) AS tdid", "'M1' AS standard_model", "double(id % 7) AS t_alive_time"
+    rows = spark.range(2000).selectExpr(*identity, "string(id % 50) AS ram", "double(id % 50 % 3 = 0) AS label")
+    results = compare_feature_sets(rows, {"without": ["t_alive_time"], "with": ["t_alive_time", "ram"]}).collect()
+    assert results[0].roc_auc < 0.6 and results[1].roc_auc > 0.99
+
+
+def test_the_full_vector_is_trained_on_and_scored(spark, messy_dir):
+    rows = training.full_vector_churn_job(spark, messy_dir).collect()
+    vectors = [
+        f"""SELECT DATE '{day}', {ROW_KEY}, [{", ".join(MODEL_FEATURES)}, t_stay, f_exception]
+            FROM {usage_features_sql(day, 14)} JOIN {stay_and_exceptions_sql(day)} USING (tdid) WHERE {IS_MAIN_APP}"""
+        for day in ("2023-07-03", "2023-07-10")
+    ]
+    expected = sql_rows(" UNION ALL ".join(vectors), messy_dir)
+    assert_rows([(*row[:4], *row.features) for row in rows], [(*row[:4], *row[4]) for row in expected])
+
+    kinds = {(row.watch_day.day, row.split, row.label, row.churn_probability is not None) for row in rows}
+    learned = {(3, split, label, split == "test") for split in ("train", "test") for label in (0.0, 1.0)}
+    assert kinds == {*learned, (3, "dropped", 0.0, False), (10, "current", None, True)}
+    assert sum(row.label == 1 for row in rows) == built_counts(messy_dir, "2023-07-03")[1]
+    assert roc_area([row for row in rows if row.split == "test"]) > 0.7
+
+
+def test_the_expected_waits_maximise_the_likelihood(spark, messy_dir):
+    greatest = ", ".join(f"max({name})::DOUBLE" for name in WAIT_FEATURES)
+    sql = f"""
+        SELECT tdid, min(log_day) IS NOT NULL, coalesce(min(log_day) - DATE '2023-04-30', 70), {greatest}
+        FROM saved_features LEFT JOIN (SELECT tdid, min(log_day) AS log_day FROM daily_activity
+                                       WHERE {IS_MAIN_APP} AND log_day <= '2023-07-09' GROUP BY tdid) USING (tdid)
+        GROUP BY tdid"""
+    users, found = sorted(sql_rows(sql, messy_dir)), sorted(training.days_to_return_model(spark, messy_dir).collect())
+    assert [row[:3] for row in found] == [row[:3] for row in users]
+
+    # Newton's method, in coefficients divided by the scale and the inverse scale, in which the likelihood is concave.
+    returned, waits, *values = np.array([row[1:] for row in users], float).T
+    terms = np.column_stack([np.log(waits), -np.ones(len(users)), *-np.log1p(values)])
+    best = np.eye(terms.shape[1])[0] / 10
+    for _ in range(60):
+        hazard, of_scale = np.exp(terms @ best), np.eye(len(best))[0] * returned.sum() / best[0]
+        curvature = terms.T @ (terms * hazard[:, None]) + np.diag(of_scale / best[0])
+        best += np.linalg.solve(curvature, terms.T @ (returned - hazard) + of_scale) / 2
+    medians = np.exp((math.log(math.log(2)) - terms[:, 1:] @ best[1:]) / best[0])
+    assert [row.median_days for row in found] == pytest.approx(medians, rel=1e-3)
+
+
+def test_without_any_return_no_wait_is_expected(spark, messy_dir):
+    waits = days_to_return(saved_features(spark, messy_dir), activity(spark, messy_dir).limit(0), STORE_DAYS)
+    assert_rows(waits.drop("tdid").distinct(), [(False, 70, None)])
+
+
 def test_thinning_the_retained_rows_raises_recall(spark, messy_dir):
     results = sorted(training.sampling_ratio_comparison(spark, messy_dir).collect())
     tenth, _, whole = results

@@ -11,7 +11,7 @@ from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import DayFolders, DayTable, RawLogFolders
 from ebbtide.sources.files import Files
 from ebbtide.sources.scratch import scratch_folder, shared_folder
-from ebbtide.sources.sinks import replace_table_by_app
+from ebbtide.sources.sinks import read_one_app, replace_table_by_app
 from ebbtide.sources.tables import small_table
 from tests.builders import day, days, event, raw_table, usage, usage_table
 from tests.compare import assert_rows, data_files
@@ -40,6 +40,29 @@ class TestDayFolders:
             store.write(store.read([day(-1)]).withColumn("freq", F.raise_error("broken on purpose")))
         assert_rows(store.read([day(-1)]), rows)
 
+    def test_replacing_days_starts_no_more_jobs_than_writing_them(self, spark, root):
+        store, rows, jobs = DayFolders(spark, root), usage_table(spark, *[usage(on=on) for on in range(5)]), []
+        for attempt in ("first", "second"):
+            spark.sparkContext.setJobGroup(f"{root}/{attempt}", attempt)
+            store.write(rows)
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{root}/{attempt}")))
+        assert jobs == [1, 1]
+
+    @pytest.mark.parametrize("fails_at, survivor", [("/_pending/", "old"), ("/_replaced/", "new"), ("/2024/03/", "new")])
+    def test_a_failure_while_publishing_leaves_one_whole_version(self, spark, root, monkeypatch, fails_at, survivor):
+        def failing_move(files, source, target, move=Files.move):
+            if fails_at in target:
+                raise InterruptedError
+            move(files, source, target)
+
+        store = DayFolders(spark, root)
+        store.write(usage_table(spark, usage("old")))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Files, "move", failing_move)
+            store.write(usage_table(spark, usage("new")))
+        DayFolders(spark, root).write(usage_table(spark, usage(on=0)))
+        assert_rows(store.read([day(-1)]), usage_table(spark, usage(survivor)))
+
     def test_missing_and_half_written_days_are_named(self, spark, root):
         store = DayFolders(spark, root)
         store.write(usage_table(spark, usage(on=-1)))
@@ -168,3 +191,5 @@ def test_odd_app_keys_survive_being_written_by_app(spark, root):
     rows = small_table(spark, [("", 1), ("007", 2), ("a/b c", 3), (None, 4)], "app_key string, n int")
     replace_table_by_app(rows.withColumn("app_key", F.lit("older")), root)
     assert_rows(replace_table_by_app(rows, root), rows)
+    for row in rows.dropna().collect():
+        assert_rows(read_one_app(spark, root, rows.schema, row.app_key), [row])

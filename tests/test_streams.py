@@ -2,8 +2,10 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.operators.features import usage_features
@@ -18,7 +20,7 @@ from ebbtide.streaming.scoring import ChurnScoringStream
 from ebbtide.streaming.sessions import SessionStream
 from ebbtide.streaming.user_state import UserStateStream
 from tests.builders import APP, MINUTE, OTHER_APP, day, event, millis, raw_table, usage, usage_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, data_files
 
 
 class Feed:
@@ -49,6 +51,18 @@ class Feed:
         return job.result()
 
 
+@pytest.fixture(scope="module")
+def forest(spark) -> ChurnForest:
+    examples = [(float(silence), float(silence > 3)) for silence in range(1, 9)] * 5
+    labelled = small_table(spark, examples, "t_near_use_diff double, label double")
+    return ChurnForest.fit(labelled, ForestSettings(num_trees=3, features=("t_near_use_diff",)))
+
+
+def scores_of(spark, *users: str):
+    schema = "tdid string, run_id long, watch_day date, predicted_label string, churn_probability double"
+    return small_table(spark, [(tdid, 1, day(0), "1.0", 0.8) for tdid in users], schema)
+
+
 def test_late_events_count_on_their_true_day_through_a_stop_and_a_compaction(spark, root):
     feed = Feed(spark, root, partial(DailyUsageStream, app_keys=[APP], max_folders=2), RawLogFolders)
     for folder in range(3):
@@ -111,8 +125,7 @@ def test_alerts_are_raised_by_the_clock_closed_by_a_return_and_withdrawn_by_a_la
 
 def test_outcomes_are_found_whether_score_or_activity_comes_first(spark, root):
     feed = Feed(spark, root, partial(ScoreOutcomeStream, app_key=APP), ScoreFolders, DayFolders)
-    schema = "tdid string, run_id long, watch_day date, predicted_label string, churn_probability double"
-    scores = small_table(spark, [(tdid, 1, day(0), "1.0", 0.8) for tdid in ("early", "late", "gone")], schema)
+    scores = scores_of(spark, "early", "late", "gone")
 
     def labels_after(rows, **how) -> dict:
         return {row.tdid: (row.first_return_day, row.label) for row in feed.deliver(rows, **how).collect()}
@@ -124,10 +137,13 @@ def test_outcomes_are_found_whether_score_or_activity_comes_first(spark, root):
     assert labels_after(usage_table(spark, usage("late", on=5)), to=1) == week_over | {"late": (day(5), 0.0)}
 
 
-def test_streamed_scores_equal_those_of_one_batch(spark, root):
-    examples = [(float(silence), float(silence > 3)) for silence in range(1, 9)] * 5
-    labelled = small_table(spark, examples, "t_near_use_diff double, label double")
-    forest = ChurnForest.fit(labelled, ForestSettings(num_trees=3, features=("t_near_use_diff",)))
+def test_scoring_a_watch_day_again_replaces_its_outcomes(spark, root):
+    feed = Feed(spark, root, partial(ScoreOutcomeStream, app_key=APP), ScoreFolders, DayFolders)
+    feed.deliver(scores_of(spark, "old"))
+    assert_rows(feed.deliver(scores_of(spark, "new")).select("tdid"), [("new",)])
+
+
+def test_streamed_scores_equal_those_of_one_batch(spark, root, forest):
     feed = Feed(spark, root, partial(ChurnScoringStream, forest=forest, app_key=APP, period=8), DayFolders)
     first = [usage(tdid, on + shift) for tdid, shift in (("expires", 0), ("fades", 2)) for on in range(3)]
     second = [usage("joins", on) for on in (7, 8, 9)]
@@ -137,3 +153,46 @@ def test_streamed_scores_equal_those_of_one_batch(spark, root):
     at_once = forest.score(usage_features(usage_table(spark, *first, *second), day(10), 8)).collect()
     assert {row.tdid: row.predicted_label for row in at_once} == {"fades": "1.0", "joins": "0.0"}
     assert_rows(streamed, [(row.tdid, day(10), 1, row.churn_probability) for row in at_once])
+
+
+@pytest.mark.parametrize("job", ["users", "alerts", "outcomes", "scores"])
+def test_after_days_are_extracted_again_a_stream_equals_a_fresh_one(spark, root, forest, job):
+    new_job, *kinds = {
+        "users": (partial(UserStateStream, first_day=day(-9)), DayFolders),
+        "alerts": (partial(InactivityAlertStream, silent_days=2), DayFolders),
+        "outcomes": (partial(ScoreOutcomeStream, app_key=APP), ScoreFolders, DayFolders),
+        "scores": (partial(ChurnScoringStream, forest=forest, app_key=APP, period=8), DayFolders),
+    }[job]
+    feed = Feed(spark, root, new_job, *kinds)
+    if job == "outcomes":
+        feed.inputs[0].write(scores_of(spark, "steady", "phantom", "found"))
+    steady = [usage("steady", on) for on in (-1, 0, 3, 5)] + [usage("found", on) for on in (-2, -1)]
+    wrong = [usage("steady", 1, freq=9), *[usage("phantom", on, standard_model=m) for on in (1, 9) for m in "ABC"]]
+    before = feed.deliver(usage_table(spark, *steady, *wrong), to=-1).collect()
+
+    feed.inputs[-1].write(usage_table(spark), [day(9)])
+    right = usage("found", 1), usage("steady", 1, receive_day=day(-4))
+    after = feed.deliver(usage_table(spark, *right), to=-1, interrupted=True).collect()
+    fresh = new_job(spark, f"{root}/fresh")
+    fresh.catch_up(*[folders.stream(max_batch_days=4) for folders in feed.inputs])
+    assert_rows(after, fresh.result())
+    assert after and set(after) != set(before)
+
+
+def test_a_day_is_not_read_until_it_is_complete_and_then_counts_once(spark, root):
+    feed = Feed(spark, root, partial(UserStateStream, first_day=day(0)), DayFolders)
+    store, rows = feed.inputs[0], usage_table(spark, usage(on=1, freq=2))
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(store.path(day(1)))
+    assert feed.deliver(usage_table(spark, usage(on=0))).first().f_sum == 1
+    store.files.write_text(f"{store.path(day(1))}/_SUCCESS")
+    assert feed.run().first().f_sum == feed.deliver(rows).first().f_sum == 3
+
+
+@pytest.mark.parametrize("new_job", [partial(UserStateStream, first_day=day(0)), InactivityAlertStream])
+def test_a_batch_of_ten_users_writes_a_few_rows_for_each_however_many_are_stored(spark, root, new_job):
+    feed, written = Feed(spark, root, new_job, DayFolders), [set()]
+    for on, users in enumerate([100_000, 10]):
+        constants = {name: F.lit(value) for name, value in usage(on=on).items()}
+        feed.deliver(spark.range(users).withColumns(constants | {"tdid": F.col("id").cast("string")}))
+        written.append(set(data_files(f"{root}/job")))
+    assert 10 <= sum(pq.read_metadata(path).num_rows for path in written[-1] - written[-2]) <= 30
