@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import accumulate
 
 FEATURES = (
     "region",
@@ -33,14 +33,14 @@ _UNSHOWN = frozenset(
 # The open elements that a start tag closes, besides a paragraph.
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
-# Words in tag names, roles, classes and ids. An article inside a frame is still the article; one inside an aside is not.
+# Words in tag names, roles, classes and ids. An article inside a frame is still the article; one in an aside is not.
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising aside breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog discussion foot footer menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing signup "
-    "social sponsor sponsored subscribe".split()
+    "consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot footer gdpr legal menu "
+    "modal nav navbar navigation newsletter notice pager pagination popular popup promo recommended related replies "
+    "reply respond share sharing signup social sponsor sponsored subscribe trending".split()
 )
-_FRAME_WORDS = frozenset("alert banner form header masthead search side sidebar toolbar topbar widget".split())
+_FRAME_WORDS = frozenset("alert banner form header masthead rail search side sidebar toolbar topbar widget".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without naming its kind.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
@@ -48,9 +48,12 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile(r"<[!/?a-zA-Z]")
 
+# The share of a page's prose that an element must hold to pass for the article, with the title in it and without one.
+_SHARE_WITH_TITLE, _SHARE_WITHOUT_TITLE = 0.1, 0.5
+
 
 class Region(IntEnum):
-    """What the markup around a block says about it."""
+    """What the elements around a block say about it."""
 
     ASIDE = 0
     FRAME = 1
@@ -60,14 +63,35 @@ class Region(IntEnum):
     ARTICLE = 5
 
 
-@dataclass
+@dataclass(slots=True)
+class Element:
+    """An element with what it passes on to its content, and the numbers of its blocks from `first` to before `end`.
+
+    `block_depth` is the depth of the innermost block-level element, which may be this one.
+    """
+
+    tag: str
+    parent: "Element | None" = None
+    block_depth: int = 0
+    region: Region = Region.UNMARKED
+    is_link: bool = False
+    is_hidden: bool = False
+    first: int = 0
+    end: int = 0
+
+
+@dataclass(slots=True)
 class Block:
     text: str
     words: int
     link_density: float
-    tag: str
+    element: Element
     region: Region
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
+
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and white space collapsed, in page order."""
@@ -75,30 +99,49 @@ def text_blocks(html: str) -> list[Block]:
     # Browsers read marked sections as comments, where Python's parser can reject them.
     reader.feed(html.replace("<![", "<!_["))
     reader.finish()
-    best = max((block.region for block in reader.blocks), default=Region.UNMARKED)
-    for block in reader.blocks:
-        if Region.UNMARKED <= block.region < best:
+    blocks = reader.blocks
+    best = max((block.region for block in blocks), default=Region.ASIDE)
+    likely = _likely_article(blocks, best, " ".join(reader.title.split()))
+    for number, block in enumerate(blocks):
+        if block.region >= Region.UNMARKED and (block.region < best or number not in likely):
             block.region = Region.OUTSIDE_CONTENT
-    return reader.blocks
+        elif block.region == Region.UNMARKED and len(likely) < len(blocks):
+            block.region = Region.CONTENT
+    return blocks
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     """The `FEATURES` of each block of one page. Beyond its ends lie blocks without words."""
     shapes = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
     return [
-        (int(block.region), *own, *previous, *following, block.tag in _HEADINGS, block.tag == "p")
+        (int(block.region), *own, *previous, *following, block.is_heading, block.element.tag == "p")
         for block, previous, own, following in zip(blocks, shapes, shapes[1:], shapes[2:])
     ]
 
 
-class _Element(NamedTuple):
-    """An open element, with what it passes on to its content. `block_depth` locates the innermost block element."""
+def _likely_article(blocks: list[Block], region: Region, title: str) -> range:
+    """The blocks of the smallest element around the page's title, or its longest block, that has enough of its prose."""
+    candidates = [block for block in blocks if block.region == region]
+    if not candidates:
+        return range(0)
 
-    tag: str
-    block_depth: int
-    region: Region
-    is_link: bool
-    is_hidden: bool
+    def prose(block: Block) -> float:
+        return block.words * (1 - block.link_density) if block.region == region and not block.is_heading else 0
+
+    titles = [block for block in candidates if block.element.tag == "h1" or (block.is_heading and block.text in title)]
+    seed = max(titles, key=lambda block: (block.text in title, block.words)) if titles else max(candidates, key=prose)
+    so_far = [0, *accumulate(map(prose, blocks))]
+    enough = so_far[-1] * (_SHARE_WITH_TITLE if titles else _SHARE_WITHOUT_TITLE)
+
+    def is_article(element: Element) -> bool:
+        if region == Region.ARTICLE:
+            return element.tag == "article"
+        return element.tag != "p" and so_far[element.end] - so_far[element.first] > enough
+
+    around = seed.element
+    while around.parent and not is_article(around):
+        around = around.parent
+    return range(around.first, around.end)
 
 
 class _BlockReader(HTMLParser):
@@ -107,7 +150,8 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, Region.UNMARKED, False, False)]
+        self.title = ""
+        self._open = [Element("")]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_parts: list[str] = []
@@ -126,12 +170,14 @@ class _BlockReader(HTMLParser):
         is_hidden = tag in _UNSHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         self._open_tags[tag] += 1
         self._open.append(
-            _Element(
+            Element(
                 tag,
+                parent,
                 len(self._open) if tag in _BLOCKS else parent.block_depth,
                 _region(tag, attributes, parent.region) if tag in _BLOCKS else parent.region,
                 parent.is_link or (tag == "a" and "href" in attributes),
                 parent.is_hidden or bool(is_hidden),
+                len(self.blocks),
             )
         )
 
@@ -143,11 +189,14 @@ class _BlockReader(HTMLParser):
             while closed != tag:
                 if self._open[-1].tag in _BLOCKS:
                     self._end_block()
+                self._open[-1].end = len(self.blocks)
                 closed = self._open.pop().tag
                 self._open_tags[closed] -= 1
 
     def handle_data(self, data):
-        if not self._open[-1].is_hidden:
+        if self._open[-1].tag == "title":
+            self.title = self.title or data
+        elif not self._open[-1].is_hidden:
             self._parts.append(data)
             if self._open[-1].is_link:
                 self._link_parts.append(data)
@@ -157,6 +206,8 @@ class _BlockReader(HTMLParser):
         if not _UNFINISHED_MARKUP.match(self.rawdata):
             self.close()
         self._end_block()
+        for element in self._open:
+            element.end = len(self.blocks)
 
     def _end_block(self) -> None:
         if not self._parts:
@@ -164,7 +215,7 @@ class _BlockReader(HTMLParser):
         if words := "".join(self._parts).split():
             linked = min(len(" ".join(self._link_parts).split()) / len(words), 1.0)
             element = self._open[self._open[-1].block_depth]
-            self.blocks.append(Block(" ".join(words), len(words), linked, element.tag, element.region))
+            self.blocks.append(Block(" ".join(words), len(words), linked, element, element.region))
         self._parts, self._link_parts = [], []
 
 
@@ -180,7 +231,8 @@ def _region(tag: str, attributes: dict[str, str | None], around: Region) -> Regi
     if around == Region.ASIDE or names & _ASIDE_WORDS:
         return Region.ASIDE
     if tag == "article":
-        return Region.ARTICLE
+        # One article inside another is a comment on it.
+        return Region.ASIDE if around == Region.ARTICLE else Region.ARTICLE
     # The header of an article holds its title.
     if names & _FRAME_WORDS and not (around == Region.ARTICLE and "header" in names):
         return Region.FRAME

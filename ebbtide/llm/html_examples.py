@@ -1,80 +1,76 @@
 """The small labelled table from which the default block classifier is trained.
 
-The pages are made up. Three articles are each set into layouts that range from semantic markup to none at all, and the
-blocks of the article itself are the ones labelled as content.
+The pages are made up. Articles of varied shape are set into layouts that range from semantic markup to none at all, and
+the blocks of the article itself are the ones labelled as content. The classifier only counts words, so a text is
+written as its least and greatest length: {2-6} stands for two to six words.
 """
 
+import random
+import re
 from collections.abc import Iterator
 
-_LONG = (
-    "The harbour board met on Tuesday to discuss the new sea wall, which has stood half finished since the storms of "
-    "last winter, and after three hours of argument its members agreed to ask the county for more money and to close "
-    "the northern pier until the work is done."
-)
-_MEDIUM = "Fishermen say that the delay has already cost them two seasons, and few expect the promised date to hold."
-_LINKED = 'The <a href="/report">report of the engineers</a> blames soft ground under the oldest part of the wall.'
+_ARTICLES_PER_LAYOUT = 32
 
-_ARTICLES = (
-    f"<h1>Sea wall delayed again</h1><p>{_LONG}</p><p>{_MEDIUM}</p><p>Nobody objected.</p><p>{_LINKED}</p>"
-    f"<h2>What comes next</h2><p>{_LONG} {_MEDIUM}</p><p>Work resumes in May.</p>",
-    f"<h1>How a harbour town learned to live with the tide and what it cost</h1><p>It began with rain.</p><p>{_LONG}</p>"
-    f"<ul><li>Sand and gravel</li><li>Forty steel piles from the old bridge</li></ul><p>{_MEDIUM}</p>"
-    f"<blockquote>We were told that it would take one summer, and we believed it.</blockquote><p>{_LINKED}</p>",
-    f'<h1>Tides</h1><div>{_LONG} {_LONG}</div><h2>Sources</h2><p>See <a href="/tables">the tide tables</a> for all '
-    f"dates.</p><pre>high 06:12 low 12:31</pre><p>Yes.</p><p>{_MEDIUM} {_MEDIUM}</p>",
+_TITLE = "<h1>{1-14}</h1>"
+_LEAD = "<p>{8-120}</p>"
+_ARTICLE_BLOCKS = (
+    *["<p>{1-6}</p>", "<p>{7-40}</p>", "<p>{40-150}</p>"] * 3,
+    "<p>{2-40} <a href=/>{1-2}</a></p>",
+    "<h2>{1-6}</h2><p>{7-80}</p>",
+    "<ul><li>{1-12}<li>{1-12}</ul>",
+    "<blockquote>{8-40}</blockquote>",
+    "<div>{15-90}</div>",
+    "<div>{8-40} <a href=/>{1-4}</a></div>",
 )
 
-_MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">Local news</a></li><li><a href="/c">Contact</a></li></ul>'
-_LINK_ROW = '<a href="/">Home</a> | <a href="/a">About us</a> | <a href="/p">Privacy</a>'
-_TEASERS = (
-    '<h3>More stories</h3><ul><li><a href="/1">Ferry timetable changes for the winter months</a></li>'
-    '<li><a href="/2">Lighthouse keeper retires after forty years</a> (video)</li></ul>'
-)
-_NOTICE = (
-    "This site uses cookies to remember your settings and to measure how it is used. By staying on this page you agree "
-    "to our use of cookies as set out in the privacy policy."
-)
-_ADVERT = "Boots for every weather, now at half price."
-_COMMENT = (
-    "I have lived by that pier for thirty years and I have heard the same promise from every board since the day I "
-    "arrived, so forgive me if I keep my sandbags where they are for one more winter."
-)
-_LEGAL = "© Example Gazette. All rights reserved."
+_MENU = "<ul><li><a href=/>{1-3}</a><li><a href=/>{1-3}</a></ul>"
+_LINKS = "<ul><li><a href=/>{2-12}</a><li><a href=/>{4-12}</a> {0-1}</ul>"
+_LINK_ROW = "<div><a href=/>{1-3}</a> | <a href=/>{1-3}</a> | <a href=/>{1-3}</a></div>"
+_TEASERS = "<h3>{1-3}</h3>" + _LINKS
+
+# What may stand between the blocks of an article without belonging to it.
+_INTERRUPTIONS = (*[""] * 8, _MENU, _LINKS, _LINK_ROW, "<aside>" + _TEASERS + "</aside>", "<p class=ad>{3-30}</p>")
 
 # What stands before and after the article.
 _LAYOUTS = (
     (
-        f'<header><h1>Example Gazette</h1><p>News from the coast</p></header><nav>{_MENU}</nav><div class="ad">{_ADVERT}'
-        "</div><main><article>",
-        f'<div class="share">{_LINK_ROW}</div><aside><p>{_NOTICE}</p></aside><form><p>Get our weekly letter</p></form>'
-        f'</article><section id="comments"><h2>2 comments</h2><article><p>{_COMMENT}</p></article><p>Well said.</p>'
-        f"</section></main><aside>{_TEASERS}</aside><footer><p>{_LEGAL}</p></footer>",
+        "<header><h1>{1-3}</h1><p>{2-8}</p></header><nav>" + _MENU + "</nav><div class=ad>{3-20}</div><main><article>",
+        "<aside><p>{5-60}</p></aside><form><p>{3-20}</p></form></article><section id=comments><h2>{1-3}</h2>"
+        "<article><p>{2-90}</p></article></section></main><aside>" + _TEASERS + "</aside><footer>{3-30}</footer>",
     ),
     (
-        f"<div><p>{_NOTICE}</p></div><div>{_MENU}</div><div>{_ADVERT}</div><article>",
-        f"</article><div><h2>Readers write</h2><p>{_COMMENT}</p><p>{_COMMENT} {_COMMENT}</p></div><p>{_LEGAL}</p>",
+        "<div><p>{10-40}</p></div>" + _MENU + "<div>{3-20}</div><article>",
+        "</article><div><h2>{1-3}</h2><p>{2-90}</p><p>{2-90}</p></div><p>{3-12}</p>",
     ),
     (
-        f'<div id="masthead"><h2>Example Gazette</h2></div><div class="cookie-bar"><p>{_NOTICE}</p></div>'
-        f'<div class="menu">{_MENU}</div><div id="content"><div>{_LINK_ROW}</div>',
-        f'<div>{_LINK_ROW}</div>{_TEASERS}</div><div class="sidebar"><p>{_NOTICE}</p>{_TEASERS}</div>'
-        f'<div class="comment"><p>{_COMMENT}</p></div><div>{_ADVERT}</div><div id="footer">{_LEGAL}</div>',
-    ),
-    (
-        f"<div>Example Gazette</div>{_MENU}<div>{_ADVERT}</div><div>",
-        f"</div><div>{_TEASERS}</div><div>{_LINK_ROW}</div><div>{_LEGAL}</div>",
-    ),
-    (
-        f"<table><tr><td>{_ADVERT}</td></tr><tr><td>{_LINK_ROW}</td></tr><tr><td>",
-        f"</td><td>{_MENU}</td></tr><tr><td>Page last changed on Monday</td></tr></table><p>{_LINK_ROW}</p>"
-        f"<center>{_LEGAL}</center>",
+        "<div id=masthead>{1-3}</div><div class=cookie-bar><p>{10-40}</p></div><div id=content>" + _LINK_ROW,
+        _LINK_ROW + "</div><div class=sidebar><p>{5-60}</p></div><div class=comment>{2-90}</div><div>{3-20}</div>",
     ),
+    ("<div>{1-3}</div>" + _MENU + "<div>{3-20}</div><div>", "</div><div>" + _TEASERS + "</div><div>{3-30}</div>"),
+    ("<table><tr><td>{3-9}<tr><td>" + _MENU + "<td>", "<td>" + _LINKS + "<tr><td>{3-9}</table><center>{3-9}</center>"),
+    ("<div><p>{10-40}</p></div><div><div>", "</div><div><h3>{1-3}</h3><div><b>{1-2}</b><p>{2-60}</p></div></div></div>"),
+    (_MENU + "<div>", "</div>" + _MENU),
+    ("{1-4}" + _MENU + "<div>{2-8}</div>", _TEASERS + _LINK_ROW + "{2-12}"),
+    ("<div>{2-8}</div>" + _LINK_ROW, "<hr>" + _LINK_ROW + "<p>{2-12}</p>"),
+    (_MENU, _MENU + "<div>{1-9}</div>"),
+    ("<article>", "</article>"),
+    ("<nav>" + _MENU + "</nav><div class=ad>{3-20}</div><article>", ""),
+    (_LINK_ROW + "<main>", "</main>"),
     ("", ""),
 )
 
 
 def example_pages() -> Iterator[tuple[str, str]]:
     """Pairs of a whole page and the part of its markup that is the main content."""
-    for before, after in _LAYOUTS:
-        for article in _ARTICLES:
-            yield f"<html><body>{before}{article}{after}</body></html>", article
+    rng = random.Random(0)
+
+    def filled(markup: str, word: str) -> str:
+        return re.sub(r"\{(\d+)-(\d+)}", lambda text: f" {word}" * rng.randint(*map(int, text.groups())), markup)
+
+    for before, after in _LAYOUTS * _ARTICLES_PER_LAYOUT:
+        title = [_TITLE] if rng.random() < 0.8 else []
+        body = rng.choices(_ARTICLE_BLOCKS, k=rng.randrange(7))
+        body.insert(rng.randint(0, len(body)), _LEAD)
+        article = [filled(block, "story") for block in title + body]
+        interrupted = "".join(rng.choice(_INTERRUPTIONS) + block for block in article)
+        yield filled(f"<html><body>{before}{interrupted}{after}</body></html>", "other"), "".join(article)

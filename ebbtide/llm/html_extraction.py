@@ -2,7 +2,7 @@
 
 The features are the word counts and link densities of a block and its two neighbours (Kohlschütter et al., "Boilerplate
 Detection using Shallow Text Features", 2010). They cannot tell a reader's comment from the article, so the tree also
-sees what the enclosing markup says. Spark ML trains it; extracting is then one pass that shuffles nothing.
+sees what the enclosing elements say. Spark ML trains it; extracting is then one pass that shuffles nothing.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -50,7 +50,7 @@ class BlockTree:
         return " ".join(block.text for block, row in zip(blocks, block_features(blocks)) if self.accepts(row))
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 7, min_leaf_blocks: int = 2) -> BlockTree:
+def train_block_tree(labelled: DataFrame, max_depth: int = 9, min_leaf_blocks: int = 2) -> BlockTree:
     """Train on a table like that of `labelled_blocks`. Rows with a null are skipped; having none left is an error."""
     require_columns(labelled, [*FEATURES, "is_content"], "the labelled blocks")
     rows = labelled.select(*FEATURES, F.col("is_content").cast("double").alias("label")).dropna()
