@@ -14,7 +14,6 @@ from ebbtide.llm.license_templates import NOTICES
 from ebbtide.operators.joins import join_skewed
 from ebbtide.sources.schemas import require_columns
 from ebbtide.sources.scratch import scratch_table
-from ebbtide.sources.tables import small_table
 
 # The SPDX term for terms that exist but were not identified.
 UNRECOGNISED = "NOASSERTION"
@@ -46,7 +45,8 @@ def scan_licenses(
     """
     require_columns(files, ["doc_id", "path", "text"], "the files")
     if templates is None:
-        templates = small_table(files.sparkSession, NOTICES, "license string, text string")
+        notices = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in NOTICES])
+        templates = files.sparkSession.range(1, numPartitions=1).select(F.inline(notices))
     postings = scratch_table(_postings(templates), "license-postings")
     if postings.count() > max_postings:
         raise ValueError(f"the templates have more than {max_postings} terms, too many to broadcast")
