@@ -20,8 +20,9 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 SYMBOLS = "#*$%&|<>"
 
-# Nats per n-gram. At 0 both multinomials explain a text equally well; the margin spares short texts with rare words.
-DEFAULT_THRESHOLD = -0.1
+# Nats per n-gram. At 0 both multinomials explain a text equally well; the margin spares short texts with rare words,
+# and languages of which few documents are trusted.
+DEFAULT_THRESHOLD = -0.25
 
 # Punctuation makes tokens of its own, so that it counts the same whichever word it clings to.
 _TOKEN = r"\p{javaLetterOrDigit}+|\p{Punct}+|\S"

@@ -13,6 +13,7 @@ from ebbtide.sources.scratch import scratch_table
 from ebbtide.sources.tables import read_table, small_table
 from tests.compare import assert_rows
 from tests.llm.corpus import with_clashing_columns
+from tests.llm.test_quality import base_figures
 from tests.llm.test_simhash import fingerprint
 from tests.llm.test_substring_dedup import removed_by_brute_force
 
@@ -59,7 +60,7 @@ def test_every_page_gives_its_article(spark, data_dir):
 
 
 def test_each_stage_of_the_pipeline_takes_effect_and_copes_with_odd_rows(spark, data_dir, docs):
-    sound = [row.text for row in docs.values() if not set("*|!") & set(row.text)]
+    sound = [row.text for row in docs.values() if not set("*|!") & set(row.text) and base_figures(row.text)[-1]]
     words = " ".join(sound).split()[::-1]
     fresh = [" ".join(words[start::7][:400]) for start in range(3)]
     item = read_table(spark, data_dir, "benchmark").first().text.replace("\n", " ")
