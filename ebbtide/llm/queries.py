@@ -15,14 +15,17 @@ from ebbtide.llm.quality import LikelihoodRatio, judge_quality
 from ebbtide.llm.simhash import near_duplicate_groups
 from ebbtide.llm.substring_dedup import remove_repeated_substrings
 from ebbtide.llm.token_counts import count_tokens, tokenizer_path
+from ebbtide.session import estimated_bytes
 from ebbtide.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return _for_all_cores(read_table(spark, data_dir, "documents"))
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +89,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = _for_all_cores(read_table(spark, data_dir, "pages")).select("page_id", "url", "html")
     return extract_main_text(pages, train_block_tree(labelled_blocks(spark))).drop("html")
+
+
+def _for_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a table that may be a single Parquet row group, whose texts one task would otherwise work through."""
+    if estimated_bytes(table) > _ROW_GROUP_BYTES or len(table.inputFiles()) > 1:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, table.columns[0])
