@@ -120,7 +120,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
 
 
 def _likely_article(blocks: list[Block], region: Region, title: str) -> range:
-    """The blocks of the smallest element around the page's title, or its longest block, that has enough of its prose."""
+    """The blocks of the smallest element around the title, or else the longest block, that has enough of the prose."""
     candidates = [block for block in blocks if block.region == region]
     if not candidates:
         return range(0)

@@ -24,12 +24,20 @@ _ARTICLE_BLOCKS = (
 )
 
 _MENU = "<ul><li><a href=/>{1-3}</a><li><a href=/>{1-3}</a></ul>"
-_LINKS = "<ul><li><a href=/>{2-12}</a><li><a href=/>{4-12}</a> {0-1}</ul>"
+_LINKS = "<ul><li><a href=/>{2-12}</a><li><a href=/>{4-24}</a> {0-1}</ul>"
 _LINK_ROW = "<div><a href=/>{1-3}</a> | <a href=/>{1-3}</a> | <a href=/>{1-3}</a></div>"
 _TEASERS = "<h3>{1-3}</h3>" + _LINKS
 
 # What may stand between the blocks of an article without belonging to it.
-_INTERRUPTIONS = (*[""] * 8, _MENU, _LINKS, _LINK_ROW, "<aside>" + _TEASERS + "</aside>", "<p class=ad>{3-30}</p>")
+_INTERRUPTIONS = (
+    *[""] * 10,
+    _MENU,
+    _LINKS,
+    _LINK_ROW,
+    "<p>{0-1} <a href=/>{3-12}</a></p>",
+    "<aside>" + _TEASERS + "</aside>",
+    "<p class=ad>{3-30}</p>",
+)
 
 # What stands before and after the article.
 _LAYOUTS = (
@@ -48,7 +56,7 @@ _LAYOUTS = (
     ),
     ("<div>{1-3}</div>" + _MENU + "<div>{3-20}</div><div>", "</div><div>" + _TEASERS + "</div><div>{3-30}</div>"),
     ("<table><tr><td>{3-9}<tr><td>" + _MENU + "<td>", "<td>" + _LINKS + "<tr><td>{3-9}</table><center>{3-9}</center>"),
-    ("<div><p>{10-40}</p></div><div><div>", "</div><div><h3>{1-3}</h3><div><b>{1-2}</b><p>{2-60}</p></div></div></div>"),
+    ("<div><p>{10-40}</p></div><div><div>", "</div><div><h3>{1-3}</h3><div>{1-2}<p>{2-60}</p></div></div></div>"),
     (_MENU + "<div>", "</div>" + _MENU),
     ("{1-4}" + _MENU + "<div>{2-8}</div>", _TEASERS + _LINK_ROW + "{2-12}"),
     ("<div>{2-8}</div>" + _LINK_ROW, "<hr>" + _LINK_ROW + "<p>{2-12}</p>"),

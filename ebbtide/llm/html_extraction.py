@@ -50,7 +50,7 @@ class BlockTree:
         return " ".join(block.text for block, row in zip(blocks, block_features(blocks)) if self.accepts(row))
 
 
-def train_block_tree(labelled: DataFrame, max_depth: int = 9, min_leaf_blocks: int = 2) -> BlockTree:
+def train_block_tree(labelled: DataFrame, max_depth: int = 9, min_leaf_blocks: int = 8) -> BlockTree:
     """Train on a table like that of `labelled_blocks`. Rows with a null are skipped; having none left is an error."""
     require_columns(labelled, [*FEATURES, "is_content"], "the labelled blocks")
     rows = labelled.select(*FEATURES, F.col("is_content").cast("double").alias("label")).dropna()
