@@ -104,7 +104,7 @@ def judge_quality(docs: DataFrame, model: LikelihoodRatio, threshold: float = DE
     require_columns(docs, ["doc_id", "text"], "the documents")
     text = text_or_empty()
     figures = F.struct(_base_counts(text).alias("counts"), model.score(text).alias("log_ratio"))
-    failed = _base_failed(F.col("figures.counts"))
+    failed = _base_failed(F.col("figures.counts.n_words"), F.col("figures.counts.n_repeat_words"))
     return docs.select("doc_id", once(figures).alias("figures")).select(
         "doc_id",
         "figures.counts.*",
@@ -118,7 +118,8 @@ def keep_good_documents(docs: DataFrame, model: LikelihoodRatio, threshold: floa
     """The rows that `judge_quality` keeps, with all their columns."""
     require_columns(docs, ["text"], "the documents")
     text = text_or_empty()
-    return docs.where(~given(_base_counts(text), _base_failed) & (model.score(text) >= threshold))
+    failed = given(matches(text, WORD), lambda words: _base_failed(F.size(words).cast("long"), _repeated_words(words)))
+    return docs.where(~failed & (model.score(text) >= threshold))
 
 
 def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
@@ -127,9 +128,8 @@ def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
     return [token.bitwiseAND(buckets - 1), bigram.bitwiseAND(buckets - 1)]
 
 
-def _base_failed(counts: Column) -> Column:
-    too_repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"]
-    return (counts["n_words"] < MIN_WORDS) | too_repetitive
+def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
 def _base_counts(text: Column) -> Column:
