@@ -102,7 +102,7 @@ class LanguageModel:
 def parsing_table(reference: bytes) -> tuple[bytes, np.ndarray]:
     """The suffix automaton of the reference, completed so that a byte which ends a phrase begins the next.
 
-    `alphabet` translates bytes to columns, with 0 for those that the reference lacks. An entry is the flat offset of the
+    `alphabet` translates bytes to columns, with 0 for those that the reference lacks. An entry is the offset of the
     next row. The first rows, one per column, are entered only by the first byte of a phrase; parsing starts in row 0.
     """
     present = sorted(set(reference))
@@ -177,7 +177,7 @@ def _spaced() -> Column:
 
 
 def _letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case words with one space after each. ASCII digits and signs separate words. Texts must end with a space."""
+    """Lower-case words with one space after each. ASCII digits and signs separate words. Texts must end in a space."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = np.frombuffer(data.tobytes().translate(_ASCII_SIGNS_TO_SPACE), np.uint8)
     keep = data != 32
@@ -186,7 +186,7 @@ def _letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _reference(texts: pa.ChunkedArray, size: int) -> bytes:
-    """Equal shares from the middle of each text, away from headers and footers. What short texts leave goes to others."""
+    """Equal shares from the middle of each text, away from headers and footers. Short texts leave more to others."""
     data, offsets = _letters(texts)
     lengths = np.diff(offsets)
     reference = bytearray()

@@ -3,7 +3,7 @@
 Passages and templates are sparse TF-IDF vectors, with the square root of a term's count times its inverse frequency
 among the templates. A term that no template has weighs most. So a passage's squared cosine with any template is at most
 the share of its words that templates know, and passages in which that share is too low are dropped where they are read,
-without losing a match. The rest meet the templates' broadcast postings. Only ids and paths take part in the inheritance.
+without losing a match. The rest meet the templates' broadcast postings. No text takes part in the inheritance.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,22 +31,23 @@ def scan_licenses(
     threshold: float = DEFAULT_THRESHOLD,
     max_postings: int = 1_000_000,
 ) -> DataFrame:
-    """Per row of `files` (`doc_id`, `path`, `text`): `doc_id`, `path`, `license`, `similarity`, `origin`, `license_path`.
+    """Per row of `files` (`doc_id`, `path`, `text`): id, path, `license`, `similarity`, `origin` and `license_path`.
 
     Every line and paragraph of a text is compared with the `templates` (`license`, `text`; by default common notices),
     wherever it stands, and a licence file also as a whole. Of the matches that reach the threshold, the one with the
     most shared weight wins, so a full notice beats its own line "All rights reserved". Ties go to the first name.
 
     `origin` is `own` for a file with a match, `inherited` for one below a licence file, named in `license_path`, and
-    `none` otherwise. A licence file that matches nothing gives `UNRECOGNISED`, and hides those further up. Of several in
-    a directory, recognised ones come first, then the first path. Paths are separated by slashes; empty steps are
-    ignored. A null text counts as empty, and a null path inherits nothing. Repeated rows and null ids are each
-    returned, other columns are ignored, and no rows give no rows. Templates with over `max_postings` terms are an error.
+    `none` otherwise. A licence file that matches nothing gives `UNRECOGNISED`, and hides those further up. Of several
+    in a directory, recognised ones come first, then the first path. Slashes divide a path; empty steps are ignored.
+
+    A null text counts as empty, and a null path inherits nothing. Repeated rows and null ids are each returned, other
+    columns are ignored, and no rows give no rows. Templates with over `max_postings` terms are an error.
     """
     require_columns(files, ["doc_id", "path", "text"], "the files")
     if templates is None:
-        notices = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in NOTICES])
-        templates = files.sparkSession.range(1, numPartitions=1).select(F.inline(notices))
+        notices = [F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in NOTICES]
+        templates = files.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*notices)))
     postings = scratch_table(_postings(templates), "license-postings")
     if postings.count() > max_postings:
         raise ValueError(f"the templates have more than {max_postings} terms, too many to broadcast")
@@ -89,7 +90,7 @@ def _postings(templates: DataFrame) -> DataFrame:
     weighted = counts.withColumn("idf", 1 + F.ln((1 + count) / (1 + F.count("*").over(Window.partitionBy("term")))))
     squared = F.col("count") * F.col("idf") ** 2
     weight = F.sqrt(squared / F.sum(squared).over(Window.partitionBy("template")))
-    return weighted.select("template", "term", "idf", weight.alias("weight"), (1 + F.ln(F.lit(1 + count))).alias("top_idf"))
+    return weighted.withColumns({"weight": weight, "top_idf": 1 + F.ln(F.lit(1 + count))}).drop("count")
 
 
 def _candidate_passages(text: Column, is_license_file: Column, vocabulary: list[str], threshold: float) -> Column:
@@ -126,7 +127,8 @@ def _best_matches(listed: DataFrame, postings: DataFrame, threshold: float) -> D
     # Rounding keeps the order in which doubles were added from breaking a tie.
     similarity = F.round(F.col("shared") / F.col("norm"), 9)
     match = F.struct(-F.round("shared", 9), "template.license", similarity.alias("similarity"))
-    best = products.join(norms, "passage").where(similarity >= threshold).groupBy("passage").agg(F.min(match).alias("match"))
+    passing = products.join(norms, "passage").where(similarity >= threshold)
+    best = passing.groupBy("passage").agg(F.min(match).alias("match"))
     per_content = join_skewed(uses.drop("vector"), best, ["passage"], "inner").groupBy("content")
     return per_content.agg(F.min("match").alias("match")).select("content", "match.license", "match.similarity")
 
@@ -140,7 +142,7 @@ def _directory(path: Column) -> Column:
 def _nearest_license_files(own: DataFrame) -> DataFrame:
     """Per `directory`, the `nearest` licence file in or above it. Ancestors are listed per directory, not per file."""
     choice = F.struct(F.col("similarity").isNull().alias("is_unrecognised"), "path", "license", "similarity")
-    declared = own.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min(choice).alias("file"))
+    declared = own.where("is_license_file").groupBy("directory").agg(F.min(choice)).toDF("ancestor", "file")
     ancestors = (
         own.select("directory")
         .dropna()

@@ -49,7 +49,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when strings of 50 bytes from earlier documents are removed, and a digest of the rest."""
+    """What each document loses to strings of 50 bytes that earlier documents hold, and a digest of the rest."""
     return remove_repeated_substrings(documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm.batches import binary_array, changes, counting, eight_bytes, flat_bytes, keep_bytes, runs
 from ebbtide.llm.columns import text_or_empty
+from ebbtide.llm.parcels import ADDRESS, pack, unpack
 from ebbtide.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from ebbtide.sources.schemas import require_columns
 
-# Records travel in parcels: one row of arrays for each sender and receiver.
-_ANCHORS = "to long, sender long, anchor array<int>, documents array<int>"
-_SHARED = "to long, sender long, anchor array<int>, hot array<boolean>"
-_SPANS = "to long, sender long, start array<int>, length array<int>"
+_ANCHORS = f"{ADDRESS}, anchor array<int>, documents array<int>"
+_SHARED = f"{ADDRESS}, anchor array<int>, hot array<boolean>"
+_SPANS = f"{ADDRESS}, start array<int>, length array<int>"
 _FRAGMENTS = f"{_SPANS}, doc_id array<long>, settled array<boolean>, compressed_bytes binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, span_starts array<long>, span_ends array<long>, kept_bytes binary"
 
@@ -122,35 +122,34 @@ class _Steps:
         keys = keys[changes(keys) | changes(shard.row_at(starts)[by_key])]
         firsts, documents = runs(keys)
         keys = keys[firsts]
-        return _pack(keys >> 32, shard.number, anchor=keys.astype(np.int32), documents=documents.astype(np.int32))
+        return pack(keys >> 32, shard.number, anchor=keys.astype(np.int32), documents=documents.astype(np.int32))
 
     def find_shared(self, parcels: pa.Table) -> pa.Table:
         """Tell each sender which of its anchors several documents have, and which of those are hot."""
-        senders, received = _unpack(parcels)
-        anchors = received["anchor"].to_numpy()
+        senders, anchors, documents = unpack(parcels)
         _, which = np.unique(anchors, return_inverse=True)
-        documents = np.bincount(which, received["documents"].to_numpy())[which]
+        documents = np.bincount(which, documents)[which]
         shared = documents > 1
         hot = documents[shared] >= self.hot_documents
-        return _pack(senders[shared], parcels["to"][0].as_py(), anchor=anchors[shared], hot=hot)
+        return pack(senders[shared], parcels["to"][0].as_py(), anchor=anchors[shared], hot=hot)
 
     def send_fragments(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """The fragments of shared anchors. Those that the shard itself shows to be copies travel as `settled`."""
         shard = _Shard(rows)
         starts, ends, keys = self._fragments(shard)
-        buckets, received = _unpack(parcels)
-        shared = (buckets << 32) | received["anchor"].to_numpy().view(np.uint32)
+        buckets, anchors, hot_anchors = unpack(parcels)
+        shared = (buckets << 32) | anchors.view(np.uint32)
         chosen = np.flatnonzero(_among(keys, shared))
         copied = _copies_of_earlier(shard, starts[chosen], ends[chosen])
         settled, chosen = chosen[copied], chosen[~copied]
-        is_hot = _among(keys[chosen], shared[received["hot"].to_numpy()])
+        is_hot = _among(keys[chosen], shared[hot_anchors])
         hot, cool = chosen[is_hot], chosen[~is_hot]
 
         counts = ends[hot] - starts[hot] - (self.window - 1)
         singles = np.repeat(starts[hot], counts) + counting(counts)
         copied = _copies_of_earlier(shard, singles, singles + self.window)
-        gone = shard.merged(np.r_[starts[settled], singles[copied]], np.r_[ends[settled], singles[copied] + self.window])
-        singles = singles[~copied]
+        copies, singles = singles[copied], singles[~copied]
+        gone = shard.merged(np.r_[starts[settled], copies], np.r_[ends[settled], copies + self.window])
         single_keys = self._keys(eight_bytes(shard.data), singles, self.window)
 
         starts, ends = np.r_[starts[cool], singles, gone[0]], np.r_[ends[cool], singles + self.window, gone[1]]
@@ -159,14 +158,13 @@ class _Steps:
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """The spans of a bucket's fragments whose windows also occur in an earlier document."""
-        senders, received = _unpack(parcels)
-        starts, lengths, ids, settled = (field.to_numpy() for field in received.values())
+        senders, starts, lengths, ids, settled = unpack(parcels)
         data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels["compressed_bytes"].to_pylist()))
         fragments = binary_array(np.frombuffer(data, np.uint8), np.append(0, np.cumsum(lengths * ~settled)))
         whole = settled | (_earliest_of_equal(fragments, ids) < ids)
         rest, whole = np.flatnonzero(~whole), np.flatnonzero(whole)
         which, offsets, widths = _repeated_stretches(fragments.take(rest), ids[rest], self.window)
-        return _pack(
+        return pack(
             senders[np.r_[whole, rest[which]]],
             parcels["to"][0].as_py(),
             start=np.r_[starts[whole], starts[rest[which]] + offsets].astype(np.int32),
@@ -193,7 +191,7 @@ class _Steps:
         return starts, np.minimum(following + (self.window - 1), text_ends), keys
 
     def _keys(self, words: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
-        """Hash `length` bytes at each position into a bucket (high half) and 32 more bits. A collision only adds work."""
+        """Hash `length` bytes at each position into a bucket (high half) and 32 bits. Collisions only add work."""
         mixed = np.zeros(len(positions), np.uint64)
         for offset in [*range(0, length - 8, 8), length - 8]:
             mixed = (mixed ^ words[positions + offset]) * _MULTIPLIER
@@ -225,7 +223,7 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def _earliest_of_equal(fragments: pa.Array, ids: np.ndarray) -> np.ndarray:
     """For each fragment, the smallest id among those with the same bytes."""
-    which = fragments.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    which = fragments.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(which), _LAST_ID)
     np.minimum.at(earliest, which, ids)
     return earliest[which]
@@ -257,9 +255,8 @@ def _repeated_stretches(fragments: pa.Array, ids: np.ndarray, window: int) -> tu
 
 def _cut_spans(rows: pa.Table, parcels: pa.Table) -> pa.Table:
     shard = _Shard(rows)
-    _, received = _unpack(parcels)
-    starts = received["start"].to_numpy().astype(np.int64)
-    starts, ends = shard.merged(starts, starts + received["length"].to_numpy())
+    _, starts, lengths = unpack(parcels)
+    starts, ends = shard.merged(starts, starts + lengths)
 
     borders = np.column_stack([starts, ends]).ravel()
     keep = np.repeat(np.arange(len(borders) + 1) % 2 == 0, np.diff(borders, prepend=0, append=len(shard.data)))
@@ -278,30 +275,15 @@ def _cut_spans(rows: pa.Table, parcels: pa.Table) -> pa.Table:
     )
 
 
-def _pack(receivers: np.ndarray, sender: int, **fields: np.ndarray | pa.Array) -> pa.Table:
-    order = np.argsort(receivers, kind="stable")
-    firsts, _ = runs(receivers[order])
-    bounds = np.append(firsts, len(order)).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(bounds, pc.take(values, order)) for name, values in fields.items()}
-    return pa.table({"to": receivers[order[firsts]], "sender": np.full(len(firsts), sender, np.int64), **lists})
-
-
 def _fragment_parcels(
     shard: _Shard, buckets: np.ndarray, starts: np.ndarray, ends: np.ndarray, settled: np.ndarray
 ) -> pa.Table:
-    """Fragments overlap, so their bytes are the bulk of the traffic. Entropy coding halves what the shuffle makes of them."""
+    """Fragments overlap, so their bytes are the bulk of the traffic, and get a stronger codec than the shuffle's."""
     spans = {"start": starts.astype(np.int32), "length": (ends - starts).astype(np.int32)}
-    parcels = _pack(buckets, shard.number, **spans, doc_id=shard.ids[shard.row_at(starts)], settled=settled)
+    parcels = pack(buckets, shard.number, **spans, doc_id=shard.ids[shard.row_at(starts)], settled=settled)
     order = np.argsort(buckets, kind="stable")
     data, offsets = flat_bytes(shard.slices(starts[order], np.where(settled, starts, ends)[order]))
     bounds = np.append(offsets[runs(buckets[order])[0]], len(data))
     compress = zstandard.ZstdCompressor(level=1).compress
     blobs = [compress(data[begin:end].tobytes()) for begin, end in pairwise(bounds)]
     return parcels.append_column("compressed_bytes", pa.array(blobs, pa.binary()))
-
-
-def _unpack(parcels: pa.Table) -> tuple[np.ndarray, dict[str, pa.ChunkedArray]]:
-    """The sender of each record, and the records' fields."""
-    names = [field.name for field in parcels.schema if pa.types.is_list(field.type)]
-    senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels[names[0]]).to_numpy())
-    return senders, {name: pc.list_flatten(parcels[name]) for name in names}

@@ -71,7 +71,8 @@ def count_tokens(
         # A worker keeps a broadcast value from task to task, and with it the counter and its cache.
         state = shared.value
         if "counter" not in state:
-            state["counter"] = TwoTierCounter(Encoder(*state["definition"]), LengthTable(*state["table"]), cache_entries)
+            tiers = Encoder(*state["definition"]), LengthTable(*state["table"])
+            state["counter"] = TwoTierCounter(*tiers, cache_entries)
         for batch in slices_of_text(batches, _SLICE_BYTES):
             data, offsets = flat_bytes(batch["text"])
             n_tokens = state["counter"].count(data, offsets)

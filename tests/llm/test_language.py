@@ -35,7 +35,8 @@ def phrases_by_searching(text: bytes, reference: bytes) -> int:
 def training(spark):
     rng = random.Random(1)
     rows = [(language, prose(rng, 80, language)) for language in SYLLABLES for _ in range(12)]
-    return labelled(spark, [*rows, *[rows[0]] * 50, (None, "no label"), ("north", None), ("digits", "123"), ("tiny", "z")])
+    odd = [(None, "no label"), ("north", None), ("digits", "123"), ("tiny", "z")]
+    return labelled(spark, [*rows, *[rows[0]] * 50, *odd])
 
 
 @pytest.fixture(scope="module")

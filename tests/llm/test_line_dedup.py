@@ -46,7 +46,7 @@ def rows() -> list[tuple]:
     rng = random.Random(1)
     shared, long = lines_of_prose(rng, 30), lines_of_prose(rng, 20_000)
     texts = [[*lines_of_prose(rng, rng.randint(0, 5)), *shared[rng.randint(0, 9) :], "", "é\r"] for _ in range(40)]
-    texts += [long, long[-50:], shared * 3, ["again and again"] * 99, shared[:1], shared[:1], [" " * 20] * 9, ["a", "b"]]
+    texts += [long, long[-50:], shared * 3, ["yet again"] * 99, shared[:1], shared[:1], [" " * 20] * 9, ["a", "b"]]
     rows = list(enumerate(map("\n".join, texts + texts[-2:])))
     return [*rows, rows[0], rows[7], (None, "\n".join(shared[:8])), (100, None), (101, "")]
 

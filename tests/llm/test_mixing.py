@@ -79,7 +79,7 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitioning(uneven, draws):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "s", None), (2, "s", ""), (3, "blank", " "), (4, "s", "a b"), (4, "s", "a b"), (None, "s", "w " * 10**6)]
+    rows = [(1, "s", None), (2, "s", ""), (3, "blank", " "), *[(4, "s", "a b")] * 2, (None, "s", "w " * 10**6)]
     mixed = mix_sources(corpus(spark, rows).withColumn("epoch", F.lit("old")), MixSettings(budget=2_000_008))
     expected = [(doc_id, size, epoch) for doc_id, size in [(4, 2), (4, 2), (None, 10**6)] for epoch in (0, 1)]
     assert_rows(mixed.select("doc_id", "n_tokens", "epoch"), expected)

@@ -59,7 +59,7 @@ def test_scores_are_the_mean_log_ratio_of_smoothed_counts(spark):
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays_without_a_shuffle(spark):
     rng = random.Random(2)
     clean = list(enumerate(prose(rng, rng.randint(10, 200), name) for name in ("north", "south") * 100))
-    junk = [(1000 + number, prose(rng, 90).replace(" ", sign)) for number, sign in enumerate([" | ", "*** ", "!! "] * 6)]
+    junk = enumerate((prose(rng, 90).replace(" ", sign) for sign in [" | ", "*** ", "!! "] * 6), start=1000)
     docs = documents(spark, [*clean, *junk, (2000, None), (2001, "too short")])
     model = LikelihoodRatio.fit(docs, ids(spark, range(100)), max_trusted=60)
 

@@ -65,7 +65,12 @@ def test_suffixes_are_sorted_and_their_common_prefixes_counted(runs, repeats, de
 
 @pytest.mark.parametrize(
     "length, plan",
-    [(50, {}), (50, {"shard_bytes": 4000}), (50, {"shard_bytes": 9000, "hot_documents": 20}), (16, {"shard_bytes": 9000})],
+    [
+        (50, {}),
+        (50, {"shard_bytes": 4000}),
+        (50, {"shard_bytes": 9000, "hot_documents": 20}),
+        (16, {"shard_bytes": 9000}),
+    ],
     ids=["one shard", "many shards", "hot anchors", "short windows"],
 )
 def test_the_result_equals_brute_force(spark, length, plan):
