@@ -1,8 +1,8 @@
 """From raw documents to a training mix: quality rules, line dedup, near-dedup, decontamination and mixing.
 
 Every stage is a function of (spark, docs, sf_dir), where `sf_dir` holds the side tables `labels` and `benchmark`. All
-but the last return the columns that they were given. Null texts and empty texts go in the first stage, rows that share
-an id share their fate, and an empty table stays empty.
+but the last return the columns that they were given, whatever their names and nulls included. Every stage reads whole
+texts, treats repeated rows alike, takes null for an id like any other, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,33 @@ from ebbtide.sources.tables import read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and resemble the trusted ones."""
+    """Keep the documents that pass the base rules and resemble the trusted ones. Null and empty texts go."""
     return keep_good_documents(docs, LikelihoodRatio.fit(docs, trusted_ids(spark, sf_dir)))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated chunks of lines, drop the documents that consisted of nothing else, and renew `n_chars`."""
+    """Cut out repeated chunks of lines, drop the documents that consisted of nothing else, and renew `n_chars`.
+
+    Of equal chunks, that of the smallest id stays. Null and empty texts pass unchanged.
+    """
     return without_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the smallest id of each group of near copies. Null and empty texts are copies of each other."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many tokens as are left, with the sources evened out. A document has a row for each of its epochs."""
+    """Draw as many tokens as are left, with the sources evened out. A document has a row for each of its epochs.
+
+    Null is a source like any other. Null and empty texts are never drawn.
+    """
     return mix_sources(docs)
 
 
