@@ -72,7 +72,7 @@ OPTIONS: dict[str, dict] = {
     "trees": {"type": positive, "default": ForestSettings.num_trees, "help": "number of trees (default %(default)s)"},
     "depth": {"type": positive, "default": ForestSettings.max_depth, "help": "depth of a tree (default %(default)s)"},
     "feature_list": {"nargs": "+", "default": ForestSettings.features, "help": "the features (default %(default)s)"},
-    "partitions": {"type": positive, "default": ForestSettings.partitions, "help": "tasks that share the training rows"},
+    "partitions": {"type": positive, "default": ForestSettings.partitions, "help": "tasks that a training pass has"},
     "ratio": {"type": share, "help": "share of the retained rows to keep (default %(default)s)"},
     "split_by_user": {"action": "store_true", "default": False, "help": "hold out whole users, not single rows"},
     "resume": {"action": "store_true", "default": False, "help": "skip the days that an earlier attempt completed"},

@@ -167,8 +167,10 @@ def score(
     _show(score_users(spark, forest, store, output, app, watch_day, period, reports).groupBy("predicted_label").count())
 
 
-def train_installs(spark: SparkSession, store: str, devices: str, output: str, app: str, start: date, end: date) -> None:
-    """Train and save a forest that tells from their first two days which of the installs of some days were abandoned."""
+def train_installs(
+    spark: SparkSession, store: str, devices: str, output: str, app: str, start: date, end: date
+) -> None:
+    """Train and save a forest that tells from their first two days which new installs will be abandoned."""
     folders = DayRange(start, add_days(end, EARLY_DAYS + LABEL_PERIOD - 1))
     activity = of_app(DayFolders(spark, store).read(folders), app)
     path = train_on_new_installs(activity, read_devices(spark, devices), output, DayRange(start, end), folders.last)

@@ -33,12 +33,13 @@ def days_to_return(
     """Each user's observed wait, and the `median_days` of their wait under a Weibull model fitted to all users.
 
     The features, as ln(1+x), stretch or shorten a user's time. The fit maximises the likelihood, in which an unfinished
-    wait counts as "longer than this". With no return, or with all waits alike, it has no maximum and the median is null.
+    wait counts as "longer than this". With no return, or all waits alike, it has no maximum and the median is null.
     """
     waits = scratch_table(observed_waits(features, activity, days, names), "waits")
     median = F.lit(None).cast("double")
     if waits.select(F.bool_or("returned") & (F.min("wait_days") < F.max("wait_days"))).first()[0]:
-        vectors = VectorAssembler(inputCols=list(names), outputCol="features").transform(standardized_logs(waits, names))
+        assembler = VectorAssembler(inputCols=list(names), outputCol="features")
+        vectors = assembler.transform(standardized_logs(waits, names))
         examples = vectors.withColumn("censor", F.col("returned").cast("double"))
         model = AFTSurvivalRegression(labelCol="wait_days", maxIter=300, tol=1e-10).fit(examples)
         waits, median = model.transform(vectors), F.col("prediction") * math.log(2) ** model.scale

@@ -17,7 +17,7 @@ UNKNOWN_ATTRIBUTE = -1.0
 
 
 def early_features(activity: DataFrame, device_info: DataFrame, install_days: DayRange) -> DataFrame:
-    """Per `tdid` and `install_day` of one app, the `EARLY_FEATURES`, from no folder after the day following the install.
+    """Per `tdid` and `install_day` of one app, the `EARLY_FEATURES`, from no folder after the install's second day.
 
     An install that shows several handsets, or one that is listed twice, gets the greatest of their attributes.
     """

@@ -46,7 +46,7 @@ def stay_and_exceptions(
 def churn_by_crash_cause(
     crashes: DataFrame, activity: DataFrame, watch_day: Day, period: int, label_period: int = LABEL_PERIOD
 ) -> DataFrame:
-    """Per cause of one app's exceptions, how many of the users who met it churned, against how many were to be expected.
+    """Per cause of one app's exceptions, how many of the users who met it churned, against how many were expected to.
 
     A cause is the kind of error with the innermost frame of the app's own code. Active users meet more errors and churn
     less, so each user is compared with all users of their level, the number of look-back folders that show them.

@@ -65,7 +65,8 @@ def stay_and_exceptions_sql(watch_day: str) -> str:
     SELECT tdid,
            (SELECT coalesce(avg(stay_seconds), 0) FROM (SELECT DISTINCT * FROM session_reports) s
             WHERE s.tdid = u.tdid AND {recent} AND stay_seconds BETWEEN 0 AND 86400) AS t_stay,
-           (SELECT count(DISTINCT report_id) FROM crash_reports c WHERE c.tdid = u.tdid AND {recent}) / 14 AS f_exception
+           (SELECT count(DISTINCT report_id) / 14 FROM crash_reports c
+            WHERE c.tdid = u.tdid AND {recent}) AS f_exception
     FROM (SELECT DISTINCT tdid FROM daily_activity
           WHERE {recent} AND tdid IS NOT NULL AND receive_day < '{watch_day}') u)"""
 

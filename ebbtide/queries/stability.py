@@ -28,7 +28,8 @@ def churn_by_crash_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHURN_BY_CRASH_CAUSE_SQL = f"""
 WITH users AS (
-    SELECT tdid, count(DISTINCT log_day) FILTER (log_day < '2023-07-03') AS level, max(log_day) < '2023-07-03' AS churned
+    SELECT tdid, count(DISTINCT log_day) FILTER (log_day < '2023-07-03') AS level,
+           max(log_day) < '2023-07-03' AS churned
     FROM daily_activity WHERE {IS_MAIN_APP} AND tdid IS NOT NULL AND log_day BETWEEN '2023-06-19' AND '2023-07-09'
     GROUP BY tdid HAVING level > 0),
 met AS (
@@ -48,7 +49,8 @@ def release_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELEASE_STABILITY_SQL = """
-WITH begun AS (SELECT DISTINCT * FROM session_reports WHERE tdid IS NOT NULL AND app_key IS NOT NULL AND start_time > 0),
+WITH begun AS (
+    SELECT DISTINCT * FROM session_reports WHERE tdid IS NOT NULL AND app_key IS NOT NULL AND start_time > 0),
 ended AS (
     SELECT session_id FROM crash_reports c JOIN begun s USING (tdid, app_key)
     WHERE c.error.fatal AND start_time <= crash_time

@@ -17,9 +17,9 @@ _USER = ("app_key", "tdid")
 class InactivityAlertStream(StreamJob):
     """Raises an alert once the clock is `silent_days` past a user's last folder, and closes it on a return.
 
-    The clock is the newest folder with rows, or with `empty_days_count` the newest of all. The job stores who was active
-    on each day, and files under each day the alerts that fell due and the users who came after a silence. Both depend
-    only on the `silent_days` before, so a batch reads and writes the days around its own, however long the history is.
+    The clock is the newest folder with rows, or with `empty_days_count` the newest of all. The job stores who was
+    active on each day, and files under each day the alerts that fell due and the users who came after a silence. Both
+    depend only on the `silent_days` before, so a batch touches the days around its own, however long the history is.
     """
 
     VISITS = "app_key string, tdid string, log_day date, freq bigint"
@@ -54,7 +54,7 @@ class InactivityAlertStream(StreamJob):
         return alerts.select(*_USER, last_active, F.col("day").alias("alert_day"), "returned_day")
 
     def user_totals(self) -> DataFrame:
-        """Per app and user, the stored `active_days`, the `last_day` of them, all events, and the number of `alerts`."""
+        """Per app and user, the stored `active_days`, the `last_day`, all events, and the number of `alerts`."""
         both = self.visits.read().unionByName(self.events.read().where("is_alert"), allowMissingColumns=True)
         return (
             both.where(F.col("tdid").isNotNull())

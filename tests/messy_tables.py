@@ -201,17 +201,20 @@ class _World:
         """Their times fall on the half hour, so that many tie."""
         for folder, handset, app_key in self.visits(_REPORT_DAYS):
             time = self.spoiled(millis(folder, 30 * self.rng.randrange(6)), ODD_TIMES)
-            yield {"tdid": handset.tdid, "app_key": self.spoiled(app_key, [None, ""]), time_column: time, "log_day": folder}
+            user = {"tdid": handset.tdid, "app_key": self.spoiled(app_key, [None, ""])}
+            yield user | {time_column: time, "log_day": folder}
 
     def session_reports(self):
         for number, report in enumerate(self.reports("start_time")):
             version = self.spoiled(f"7.{self.rng.randrange(3)}", [None, "", "7.1 "])
             stay = self.spoiled(self.rng.choice([60, 1799, 1800, 3600]), [None, 0, -5, 86_400, 86_401, 2**31 - 1], 0.1)
-            yield from self.repeated({"session_id": 2**40 + number, "app_version": version, "stay_seconds": stay} | report)
+            details = {"session_id": 2**40 + number, "app_version": version, "stay_seconds": stay}
+            yield from self.repeated(details | report)
 
     def crash_reports(self):
         for number, report in enumerate(self.reports("crash_time")):
-            error = {"kind": self.spoiled("Timeout", [None, "", "timeout"], 0.2), "fatal": self.spoiled(True, [None, False], 0.4)}
+            kind = self.spoiled("Timeout", [None, "", "timeout"], 0.2)
+            error = {"kind": kind, "fatal": self.spoiled(True, [None, False], 0.4)}
             frames = self.rng.sample(["app.save", "app.load", "App.load", "lib.app.io", None], self.rng.randrange(4))
             details = {"error": self.spoiled(error, [None]), "frames": self.spoiled(frames, [None])}
             if self.rng.random() < 0.3:

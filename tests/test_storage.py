@@ -48,7 +48,7 @@ class TestDayFolders:
             jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{root}/{attempt}")))
         assert jobs == [1, 1]
 
-    @pytest.mark.parametrize("fails_at, survivor", [("/_pending/", "old"), ("/_replaced/", "new"), ("/2024/03/", "new")])
+    @pytest.mark.parametrize("fails_at, survivor", [("_pending", "old"), ("_replaced", "new"), ("/2024/03/", "new")])
     def test_a_failure_while_publishing_leaves_one_whole_version(self, spark, root, monkeypatch, fails_at, survivor):
         def failing_move(files, source, target, move=Files.move):
             if fails_at in target:

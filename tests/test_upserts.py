@@ -29,8 +29,8 @@ def test_an_older_run_never_replaces_a_newer_score(spark, root):
 
 def test_a_small_load_writes_only_its_own_users(spark, root):
     for run_id, users in enumerate([100_000, 10]):
-        columns = "string(id) AS tdid", f"{run_id}L AS run_id", "DATE '2024-03-04' AS watch_day", "0.5D AS churn_probability"
-        LatestScores(spark, root).load(f"load-{run_id}", spark.range(users).selectExpr(*columns))
+        run = f"{run_id}L AS run_id", "DATE '2024-03-04' AS watch_day", "0.5D AS churn_probability"
+        LatestScores(spark, root).load(f"load-{run_id}", spark.range(users).selectExpr("string(id) AS tdid", *run))
     latest = LatestScores(spark, root)
     assert latest.table.read_last_written().count() == 10
     assert_rows(latest.read().groupBy("run_id").count(), [(0, 99_990), (1, 10)])

@@ -12,7 +12,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbtide.operators.features import FEATURE_COLUMNS
-from ebbtide.queries import churn, engagement, features, identity, ingest, merge, scores, stability, statistics, training
+from ebbtide.queries import (
+    churn,
+    engagement,
+    features,
+    identity,
+    ingest,
+    merge,
+    scores,
+    stability,
+    statistics,
+    training,
+)
 from ebbtide.queries.inputs import MAIN_APP
 from tests import builders
 from tests.builders import millis
@@ -144,9 +155,10 @@ class TestFeatures:
 class TestMerges:
     def test_complete_matches_multiply_and_all_others_lose_the_row(self, run):
         apps = [{"tdid": tdid, "game_share": share} for tdid, share in zip("aaab", [0.1, 0.1, None, math.nan])]
+        rows = [saved("a"), saved("a", t_alive_time=9), saved("a", None), saved("b", "M2"), saved("A", "m1")]
         audit = run(
             merge.merge_loss_audit,
-            saved_features=[saved("a"), saved("a", t_alive_time=9), saved("a", None), saved("b", "M2"), saved("A", "m1")],
+            saved_features=rows,
             app_features=apps,
             device_info=[*[device("M1")] * 3, device("M2", math.nan), device(None)],
         )
@@ -197,7 +209,7 @@ class TestChurn:
 class TestEngagement:
     def test_a_user_leaves_a_rolling_window_after_its_length(self, run):
         rows = [*uses("a", "04-30 05-01 05-01"), use("b", "05-07"), use(None, "05-07")]
-        found = {row.activity_day: row[2:] for row in run(engagement.active_users_rolling, daily_activity=rows).collect()}
+        found = {row[1]: row[2:] for row in run(engagement.active_users_rolling, daily_activity=rows).collect()}
         expected = {
             "05-01": (1, 1, 1, 1.0),
             "05-07": (1, 2, 2, 0.5),
@@ -251,7 +263,7 @@ class TestStatistics:
 
     def test_a_constant_feature_scales_to_a_half(self, run):
         rows = [saved("a", None, t_alive_time=days) for days in (8, 10, 16)]
-        expected = [("a", None, days, *[0.5] * 10, scaled) for days, scaled in {8.0: 0.0, 10.0: 0.25, 16.0: 1.0}.items()]
+        expected = [("a", None, days, *[0.5] * 10, share) for days, share in {8.0: 0.0, 10.0: 0.25, 16.0: 1.0}.items()]
         assert_rows(run(statistics.minmax_scaled_features, saved_features=rows), expected)
 
     def test_on_a_tie_the_retained_class_comes_first(self, run):
@@ -296,10 +308,11 @@ class TestScores:
 class TestStability:
     def test_stay_time_skips_copies_and_impossible_lengths(self, run):
         lengths = [(1, 0), (2, 86_400), (2, 86_400), (3, 86_401), (4, -1), (5, None)]
+        sessions = [session(number, stay_seconds=stay) for number, stay in lengths]
         found = run(
             stability.stay_and_exception_features,
             daily_activity=[use("a", "06-19"), use("b", "07-02")],
-            session_reports=[*[session(number, stay_seconds=stay) for number, stay in lengths], session(6, "b", "07-03")],
+            session_reports=[*sessions, session(6, "b", "07-03")],
             crash_reports=[crash(1), crash(1), crash(2, error=None), crash(3, "b", app_key="x"), crash(4, "c")],
         )
         assert_rows(found, [("a", 43_200.0, 2 / 14), ("b", 0.0, 0.0)])
@@ -346,5 +359,6 @@ def test_new_installs_are_scored_by_their_first_two_days_and_labelled_by_the_wee
     rows += install("a", "06-19", "06-20", standard_model=None) + uses("a", "06-27") + install("b", "07-01", "07-10")
     rows += install("c", "07-02", "07-03 07-04", standard_model="unlisted") + install("d", "07-09")
     found = run(training.new_install_churn_job, daily_activity=rows, device_info=[device("M1"), device("M1", 2.0)])
-    expected = [("a", d("06-19"), 2.0, 0.0, False), ("b", d("07-01"), 1.0, 1.0, True), ("c", d("07-02"), 2.0, None, False)]
+    expected = [("a", d("06-19"), 2.0, 0.0, False), ("b", d("07-01"), 1.0, 1.0, True)]
+    expected += [("c", d("07-02"), 2.0, None, False)]
     assert_rows(found.withColumn("churn_probability", F.col("churn_probability") > 0.5), expected)
