@@ -115,7 +115,7 @@ def _tokenised(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _seeds(tokenised: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """A row for each position and mask. Generated code passes `tokens` along by reference, without copying it."""
+    """A row for each position and mask. Generated code passes `tokens` along without copying it."""
     tokens, position = F.col("tokens"), F.col("position")
     seeds = [
         F.xxhash64(F.lit(number), *[tokens[position + step] for step in _kept(mask)])

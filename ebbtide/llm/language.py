@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, "A Measure of Relative Entropy ...", 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text. A phrase costs as many bits
-as a pointer into that reference, which evens out references of different lengths, and the cheapest language wins.
-A suffix automaton of the reference finds the longest matches with one table lookup per byte. The automata are built on
+A text is cut greedily into the longest phrases that occur in a language's specimen text. A phrase costs as many bits
+as a pointer into that specimen, which evens out specimens of different lengths, and the cheapest language wins.
+A suffix automaton of the specimen finds the longest matches with one table lookup per byte. The automata are built on
 the executors, one task per language, and broadcast. Predicting shuffles nothing.
 """
 
@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 SEGMENT_BYTES = 256
 
 _SLICE_BYTES = 4 << 20
-_AUTOMATON = "lang string, reference_bytes long, alphabet binary, transitions binary"
+_AUTOMATON = "lang string, specimen_bytes long, alphabet binary, transitions binary"
 _PREDICTION = "doc_id long, lang_pred string, score double, bits_per_byte double"
 _ASCII_SIGNS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -44,13 +44,13 @@ class LanguageModel:
         cls,
         labelled: DataFrame,
         sample_documents: int = 256,
-        reference_bytes: int = 1 << 16,
+        specimen_bytes: int = 1 << 16,
         max_model_bytes: int = 1 << 30,
     ) -> "LanguageModel":
         """Learn from the rows that have a `lang` and a letter in their `text`; copies of a text count once.
 
-        A language's reference is at most `reference_bytes` from at most `sample_documents` texts, chosen by hash.
-        With many languages the references shrink until the automata cannot exceed `max_model_bytes`.
+        A language's specimen is at most `specimen_bytes` from at most `sample_documents` texts, chosen by hash.
+        With many languages the specimens shrink until the automata cannot exceed `max_model_bytes`.
         """
         require_columns(labelled, ["lang", "text"], "the labelled documents")
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -61,15 +61,15 @@ class LanguageModel:
 
         # An automaton has under 2 states per byte, each with at most 257 transitions of 4 bytes.
         languages = max(drawn.select("lang").distinct().count(), 1)
-        size = min(reference_bytes, max_model_bytes // (2 * 257 * 4 * languages))
-        if size < min(reference_bytes, SEGMENT_BYTES):
+        size = min(specimen_bytes, max_model_bytes // (2 * 257 * 4 * languages))
+        if size < min(specimen_bytes, SEGMENT_BYTES):
             raise ValueError(f"{languages} languages do not fit into {max_model_bytes} bytes")
 
         def build(sample: pa.Table) -> pa.Table:
-            reference = _reference(sample.sort_by("draw")["text"], size)
-            alphabet, transitions = parsing_table(reference)
+            specimen = _specimen(sample.sort_by("draw")["text"], size)
+            alphabet, transitions = parsing_table(specimen)
             packed = zstandard.compress(transitions.tobytes())
-            row = {"reference_bytes": len(reference), "alphabet": alphabet, "transitions": packed}
+            row = {"specimen_bytes": len(specimen), "alphabet": alphabet, "transitions": packed}
             return pa.Table.from_pylist([{"lang": sample["lang"][0].as_py(), **row}])
 
         sample = usable.join(F.broadcast(drawn), ["lang", "draw"], "left_semi").distinct().withColumn("text", _spaced())
@@ -99,16 +99,16 @@ class LanguageModel:
         return texts.mapInArrow(identify, _PREDICTION)
 
 
-def parsing_table(reference: bytes) -> tuple[bytes, np.ndarray]:
-    """The suffix automaton of the reference, completed so that a byte which ends a phrase begins the next.
+def parsing_table(specimen: bytes) -> tuple[bytes, np.ndarray]:
+    """The suffix automaton of the specimen, completed so that a byte which ends a phrase begins the next.
 
-    `alphabet` translates bytes to columns, with 0 for those that the reference lacks. An entry is the offset of the
+    `alphabet` translates bytes to columns, with 0 for those that the specimen lacks. An entry is the offset of the
     next row. The first rows, one per column, are entered only by the first byte of a phrase; parsing starts in row 0.
     """
-    present = sorted(set(reference))
+    present = sorted(set(specimen))
     alphabet = bytes(present.index(byte) + 1 if byte in present else 0 for byte in range(256))
     width = len(present) + 1
-    edges = _suffix_automaton(reference.translate(alphabet))
+    edges = _suffix_automaton(specimen.translate(alphabet))
 
     rows = np.tile(np.arange(width, dtype=np.int32), (width + len(edges), 1))
     states = np.repeat(np.arange(len(edges)), [len(onward) for onward in edges])
@@ -185,23 +185,23 @@ def _letters(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return keep_bytes(data, offsets, keep)
 
 
-def _reference(texts: pa.ChunkedArray, size: int) -> bytes:
+def _specimen(texts: pa.ChunkedArray, size: int) -> bytes:
     """Equal shares from the middle of each text, away from headers and footers. Short texts leave more to others."""
     data, offsets = _letters(texts)
     lengths = np.diff(offsets)
-    reference = bytearray()
+    specimen = bytearray()
     for taken, text in enumerate(np.argsort(lengths, kind="stable")):
-        share = min(lengths[text], (size - len(reference)) // (len(lengths) - taken))
+        share = min(lengths[text], (size - len(specimen)) // (len(lengths) - taken))
         start = offsets[text] + (lengths[text] - share) // 2
-        reference += data[start : start + share].tobytes()
-    return bytes(reference)
+        specimen += data[start : start + share].tobytes()
+    return bytes(specimen)
 
 
 def _verdicts(texts: pa.Array, automata: list[dict]) -> dict[str, pa.Array]:
     data, offsets = _letters(texts)
     segments = Segments(data, offsets)
-    # A pointer can also name any single byte, which is how bytes that the reference lacks are parsed.
-    pointer_bits = np.array([math.log2(automaton["reference_bytes"] + 256) for automaton in automata] or [1.0])
+    # A pointer can also name any single byte, which is how bytes that the specimen lacks are parsed.
+    pointer_bits = np.array([math.log2(automaton["specimen_bytes"] + 256) for automaton in automata] or [1.0])
     bits = np.zeros((len(pointer_bits), len(texts)))
     for number, automaton in enumerate(automata):
         phrases = segments.count_phrases(automaton["alphabet"], np.frombuffer(automaton["transitions"], np.int32))

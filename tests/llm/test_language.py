@@ -19,13 +19,13 @@ def labelled(spark, rows):
     return small_table(spark, rows, "lang string, text string")
 
 
-def phrases_by_searching(text: bytes, reference: bytes) -> int:
+def phrases_by_searching(text: bytes, specimen: bytes) -> int:
     count = 0
     for offset in range(0, len(text), SEGMENT_BYTES):
         rest = text[offset : offset + SEGMENT_BYTES]
         while rest:
             length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
+            while length < len(rest) and rest[: length + 1] in specimen:
                 length += 1
             count, rest = count + 1, rest[length:]
     return count
@@ -41,15 +41,15 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training) -> LanguageModel:
-    return LanguageModel.fit(training, sample_documents=8, reference_bytes=3000)
+    return LanguageModel.fit(training, sample_documents=8, specimen_bytes=3000)
 
 
 @settings(deadline=None)
 @given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=40), max_size=5), st.integers(1, 20))
-def test_the_automaton_finds_the_longest_matches(reference, texts, repeats):
+def test_the_automaton_finds_the_longest_matches(specimen, texts, repeats):
     texts = [text.encode() * repeats for text in texts]
-    counts = Segments(*flat_bytes(pa.array(texts, pa.binary()))).count_phrases(*parsing_table(reference.encode()))
-    assert counts.tolist() == [phrases_by_searching(text, reference.encode()) for text in texts]
+    counts = Segments(*flat_bytes(pa.array(texts, pa.binary()))).count_phrases(*parsing_table(specimen.encode()))
+    assert counts.tolist() == [phrases_by_searching(text, specimen.encode()) for text in texts]
 
 
 def test_unseen_texts_get_their_language_without_a_shuffle(spark, model):
@@ -62,8 +62,8 @@ def test_unseen_texts_get_their_language_without_a_shuffle(spark, model):
 
 def test_the_model_is_bounded_and_independent_of_partitioning(training, model):
     assert model.languages == ["east", "north", "south", "tiny"]
-    assert model.automata["reference_bytes"].to_pylist() == [3000, 3000, 3000, 2]
-    assert LanguageModel.fit(training.repartition(5), sample_documents=8, reference_bytes=3000) == model
+    assert model.automata["specimen_bytes"].to_pylist() == [3000, 3000, 3000, 2]
+    assert LanguageModel.fit(training.repartition(5), sample_documents=8, specimen_bytes=3000) == model
     with pytest.raises(ValueError, match="4 languages"):
         LanguageModel.fit(training, max_model_bytes=1000)
 

@@ -1,7 +1,9 @@
 """The corpus queries and the pipeline on the sample tables."""
 
 import hashlib
+import os
 import zlib
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ebbtide.llm import queries
+from ebbtide.llm.__main__ import main
 from ebbtide.sources.scratch import scratch_table
 from ebbtide.sources.tables import read_table, small_table
 from tests.compare import assert_rows
@@ -19,8 +22,8 @@ from tests.llm.test_substring_dedup import removed_by_brute_force
 
 
 @pytest.fixture(scope="module")
-def data_dir(sample_dir) -> str:
-    return sample_dir.removesuffix("0.01") + "0.001"
+def data_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,13 @@ def test_verdicts_agree_with_the_labels(spark, data_dir):
     assert all(row.kept == row.quality for row in judged)
 
 
+def test_token_counts_from_the_command_line(spark, data_dir, docs, root):
+    main(["token-counts", "--data", data_dir, "--output", root])
+    rows = spark.read.parquet(root).collect()
+    assert_rows([row[:2] for row in rows], [(doc_id, len(row.text.encode())) for doc_id, row in docs.items()])
+    assert {(row.over_limit, row.n_tokens > 512) for row in rows} == {(True, True), (False, False)}
+
+
 def test_every_page_gives_its_article(spark, data_dir):
     markup = F.regexp_replace(F.regexp_extract("html", "(?s)<article>(.*)</article>", 1), r"(<[^>]*>|\s)+", " ")
     text = F.trim(F.replace(F.replace(markup, F.lit("&quot;"), F.lit('"')), F.lit("&amp;"), F.lit("&")))
