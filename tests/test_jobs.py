@@ -10,10 +10,25 @@ from ebbtide.learning.forest import ChurnForest, ForestSettings
 from ebbtide.operators.features import MODEL_FEATURES
 from ebbtide.plans import end_to_end
 from ebbtide.plans.training import build_training_set, train_from_saved_features, train_per_app
-from ebbtide.sources.day_folders import RawLogFolders
+from ebbtide.sources.day_folders import DayFolders, RawLogFolders
+from ebbtide.sources.tables import small_table
 from ebbtide.streaming.outcomes import ScoreOutcomeStream
 from ebbtide.streaming.scoring import ChurnScoringStream
-from tests.builders import APP, CRASHES, OTHER_APP, SESSIONS, WATCH_DAY, crash, day, event, raw_table, session, table
+from tests.builders import (
+    APP,
+    CRASHES,
+    OTHER_APP,
+    SESSIONS,
+    WATCH_DAY,
+    crash,
+    day,
+    event,
+    raw_table,
+    session,
+    table,
+    usage,
+    usage_table,
+)
 from tests.compare import assert_rows, data_files
 
 SMALL_FOREST = ForestSettings(num_trees=5, max_depth=3)
@@ -90,6 +105,21 @@ def test_further_features_are_carried_from_saving_through_training_to_both_kinds
     assert_rows(spark.read.parquet(f"{root}/reports/releases").select("sessions", "crashed_sessions"), [(100, 1)])
 
 
+def test_new_installs_from_the_command_line(spark, root):
+    rows = [usage(f"u{user}", on, install_day=day(0)) for user in range(20) for on in range(1 if user < 8 else 3)]
+    DayFolders(spark, f"{root}/store").write(usage_table(spark, *rows, *[usage("old", on) for on in range(9)]))
+    catalogue = "standard_model string, price_range double, hardware_type double, network_type double"
+    small_table(spark, [], catalogue).write.parquet(f"{root}/devices")
+    options = {"store": f"{root}/store", "devices": f"{root}/devices", "output": root, "app": APP}
+
+    assert run("train-installs", start=day(0), end=day(0), **options) == 0
+    (forest,) = Path(root, "forests").iterdir()
+    for _ in range(2):
+        assert run("score-installs", forest=forest, start=day(0), end=day(0), **options) == 0
+    flagged = spark.read.parquet(f"{root}/install_scores/2024/03/04").where("churn_probability > 0.5")
+    assert_rows(flagged.select("tdid"), [(f"u{user}",) for user in range(8)])
+
+
 def test_reports_from_the_command_line(spark, raw, store, root):
     assert run("report-engagement", store=store, output=root, start=day(-7), end=day(6)) == 0
     weeks = spark.read.parquet(f"{root}/reports/weekly_lifecycle").where(f"app_key = '{APP}'")

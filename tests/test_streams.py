@@ -19,7 +19,7 @@ from ebbtide.streaming.outcomes import ScoreOutcomeStream
 from ebbtide.streaming.scoring import ChurnScoringStream
 from ebbtide.streaming.sessions import SessionStream
 from ebbtide.streaming.user_state import UserStateStream
-from tests.builders import APP, MINUTE, OTHER_APP, day, event, millis, raw_table, usage, usage_table
+from tests.builders import APP, MINUTE, OTHER_APP, day, event, in_camel_case, millis, raw_table, usage, usage_table
 from tests.compare import assert_rows, data_files
 
 
@@ -86,6 +86,17 @@ def test_a_folder_may_be_spread_over_several_batches(spark, root):
     assert feed.new_job().usage.has_applied(2)
 
 
+def test_deliveries_in_both_spellings_are_counted_and_one_that_lacks_a_column_stops_the_stream(spark, root):
+    feed = Feed(spark, root, partial(DailyUsageStream, app_keys=[APP]), RawLogFolders)
+    raw, events = feed.inputs[0], raw_table(spark, event())
+    raw.write(raw_table(spark, event(), event(on=0)))
+    in_camel_case(events).write.parquet(f"{raw.path(day(-1))}/06")
+    assert_rows(feed.run().select("receive_day", "freq"), [(day(-1), 2), (day(0), 1)])
+    events.drop("app").write.parquet(f"{raw.path(day(-1))}/12")
+    with pytest.raises(StreamingQueryException, match="2024/03/03/12 lacks the column app"):
+        feed.run()
+
+
 def test_a_user_counts_once_per_hour_across_batches_and_very_late_events_are_set_aside(spark, root):
     devices = small_table(spark, [("M1", 2.0), ("M1", 3.0)], "standard_model string, price_range double")
     feed = Feed(spark, root, partial(HourlyActivityStream, app_keys=[APP], device_info=devices), RawLogFolders)
