@@ -46,6 +46,7 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _UNFINISHED_MARKUP = re.compile(r"<[!/?a-zA-Z]")
 
 # The share of a page's prose that an element must hold to pass for the article, with the title in it and without one.
@@ -94,10 +95,10 @@ class Block:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The visible text between block-level tags, with references decoded and white space collapsed, in page order."""
+    """The visible text between block-level tags, with entities decoded and white space collapsed, in page order."""
     reader = _BlockReader()
-    # Browsers read marked sections as comments, where Python's parser can reject them.
-    reader.feed(html.replace("<![", "<!_["))
+    # Python's parser can reject marked sections and endless numbers. Browsers read a comment and an unknown character.
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<!_[")))
     reader.finish()
     blocks = reader.blocks
     best = max((block.region for block in blocks), default=Region.ASIDE)
