@@ -75,18 +75,20 @@ class LikelihoodRatio:
     def score(self, text: Column) -> Column:
         """The mean log-likelihood ratio of the text's n-grams in nats; 0 for a text without any."""
         # One literal that Spark folds into an array. A list would cross into the JVM number by number.
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
+        table = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<long>")
 
-        def weight(token: Column, following: Column) -> Column:
-            unigram, bigram = _buckets(token, following, len(self.weights))
-            return weights[unigram] + weights[bigram]
+        def mean_weight(hashes: Column, weights: Column) -> Column:
+            def weight(token: Column, following: Column) -> Column:
+                unigram, bigram = _buckets(token, following, len(self.weights))
+                return weights[unigram] + weights[bigram]
 
-        def mean_weight(hashes: Column) -> Column:
-            following = F.array_append(skipping(hashes, 1), F.hash(F.lit(None)))
-            mean = total(F.zip_with(hashes, following, weight)) / (2000.0 * F.size(hashes))
+            shifted = F.array_append(skipping(hashes, 1), F.hash(F.lit(None)))
+            mean = total(F.zip_with(hashes, shifted, weight)) / (2000.0 * F.size(hashes))
             return F.when(F.size(hashes) > 0, mean).otherwise(0.0)
 
-        return given(F.transform(matches(text, _TOKEN), lambda token: F.hash(token)), mean_weight)
+        token_hashes = F.transform(matches(text, _TOKEN), lambda token: F.hash(token))
+        # Spark filters local tables before it folds constants, and would build the table again for every token.
+        return given(table, lambda weights: given(token_hashes, lambda hashes: mean_weight(hashes, weights)))
 
 
 def judge_quality(docs: DataFrame, model: LikelihoodRatio, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
