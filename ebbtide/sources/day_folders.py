@@ -9,7 +9,6 @@ from datetime import date
 from functools import reduce
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from ebbtide.concurrency import map_concurrently
 from ebbtide.errors import MissingDayError
 from ebbtide.functions.days import FOLDER_PATTERN, day_folder, parse_day
-from ebbtide.sources.files import Files
+from ebbtide.sources.files import Files, is_visible
 from ebbtide.sources.schemas import DAILY_USAGE, RAW_EVENT, SCORE, as_declared, as_stored
 from ebbtide.sources.sinks import new_run_id
 from ebbtide.sources.tables import small_table
@@ -195,7 +194,7 @@ class DayFolders:
 
     def _record_completion(self, day: date) -> None:
         """Announce a day's version, once. Every write names its files anew, so their names tell versions apart."""
-        names = "/".join(filter(_is_visible, self.files.names(self.path(day))))
+        names = "/".join(filter(is_visible, self.files.names(self.path(day))))
         record = f"{self.root}/{COMPLETED}/{day}_{hashlib.sha256(names.encode()).hexdigest()[:16]}"
         try:
             if not self.files.exists(record):
@@ -217,25 +216,19 @@ class DayFolders:
         return [self.path(day)]
 
     def _checked_scan(self, deliveries: dict[str, list[str]]) -> DataFrame:
-        """Check the columns of each delivery, given with the paths to read of it, and scan once per spelling."""
-        schemas = map_concurrently(self.spark, lambda delivery: self._stored_schema(*delivery), deliveries.items())
-        spellings: dict[str, tuple[list[str], StructType]] = {}
-        for paths, schema in zip(deliveries.values(), schemas):
-            if schema:
-                spellings.setdefault(schema.json(), ([], schema))[0].extend(paths)
-        scans = [self._scan(paths, schema) for paths, schema in spellings.values()]
+        """Check the columns of each delivery, given with the paths to read of it. Those that agree share one scan."""
+        footers = map_concurrently(self.spark, lambda paths: self.files.parquet_schema(paths[0]), deliveries.values())
+        alike: dict[str, tuple[list[str], StructType]] = {}
+        for (delivery, paths), footer in zip(deliveries.items(), footers):
+            if footer is None:
+                continue
+            if footer not in alike:
+                found = self.spark.read.parquet(paths[0], recursiveFileLookup=True).schema
+                alike[footer] = [], as_stored(self.schema, found, delivery)
+            alike[footer][0].extend(paths)
+        scans = [self._scan(paths, stored) for paths, stored in alike.values()]
         return reduce(DataFrame.unionByName, scans) if scans else self.scan([])
 
-    def _stored_schema(self, delivery: str, paths: list[str]) -> StructType | None:
-        """The declared columns as a delivery spells them; None if it has no file."""
-        try:
-            found = self.spark.read.parquet(*paths, recursiveFileLookup=True).schema
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return None
-            raise
-        return as_stored(self.schema, found, delivery)
-
     def _scan(self, paths: list[str], stored: StructType) -> DataFrame:
         if not paths:
             no_file = F.lit(None).cast("struct<file_path: string>")
@@ -265,7 +258,7 @@ class _DividedDayFolders(DayFolders):
         """Shorten the `column=value` names that a partitioned write gives the sub-folders."""
         for name in self.files.names(staged):
             _, is_partition, value = name.partition("=")
-            if is_partition and _is_visible(value):
+            if is_partition and is_visible(value):
                 self.files.move(f"{staged}/{name}", f"{staged}/{value}")
 
     def _path_columns(self) -> dict:
@@ -309,7 +302,7 @@ class RawLogFolders(_DividedDayFolders):
         rows.select(*events, "log_day", "sub_dir").write.partitionBy("log_day", "sub_dir").parquet(staging)
 
     def _deliveries(self, day: date) -> list[str]:
-        return [f"{self.path(day)}/{name}" for name in self.files.names(self.path(day)) if _is_visible(name)]
+        return [f"{self.path(day)}/{name}" for name in self.files.names(self.path(day)) if is_visible(name)]
 
     def _record_completion(self, day: date) -> None:
         """The stream of raw logs follows their files, so it needs no record."""
@@ -339,8 +332,3 @@ def replace_days(rows: DataFrame, root: str, days: Iterable[date], day_column: s
     """Replace some days of a table that has one folder per value of `day_column`, and return them as stored."""
     folders = DayFolders(rows.sparkSession, root, rows.drop(day_column).schema, day_column)
     return folders.scan(folders.write(rows, days)).select(rows.columns)
-
-
-def _is_visible(name: str) -> bool:
-    """Spark's readers skip files and folders whose name starts with an underscore or a dot."""
-    return not name.startswith(("_", "."))

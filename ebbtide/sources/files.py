@@ -7,6 +7,11 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def is_visible(name: str) -> bool:
+    """Spark's readers skip files and folders whose name starts with an underscore or a dot."""
+    return not name.startswith(("_", "."))
+
+
 class Files:
     """The file system that holds `root`, with the session's Hadoop configuration.
 
@@ -16,7 +21,8 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(self._conf)
         self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
@@ -40,6 +46,15 @@ class Files:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
+    def parquet_schema(self, path: str) -> str | None:
+        """The columns in the footer of the first data file at or below a path, as text; None if there is no file."""
+        status = self._fs.getFileStatus(self._path(path))
+        if status.isDirectory():
+            below = (self.parquet_schema(f"{path}/{name}") for name in self.names(path) if is_visible(name))
+            return next(filter(None, below), None)
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return reader.readFooter(self._conf, status).getFileMetaData().getSchema().toString()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
