@@ -77,25 +77,27 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens:
 
     A document is drawn if its middle lies within the source's quota, so a quota is missed by half a document at most.
     Null is a source like any other. Documents without tokens, such as null and empty texts, are never drawn. Repeated
-    rows count separately. The draw depends on the seed and the rows, not on their order. No rows give no rows.
+    rows count separately. Rows whose id is null or shared are told apart by their text, or by the given `tokens`.
+    The draw depends on the seed and the rows, not on their order. No rows give no rows.
     """
     require_columns(docs, ["doc_id", "source", *(["text"] if tokens is None else [])], "the documents")
-    working = spare_names(docs, "size", "name", "source", "blocks", "block", "epoch", "start", "quota", "weight", "end")
-    size, name, source, blocks, block, epoch, start, quota, weight, end = working
-    tokens = word_count(text_or_empty()) if tokens is None else tokens.cast("long")
+    working = spare_names(docs, *"document size name source blocks block epoch start quota weight end".split())
+    document, size, name, source, blocks, block, epoch, start, quota, weight, end = working
+    content = text_or_empty() if tokens is None else tokens.cast("long")
+    tokens = word_count(content) if tokens is None else content
 
     sources = F.broadcast(_numbered_sources(docs, settings).toDF(name, source, blocks))
     blocked = (
-        docs.withColumn(size, once(tokens))
+        docs.withColumn(document, F.xxhash64(F.lit(settings.seed), "doc_id", content))
+        .withColumn(size, once(tokens))
         .where(F.col(size) > 0)
         .join(sources, F.col("source").cast("string").eqNullSafe(F.col(name)))
-        .withColumn(block, F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.col(blocks)))
+        .withColumn(block, F.pmod(F.col(document), F.col(blocks)))
     )
     block_sizes = blocked.groupBy(source, block).agg(F.sum(size)).toDF("source", "block", "tokens")
     schedule = _schedule(scratch_table(block_sizes, "mix-blocks"), settings)
 
-    shuffled = F.xxhash64(F.lit(settings.seed), epoch, "doc_id")
-    in_block = Window.partitionBy(source, block, epoch).orderBy(shuffled, "doc_id", size)
+    in_block = Window.partitionBy(source, block, epoch).orderBy(F.xxhash64(epoch, document), "doc_id", size)
     middle = F.col(end) - F.col(size) / 2
     return (
         blocked.join(schedule.toDF(source, block, epoch, start, quota, weight), [source, block])

@@ -94,3 +94,11 @@ def test_an_empty_table_stays_empty_and_too_many_sources_are_refused(spark, unev
     assert mix_sources(corpus(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="more than 2 sources"):
         mix_sources(uneven, MixSettings(max_sources=2))
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_under_one_id_are_drawn_whatever_their_length(spark, doc_id):
+    docs = corpus(spark, [(doc_id, "only", "w " * words) for words in range(1, 401)])
+    lengths = [row.n_tokens for row in mix_sources(docs, MixSettings(budget=20_000, block_documents=8)).collect()]
+    assert sum(lengths) == pytest.approx(20_000, abs=200)
+    assert np.mean(lengths) == pytest.approx(200, abs=40)
