@@ -5,13 +5,14 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.learning.experiments import compare_feature_sets
 from ebbtide.learning.forest import ChurnForest
 from ebbtide.learning.sampling import downsample, split_users
 from ebbtide.learning.survival import WAIT_FEATURES, days_to_return
 from ebbtide.operators.features import MODEL_FEATURES
-from ebbtide.queries import merge, streams, training
+from ebbtide.queries import inputs, merge, streams, training
 from ebbtide.queries.inputs import MAIN_APP, STORE_DAYS, TRACKED_APPS, activity, labelled_features, saved_features
 from ebbtide.queries.sql_parts import (
     EXTRACTED_USAGE,
@@ -160,6 +161,14 @@ def test_merged_feature_sets_are_judged_on_the_same_rows(spark, messy_dir):
     assert all(row.test_rows == results[0].test_rows and row.roc_auc > 0.7 for row in results)
 
 
+def test_merged_feature_sets_keep_the_rows_with_infinite_values(spark, messy_dir, monkeypatch):
+    share = F.col("game_share") + F.lit([math.inf, -math.inf, 0.0])[F.pmod(F.hash("tdid"), F.lit(3))]
+    apps = inputs.app_features(spark, messy_dir).withColumn("game_share", share)
+    monkeypatch.setattr(inputs, "app_features", lambda *_: apps)
+    ((expected,),) = sql_rows(f"SELECT count(*) FROM ({merge.MERGED_FEATURES_SQL})", messy_dir)
+    assert [row.merged_rows for row in training.forest_merged_features(spark, messy_dir).collect()] == [expected] * 3
+
+
 def test_extended_feature_sets_keep_every_row(spark, messy_dir):
     results = training.forest_extended_features(spark, messy_dir).collect()
     assert [(row.row_count, row.churned_rows) for row in results] == [built_counts(messy_dir, "2023-07-03")] * 3
