@@ -2,7 +2,9 @@
 
 Fixed blocks of lines would stop matching once a line is inserted above them. Here the lines themselves decide where a
 chunk ends (Muthitacharoen et al., "A Low-bandwidth Network File System", 2001), so a copied passage is cut in the same
-places wherever it stands. Chunks are counted by hash, and only those whose hash repeats are compared byte for byte.
+places wherever it stands. That leaves the ends of a passage, and all of a short one, in chunks with other text, so a
+window of two lines also rolls over every line. Chunks and windows are counted by hash, and only those whose hash
+repeats are compared byte for byte.
 """
 
 from dataclasses import dataclass
@@ -57,31 +59,57 @@ class Chunking:
 
         return given(given(F.transform(lines, lambda line: F.xxhash64(line)), marks), borders_of)
 
+    def windows(self, lines: Column) -> Column:
+        """The span from each line with a word to the next. One under `min_bytes` is grown upwards and downwards.
+
+        So every passage that has `min_bytes` and two lines with words is covered by windows that lie within it.
+        """
+
+        def windows_of(worded: Column) -> Column:
+            def between(first: Column, last: Column) -> Column:
+                return _span(worded[first], worded[last] + 1)
+
+            def is_enough(span: Column) -> Column:
+                numbers = F.sequence(span["start"], span["end"] - 1)
+                return total(F.transform(numbers, lambda line: F.octet_length(lines[line]) + 1)) > self.min_bytes
+
+            def around(first: Column) -> Column:
+                last, steps = first + 1, indexes(F.lit(self.min_bytes))
+                up = F.transform(steps, lambda step: between(F.greatest(first - step, F.lit(0)), last))
+                down = F.transform(steps, lambda step: between(first, F.least(last + step, F.size(worded) - 1)))
+                grown = F.concat(*[F.slice(F.filter(spans, is_enough), 1, 1) for spans in (up, down)])
+                return F.when(is_enough(between(first, last)), F.array(between(first, last))).otherwise(grown)
+
+            return F.flatten(F.transform(indexes(F.size(worded) - 1), around))
+
+        return given(F.filter(indexes(F.size(lines)), lambda line: lines[line].rlike(WORD)), windows_of)
+
+    def spans(self, lines: Column) -> Column:
+        """All that is compared, each as its first line and the line after its last."""
+
+        def chunks(borders: Column) -> Column:
+            spans = F.transform(indexes(F.size(borders) - 1), lambda at: _span(borders[at], borders[at + 1]))
+            return F.filter(spans, lambda span: span["end"] - span["start"] > 1)
+
+        return _distinct(F.concat(given(self.borders(lines), chunks), self.windows(lines)))
+
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks that may be removed: their `bytes`, and their `place` (document, first line, line after the last)."""
-    lines, borders = F.col("lines"), F.col("borders")
-    start, end = borders[F.col("number")], borders[F.col("number") + 1]
-    return (
-        docs.select(_document().alias("document"), once(F.split("text", "\n")).alias("lines"))
-        .where(F.size(lines) > 1)
-        .withColumn("borders", once(chunking.borders(lines)))
-        .withColumn("number", F.explode(indexes(F.size(borders) - 1)))
-        .select(
-            F.struct("document", start.alias("start"), end.alias("end")).alias("place"),
-            once(F.array_join(F.slice(lines, start + 1, end - start), "\n")).alias("bytes"),
-        )
-        .where((F.octet_length("bytes") >= chunking.min_bytes) & F.col("bytes").rlike(WORD))
-    )
+    """The chunks and windows that may be removed: `bytes`, and `place` (document, first line, line after the last)."""
+    split = docs.select(_document().alias("document"), once(F.split("text", "\n")).alias("lines"))
+    chunks = _cut(split.withColumn("spans", once(chunking.spans(F.col("lines")))))
+    return chunks.where((F.octet_length("bytes") >= chunking.min_bytes) & F.col("bytes").rlike(WORD))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every input row with its repeated chunks cut out of `text`, plus `n_removed_chunks` and `n_removed_lines`.
 
-    Of equal chunks the first stays: that of the smallest `doc_id` (null first), and there the topmost. A text that
-    loses all its lines becomes empty. Null and empty texts, texts of one line and blank chunks stay as they are. Rows
-    that agree in id and text are one document, and all get its result. Other columns pass through, except that the
-    two counts replace columns of their names. No rows give no rows.
+    Besides whole chunks, every passage with `min_bytes` and two lines with words goes if it stands earlier, whatever
+    surrounds it. Earlier means in a smaller `doc_id` (null first), or further up. Adjoining removed lines count as one
+    chunk. A text that loses all its lines becomes empty. Null and empty texts, texts of one line and blank chunks stay.
+
+    Rows that agree in id and text are one document, and all get its result. Other columns pass through, except that
+    the two counts replace columns of their names. No rows give no rows.
     """
     shortened, removed = _shortened(docs, chunking)
     spans = F.coalesce(F.col(removed), F.array())
@@ -100,7 +128,7 @@ def _shortened(docs: DataFrame, chunking: Chunking) -> tuple[DataFrame, str]:
     """The rows with their new texts, and the name of an added column that holds the removed spans, if any."""
     require_columns(docs, ["doc_id", "text"], "the documents")
     document, removed, rest = spare_names(docs, "document", "removed", "rest")
-    removals = _later_copies(line_chunks(docs, chunking)).toDF(document, removed)
+    removals = _later_copies(_suspects(docs, chunking)).toDF(document, removed)
     text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col(removed)))
     joined = docs.join(removals.hint(_JOIN), _document() == F.col(document), "left").withColumn(rest, once(text))
     return joined.withColumn("text", F.col(rest)).drop(document, rest), removed
@@ -115,18 +143,63 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _distinct(spans: Column) -> Column:
+    """The spans without repeats, by sorting. On structs, `array_distinct` would compare every pair."""
+
+    def firsts(rising: Column) -> Column:
+        return F.filter(rising, lambda span, at: ~span.eqNullSafe(F.get(rising, at - 1)))
+
+    return given(F.sort_array(spans), firsts)
+
+
+def _cut(texts: DataFrame) -> DataFrame:
+    """The `place` and `bytes` of each of the `spans` of a `document` with the given `lines`."""
+    start, end = F.col("span.start"), F.col("span.end")
+    return texts.withColumn("span", F.explode("spans")).select(
+        F.struct("document", start.alias("start"), end.alias("end")).alias("place"),
+        once(F.array_join(F.slice("lines", start + 1, end - start), "\n")).alias("bytes"),
+    )
+
+
+def _suspects(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """The `line_chunks` whose hash repeats. Together they hold a text several times, so only places are shuffled."""
+    hashed = scratch_table(line_chunks(docs, chunking).select("place", F.xxhash64("bytes").alias("hash")), "places")
+    repeated = scratch_table(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "chunk-hashes")
+    places = scratch_table(_by_document(hashed.join(repeated.hint(_JOIN), "hash", "left_semi")), "repeated-places")
+    texts = docs.select(_document().alias("document"), "text").join(places.hint(_JOIN), "document")
+    return scratch_table(_cut(texts.withColumn("lines", once(F.split("text", "\n")))), "chunks")
+
+
+def _by_document(chunks: DataFrame) -> DataFrame:
+    return chunks.groupBy("place.document").agg(F.collect_set(F.struct("place.start", "place.end")).alias("spans"))
+
+
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Per document, the sorted line spans of its chunks that equal an earlier chunk.
+    """Per document, the sorted runs of lines in chunks that equal an earlier chunk, which they do not overlap.
 
-    Both groupings combine on the map side and both joins can be split, so a chunk may stand in any number of documents.
+    The groupings combine on the map side and the join can be split, so a chunk may stand in any number of documents.
     """
-    hashed = chunks.withColumn("hash", F.xxhash64("bytes"))
-    repeated = scratch_table(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"), "chunk-hashes")
-    suspects = scratch_table(hashed.join(repeated.hint(_JOIN), "hash", "left_semi").drop("hash"), "chunks")
-    firsts = suspects.groupBy("bytes").agg(F.min("place").alias("first"))
-    copies = join_skewed(suspects, firsts, ["bytes"], "inner").where(F.col("place") != F.col("first"))
-    spans = F.sort_array(F.collect_set(F.struct("place.start", "place.end")))
-    return scratch_table(copies.groupBy("place.document").agg(spans.alias("spans")), "removed-chunks")
+    firsts = chunks.groupBy("bytes").agg(F.min("place").alias("first"))
+    is_later = (F.col("place.document") != F.col("first.document")) | (F.col("place.start") >= F.col("first.end"))
+    copies = _by_document(join_skewed(chunks, firsts, ["bytes"], "inner").where(is_later))
+    return scratch_table(copies.withColumn("spans", _runs(F.col("spans"))), "removed-chunks")
+
+
+def _runs(spans: Column) -> Column:
+    """The spans in order, with those that overlap or touch joined into one."""
+
+    def runs_of(lines: Column) -> Column:
+        def edges(side: int) -> Column:
+            return F.filter(lines, lambda line, at: ~F.get(lines, at + side).eqNullSafe(line + side))
+
+        return F.zip_with(edges(-1), edges(1), lambda first, last: _span(first, last + 1))
+
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
+    return given(F.sort_array(F.array_distinct(covered)), runs_of)
 
 
 def _without(text: Column, spans: Column) -> Column:

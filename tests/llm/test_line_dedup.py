@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -27,17 +28,28 @@ def chunks_of(text: str, chunking: Chunking) -> list[list[str]]:
     return [lines[start:end] for start, end in zip(borders, borders[1:])]
 
 
+def spans_of(text: str, chunking: Chunking) -> set[tuple[int, int]]:
+    """The chunks, and all passages of 2 to 20 lines with words; longer ones consist of those."""
+    lines = text.split("\n")
+    borders = [0, *accumulate(map(len, chunks_of(text, chunking)))]
+    worded = [number for number, line in enumerate(lines) if words_of(line)]
+    spans = {(start, end) for start, end in pairwise(borders) if end - start > 1}
+    return spans | {(first, last + 1) for at, first in enumerate(worded) for last in worded[at + 1 : at + 20]}
+
+
 def deduplicated_by_brute_force(rows: list[tuple], chunking: Chunking) -> list[tuple]:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: -math.inf if row[0] is None else row[0]):
-        kept, gone = [], []
-        for chunk in chunks_of(text or "", chunking):
-            joined = "\n".join(chunk)
-            removable = len(chunk) > 1 and words_of(joined) and len(joined.encode()) >= chunking.min_bytes
-            (gone if removable and joined in seen else kept).append(chunk)
-            seen.add(joined)
-        rest = text and "\n".join(line for chunk in kept for line in chunk)
-        results[doc_id, text] = doc_id, rest, len(gone), sum(map(len, gone))
+    seen, results = {}, {}
+    for row in sorted(set(rows), key=lambda row: -math.inf if row[0] is None else row[0]):
+        doc_id, text = row
+        lines, gone = (text or "").split("\n"), set()
+        for start, end in sorted(spans_of(text or "", chunking)):
+            joined = "\n".join(lines[start:end])
+            first_row, first_end = seen.setdefault(joined, (row, end))
+            is_later = first_row is not row or first_end <= start
+            if is_later and words_of(joined) and len(joined.encode()) >= chunking.min_bytes:
+                gone.update(range(start, end))
+        rest = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        results[row] = doc_id, rest, sum(number - 1 not in gone for number in gone), len(gone)
     return [results[row] for row in rows]
 
 
@@ -78,6 +90,19 @@ def test_a_passage_goes_wherever_it_is_shifted_and_own_lines_stay(spark):
     assert all(row.n_removed_lines > 85 and row.text.startswith("\n".join(own[row.doc_id])) for row in others)
 
 
+def test_short_passages_go_whole_between_other_lines(spark):
+    rng, rows, expected = random.Random(4), [], []
+    passages = [lines_of_prose(rng, count) for count in [*range(2, 9)] * 5]
+    passages += [list("abcdefghijkl"), ["{", "(", *lines_of_prose(rng, 1), ")", "}"], ["One verse", "", "", "Another"]]
+    for passage in passages:
+        for is_copy in (False, True, True):
+            above, below = lines_of_prose(rng, rng.randint(1, 4)), lines_of_prose(rng, rng.randint(1, 4))
+            text = "\n".join([*above, *passage, *below])
+            expected.append((len(rows), *(("\n".join(above + below), 1, len(passage)) if is_copy else (text, 0, 0))))
+            rows.append((len(rows), text))
+    assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
+
+
 def test_emptied_documents_can_be_dropped_and_other_columns_pass_through(spark):
     text = "\n".join(lines_of_prose(random.Random(3), 11))
     kept = [(1, text), (3, None), (4, "")]
