@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 FEATURES = (
     "region",
@@ -26,6 +26,7 @@ _BLOCKS = _HEADINGS | frozenset(
     "footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead "
     "tr ul".split()
 )
+_CONTAINERS = frozenset("article aside center details div footer form header main nav section td tr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
@@ -48,9 +49,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 _UNFINISHED_MARKUP = re.compile(r"<[!/?a-zA-Z]")
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*((readers?|user|your)\W+)?(comments?|replies|responses)[\W\d]*|leave a (comment|reply)", re.IGNORECASE
+)
 
-# The share of a page's prose that an element must hold to pass for the article, with the title in it and without one.
+# The share of a page's prose that an element must hold to be the article's core, with the title in it and without one.
 _SHARE_WITH_TITLE, _SHARE_WITHOUT_TITLE = 0.1, 0.5
+# Running text has at most this link density, and so many words in a paragraph or in any other element.
+_PROSE_LINK_DENSITY, _PARAGRAPH_WORDS, _BARE_WORDS = 1 / 3, 5, 30
 
 
 class Region(IntEnum):
@@ -79,6 +85,7 @@ class Element:
     is_hidden: bool = False
     first: int = 0
     end: int = 0
+    classes: str = ""
 
 
 @dataclass(slots=True)
@@ -93,6 +100,11 @@ class Block:
     def is_heading(self) -> bool:
         return self.element.tag in _HEADINGS
 
+    @property
+    def is_prose(self) -> bool:
+        is_long = self.words >= (_PARAGRAPH_WORDS if self.element.tag == "p" else _BARE_WORDS)
+        return is_long and self.link_density <= _PROSE_LINK_DENSITY and not self.is_heading
+
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with entities decoded and white space collapsed, in page order."""
@@ -102,11 +114,14 @@ def text_blocks(html: str) -> list[Block]:
     reader.finish()
     blocks = reader.blocks
     best = max((block.region for block in blocks), default=Region.ASIDE)
-    likely = _likely_article(blocks, best, " ".join(reader.title.split()))
+    if best < Region.UNMARKED:
+        return blocks
+    core = _article_core(blocks, best, " ".join(reader.title.split()))
+    likely = range(core.first, core.end) if best == Region.ARTICLE else _grown(core, blocks, reader.containers)
     for number, block in enumerate(blocks):
-        if block.region >= Region.UNMARKED and (block.region < best or number not in likely):
+        if block.region >= Region.UNMARKED and number not in likely:
             block.region = Region.OUTSIDE_CONTENT
-        elif block.region == Region.UNMARKED and len(likely) < len(blocks):
+        elif block.region == Region.UNMARKED and core.end - core.first < len(blocks):
             block.region = Region.CONTENT
     return blocks
 
@@ -120,11 +135,9 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
-def _likely_article(blocks: list[Block], region: Region, title: str) -> range:
-    """The blocks of the smallest element around the title, or else the longest block, that has enough of the prose."""
+def _article_core(blocks: list[Block], region: Region, title: str) -> Element:
+    """The smallest element around the title, or else the longest block, that has enough of the prose."""
     candidates = [block for block in blocks if block.region == region]
-    if not candidates:
-        return range(0)
 
     def prose(block: Block) -> float:
         return block.words * (1 - block.link_density) if block.region == region and not block.is_heading else 0
@@ -142,7 +155,72 @@ def _likely_article(blocks: list[Block], region: Region, title: str) -> range:
     around = seed.element
     while around.parent and not is_article(around):
         around = around.parent
-    return range(around.first, around.end)
+    return around
+
+
+def _grown(core: Element, blocks: list[Block], containers: list[Element]) -> set[int]:
+    """The numbers of the blocks in the core, in marked content, and out to the farthest parts that continue the core.
+
+    A part continues it if it is a section, an element of the core's own class, or prose under a heading. Other prose
+    may as well be comments or a footer. It counts if it follows a core that is a mere lead, or that it outweighs.
+    Marked content is taken to end where it says, unless it is not `main` and the prose after it outweighs it.
+    """
+
+    def shown(numbers: range) -> list[Block]:
+        return [blocks[number] for number in numbers if blocks[number].region >= Region.UNMARKED]
+
+    def prose(numbers: range) -> list[int]:
+        return [block.words for block in shown(numbers) if block.is_prose]
+
+    own = range(core.first, core.end)
+    parts = [(part, is_alike) for part, is_alike in _parts_around(core, containers) if not _is_comments(shown(part))]
+    following = [block for part, _ in parts if part.start >= core.end for block in shown(part) if block.is_prose]
+    is_lead = len(prose(own)) <= 1 or sum(block.words for block in following) > sum(prose(own))
+    has_title = any(block.element.tag == "h1" for block in shown(own))
+    marked = sum(block.words for block in blocks if block.region == Region.CONTENT and block.is_prose)
+    unmarked = sum(block.words for block in following if block.region == Region.UNMARKED)
+    is_closed = marked > 0 and (marked >= unmarked or any(element.tag == "main" for element in containers))
+    first, end = core.first, core.end
+    for part, is_alike in parts:
+        held = shown(part)
+        if not held or (has_title if part.start < core.first else is_closed):
+            continue
+        if is_alike and any(block.link_density <= _PROSE_LINK_DENSITY and not block.is_heading for block in held):
+            first, end = min(first, part.start), max(end, part.stop)
+        elif prose(part) and (held[0].is_heading or (is_lead and part.start >= core.end)) and not _is_signed(held):
+            last = max(number for number in part if blocks[number].is_prose)
+            while last + 1 < part.stop and blocks[last + 1].link_density <= _PROSE_LINK_DENSITY:
+                last += 1
+            first, end = min(first, part.start), max(end, last + 1)
+    others = (number for part, _ in parts for number in part)
+    return {*own, *(number for number in others if first <= number < end or blocks[number].region == Region.CONTENT)}
+
+
+def _parts_around(core: Element, containers: list[Element]) -> list[tuple[range, bool]]:
+    """The rest of the page, cut at the containers beside the core or an ancestor, and whether each is of their kind."""
+    path = [core]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    inner = {id(parent): child for child, parent in pairwise(path)}
+    cuts, alike = {cut for element in path for cut in (element.first, element.end)}, set()
+    for element in containers:
+        if sibling := inner.get(id(element.parent)):
+            cuts.update((element.first, element.end))
+            is_twin = element.classes and (element.tag, element.classes) == (sibling.tag, sibling.classes)
+            if element.tag == "section" or (is_twin and (sibling.first, sibling.end) == (core.first, core.end)):
+                alike.add((element.first, element.end))
+    return [(range(*ends), ends in alike) for ends in pairwise(sorted(cuts)) if not core.first <= ends[0] < core.end]
+
+
+def _is_comments(part: list[Block]) -> bool:
+    return bool(part and part[0].is_heading and _COMMENTS_HEADING.fullmatch(part[0].text))
+
+
+def _is_signed(part: list[Block]) -> bool:
+    """Whether a part looks like readers' posts: a subheading, and a name right above each paragraph."""
+    above = [previous for previous, block in pairwise(part) if block.element.tag == "p"]
+    are_names = all(block.element.tag == "div" and block.words < _PARAGRAPH_WORDS for block in above)
+    return bool(above) and are_names and part[0].element.tag in _HEADINGS - {"h1"}
 
 
 class _BlockReader(HTMLParser):
@@ -151,6 +229,7 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.containers: list[Element] = []
         self.title = ""
         self._open = [Element("")]
         self._open_tags: Counter[str] = Counter()
@@ -179,8 +258,11 @@ class _BlockReader(HTMLParser):
                 parent.is_link or (tag == "a" and "href" in attributes),
                 parent.is_hidden or bool(is_hidden),
                 len(self.blocks),
+                classes=attributes.get("class") or "",
             )
         )
+        if tag in _CONTAINERS:
+            self.containers.append(self._open[-1])
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:

@@ -67,6 +67,14 @@ _LAYOUTS = (
     ("", ""),
 )
 
+# What stands before an article in several parts, between its parts, and after it.
+_SPLIT_LAYOUTS = (
+    (_MENU + "<main><section>", "</section><section>", "</section></main><div><p>{3-30}</p></div>"),
+    (_MENU + "<div id=content><div>", "</div><div>", "</div></div><div>{3-20}</div>"),
+    ("<div>{1-3}</div>" + _MENU + "<section>", "</section><section>", "</section><div>" + _TEASERS + "</div>"),
+    (_LINK_ROW + "<div><div class=lead>", "</div><div class=text>", "</div></div>" + _MENU + "<div>{1-9}</div>"),
+)
+
 
 def example_pages() -> Iterator[tuple[str, str]]:
     """Pairs of a whole page and the part of its markup that is the main content."""
@@ -82,3 +90,8 @@ def example_pages() -> Iterator[tuple[str, str]]:
         article = [filled(block, "story") for block in title + body]
         interrupted = "".join(rng.choice(_INTERRUPTIONS) + block for block in article)
         yield filled(f"<html><body>{before}{interrupted}{after}</body></html>", "other"), "".join(article)
+
+    for before, between, after in _SPLIT_LAYOUTS * _ARTICLES_PER_LAYOUT:
+        body = ["".join(rng.choices(_ARTICLE_BLOCKS, k=rng.randrange(4))) + _LEAD for _ in range(rng.randint(1, 3))]
+        parts = [filled(part, "story") for part in (_TITLE + _LEAD, *body)]
+        yield filled(f"<html><body>{before}{between.join(parts)}{after}</body></html>", "other"), "".join(parts)
