@@ -1,4 +1,4 @@
-"""Removal of passages of several lines that the corpus repeats, by content-defined chunking.
+"""Removal of passages of whole lines that the corpus repeats, by content-defined chunking.
 
 Fixed blocks of lines would stop matching once a line is inserted above them. Here the lines themselves decide where a
 chunk ends (Muthitacharoen et al., "A Low-bandwidth Network File System", 2001), so a copied passage is cut in the same
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbtide.llm.columns import WORD, given, indexes, once, spare_names, total
+from ebbtide.llm.columns import WORD, given, indexes, once, spare_names, total, word_count
 from ebbtide.operators.joins import join_skewed
 from ebbtide.sources.schemas import require_columns
 from ebbtide.sources.scratch import scratch_table
@@ -28,11 +28,13 @@ class Chunking:
 
     A chunk ends at the first of a row of marked lines, unless that would leave a single line at either end of the text.
     So chunks have two lines or more, and four on average by default. Those under `min_bytes` are never removed.
+    A line of over `long_line_words` words is a passage in itself, and so also a chunk of its own.
     """
 
     window: int = 2
     divisor: int = 2
     min_bytes: int = 16
+    long_line_words: int = 50
 
     def __post_init__(self):
         if not 1 <= self.window <= 64 or self.divisor < 2:
@@ -91,7 +93,9 @@ class Chunking:
             spans = F.transform(indexes(F.size(borders) - 1), lambda at: _span(borders[at], borders[at + 1]))
             return F.filter(spans, lambda span: span["end"] - span["start"] > 1)
 
-        return _distinct(F.concat(given(self.borders(lines), chunks), self.windows(lines)))
+        long = F.filter(indexes(F.size(lines)), lambda line: word_count(lines[line]) > self.long_line_words)
+        long_lines = F.transform(long, lambda line: _span(line, line + 1))
+        return _distinct(F.concat(given(self.borders(lines), chunks), self.windows(lines), long_lines))
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -104,9 +108,10 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Every input row with its repeated chunks cut out of `text`, plus `n_removed_chunks` and `n_removed_lines`.
 
-    Besides whole chunks, every passage with `min_bytes` and two lines with words goes if it stands earlier, whatever
-    surrounds it. Earlier means in a smaller `doc_id` (null first), or further up. Adjoining removed lines count as one
-    chunk. A text that loses all its lines becomes empty. Null and empty texts, texts of one line and blank chunks stay.
+    Besides whole chunks, every long line and every passage with `min_bytes` and two lines with words goes if it stands
+    earlier, whatever surrounds it. Earlier means in a smaller `doc_id` (null first), or further up. Adjoining removed
+    lines count as one chunk. A text that loses all its lines becomes empty. Null and empty texts, texts of one short
+    line and blank chunks stay as they are.
 
     Rows that agree in id and text are one document, and all get its result. Other columns pass through, except that
     the two counts replace columns of their names. No rows give no rows.

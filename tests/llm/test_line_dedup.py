@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ebbtide.llm import line_dedup
 from ebbtide.llm.line_dedup import Chunking, remove_repeated_chunks, without_repeated_chunks
 from tests.compare import assert_rows
-from tests.llm.corpus import assert_native, documents, lines_of_prose, words_of
+from tests.llm.corpus import assert_native, documents, lines_of_prose, prose, words_of
 
 RESULT = "doc_id", "text", "n_removed_chunks", "n_removed_lines"
 
@@ -29,11 +29,12 @@ def chunks_of(text: str, chunking: Chunking) -> list[list[str]]:
 
 
 def spans_of(text: str, chunking: Chunking) -> set[tuple[int, int]]:
-    """The chunks, and all passages of 2 to 20 lines with words; longer ones consist of those."""
+    """The chunks, the long lines, and all passages of 2 to 20 lines with words; longer ones consist of those."""
     lines = text.split("\n")
     borders = [0, *accumulate(map(len, chunks_of(text, chunking)))]
     worded = [number for number, line in enumerate(lines) if words_of(line)]
     spans = {(start, end) for start, end in pairwise(borders) if end - start > 1}
+    spans |= {(line, line + 1) for line in worded if len(words_of(lines[line])) > chunking.long_line_words}
     return spans | {(first, last + 1) for at, first in enumerate(worded) for last in worded[at + 1 : at + 20]}
 
 
@@ -103,6 +104,13 @@ def test_short_passages_go_whole_between_other_lines(spark):
     assert_rows(remove_repeated_chunks(documents(spark, rows)).select(*RESULT), expected)
 
 
+def test_a_long_line_goes_by_itself(spark):
+    long, short = (prose(random.Random(words), words) for words in (51, 50))
+    texts = [long, short, f"above\n{long}\nbelow\n{short}", long, short]
+    expected = [(0, long, 0, 0), (1, short, 0, 0), (2, f"above\nbelow\n{short}", 1, 1), (3, "", 1, 1), (4, short, 0, 0)]
+    assert_rows(remove_repeated_chunks(documents(spark, enumerate(texts))).select(*RESULT), expected)
+
+
 def test_emptied_documents_can_be_dropped_and_other_columns_pass_through(spark):
     text = "\n".join(lines_of_prose(random.Random(3), 11))
     kept = [(1, text), (3, None), (4, "")]
