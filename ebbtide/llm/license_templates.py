@@ -40,6 +40,8 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 # SPDX identifiers with the notices that the licences prescribe or that are customary, as their stewards publish them.
 NOTICES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -59,7 +61,7 @@ NOTICES: tuple[tuple[str, str], ...] = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Released under the MIT License."),
     (

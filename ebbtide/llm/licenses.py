@@ -6,11 +6,13 @@ the share of its words that templates know, and passages in which that share is
 without losing a match. The rest meet the templates' broadcast postings. No text takes part in the inheritance.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbtide.llm.columns import given, indexes, matches, once, text_or_empty
-from ebbtide.llm.license_templates import NOTICES
+from ebbtide.llm.license_templates import NOTICES, RIGHTS_RESERVED
 from ebbtide.operators.joins import join_skewed
 from ebbtide.sources.schemas import require_columns
 from ebbtide.sources.scratch import scratch_table
@@ -23,6 +25,10 @@ _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-.][^/]*)?$"
 # A paragraph ends at a line without a letter or digit, such as a bare comment sign.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
+_SENTENCE_BREAK = r"[.!?;]\s+|\s[-–—|]+\s"
+_SPDX_TAG = r"(?<=spdx-license-identifier:)[\t (]*[\w.+-]+(?:\)* (?:or|and) \(*[\w.+-]+)*+"
+_SPDX_IDENTIFIER = r"[\w.-]*\w"
+_SPDX_RANGE = r"-(only|or-later)\b"
 
 
 def scan_licenses(
@@ -33,9 +39,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row of `files` (`doc_id`, `path`, `text`): id, path, `license`, `similarity`, `origin` and `license_path`.
 
-    Every line and paragraph of a text is compared with the `templates` (`license`, `text`; by default common notices),
-    wherever it stands, and a licence file also as a whole. Of the matches that reach the threshold, the one with the
-    most shared weight wins, so a full notice beats its own line "All rights reserved". Ties go to the first name.
+    Every sentence, line and paragraph of a text is compared with the `templates` (`license`, `text`; by default common
+    notices), wherever it stands, and a licence file also as a whole. A template that is quoted term for term, or whose
+    licence an SPDX tag names, matches whatever surrounds it. Of the matches that reach the threshold, the one with the
+    most shared weight wins, but any licence beats the "All rights reserved" that often precedes it. Ties go to the
+    first name, and then to the closest passage.
 
     `origin` is `own` for a file with a match, `inherited` for one below a licence file, named in `license_path`, and
     `none` otherwise. A licence file that matches nothing gives `UNRECOGNISED`, and hides those further up. Of several
@@ -54,7 +62,7 @@ def scan_licenses(
 
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     vocabulary = [term for (term,) in postings.select("term").distinct().collect()]
-    passages = _candidate_passages(text_or_empty(), is_license_file, vocabulary, threshold)
+    passages = _candidate_passages(text_or_empty(), is_license_file, vocabulary, _wordings(templates), threshold)
     listed = files.select("doc_id", "path", is_license_file.alias("is_license_file"), once(passages).alias("passages"))
     listed = scratch_table(listed.withColumn("content", F.xxhash64("passages")), "license-candidates")
 
@@ -93,12 +101,35 @@ def _postings(templates: DataFrame) -> DataFrame:
     return weighted.withColumns({"weight": weight, "top_idf": 1 + F.ln(F.lit(1 + count))}).drop("count")
 
 
-def _candidate_passages(text: Column, is_license_file: Column, vocabulary: list[str], threshold: float) -> Column:
+def _wordings(templates: DataFrame) -> list[tuple[str, str]]:
+    """Each template's licence in lower case and its terms between spaces, the longest first."""
+    terms = F.array_join(matches(F.lower("text"), _TERM), " ")
+    rows = templates.select(F.lower("license").alias("name"), terms.alias("terms")).dropna().distinct().collect()
+    return sorted(((name, f" {terms} ") for name, terms in rows if terms), key=lambda pair: (-len(pair[1]), pair))
+
+
+def _candidate_passages(
+    text: Column, is_license_file: Column, vocabulary: list[str], wordings: list[tuple[str, str]], threshold: float
+) -> Column:
     """The passages that can reach the threshold, each as its `known` terms and its number of `unknown` ones."""
 
-    def passages(lowered: Column) -> Column:
-        paragraphs = F.filter(F.split(lowered, _PARAGRAPH_BREAK), lambda paragraph: paragraph.contains("\n"))
-        return F.concat(F.split(lowered, "\n"), paragraphs, F.array(F.when(is_license_file, lowered).otherwise("")))
+    def strings(values: Iterable[str]) -> Column:
+        return F.lit(list(values)).cast("array<string>")
+
+    def quoted(terms: Column) -> Column:
+        # One unknown term divides known ones as well as many do, and leaves far less to search.
+        kept = F.filter(terms, lambda term, at: term.isin(vocabulary) | F.get(terms, at - 1).isin(vocabulary))
+        spaced, sought = F.concat(F.lit(" "), F.array_join(kept, " "), F.lit(" ")), [pair[1] for pair in wordings]
+        return given(spaced, lambda held: F.filter(strings(sought), lambda wording: held.contains(wording)))
+
+    def tagged(lowered: Column) -> Column:
+        """A tag stands for the shortest template of its licence."""
+        shortest = F.map_from_arrays(strings(dict(wordings)), strings(dict(wordings).values()))
+        tags = F.regexp_replace(F.array_join(matches(lowered, _SPDX_TAG), " "), _SPDX_RANGE, "")
+        return F.transform(matches(tags, _SPDX_IDENTIFIER), lambda name: F.coalesce(shortest[name], F.lit("")))
+
+    def sentences(passage: Column) -> Column:
+        return F.array_remove(F.split(passage, _SENTENCE_BREAK), passage)
 
     def vector(terms: Column) -> Column:
         known = F.filter(terms, lambda term: term.isin(vocabulary))
@@ -108,8 +139,22 @@ def _candidate_passages(text: Column, is_license_file: Column, vocabulary: list[
         known = F.size(passage["known"])
         return (known > 0) & (known >= threshold**2 * (known + passage["unknown"]))
 
-    vectors = F.transform(given(F.lower(text), passages), lambda passage: given(matches(passage, _TERM), vector))
-    return F.filter(vectors, can_match)
+    def candidates(passages: Column) -> Column:
+        vectors = F.transform(F.array_distinct(passages), lambda passage: given(matches(passage, _TERM), vector))
+        return F.filter(vectors, can_match)
+
+    def in_text(lowered: Column) -> Column:
+        paragraphs = F.filter(F.split(lowered, _PARAGRAPH_BREAK), lambda paragraph: paragraph.contains("\n"))
+        whole = F.array(F.when(is_license_file, lowered).otherwise(""))
+        named = F.concat(whole, given(matches(lowered, _TERM), quoted), tagged(lowered))
+        return F.concat(candidates(named), given(F.concat(F.split(lowered, "\n"), paragraphs), in_parts))
+
+    def in_parts(parts: Column) -> Column:
+        # A sentence of one word is no notice, though the German "Mit." comes close to that of the MIT licence.
+        close = candidates(F.flatten(F.transform(parts, sentences)))
+        return F.concat(candidates(parts), F.filter(close, lambda held: F.size(F.array_distinct(held["known"])) > 1))
+
+    return given(F.lower(text), in_text)
 
 
 def _best_matches(listed: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
@@ -126,11 +171,13 @@ def _best_matches(listed: DataFrame, postings: DataFrame, threshold: float) -> D
 
     # Rounding keeps the order in which doubles were added from breaking a tie.
     similarity = F.round(F.col("shared") / F.col("norm"), 9)
-    match = F.struct(-F.round("shared", 9), "template.license", similarity.alias("similarity"))
+    grants_nothing = F.col("template.license") == RIGHTS_RESERVED
+    match = F.struct(grants_nothing, -F.round("shared", 9), "template.license", (-similarity).alias("negated"))
     passing = products.join(norms, "passage").where(similarity >= threshold)
     best = passing.groupBy("passage").agg(F.min(match).alias("match"))
     per_content = join_skewed(uses.drop("vector"), best, ["passage"], "inner").groupBy("content")
-    return per_content.agg(F.min("match").alias("match")).select("content", "match.license", "match.similarity")
+    winners = per_content.agg(F.min("match").alias("match"))
+    return winners.select("content", "match.license", (-F.col("match.negated")).alias("similarity"))
 
 
 def _directory(path: Column) -> Column:

@@ -64,6 +64,25 @@ def test_every_notice_is_recognised_as_itself_and_a_licence_at_the_top_covers_al
     assert_rows(found.select("doc_id", "license", "similarity"), expected)
 
 
+def test_a_notice_may_share_its_line(spark):
+    words = prose(random.Random(1), 30)
+    cases = {
+        "Copyright 2020 Example Ltd. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Copyright 2020 Example Ltd. All rights reserved.\nLicensed under the MIT License.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "/* (c) Example Ltd, SPDX-License-Identifier: LGPL-2.1-or-later */": "LGPL-2.1",
+        "SPDX-License-Identifier: MIT-0": None,
+        "SPDX-License-Identifier: (Zlib OR BSD-3-Clause)": "BSD-3-Clause",
+        f"{words} licensed under CC BY-NC 4.0 {words}": "CC-BY-NC-4.0",
+        f"{words} released under\n# the MIT license {words}": "MIT",
+        f"{words}. Distributed under the Apache License, Version 2.0. {words}": "Apache-2.0",
+        f"{words}. Mit. {words}": None,
+        f"{words} all {words} rights reserved {words} under the MIT dome": None,
+    }
+    found = scan_licenses(files(spark, [(number, f"{number}.c", text) for number, text in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "license"), list(enumerate(cases.values())))
+
+
 def test_matches_equal_those_of_dense_vectors(spark):
     rng, terms = random.Random(1), [letter * 2 for letter in "abcdefghijklmnop"]
     known = {f"L{number}": rng.choices(terms[:12], k=6) for number in range(6)}
