@@ -3,10 +3,12 @@
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros (Ma, Tromp and Li, "PatternHunter",
 2002). The masks are lossless: however the allowed substitutions fall in a window, some seed escapes them all. Every
 seed of every document is looked up among the benchmark's, and the windows around a hit are compared token by token.
+An item shorter than a window is cut into one piece more than it may have substitutions, and each piece is a seed.
 The benchmark is broadcast in parts of a bounded size, so the corpus is only scanned, never shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -30,7 +32,9 @@ def _kept(mask: str) -> list[int]:
 class OverlapRule:
     """A document overlaps an item where `window` tokens of both align with at most `substitutions` differences.
 
-    A shorter item must occur whole and unchanged, and one shorter than a mask is too short to be evidence.
+    A shorter item must occur whole, with at most the same share of differences: by default one in 7 to 12 tokens, and
+    none in fewer. So an item of a single word overlaps every document with that word.
+
     `seeds_per_pass` bounds the broadcast: a larger benchmark takes more scans of the corpus, with the same result.
     """
 
@@ -68,17 +72,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     require_columns(docs, ["doc_id", "text"], "the documents")
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     items = _tokenised(benchmark, "item_id").groupBy("tokens").agg(F.min("item_id").alias("item_id"))
-    known = _seeds(items, "item_id", rule).select("seed", "item_id", _context(rule), F.size("tokens"))
-    known = scratch_table(known.toDF("seed", "item_id", "item_context", "item_tokens").distinct(), "benchmark-seeds")
-
-    passes = max(math.ceil(known.count() / rule.seeds_per_pass), 1)
-    part = F.pmod(F.xxhash64(*known.columns), F.lit(passes))
-    seeds = _seeds(_tokenised(docs, "doc_id"), "doc_id", rule)
-    found = [
-        scratch_table(_verified(seeds.join(F.broadcast(known.where(part == number)), "seed"), rule), "overlaps")
-        for number in range(passes)
-    ]
-    return _by_pair(reduce(DataFrame.unionByName, found))
+    size = F.size("tokens")
+    long, short = items.where(size >= rule.window), items.where(size.between(1, rule.window - 1))
+    texts = _tokenised(docs, "doc_id")
+    scans = [*_window_overlaps(texts, long, rule), *_whole_item_overlaps(texts, short, rule)]
+    return _by_pair(reduce(DataFrame.unionByName, [scratch_table(scan, "overlaps") for scan in scans]))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -114,6 +112,50 @@ def _tokenised(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, once(tokens).alias("tokens"))
 
 
+def _parts(known: DataFrame, rule: OverlapRule) -> list[DataFrame]:
+    """The benchmark's seeds, in one broadcast for each scan of the corpus."""
+    passes = max(math.ceil(known.count() / rule.seeds_per_pass), 1)
+    part = F.pmod(F.xxhash64(*known.columns), F.lit(passes))
+    return [F.broadcast(known.where(part == number)) for number in range(passes)]
+
+
+def _window_overlaps(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> Iterator[DataFrame]:
+    """Per scan, the overlaps with items that fill a window."""
+    known = _seeds(items, "item_id", rule).select("seed", "item_id", _context(rule).alias("item_context"))
+    for part in _parts(scratch_table(known.distinct(), "benchmark-seeds"), rule):
+        yield _verified(_seeds(texts, "doc_id", rule).join(part, "seed"), rule)
+
+
+def _whole_item_overlaps(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> Iterator[DataFrame]:
+    """Per scan, the overlaps with items shorter than a window. Without such items, nothing is scanned."""
+    size, length, start = F.size("item_tokens"), F.col("length"), F.col("first_token")
+    pieces = (
+        items.withColumnRenamed("tokens", "item_tokens")
+        .withColumn("allowed", F.floor(size * rule.substitutions / rule.window).cast("int"))
+        .withColumn("length", F.floor(size / (F.col("allowed") + 1)).cast("int"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("allowed") * length, length)))
+        .withColumn("seed", F.xxhash64(F.slice("item_tokens", F.col("offset") + 1, length)))
+    )
+    pieces = scratch_table(pieces, "benchmark-pieces")
+    lengths = sorted(count for (count,) in pieces.select("length").distinct().collect())
+    if not lengths:
+        return
+    hashes = [F.xxhash64(*[F.get("tokens", F.col("position") + step) for step in range(count)]) for count in lengths]
+    placed = texts.withColumn("position", F.explode(indexes(F.size("tokens"))))
+    seeds = placed.withColumn("seed", F.explode(F.array(*hashes)))
+    differs = F.zip_with("window", "item_tokens", lambda ours, theirs: (ours != theirs).cast("int"))
+    for part in _parts(pieces, rule):
+        # A window that the end of the text cuts short sums to null and fails.
+        yield _by_pair(
+            seeds.join(part, "seed")
+            .withColumn("first_token", F.col("position") - F.col("offset"))
+            .where(start >= 0)
+            .withColumn("window", once(F.slice("tokens", start + 1, size)))
+            .withColumn("fewest_substitutions", total(differs))
+            .where(F.col("fewest_substitutions") <= F.col("allowed"))
+        )
+
+
 def _seeds(tokenised: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
     """A row for each position and mask. Generated code passes `tokens` along without copying it."""
     tokens, position = F.col("tokens"), F.col("position")
@@ -133,13 +175,11 @@ def _context(rule: OverlapRule) -> Column:
 def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     """Count the differences in each window around a hit. One that leaves either text sums to null and fails."""
     differs = F.zip_with(_context(rule), "item_context", lambda ours, theirs: (ours != theirs).cast("int"))
-    width = F.least("item_tokens", F.lit(rule.window))
-    allowed = F.when(width == rule.window, rule.substitutions).otherwise(0)
     windows = (
-        hits.select("doc_id", "item_id", "position", "item_tokens", differs.alias("differs"))
+        hits.select("doc_id", "item_id", "position", differs.alias("differs"))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.margin))))
-        .withColumn("fewest_substitutions", total(F.slice("differs", F.col("shift") + 1, width)))
-        .where(F.col("fewest_substitutions") <= allowed)
+        .withColumn("fewest_substitutions", total(F.slice("differs", F.col("shift") + 1, rule.window)))
+        .where(F.col("fewest_substitutions") <= rule.substitutions)
         .withColumn("first_token", F.col("position") - rule.margin + F.col("shift"))
     )
     return _by_pair(windows)

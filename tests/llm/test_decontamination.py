@@ -21,13 +21,13 @@ def overlaps_by_brute_force(texts: list[str], items: list[str]) -> list[tuple]:
     found = []
     for doc_id, ours in enumerate(re.findall(r"\w+", text.lower()) for text in texts):
         for item_id, theirs in enumerate(re.findall(r"\w+", text.lower()) for text in items):
-            width, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 0)
+            width, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), int(len(theirs) >= 7))
             windows = [
                 (start, sum(a != b for a, b in zip(ours[start : start + width], theirs[other:])))
                 for start in range(len(ours) - width + 1)
                 for other in range(len(theirs) - width + 1)
             ]
-            if width >= 8 and (close := [window for window in windows if window[1] <= allowed]):
+            if width and (close := [window for window in windows if window[1] <= allowed]):
                 found.append((doc_id, item_id, *map(min, zip(*close))))
     return found
 
@@ -46,6 +46,18 @@ def test_overlaps_equal_brute_force(spark, rule):
     assert_rows(find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items), rule), expected)
 
 
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(seeds_per_pass=9)], ids=["one pass", "several passes"])
+def test_items_shorter_than_a_window_are_found(spark, rule):
+    items, texts = [" ".join(f"w{size}x{place}" for place in range(size)) for size in range(1, 13)], []
+    for words in map(str.split, items):
+        texts += [words, ["before", *words, "after"], words[1:], words[:-1], ["one", *words[1:-1], "two"]]
+        texts += [[*words[:place], "swapped", *words[place + 1 :]] for place in range(len(words))]
+    texts = [" ".join(words) for words in texts]
+    expected = overlaps_by_brute_force(texts, items)
+    assert len(expected) == 2 * 12 + sum(range(7, 13))
+    assert_rows(find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items), rule), expected)
+
+
 def test_odd_rows_disguises_and_the_end_of_a_long_text(spark):
     disguised = QUESTION.upper().replace(" ", ",\n").replace("PIER", "QUAY")
     long = prose(random.Random(2), 200_000)
