@@ -1,6 +1,8 @@
-"""A user's active days within a known range, as a text with one character per day."""
+"""A user's active days among known ones, aggregated as one bit per day."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,12 +25,7 @@ class DayMarks:
 
     def aggregate(self, day: Column | str) -> Column:
         """Aggregate a date column to marks. Null days and those outside the range are passed over."""
-        texts = []
-        for word in self.days.chunks(DAYS_PER_WORD):
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(F.lit(word.last), day))
-            bits = F.bit_or(F.when(word.covers(day), bit).otherwise(0))
-            texts.append(F.lpad(F.bin(bits), len(word), "0"))
-        return F.concat(*texts)
+        return F.concat(*[F.lpad(F.bin(_bits(word, day)), len(word), "0") for word in self.days.chunks(DAYS_PER_WORD)])
 
     def has(self, marks: str, day: Column | str) -> Column:
         """Whether a day of the range is marked."""
@@ -48,3 +45,33 @@ class DayMarks:
 
     def _position(self, day: Column | str) -> Column:
         return F.datediff(day, F.lit(self.days.first)) + 1
+
+
+def days_among(day: Column | str, possible: Iterable[date]) -> Column:
+    """Aggregate a column that holds only `possible` days to its ascending distinct days."""
+
+    def marked(word: DayRange) -> Column:
+        bits = _bits(word, day)
+        return F.filter(word.as_array(), lambda _, place: F.getbit(bits, len(word) - 1 - place) == 1)
+
+    return F.concat(F.array().cast("array<date>"), *map(marked, _words(possible)))
+
+
+def count_days_among(day: Column | str, possible: Iterable[date]) -> Column:
+    """Aggregate a column that holds only `possible` days to the number of its distinct days."""
+    return sum((F.bit_count(_bits(word, day)) for word in _words(possible)), F.lit(0))
+
+
+def _words(days: Iterable[date]) -> list[DayRange]:
+    """Ranges of one word each that cover the days. Long stretches between them take no bits."""
+    words: list[DayRange] = []
+    for day in sorted(days):
+        first = words.pop().first if words and (day - words[-1].first).days < DAYS_PER_WORD else day
+        words.append(DayRange(first, day))
+    return words
+
+
+def _bits(word: DayRange, day: Column | str) -> Column:
+    """Aggregate to one bit for each day of the word, the lowest for its last day."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(F.lit(word.last), day))
+    return F.bit_or(F.when(word.covers(day), bit).otherwise(0))

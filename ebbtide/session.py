@@ -1,7 +1,16 @@
 """The Spark session of the command line, and what the library reads from whichever session it is given."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+# In memory, rows take about twenty times their size in Parquet.
+SMALL_SCAN_BYTES = 16 * 2**20
+
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def build_session(app_name: str = "ebbtide") -> SparkSession:
     """Get a session for an unattended job, with the adaptive skew handling that joins on device ids rely on.
@@ -32,3 +41,25 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether Spark plans a shuffle to compute the rows."""
+    return bool(re.search(r"^[ :+-]*Exchange ", rows._jdf.queryExecution().executedPlan().toString(), re.MULTILINE))
+
+
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Until the block ends, cut the session's file scans into tasks that can hold all their rows in memory.
+
+    A Parquet row group is never divided, so a larger one still makes one task.
+    """
+    usual = spark._jconf.filesMaxPartitionBytes()
+    if usual <= SMALL_SCAN_BYTES:
+        yield
+        return
+    spark.conf.set(_SCAN_BYTES_SETTING, SMALL_SCAN_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SCAN_BYTES_SETTING, f"{usual}b")

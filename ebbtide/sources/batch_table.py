@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from ebbtide.errors import ConcurrentWriteError
 from ebbtide.sources.files import Files
 from ebbtide.sources.scratch import cached
+from ebbtide.sources.sinks import COMPRESSION, write_by_folder
 from ebbtide.sources.tables import small_table
 
 # The partition of rows whose day is null, and the only one of a table that is not kept by day.
@@ -74,17 +75,19 @@ class BatchTable:
         rows: DataFrame,
         replacing: Iterable[Partition] | None = None,
         as_of: date | None = None,
+        gathered: bool = False,
     ) -> None:
         """Drop the partitions in `replacing` (default: all) and add the rows, unless the batch was applied before.
 
-        `as_of` notes, in the same step, up to which day the table is now current.
+        `as_of` notes, in the same step, up to which day the table is now current. Rows that are `gathered` by day
+        already, like those read from day folders, are written without a shuffle.
         """
         if self.has_applied(batch_id):
             return
         number = _batch_number(len(self._batches))
         replaced = self._stored(replacing)
         folders = {name: list(paths) for name, paths in self._folders.items() if name not in replaced}
-        for name, folder in self._write(rows, number).items():
+        for name, folder in self._write(rows, number, gathered).items():
             folders.setdefault(name, []).append(folder)
 
         if self._files.any_match(f"{self.root}/_commits/{number}-*.json"):
@@ -136,15 +139,15 @@ class BatchTable:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, number: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, number: str, gathered: bool) -> dict[str, str]:
         """Write rows where no reader looks yet, and return each partition's folder relative to the root."""
         version = self._files.new_folder(self.root, number)
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if self._by_day:
-            by_day = _gather_days(rows.select(*columns, self._partition.alias("part")))
-            by_day.write.partitionBy("part").parquet(version)
+            by_day = rows.select(*columns, self._partition.alias("part"))
+            write_by_folder(by_day if gathered else _gather_days(by_day), version, "part")
         else:
-            rows.select(*columns).write.parquet(f"{version}/part={NO_DAY}")
+            rows.select(*columns).write.parquet(f"{version}/part={NO_DAY}", compression=COMPRESSION)
         relative = version.rpartition("/")[2]
         return {name: f"{relative}/part={name}" for name in self._files.partition_values(version, "part")}
 

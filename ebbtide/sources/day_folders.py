@@ -19,7 +19,7 @@ from ebbtide.errors import MissingDayError
 from ebbtide.functions.days import FOLDER_PATTERN, day_folder, parse_day
 from ebbtide.sources.files import Files, is_visible
 from ebbtide.sources.schemas import DAILY_USAGE, RAW_EVENT, SCORE, as_declared, as_stored
-from ebbtide.sources.sinks import new_run_id
+from ebbtide.sources.sinks import new_run_id, write_by_folder
 from ebbtide.sources.tables import small_table
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -206,7 +206,7 @@ class DayFolders:
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(*columns, self.day_column).write.partitionBy(self.day_column).parquet(staging)
+        write_by_folder(rows.select(*columns, self.day_column), staging, self.day_column)
 
     def _seal(self, staged: str) -> None:
         self.files.write_text(f"{staged}/{COMPLETE_MARKER}")
@@ -299,7 +299,7 @@ class RawLogFolders(_DividedDayFolders):
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         events = as_declared(self.schema, as_stored(self.schema, rows.schema, "the raw log"))
-        rows.select(*events, "log_day", "sub_dir").write.partitionBy("log_day", "sub_dir").parquet(staging)
+        write_by_folder(rows.select(*events, "log_day", "sub_dir"), staging, "log_day", "sub_dir")
 
     def _deliveries(self, day: date) -> list[str]:
         return [f"{self.path(day)}/{name}" for name in self.files.names(self.path(day)) if is_visible(name)]

@@ -1,6 +1,7 @@
 """Outputs of the jobs: Parquet that a rerun replaces, and text results that every run adds to."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -8,14 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbtide.session import is_shuffled, small_scan_tasks
 from ebbtide.sources.files import Files
 
+# Device ids make up most of the files, and Snappy hardly shrinks them.
+COMPRESSION = "zstd"
+
 
 def new_run_id() -> str:
     """A unique name for a run that sorts by its start."""
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}_{uuid4().hex[:6]}"
 
 
+def write_by_folder(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write the rows to a new `path`, with a level of folders `column=value` for each of the columns.
+
+    Every task first sorts all its rows by folder. Unless a shuffle sizes the tasks, the scan has to keep them small.
+    """
+    with nullcontext() if is_shuffled(rows) else small_scan_tasks(rows.sparkSession):
+        rows.write.partitionBy(*columns).parquet(path, compression=COMPRESSION)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows over whatever `path` holds, and return them as stored."""
     rows.write.mode("overwrite").parquet(path)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.day_marks import count_days_among, days_among
 from ebbtide.functions.days import add_days
 from ebbtide.operators.labels import LABEL_PERIOD
 from ebbtide.sources.batch_table import BatchTable
@@ -20,6 +21,8 @@ class InactivityAlertStream(StreamJob):
     The clock is the newest folder with rows, or with `empty_days_count` the newest of all. The job stores who was
     active on each day, and files under each day the alerts that fell due and the users who came after a silence. Both
     depend only on the `silent_days` before, so a batch touches the days around its own, however long the history is.
+
+    Visits are stored as they arrive, perhaps several for one user and day. Readers fold them map-side to a bit per day.
     """
 
     VISITS = "app_key string, tdid string, log_day date, freq bigint"
@@ -33,9 +36,8 @@ class InactivityAlertStream(StreamJob):
         self.events = BatchTable(spark, f"{root}/alerts", self.EVENTS, day=F.col("day"))
 
     def apply(self, batch_id: int, usage: Arrival) -> None:
-        visits = usage.rows.groupBy(*_USER, "log_day").agg(F.sum("freq").alias("freq"))
         newest = max([*usage.days, self.visits.as_of or date.min])
-        self.visits.commit(batch_id, visits, replacing=usage.days, as_of=newest)
+        self.visits.commit(batch_id, usage.rows, replacing=usage.days, as_of=newest, gathered=True)
 
         active = self.visits.days()
         clock = self.visits.as_of if self.empty_days_count else max(active, default=date.min)
@@ -60,7 +62,7 @@ class InactivityAlertStream(StreamJob):
             both.where(F.col("tdid").isNotNull())
             .groupBy(*_USER)
             .agg(
-                F.count("log_day").cast("int").alias("active_days"),
+                count_days_among("log_day", self.visits.days()).alias("active_days"),
                 F.max("log_day").alias("last_day"),
                 F.sum("freq").alias("f_sum"),
                 F.count("is_alert").cast("int").alias("alerts"),
@@ -72,13 +74,17 @@ class InactivityAlertStream(StreamJob):
 
     def _events(self, days: list[date]) -> DataFrame:
         """The alerts and arrivals that belong under the given days."""
-        in_order = Window.partitionBy(*_USER).orderBy("log_day")
+        near = self._near(days, direction=-1).intersection(self.visits.days())
         day, due = F.col("log_day"), F.date_add("log_day", self.silent_days)
-        silent_before = F.coalesce(F.datediff(day, F.lag(day).over(in_order)) > self.silent_days, F.lit(True))
-        silent_after = F.coalesce(F.lead(day).over(in_order) > due, F.lit(True))
+        previous, following = (F.get("active", F.col("place") + step) for step in (-1, 1))
+        silent_before = F.coalesce(F.datediff(day, previous) > self.silent_days, F.lit(True))
+        silent_after = F.coalesce(following > due, F.lit(True))
         return (
-            self.visits.read(self._near(days, direction=-1))
+            self.visits.read(near)
             .where(F.col("tdid").isNotNull())
+            .groupBy(*_USER)
+            .agg(days_among(day, near).alias("active"))
+            .select("*", F.posexplode("active").alias("place", "log_day"))
             .select(*_USER, F.when(silent_before, day).alias("arrival"), F.when(silent_after, due).alias("alert"))
             .unpivot(list(_USER), ["arrival", "alert"], "kind", "day")
             .where(F.col("day").isin(days))
