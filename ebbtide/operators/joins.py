@@ -17,6 +17,9 @@ _BUCKETS = 4096
 _PIECE_SHARE = 0.001
 _MIN_PIECE_ROWS = 1000
 
+# The size of a sieve in words of 64 bits, for any number of keys.
+_SIEVE_WORDS = 2**17
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which adaptive execution can spread a hot key of `rows` over many tasks.
@@ -58,6 +61,20 @@ def left_join_repeated(rows: DataFrame, side: DataFrame, keys: Sequence[str]) ->
     return unmatched.unionByName(join_salted(side, rows, keys, "inner"), allowMissingColumns=True)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `wanted` and some others, found without shuffling them, ahead of an exact join.
+
+    Only a bitmap of the wanted keys' hashes is broadcast. The more keys there are, the more other rows pass.
+    """
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    # If this were an inner join, Spark would move a following semi join, with its shuffle, ahead of it.
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     types = dict(rows.dtypes)
     return F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])

@@ -1,10 +1,15 @@
 """Each user's running recency, frequency and gap figures."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, day_gaps, distinct_days
+from ebbtide.functions.days import Day, add_days, day_gaps, distinct_days
+from ebbtide.operators.daily import MAX_BLOCK_DAYS, per_day
+from ebbtide.operators.joins import sieve
 from ebbtide.operators.periods import used_since
+from ebbtide.session import small_scan_tasks
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.scratch import scratch_table
@@ -37,11 +42,9 @@ class UserStateStream(StreamJob):
         self.users = BatchTable(spark, f"{root}/users", self.USERS)
 
     def apply(self, batch_id: int, usage: Arrival) -> None:
-        withdrawn = self.ledger.read(usage.days).withColumn("freq", -F.col("freq"))
-        arrived = used_since(usage.rows, self.first_day).select(withdrawn.columns)
-        self.ledger.commit(batch_id, _net(arrived.union(withdrawn), "log_day", "receive_day"), replacing=[])
-
-        updated = self._updated(self.ledger.read_last_written())
+        self._record(batch_id, usage)
+        end_day = add_days(max(usage.days, default=self.first_day), 1)
+        updated = self._updated(self.ledger.read_last_written(), end_day)
         self.users.append(batch_id, updated.withColumn("changed_in", F.lit(batch_id)), _latest)
         changed = _figures(self.users.read_last_written().where(F.col("changed_in") == batch_id))
         changed.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
@@ -49,27 +52,38 @@ class UserStateStream(StreamJob):
     def result(self) -> DataFrame:
         return _figures(_latest(self.users.read()).where(F.col("active_days") > 0))
 
-    def _updated(self, changes: DataFrame) -> DataFrame:
+    def _record(self, batch_id: int, usage: Arrival) -> None:
+        """Add new days to the ledger as they come. A batch that replaces a day adds only what differs."""
+        withdrawn = self.ledger.read(usage.days).withColumn("freq", -F.col("freq"))
+        arrived = used_since(usage.rows, self.first_day).select(withdrawn.columns)
+        all_new = set(usage.days).isdisjoint(self.ledger.days())
+        entries = arrived if all_new else _net(arrived.union(withdrawn))
+        self.ledger.commit(batch_id, entries, replacing=[], gathered=all_new)
+
+    def _updated(self, changes: DataFrame, end_day: date) -> DataFrame:
         """The new summaries of the users whom the ledger's latest rows concern."""
-        stored = _latest(self.users.read().join(changes, _USER, "left_semi"))
+        stored = _latest(sieve(self.users.read(), changes, _USER))
         stored = stored.select(*_USER, F.struct(*_SUMMARY).alias("old"))
-        touched = scratch_table(_summaries(changes).join(stored, _USER, "left"), "touched-users")
+        with small_scan_tasks(self.spark):
+            touched = scratch_table(_summaries(changes, end_day).join(stored, _USER, "left"), "touched-users")
 
         is_late = F.coalesce(F.col("first_day") <= F.col("old.last_day"), F.lit(False))
         extended, late = touched.where(~is_late).select(*_USER, *_extension()), touched.where(is_late).select(_USER)
         if late.isEmpty():
             return extended
-        redone = _summaries(self.ledger.read().join(late, _USER, "left_semi"))
+        redone = _summaries(sieve(self.ledger.read(), late, _USER).join(late, _USER, "left_semi"), end_day)
         return extended.unionByName(late.join(redone, _USER, "left").fillna({"active_days": 0}))
 
 
-def _net(rows: DataFrame, *days: str) -> DataFrame:
-    return rows.groupBy(*_USER, *days).agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
+def _net(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_USER, "log_day", "receive_day").agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
 
 
-def _summaries(ledger: DataFrame) -> DataFrame:
+def _summaries(ledger: DataFrame, end_day: date) -> DataFrame:
+    """Each user's figures over all the rows. Days shortly before `end_day` are the cheapest to bring together."""
     return (
-        _net(ledger, "receive_day")
+        per_day(ledger, _USER, F.lit(end_day), MAX_BLOCK_DAYS)
+        .where(F.col("freq") != 0)
         .groupBy(*_USER)
         .agg(
             F.min("receive_day").alias("first_day"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.sources.day_folders import Arrival, DayFolders
 from ebbtide.streaming.alerts import InactivityAlertStream
+from ebbtide.streaming.user_state import UserStateStream
 from tests.builders import APP, day, usage, usage_table
 from tests.compare import assert_rows
 
@@ -52,3 +53,16 @@ def test_repeated_visits_count_once_on_days_that_lie_far_apart(spark, root):
     assert_rows(job.user_totals(), [(APP, "u1", 6, day(78), 12, 3)])
     silences = [(day(-9000), day(0)), (day(0), day(62)), (day(70), day(78))]
     assert_rows(job.result().select("last_active_day", "returned_day"), silences)
+
+
+def test_user_state_shuffles_users_rather_than_their_days_and_no_history_for_a_late_row(spark, root, month, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.sparkContext.setJobGroup(f"{root}/month", "month")
+    job = UserStateStream(spark, f"{root}/job", day(0))
+    job.apply(0, month)
+    assert USERS <= rows_shuffled(spark, f"{root}/month") <= 5 * USERS
+
+    spark.sparkContext.setJobGroup(f"{root}/late", "late")
+    job.apply(1, delivered(month.source, usage_table(spark, usage("7", on=DAYS, receive_day=day(3)))))
+    assert 0 < rows_shuffled(spark, f"{root}/late") < USERS
+    assert_rows(job.result().where("f_max > 1"), [(APP, "7", day(0), day(DAYS - 1), DAYS, DAYS + 1, 2, 1.0, 1)])
