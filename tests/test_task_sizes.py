@@ -26,16 +26,16 @@ def bulky_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def rows_of_largest_file(spark, root, bulky_dir, set_conf, monkeypatch):
+def rows_of_largest_file(spark, tmp_path, bulky_dir, set_conf, monkeypatch):
     """Run a query on the bulky tables, and count the rows of the largest file that it writes."""
-    monkeypatch.setattr("ebbtide.sources.scratch.shared_folder", lambda _: root)
+    monkeypatch.setattr("ebbtide.sources.scratch.shared_folder", lambda _: str(tmp_path))
     # With this cost of opening a file, Spark gives every task as much as it does on a large table.
     set_conf({"spark.sql.files.maxPartitionBytes": f"{2**27}b", "spark.sql.files.openCostInBytes": f"{2**27}b"})
 
     def run(query) -> int:
         query(spark, bulky_dir)
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == f"{2**27}b"
-        return max(pq.read_metadata(path).num_rows for path in data_files(root))
+        return max(pq.read_metadata(path).num_rows for path in data_files(str(tmp_path)))
 
     return run
 
@@ -45,6 +45,7 @@ def rows_of_largest_file(spark, root, bulky_dir, set_conf, monkeypatch):
     [
         "raw_log_quarantine",
         "extract_daily_job",
+        "extract_rerun_overwrite",
     ],
 )
 def test_a_large_file_is_laid_out_by_several_tasks(rows_of_largest_file, name):
