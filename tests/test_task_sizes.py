@@ -46,6 +46,7 @@ def rows_of_largest_file(spark, tmp_path, bulky_dir, set_conf, monkeypatch):
         "raw_log_quarantine",
         "extract_daily_job",
         "extract_rerun_overwrite",
+        "raw_log_to_churn_model",
     ],
 )
 def test_a_large_file_is_laid_out_by_several_tasks(rows_of_largest_file, name):
