@@ -47,6 +47,7 @@ def rows_of_largest_file(spark, tmp_path, bulky_dir, set_conf, monkeypatch):
         "extract_daily_job",
         "extract_rerun_overwrite",
         "raw_log_to_churn_model",
+        "stream_daily_extract",
     ],
 )
 def test_a_large_file_is_laid_out_by_several_tasks(rows_of_largest_file, name):
