@@ -48,6 +48,7 @@ def rows_of_largest_file(spark, tmp_path, bulky_dir, set_conf, monkeypatch):
         "extract_rerun_overwrite",
         "raw_log_to_churn_model",
         "stream_daily_extract",
+        "stream_hourly_activity",
     ],
 )
 def test_a_large_file_is_laid_out_by_several_tasks(rows_of_largest_file, name):
