@@ -49,6 +49,7 @@ def rows_of_largest_file(spark, tmp_path, bulky_dir, set_conf, monkeypatch):
         "raw_log_to_churn_model",
         "stream_daily_extract",
         "stream_hourly_activity",
+        "stream_usage_sessions",
     ],
 )
 def test_a_large_file_is_laid_out_by_several_tasks(rows_of_largest_file, name):
