@@ -1,20 +1,28 @@
 """Outputs of the jobs: Parquet that a rerun replaces, and text results that every run adds to."""
 
+import math
 from collections.abc import Mapping
-from contextlib import nullcontext
 from datetime import datetime, timezone
+from functools import reduce
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbtide.session import is_shuffled, small_scan_tasks
+from ebbtide.session import estimated_bytes, is_shuffled, small_scan_tasks
 from ebbtide.sources.files import Files
 
 # Device ids make up most of the files, and Snappy hardly shrinks them.
 COMPRESSION = "zstd"
 
+# Sorting this many raw events takes about 300 MB.
+MAX_SORTED_ROWS = 1_000_000
+
+# Files that are this small in all are not worth a job that counts their rows.
+_UNCOUNTED_BYTES = 8 * 2**20
+
 
 def new_run_id() -> str:
     """A unique name for a run that sorts by its start."""
@@ -26,8 +34,32 @@ def write_by_folder(rows: DataFrame, path: str, *columns: str) -> None:
 
     Every task first sorts all its rows by folder. Unless a shuffle sizes the tasks, the scan has to keep them small.
     """
-    with nullcontext() if is_shuffled(rows) else small_scan_tasks(rows.sparkSession):
+    if is_shuffled(rows):
         rows.write.partitionBy(*columns).parquet(path, compression=COMPRESSION)
+        return
+    with small_scan_tasks(rows.sparkSession):
+        _divide_row_groups(rows).write.partitionBy(*columns).parquet(path, compression=COMPRESSION)
+
+
+def _divide_row_groups(rows: DataFrame) -> DataFrame:
+    """The same rows in tasks of about `MAX_SORTED_ROWS` at most, however large the row groups of their files are.
+
+    Spark gives a whole Parquet row group to one task. Here several tasks read it and each keeps a stretch of its rows,
+    which needs no shuffle. Stretches go by the rows' places in their file, so a task that is run again keeps the same.
+    """
+    if estimated_bytes(rows) <= _UNCOUNTED_BYTES:
+        return rows
+    try:
+        placed = rows.withColumn("_place", F.coalesce(rows.metadataColumn("_metadata")["row_index"], F.lit(0)))
+    except AnalysisException:
+        # The rows do not come straight from one scan of Parquet files.
+        return rows
+    largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    pieces = math.ceil(largest / MAX_SORTED_ROWS)
+    if pieces <= 1:
+        return rows
+    piece = F.floor(F.col("_place") / math.ceil(largest / pieces)) % pieces
+    return reduce(DataFrame.union, [placed.where(piece == number) for number in range(pieces)]).drop("_place")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
