@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.days import UTC, Day, DayRange
-from ebbtide.operators.extract import daily_usage
+from ebbtide.operators.extract import daily_usage, usage_totals
+from ebbtide.session import small_scan_tasks
 from ebbtide.sources.day_folders import DayFolders, RawLogFolders
+from ebbtide.sources.scratch import scratch_table
 from ebbtide.sources.sinks import new_run_id
 from ebbtide.sources.tables import small_table
 
@@ -89,3 +91,9 @@ def extract_status(store: DayFolders, days: DayRange) -> DataFrame:
     by_day = store.scan(numbers).groupBy("log_day")
     stored = by_day.agg(F.count("*").alias("row_count"), F.sum("freq").alias("freq_sum"))
     return status.join(stored, "log_day", "left").fillna(0, ["row_count", "freq_sum"])
+
+
+def store_totals(store: DayFolders, by: Sequence[str]) -> DataFrame:
+    """The `usage_totals` of all complete days, counted in small tasks, since each holds the users that it has seen."""
+    with small_scan_tasks(store.spark):
+        return scratch_table(usage_totals(store.scan(store.days()), by), "store-totals")

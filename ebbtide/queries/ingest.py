@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbtide.functions.days import DayRange
 from ebbtide.operators import quality, sketches
-from ebbtide.operators.extract import usage_totals
-from ebbtide.plans.extract import extract_days
+from ebbtide.plans.extract import extract_days, store_totals
 from ebbtide.plans.quarantine import quarantine_raw_log
 from ebbtide.queries import inputs
 from ebbtide.queries.inputs import PERIOD, RAW_DAYS, TRACKED_APPS
@@ -29,7 +28,7 @@ def extract_rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_root = inputs.raw_folders(spark, data_dir, RAW_DAYS)
     for _ in range(2):
         extract_days(spark, raw_root, store, RAW_DAYS.first, RAW_DAYS.last, TRACKED_APPS)
-    return usage_totals(store.scan(store.days()), ["log_day", "app_key"])
+    return store_totals(store, ["log_day", "app_key"])
 
 
 STORE_TOTALS_SQL = f"""

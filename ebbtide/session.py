@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 SMALL_SCAN_BYTES = 16 * 2**20
 
 _SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+
+# Per session, the number of open `small_scan_tasks` blocks and the settings to return to.
+_small_scans: dict[SparkSession, tuple[int, dict[str, int]]] = {}
+_scan_lock = Lock()
 
 
 def build_session(app_name: str = "ebbtide") -> SparkSession:
@@ -52,14 +58,36 @@ def is_shuffled(rows: DataFrame) -> bool:
 def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
     """Until the block ends, cut the session's file scans into tasks that can hold all their rows in memory.
 
-    A Parquet row group is never divided, so a larger one still makes one task.
+    A Parquet row group is never divided, so a larger one still makes one task. Blocks may overlap, like those of
+    streams that share a session; the usual settings return when the last one ends.
     """
-    usual = spark._jconf.filesMaxPartitionBytes()
-    if usual <= SMALL_SCAN_BYTES:
-        yield
-        return
-    spark.conf.set(_SCAN_BYTES_SETTING, SMALL_SCAN_BYTES)
+    with _scan_lock:
+        blocks, usual = _small_scans.get(spark) or (0, _shrink_scans(spark))
+        _small_scans[spark] = blocks + 1, usual
     try:
         yield
     finally:
-        spark.conf.set(_SCAN_BYTES_SETTING, f"{usual}b")
+        with _scan_lock:
+            blocks, usual = _small_scans.pop(spark)
+            if blocks > 1:
+                _small_scans[spark] = blocks - 1, usual
+            else:
+                _set_sizes(spark, usual)
+
+
+def _shrink_scans(spark: SparkSession) -> dict[str, int]:
+    """Lower the bytes of a scan's tasks, and return the earlier values of the changed settings.
+
+    The cost of opening a file falls alike, so that a task takes as many small files as before.
+    """
+    scan_bytes = spark._jconf.filesMaxPartitionBytes()
+    if scan_bytes <= SMALL_SCAN_BYTES:
+        return {}
+    usual = {_SCAN_BYTES_SETTING: scan_bytes, _OPEN_COST_SETTING: spark._jconf.filesOpenCostInBytes()}
+    _set_sizes(spark, {name: size * SMALL_SCAN_BYTES // scan_bytes for name, size in usual.items()})
+    return usual
+
+
+def _set_sizes(spark: SparkSession, sizes: dict[str, int]) -> None:
+    for name, size in sizes.items():
+        spark.conf.set(name, f"{size}b")
