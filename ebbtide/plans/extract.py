@@ -73,7 +73,9 @@ def extract_days(
     for batch, rows in zip(batches, events):
         # Without the rebalance, every task of the aggregation would leave a small file in every day.
         usage = daily_usage(rows, app_keys, zone).hint("rebalance", "log_day", "app_key")
-        store.write(usage, batch, on_complete=record)
+        # A task holds a count for each distinct event that it reads.
+        with small_scan_tasks(spark):
+            store.write(usage, batch, on_complete=record)
         log.info("attempt %d extracted %s to %s", number, batch[0], batch[-1])
     return pending
 

@@ -4,11 +4,11 @@ from functools import partial
 
 import pytest
 
-from ebbtide.plans.extract import store_totals
+from ebbtide.plans.extract import extract_days, extract_status, store_totals
 from ebbtide.session import small_scan_tasks
-from ebbtide.sources.day_folders import DayFolders
+from ebbtide.sources.day_folders import Arrival, DayFolders, RawLogFolders
 from ebbtide.sources.tables import small_table
-from tests.builders import ACTIVITY, day, days, usage
+from tests.builders import ACTIVITY, APP, RAW_LOG, day, days, event, usage
 from tests.compare import assert_rows
 
 USERS, DAYS = 100, 12
@@ -66,3 +66,17 @@ def test_small_scans_last_until_the_last_of_overlapping_blocks_ends(spark, set_c
 def test_the_store_is_totalled_in_small_tasks(store, days_per_task):
     expected = [(on, USERS, USERS, USERS) for on in PERIOD]
     assert 1 <= days_per_task(lambda: assert_rows(store_totals(store, ["log_day"]), expected)) <= 3
+
+
+@pytest.fixture(scope="module")
+def raw(spark, tmp_path_factory) -> Arrival:
+    folders = filled(RawLogFolders(spark, str(tmp_path_factory.mktemp("raw"))), event, RAW_LOG)
+    return Arrival(folders, folders.read(PERIOD), [])
+
+
+def test_a_resumed_extract_counts_events_in_small_tasks(spark, root, raw, days_per_task):
+    extract = partial(extract_days, spark, raw.source.root, root, PERIOD.first, app_keys=[APP], resume=True)
+    extract(PERIOD.first)
+    assert 1 <= days_per_task(lambda: extract(PERIOD.last)) <= 3
+    expected = [(on, 1 if on == PERIOD.first else 2, USERS, USERS) for on in PERIOD]
+    assert_rows(extract_status(DayFolders(spark, root), PERIOD), expected)
