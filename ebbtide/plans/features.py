@@ -15,6 +15,7 @@ from ebbtide.operators.labels import LABEL_PERIOD, churn_labels, labelled_snapsh
 from ebbtide.operators.periods import is_usable, lookback, of_app
 from ebbtide.operators.stability import STAY_FEATURES, stay_and_exceptions
 from ebbtide.plans.layout import Outputs, ReportTables, Store, open_store
+from ebbtide.session import small_scan_tasks
 from ebbtide.sources.day_folders import replace_days
 from ebbtide.sources.sinks import new_run_id, replace_table, replace_table_by_app, save_result
 
@@ -87,8 +88,10 @@ def build_features(
     outputs = Outputs(output_root)
     activity = of_app(open_store(spark, store).read(DayRange.before(watch_day, period)), app_key)
     path = outputs.features(watch_day, period)
-    rows = replace_table(named_features(activity, app_key, watch_day, period, features, reports, eligibility), path)
-    set_aside = activity.select(F.count("*") - F.count_if(is_usable(parse_day(watch_day)))).first()[0]
+    # A task holds the daily counts of each install that it reads.
+    with small_scan_tasks(spark):
+        rows = replace_table(named_features(activity, app_key, watch_day, period, features, reports, eligibility), path)
+        set_aside = activity.select(F.count("*") - F.count_if(is_usable(parse_day(watch_day)))).first()[0]
     saved = SavedFeatures(path, rows, rows.count(), set_aside)
 
     figures = {

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from ebbtide.plans.extract import extract_days, extract_status, store_totals
+from ebbtide.plans.features import build_features
 from ebbtide.session import small_scan_tasks
 from ebbtide.sources.day_folders import Arrival, DayFolders, RawLogFolders
 from ebbtide.sources.tables import small_table
@@ -80,3 +81,11 @@ def test_a_resumed_extract_counts_events_in_small_tasks(spark, root, raw, days_p
     assert 1 <= days_per_task(lambda: extract(PERIOD.last)) <= 3
     expected = [(on, 1 if on == PERIOD.first else 2, USERS, USERS) for on in PERIOD]
     assert_rows(extract_status(DayFolders(spark, root), PERIOD), expected)
+
+
+def test_features_are_built_in_small_tasks(spark, root, store, days_per_task):
+    def build() -> None:
+        saved = build_features(spark, store, root, APP, day(DAYS), DAYS)
+        assert_rows(saved.rows.select("tdid", "f_sum"), [(f"u{user}", float(DAYS)) for user in range(USERS)])
+
+    assert 1 <= days_per_task(build) <= 3
