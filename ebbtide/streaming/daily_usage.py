@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbtide.operators.extract import events_as_usage
 from ebbtide.operators.quality import is_well_dated
+from ebbtide.session import small_scan_tasks
 from ebbtide.sources.batch_table import MAX_FOLDERS, BatchTable
 from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.schemas import DAILY_USAGE
@@ -33,10 +34,20 @@ class DailyUsageStream(StreamJob):
     def apply(self, batch_id: int, raw: Arrival) -> None:
         filed_under = F.when(is_well_dated(), F.col("receive_day"))
         usage = events_as_usage(raw.rows, self.app_keys).withColumn("filed_under", filed_under).drop("log_day")
-        self.usage.append(batch_id, usage, _summed, self.max_folders)
+        with small_scan_tasks(self.spark):
+            self.usage.append(batch_id, usage, _summed, self.max_folders)
 
     def result(self) -> DataFrame:
-        return _summed(self.usage.read().drop("filed_under"))
+        """The stored counts, summed by key.
+
+        A key has one row per folder at most, and most have just one. Grouping would make each task of the scan hold
+        all that it reads and fold almost nothing, so a window sums the rows after the shuffle.
+        """
+        usage = self.usage.read().drop("filed_under")
+        same_key = Window.partitionBy(*usage.drop("freq").columns).orderBy("freq")
+        total = F.sum("freq").over(same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        numbered = usage.withColumns({"freq": total, "number": F.row_number().over(same_key)})
+        return numbered.where(F.col("number") == 1).drop("number")
 
 
 def _summed(usage: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ebbtide.plans.features import build_features
 from ebbtide.session import small_scan_tasks
 from ebbtide.sources.day_folders import Arrival, DayFolders, RawLogFolders
 from ebbtide.sources.tables import small_table
+from ebbtide.streaming.daily_usage import DailyUsageStream
 from tests.builders import ACTIVITY, APP, RAW_LOG, day, days, event, usage
 from tests.compare import assert_rows
 
@@ -89,3 +90,11 @@ def test_features_are_built_in_small_tasks(spark, root, store, days_per_task):
         assert_rows(saved.rows.select("tdid", "f_sum"), [(f"u{user}", float(DAYS)) for user in range(USERS)])
 
     assert 1 <= days_per_task(build) <= 3
+
+
+def test_arriving_events_are_counted_in_small_tasks_and_summed_without_a_hash_table(spark, root, raw, days_per_task):
+    job = DailyUsageStream(spark, root, [APP])
+    for batch_id in range(2):
+        assert 1 <= days_per_task(partial(job.apply, batch_id, raw)) <= 3
+    assert "Aggregate" not in job.result()._jdf.queryExecution().executedPlan().toString()
+    assert_rows(job.result().groupBy("freq").count(), [(2, USERS * DAYS)])
