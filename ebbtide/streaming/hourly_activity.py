@@ -10,6 +10,7 @@ from ebbtide.operators.extract import flatten_events, of_apps
 from ebbtide.operators.joins import join_skewed
 from ebbtide.operators.merge import device_classes
 from ebbtide.operators.quality import is_timely
+from ebbtide.session import small_scan_tasks
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import Arrival
 from ebbtide.streaming.job import StreamJob
@@ -45,11 +46,13 @@ class HourlyActivityStream(StreamJob):
         hour_start = F.timestamp_millis(F.col("receive_time") - F.pmod("receive_time", F.lit(_HOUR_MS)))
         events = flatten_events(batch.where(self.timely)).withColumns({"hour_start": hour_start, "events": F.lit(1)})
         priced = join_skewed(events, self.prices, ["standard_model"]).select(*_GROUP, "tdid", "events")
-        self.visits.append(batch_id, priced, _per_user)
-
-        touched = self.visits.last_written()
         totals = F.sum("events").alias("events"), F.count_distinct("tdid").alias("users")
-        self.hours.commit(batch_id, self.visits.read(touched).groupBy(*_GROUP).agg(*totals), replacing=touched)
+
+        # In both steps, a task holds each distinct visit that it reads.
+        with small_scan_tasks(self.spark):
+            self.visits.append(batch_id, priced, _per_user)
+            touched = self.visits.last_written()
+            self.hours.commit(batch_id, self.visits.read(touched).groupBy(*_GROUP).agg(*totals), replacing=touched)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -10,6 +10,7 @@ from ebbtide.session import small_scan_tasks
 from ebbtide.sources.day_folders import Arrival, DayFolders, RawLogFolders
 from ebbtide.sources.tables import small_table
 from ebbtide.streaming.daily_usage import DailyUsageStream
+from ebbtide.streaming.hourly_activity import HourlyActivityStream
 from tests.builders import ACTIVITY, APP, RAW_LOG, day, days, event, usage
 from tests.compare import assert_rows
 
@@ -98,3 +99,10 @@ def test_arriving_events_are_counted_in_small_tasks_and_summed_without_a_hash_ta
         assert 1 <= days_per_task(partial(job.apply, batch_id, raw)) <= 3
     assert "Aggregate" not in job.result()._jdf.queryExecution().executedPlan().toString()
     assert_rows(job.result().groupBy("freq").count(), [(2, USERS * DAYS)])
+
+
+def test_hourly_visits_and_users_are_counted_in_small_tasks(spark, root, raw, days_per_task):
+    prices = small_table(spark, [("M1", 2.0)], "standard_model string, price_range double")
+    job = HourlyActivityStream(spark, root, [APP], prices)
+    assert 1 <= days_per_task(partial(job.apply, 0, raw)) <= 3
+    assert_rows(job.result().drop("hour_start"), [(APP, 2.0, USERS, USERS)] * DAYS)
