@@ -20,13 +20,25 @@ def moments_to_spans(rows: DataFrame, keys: Sequence[str], moment: Column, max_g
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Unite the spans of a key that overlap or lie at most `max_gap` apart."""
+    """Unite the spans of a key that overlap or lie at most `max_gap` apart. Those without a moment form one span.
+
+    Each united span is read off the running totals at its last row. That takes one sort, where a grouping
+    would keep two hash tables of about the same size beside it.
+    """
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.when(F.col("start") - reached <= max_gap, 0).otherwise(1))
-        .withColumn("number", F.sum("opens").over(in_order))
-        .groupBy(*keys, "number")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"))
-        .drop("number")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "first_start": F.first("start").over(so_far),
+        "reached": F.max("end").over(so_far),
+        "events_so_far": F.sum("events").over(so_far),
+        "next_start": F.lead("start").over(in_order),
+        "next_is_undated": F.lead(F.col("start").isNull(), default=False).over(in_order),
+    }
+    goes_on = F.coalesce(F.col("next_start") - F.col("reached") <= max_gap, F.col("next_is_undated"))
+    last_rows = spans.withColumns(running).where(~goes_on)
+    return last_rows.select(
+        *keys,
+        F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("start"),
+        F.col("reached").alias("end"),
+        (F.col("events_so_far") - F.lag("events_so_far", default=0).over(in_order)).alias("events"),
     )

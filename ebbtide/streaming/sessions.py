@@ -9,6 +9,7 @@ from ebbtide.functions.days import epoch_day
 from ebbtide.operators.extract import of_apps
 from ebbtide.operators.quality import is_timely
 from ebbtide.operators.spans import merge_spans, moments_to_spans
+from ebbtide.session import small_scan_tasks
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.scratch import cached
@@ -43,7 +44,8 @@ class SessionStream(StreamJob):
     def apply(self, batch_id: int, raw: Arrival) -> None:
         events = of_apps(raw.rows, self.app_keys).where(F.col("tdid").isNotNull() & self.timely)
         batch = events.select("app.app_key", "tdid", "receive_time")
-        with cached(moments_to_spans(batch, _USER, F.col("receive_time"), self.max_gap_ms)) as arrived:
+        spans = moments_to_spans(batch, _USER, F.col("receive_time"), self.max_gap_ms)
+        with small_scan_tasks(self.spark), cached(spans) as arrived:
             earliest = arrived.select(epoch_day(F.min("start") - self.max_gap_ms)).first()[0]
             if earliest is None:
                 return

@@ -3,7 +3,9 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from ebbtide.operators.spans import merge_spans
 from ebbtide.plans.extract import extract_days, extract_status, store_totals
 from ebbtide.plans.features import build_features
 from ebbtide.session import small_scan_tasks
@@ -11,6 +13,7 @@ from ebbtide.sources.day_folders import Arrival, DayFolders, RawLogFolders
 from ebbtide.sources.tables import small_table
 from ebbtide.streaming.daily_usage import DailyUsageStream
 from ebbtide.streaming.hourly_activity import HourlyActivityStream
+from ebbtide.streaming.sessions import SessionStream
 from tests.builders import ACTIVITY, APP, RAW_LOG, day, days, event, usage
 from tests.compare import assert_rows
 
@@ -106,3 +109,18 @@ def test_hourly_visits_and_users_are_counted_in_small_tasks(spark, root, raw, da
     job = HourlyActivityStream(spark, root, [APP], prices)
     assert 1 <= days_per_task(partial(job.apply, 0, raw)) <= 3
     assert_rows(job.result().drop("hour_start"), [(APP, 2.0, USERS, USERS)] * DAYS)
+
+
+def test_sessions_are_cut_in_small_tasks(spark, root, raw, days_per_task):
+    job = SessionStream(spark, root, [APP])
+    assert 1 <= days_per_task(partial(job.apply, 0, raw)) <= 3
+    assert_rows(job.result().groupBy("stay_ms", "events").count(), [(0, 1, USERS * DAYS)])
+
+
+def test_spans_are_united_by_one_sort_and_no_hash_table(spark):
+    nested = [("a", 0, 50, 1), ("a", 0, 50, 2), ("a", 5, 6, 4), ("a", 60, 61, 8), ("a", 72, 90, 16), ("a", 73, 74, 32)]
+    odd = [("a", None, None, 1), ("a", None, None, 2), ("b", None, None, 7), (None, -5, -5, 1), (None, 6, 6, 1)]
+    merged = merge_spans(small_table(spark, nested + odd, "key string, start long, end long, events long"), ["key"], 10)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Sort ["), plan.count("Aggregate")) == (1, 0)
+    assert_rows(merged, [("a", 0, 61, 15), ("a", 72, 90, 48), ("a", None, None, 3), *odd[2:]])
