@@ -69,6 +69,14 @@ class BatchTable:
         """The rows that the latest batch wrote."""
         return self._scan([self._folders[name][-1] for name in self.last_written()])
 
+    def last_replaced(self) -> tuple[list[Partition], DataFrame]:
+        """The partitions that the latest batch dropped, and their rows, which stay readable until the next batch."""
+        earlier = [name for name in self._files.names(f"{self.root}/_commits") if name.endswith(".json")]
+        earlier = earlier[: max(len(self._batches) - 1, 0)]
+        before = json.loads(self._files.read_text(f"{self.root}/_commits/{earlier[-1]}"))["folders"] if earlier else {}
+        dropped = [name for name, folders in before.items() if folders[0] not in self._folders.get(name, [])]
+        return dropped, self._scan([folder for name in dropped for folder in before[name]])
+
     def commit(
         self,
         batch_id: int | str,

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.day_marks import count_days_among, days_among
-from ebbtide.functions.days import add_days
+from ebbtide.functions.days import add_days, parse_day
 from ebbtide.operators.labels import LABEL_PERIOD
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import Arrival
@@ -23,15 +23,29 @@ class InactivityAlertStream(StreamJob):
     depend only on the `silent_days` before, so a batch touches the days around its own, however long the history is.
 
     Visits are stored as they arrive, perhaps several for one user and day. Readers fold them map-side to a bit per day.
+
+    With `running_totals`, the same pass also files how the batch changes each user's totals, so that `user_totals`
+    need not read all visits again. All runs on one root must agree on this setting.
     """
 
     VISITS = "app_key string, tdid string, log_day date, freq bigint"
-    EVENTS = "app_key string, tdid string, day date, is_alert boolean"
-
-    def __init__(self, spark: SparkSession, root: str, silent_days: int = LABEL_PERIOD, empty_days_count: bool = False):
+    EVENTS = (
+        "app_key string, tdid string, day date, is_alert boolean, "
+        "change struct<active_days: int, f_sum: bigint, f_count: bigint>"
+    )
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        silent_days: int = LABEL_PERIOD,
+        empty_days_count: bool = False,
+        running_totals: bool = False,
+    ):
         super().__init__(spark, root)
         self.silent_days = silent_days
         self.empty_days_count = empty_days_count
+        self.running_totals = running_totals
         self.visits = BatchTable(spark, f"{root}/visits", self.VISITS, day=F.col("log_day"))
         self.events = BatchTable(spark, f"{root}/alerts", self.EVENTS, day=F.col("day"))
 
@@ -51,12 +65,14 @@ class InactivityAlertStream(StreamJob):
 
     def result(self) -> DataFrame:
         returned = F.lead("day").over(Window.partitionBy(*_USER).orderBy("day"))
-        alerts = self.events.read().withColumn("returned_day", returned).where("is_alert")
+        alerts = self.events.read(self.events.days()).withColumn("returned_day", returned).where("is_alert")
         last_active = F.date_sub("day", self.silent_days).alias("last_active_day")
         return alerts.select(*_USER, last_active, F.col("day").alias("alert_day"), "returned_day")
 
     def user_totals(self) -> DataFrame:
         """Per app and user, the stored `active_days`, the `last_day`, all events, and the number of `alerts`."""
+        if self.running_totals:
+            return self._summed_changes()
         both = self.visits.read().unionByName(self.events.read().where("is_alert"), allowMissingColumns=True)
         return (
             both.where(F.col("tdid").isNotNull())
@@ -69,24 +85,62 @@ class InactivityAlertStream(StreamJob):
             )
         )
 
+    def _summed_changes(self) -> DataFrame:
+        """A last day cannot be summed up, but it either is among the most recent days or has raised an alert."""
+        recent = self.visits.read(self._near(self.visits.days()[-1:], direction=-1))
+        filed = self.events.read().where(F.col("is_alert") | F.col("day").isNull())
+        return (
+            recent.where(F.col("tdid").isNotNull())
+            .unionByName(filed, allowMissingColumns=True)
+            .groupBy(*_USER)
+            .agg(
+                F.sum("change.active_days").cast("int").alias("active_days"),
+                F.max(F.coalesce("log_day", F.date_sub("day", self.silent_days))).alias("last_day"),
+                F.when(F.sum("change.f_count") > 0, F.sum("change.f_sum")).alias("f_sum"),
+                F.count("day").cast("int").alias("alerts"),
+            )
+            .where(F.col("active_days") > 0)
+        )
+
     def _near(self, days: list[date], direction: int) -> set[date]:
         return {add_days(day, direction * distance) for day in days for distance in range(self.silent_days + 1)}
 
     def _events(self, days: list[date]) -> DataFrame:
-        """The alerts and arrivals that belong under the given days."""
+        """The alerts and arrivals that belong under the given days, and a row without a day for each `change`."""
         near = self._near(days, direction=-1).intersection(self.visits.days())
         day, due = F.col("log_day"), F.date_add("log_day", self.silent_days)
         previous, following = (F.get("active", F.col("place") + step) for step in (-1, 1))
         silent_before = F.coalesce(F.datediff(day, previous) > self.silent_days, F.lit(True))
         silent_after = F.coalesce(following > due, F.lit(True))
         return (
-            self.visits.read(near)
-            .where(F.col("tdid").isNotNull())
-            .groupBy(*_USER)
-            .agg(days_among(day, near).alias("active"))
-            .select("*", F.posexplode("active").alias("place", "log_day"))
-            .select(*_USER, F.when(silent_before, day).alias("arrival"), F.when(silent_after, due).alias("alert"))
-            .unpivot(list(_USER), ["arrival", "alert"], "kind", "day")
-            .where(F.col("day").isin(days))
+            self._per_user(near)
+            # The change takes a last place of its own. A union of changes and events would read the visits twice.
+            .select("*", F.posexplode(F.array_append("active", F.lit(None).cast("date"))).alias("place", "log_day"))
+            .withColumns({"arrival": F.when(silent_before, day), "alert": F.when(silent_after, due)})
+            .withColumn("change", F.when(day.isNull(), F.col("change")))
+            .unpivot([*_USER, "change"], ["arrival", "alert"], "kind", "day")
             .withColumn("is_alert", F.col("kind") == "alert")
+            .where(F.col("day").isin(days) | (F.col("change").isNotNull() & ~F.col("is_alert")))
         )
+
+    def _per_user(self, days: set[date]) -> DataFrame:
+        """Each user's `active` days among the given ones, and any `change` of their totals by the latest batch."""
+        visits, change = self._with_change(days) if self.running_totals else (self.visits.read(days), F.lit(None))
+        by_user = visits.where(F.col("tdid").isNotNull()).groupBy(*_USER)
+        return by_user.agg(days_among("log_day", days).alias("active"), change.alias("change"))
+
+    def _with_change(self, days: set[date]) -> tuple[DataFrame, Column]:
+        """The visits of the days with all that the latest batch added or withdrew, and the aggregate of that change."""
+        added = list(map(parse_day, self.visits.last_written()))
+        replaced, withdrawn = self.visits.last_replaced()
+        withdrawn = withdrawn.withColumnRenamed("log_day", "withdrawn_day").withColumn("sign", F.lit(-1))
+        current = self.visits.read([*days, *added]).withColumn("sign", F.col("log_day").isin(added).cast("int"))
+
+        gained = count_days_among(F.when(F.col("sign") == 1, F.col("log_day")), added)
+        active_days = gained - count_days_among("withdrawn_day", map(parse_day, replaced))
+        f_sum = F.sum(F.col("sign") * F.col("freq"))
+        # Once no known freq is left, a user's sum is null and not 0.
+        f_count = F.sum(F.when(F.col("freq").isNotNull(), F.col("sign")))
+        change = F.struct(active_days.alias("active_days"), f_sum.alias("f_sum"), f_count.alias("f_count"))
+        differs = (active_days != 0) | (f_sum != 0) | (f_count != 0)
+        return current.unionByName(withdrawn, allowMissingColumns=True), F.when(differs, change)
