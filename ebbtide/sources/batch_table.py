@@ -69,6 +69,16 @@ class BatchTable:
         """The rows that the latest batch wrote."""
         return self._scan([self._folders[name][-1] for name in self.last_written()])
 
+    def written_earlier(self) -> list[Partition]:
+        """The partitions that hold rows from before the latest batch."""
+        latest = _batch_number(len(self._batches) - 1)
+        return [name for name, folders in self._folders.items() if not folders[0].startswith(latest)]
+
+    def read_written_earlier(self) -> DataFrame:
+        """All rows but those that the latest batch wrote."""
+        latest = _batch_number(len(self._batches) - 1)
+        return self._scan([path for paths in self._folders.values() for path in paths if not path.startswith(latest)])
+
     def last_replaced(self) -> tuple[list[Partition], DataFrame]:
         """The partitions that the latest batch dropped, and their rows, which stay readable until the next batch."""
         earlier = [name for name in self._files.names(f"{self.root}/_commits") if name.endswith(".json")]

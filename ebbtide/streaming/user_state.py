@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.days import Day, add_days, day_gaps, distinct_days
+from ebbtide.functions.days import Day, add_days, day_gaps, distinct_days, parse_day
 from ebbtide.operators.daily import MAX_BLOCK_DAYS, per_day
 from ebbtide.operators.joins import sieve
 from ebbtide.operators.periods import used_since
-from ebbtide.session import small_scan_tasks
+from ebbtide.session import estimated_bytes, small_scan_tasks
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.scratch import scratch_table
@@ -24,6 +24,7 @@ class UserStateStream(StreamJob):
 
     A `ledger` records by folder what each batch added or took back. Days after a user's last one just extend the
     summary. Only users with late or withdrawn rows, which may split or join gaps, are summed again from the ledger.
+    They are found first, so that their earlier rows join those of the batch in a single aggregation.
 
     After each batch, the figures of the changed users are published in `changes/batch=<id>`. A user who was only in a
     replaced version of a day is published with 0 active days.
@@ -44,8 +45,9 @@ class UserStateStream(StreamJob):
     def apply(self, batch_id: int, usage: Arrival) -> None:
         self._record(batch_id, usage)
         end_day = add_days(max(usage.days, default=self.first_day), 1)
-        updated = self._updated(self.ledger.read_last_written(), end_day)
-        self.users.append(batch_id, updated.withColumn("changed_in", F.lit(batch_id)), _latest)
+        with small_scan_tasks(self.spark):
+            updated = self._updated(self.ledger.read_last_written(), end_day)
+            self.users.append(batch_id, updated.withColumn("changed_in", F.lit(batch_id)), _latest)
         changed = _figures(self.users.read_last_written().where(F.col("changed_in") == batch_id))
         changed.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
 
@@ -62,17 +64,36 @@ class UserStateStream(StreamJob):
 
     def _updated(self, changes: DataFrame, end_day: date) -> DataFrame:
         """The new summaries of the users whom the ledger's latest rows concern."""
-        stored = _latest(sieve(self.users.read(), changes, _USER))
-        stored = stored.select(*_USER, F.struct(*_SUMMARY).alias("old"))
-        with small_scan_tasks(self.spark):
-            touched = scratch_table(_summaries(changes, end_day).join(stored, _USER, "left"), "touched-users")
-
-        is_late = F.coalesce(F.col("first_day") <= F.col("old.last_day"), F.lit(False))
-        extended, late = touched.where(~is_late).select(*_USER, *_extension()), touched.where(is_late).select(_USER)
-        if late.isEmpty():
-            return extended
-        redone = _summaries(sieve(self.ledger.read(), late, _USER).join(late, _USER, "left_semi"), end_day)
-        return extended.unionByName(late.join(redone, _USER, "left").fillna({"active_days": 0}))
+        entries, stored, is_changed = changes, self._stored(changes), F.col("active_days") > 0
+        late = self._late_users(changes)
+        if late is not None:
+            # Late users start over from all their rows, without the old summary, and may have no active day left.
+            history = sieve(self.ledger.read_written_earlier(), late, _USER).join(late, _USER, "left_semi")
+            entries, is_changed = changes.unionByName(history), is_changed | F.col("is_late")
+            stored = stored.join(late.withColumn("is_late", F.lit(True)), _USER, "left")
+            stored = stored.withColumn("old", F.when(F.col("is_late").isNull(), F.col("old")))
+        return _summaries(entries, end_day).join(stored, _USER, "left").where(is_changed).select(*_USER, *_extension())
+
+    def _late_users(self, changes: DataFrame) -> DataFrame | None:
+        """The stored users for whom a day changes that is not after their last one, or None if there are none."""
+        earlier_folders = self.ledger.written_earlier()
+        if not earlier_folders:
+            return None
+        # Nobody's last day lies after the newest of those folders, so the scan can skip the files of later days.
+        backdated = changes.where(F.col("receive_day") <= parse_day(max(earlier_folders)))
+        days = backdated.groupBy(*_USER, "receive_day").agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
+        days = scratch_table(days, "backdated-days")
+        late = self._stored(days).join(days, _USER).where(F.col("receive_day") <= F.col("old.last_day"))
+        late = scratch_table(late.select(_USER).distinct(), "late-users")
+        return None if late.isEmpty() else late
+
+    def _stored(self, wanted: DataFrame) -> DataFrame:
+        """The `old` summaries of at least the wanted users."""
+        versions = self.users.read()
+        # A sieve reads the wanted rows once more, which pays only if it spares the shuffle of a larger table.
+        if estimated_bytes(versions) > estimated_bytes(wanted):
+            versions = sieve(versions, wanted, _USER)
+        return _latest(versions).select(*_USER, F.struct(*_SUMMARY).alias("old"))
 
 
 def _net(rows: DataFrame) -> DataFrame:
@@ -80,15 +101,18 @@ def _net(rows: DataFrame) -> DataFrame:
 
 
 def _summaries(ledger: DataFrame, end_day: date) -> DataFrame:
-    """Each user's figures over all the rows. Days shortly before `end_day` are the cheapest to bring together."""
+    """Each user's figures over all the rows. Days shortly before `end_day` are the cheapest to bring together.
+
+    A day whose rows cancel out is not active, so a user can have 0 active days.
+    """
     return (
         per_day(ledger, _USER, F.lit(end_day), MAX_BLOCK_DAYS)
-        .where(F.col("freq") != 0)
+        .select(*_USER, *[F.when(F.col("freq") != 0, F.col(name)).alias(name) for name in ("receive_day", "freq")])
         .groupBy(*_USER)
         .agg(
             F.min("receive_day").alias("first_day"),
             F.max("receive_day").alias("last_day"),
-            F.count("*").cast("int").alias("active_days"),
+            F.count("receive_day").cast("int").alias("active_days"),
             F.sum("freq").alias("f_sum"),
             F.max("freq").alias("f_max"),
             F.array_max(day_gaps(distinct_days("receive_day"))).alias("t_max"),

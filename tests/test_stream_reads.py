@@ -6,6 +6,7 @@ import pytest
 
 from ebbtide.sources.day_folders import Arrival, DayFolders
 from ebbtide.streaming.alerts import InactivityAlertStream
+from ebbtide.streaming.user_state import UserStateStream
 from tests.builders import APP, day, usage, usage_table
 from tests.compare import assert_rows
 
@@ -74,3 +75,37 @@ class TestAlertTotals:
             new_job().apply(1, again)
         assert_rows(new_job().user_totals(), [(APP, "u1", 1, day(0), 2, 1), (APP, "u2", 1, day(90), 5, 0)])
         assert_rows(new_job().result(), [(APP, "u1", day(0), day(7), None)])
+
+
+class TestUserState:
+    def test_a_batch_with_a_late_row_is_recorded_once_and_summed_once(self, spark, root, deliver):
+        job = UserStateStream(spark, f"{root}/job", day(-9))
+        job.apply(0, deliver(usage("u0", on=-9), usage("u0", on=-1)))
+        timely = [usage(f"u{user}", on) for on in range(DAYS) for user in range(USERS)]
+        batch = deliver(*timely, usage("u0", on=0, receive_day=day(-4)))
+        assert 2 * VISITS <= rows_read(spark, lambda: job.apply(1, batch)) < 2.2 * VISITS
+        figures = job.result().where("tdid = 'u0'").select("first_day", "active_days", "f_sum", "t_max")
+        assert_rows(figures, [(day(-9), DAYS + 3, DAYS + 3, 5)])
+
+    def test_odd_rows_publish_only_the_users_whose_days_change(self, spark, root, deliver):
+        job = UserStateStream(spark, f"{root}/job", day(0))
+        first = [usage(tdid, 0) for tdid in ("", "unknown", "zero", "cancelled")]
+        job.apply(0, deliver(*first, usage("no app", 0, app_key=None), usage("gone", 1), usage("delayed", 0)))
+
+        late = partial(usage, on=3, receive_day=day(0))
+        idle = [late("unknown", freq=None), late("zero", freq=0), late("cancelled"), late("cancelled", freq=-1)]
+        idle += [late(None), late("zero", receive_day=None), usage("never active", 3, freq=0)]
+        changing = [late(""), late(""), late("no app", app_key=None, freq=5), late("delayed", receive_day=day(1))]
+        job.apply(1, deliver(*idle, *changing, emptied=[1]))
+        job.apply(2, deliver())
+
+        changed = [
+            (APP, "", day(0), day(0), 1, 3, 3, None, None),
+            (None, "no app", day(0), day(0), 1, 5, 5, None, None),
+            (APP, "delayed", day(0), day(1), 2, 2, 1, 1.0, 1),
+        ]
+        gone = (APP, "gone", None, None, 0, None, None, None, None)
+        kept = [(APP, tdid, day(0), day(0), 1, 1, 1, None, None) for tdid in ("unknown", "zero", "cancelled")]
+        assert_rows(spark.read.parquet(f"{root}/job/changes/batch=1"), [*changed, gone])
+        assert spark.read.parquet(f"{root}/job/changes/batch=2").isEmpty()
+        assert_rows(job.result(), changed + kept)
