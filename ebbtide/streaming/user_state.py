@@ -9,7 +9,7 @@ from ebbtide.functions.days import Day, add_days, day_gaps, distinct_days, parse
 from ebbtide.operators.daily import MAX_BLOCK_DAYS, per_day
 from ebbtide.operators.joins import sieve
 from ebbtide.operators.periods import used_since
-from ebbtide.session import estimated_bytes, small_scan_tasks
+from ebbtide.session import estimated_bytes, fits_broadcast, small_scan_tasks
 from ebbtide.sources.batch_table import BatchTable
 from ebbtide.sources.day_folders import Arrival
 from ebbtide.sources.scratch import scratch_table
@@ -22,7 +22,7 @@ _SUMMARY = ("first_day", "last_day", "active_days", "f_sum", "f_max", "t_max")
 class UserStateStream(StreamJob):
     """Keeps a summary of fixed size for each app and user. A batch writes rows only for the users that it changes.
 
-    A `ledger` records by folder what each batch added or took back. Days after a user's last one just extend the
+    A `ledger` records by folder what each batch added or took back. Days after all earlier folders just extend the
     summary. Only users with late or withdrawn rows, which may split or join gaps, are summed again from the ledger.
     They are found first, so that their earlier rows join those of the batch in a single aggregation.
 
@@ -68,25 +68,32 @@ class UserStateStream(StreamJob):
         late = self._late_users(changes)
         if late is not None:
             # Late users start over from all their rows, without the old summary, and may have no active day left.
-            history = sieve(self.ledger.read_written_earlier(), late, _USER).join(late, _USER, "left_semi")
-            entries, is_changed = changes.unionByName(history), is_changed | F.col("is_late")
-            stored = stored.join(late.withColumn("is_late", F.lit(True)), _USER, "left")
-            stored = stored.withColumn("old", F.when(F.col("is_late").isNull(), F.col("old")))
+            entries, is_changed = changes.unionByName(self._history(late)), is_changed | F.col("is_late")
+            # The flag is added after the join, so that Spark reads and sends `late` once for this and the history.
+            stored = stored.join(late.alias("late"), _USER, "left").withColumn("is_late", F.isnotnull("late.tdid"))
+            stored = stored.withColumn("old", F.when(~F.col("is_late"), F.col("old")))
         return _summaries(entries, end_day).join(stored, _USER, "left").where(is_changed).select(*_USER, *_extension())
 
     def _late_users(self, changes: DataFrame) -> DataFrame | None:
-        """The stored users for whom a day changes that is not after their last one, or None if there are none."""
+        """The users for whom a day changes that is not after all earlier folders, or None if there are none.
+
+        Some of these days only extend a summary. Summing those users again spares a scan of all stored users.
+        """
         earlier_folders = self.ledger.written_earlier()
         if not earlier_folders:
             return None
         # Nobody's last day lies after the newest of those folders, so the scan can skip the files of later days.
         backdated = changes.where(F.col("receive_day") <= parse_day(max(earlier_folders)))
         days = backdated.groupBy(*_USER, "receive_day").agg(F.sum("freq").alias("freq")).where(F.col("freq") != 0)
-        days = scratch_table(days, "backdated-days")
-        late = self._stored(days).join(days, _USER).where(F.col("receive_day") <= F.col("old.last_day"))
-        late = scratch_table(late.select(_USER).distinct(), "late-users")
+        late = scratch_table(days.select(_USER).distinct(), "late-users")
         return None if late.isEmpty() else late
 
+    def _history(self, users: DataFrame) -> DataFrame:
+        """The users' ledger rows from before the latest batch."""
+        rows = self.ledger.read_written_earlier()
+        # A broadcast join shuffles no rows that a sieve could spare.
+        return (rows if fits_broadcast(users) else sieve(rows, users, _USER)).join(users, _USER, "left_semi")
+
     def _stored(self, wanted: DataFrame) -> DataFrame:
         """The `old` summaries of at least the wanted users."""
         versions = self.users.read()

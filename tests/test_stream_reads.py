@@ -87,6 +87,34 @@ class TestUserState:
         figures = job.result().where("tdid = 'u0'").select("first_day", "active_days", "f_sum", "t_max")
         assert_rows(figures, [(day(-9), DAYS + 3, DAYS + 3, 5)])
 
+    @pytest.mark.parametrize("broadcast_bytes, list_reads", [("10m", 2), ("-1", 3)])
+    def test_late_rows_read_the_stored_users_once(self, spark, root, deliver, set_conf, broadcast_bytes, list_reads):
+        set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+        job = UserStateStream(spark, f"{root}/job", day(0))
+        job.apply(0, deliver(*[usage(f"u{user}", on=0) for user in range(VISITS)]))
+        batch = deliver(*[usage(f"u{user}", on=1, receive_day=day(0)) for user in range(USERS)])
+        # The batch is recorded, searched for late rows, turned into a sieve, summed and published.
+        most = 2 * VISITS + (5 + list_reads) * USERS
+        assert 2 * VISITS <= rows_read(spark, lambda: job.apply(1, batch)) <= most
+        assert_rows(job.result().groupBy("active_days", "f_max").count(), [(1, 2, USERS), (1, 1, VISITS - USERS)])
+
+    @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+    def test_odd_late_rows_after_a_last_day_extend_the_summary(self, spark, root, deliver, set_conf, broadcast_bytes):
+        set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+        job = UserStateStream(spark, f"{root}/job", day(0))
+        first = [usage("", 0, freq=3), usage("", 1), usage("idle", 0, freq=0), usage("unknown", 0, freq=None)]
+        job.apply(0, deliver(*first, usage("back", 2), usage("steady", 9)))
+        job.apply(1, deliver(emptied=[2]))
+
+        late = partial(usage, on=10, receive_day=day(5))
+        job.apply(2, deliver(*map(late, ["", "", "idle", "unknown", "back", "new", None]), late("new", app_key=None)))
+
+        fresh = [(APP, "idle"), (APP, "unknown"), (APP, "back"), (APP, "new"), (None, "new")]
+        changed = [(*user, day(5), day(5), 1, 1, 1, None, None) for user in fresh]
+        changed.append((APP, "", day(0), day(5), 3, 6, 3, 2.5, 4))
+        assert_rows(spark.read.parquet(f"{root}/job/changes/batch=2"), changed)
+        assert_rows(job.result(), [*changed, (APP, "steady", day(9), day(9), 1, 1, 1, None, None)])
+
     def test_odd_rows_publish_only_the_users_whose_days_change(self, spark, root, deliver):
         job = UserStateStream(spark, f"{root}/job", day(0))
         first = [usage(tdid, 0) for tdid in ("", "unknown", "zero", "cancelled")]
